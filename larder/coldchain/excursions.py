@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.coldchain.readings import LIMIT_C, measured
 from larder.coldchain.trips import MONTHLY_KEY, TRIP_KEY, cold_chain_trips, excursion_rates, with_trip
-from larder.functions.clock import HOUR, MINUTE, time_block, wall_seconds
+from larder.functions.clock import HOUR, MINUTE, seconds_between, time_block, wall_seconds
 from larder.functions.measures import percent
 from larder.operators.combine import side_by_side
 from larder.operators.sequences import consecutive_runs, with_close_neighbours
@@ -39,7 +39,7 @@ def sustained_excursions(
         "device_id",
         F.col("run_start").alias("episode_start"),
         F.col("run_end").alias("episode_end"),
-        F.timestamp_diff("SECOND", "run_start", "run_end").alias("duration_seconds"),
+        seconds_between("run_start", "run_end").alias("duration_seconds"),
         F.col("run_length").alias("point_count"),
         F.col("temperature_c").alias("peak_temperature_c"),
     )

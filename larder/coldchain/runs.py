@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.coldchain.readings import LIMIT_C, measured
-from larder.functions.clock import HOUR, instant_of, time_block, wall_clock_at, wall_seconds
+from larder.functions.clock import HOUR, instant_of, seconds_between, time_block, wall_clock_at, wall_seconds
 from larder.operators.asof import as_of_join
 from larder.operators.combine import join_per_key
 from larder.operators.latest import latest_per_key
@@ -119,7 +119,7 @@ def assign_dispatches(
         VEHICLE: F.col(VEHICLE),
         "run_start": F.col("run_start"),
         "run_end": F.col("run_end"),
-        "dock_wait_seconds": F.greatest(F.timestamp_diff("SECOND", left_at, "run_start"), F.lit(0)),
+        "dock_wait_seconds": F.greatest(seconds_between(left_at, "run_start"), F.lit(0)),
         "max_temperature_c": F.col("max_temperature_c"),
         "breached": _breached(limit_c),
     }

@@ -45,12 +45,18 @@ def date_at(instant: Column | str, zone: str = BUSINESS_ZONE) -> Column:
 
 def instant_of(wall_clock: Column | str, zone: str = BUSINESS_ZONE) -> Column:
     """The instant at which a clock in ``zone`` shows ``wall_clock``."""
-    return F.to_utc_timestamp(F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall_clock)), zone)
+    seconds = (_column(wall_clock) - _epoch()).cast("decimal(18, 6)")
+    return F.to_utc_timestamp(F.timestamp_seconds(seconds), zone)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds between two wall clocks. ``timestamp_diff`` would add the session zone's clock changes."""
+    return (_column(end) - _column(start)).cast("long")
 
 
 def wall_seconds(wall_clock: Column | str) -> Column:
     """Whole seconds from 1970-01-01 00:00 to a wall clock."""
-    return F.timestamp_diff("SECOND", _epoch(), wall_clock)
+    return seconds_between(_epoch(), wall_clock)
 
 
 def from_wall_seconds(seconds: Column | str) -> Column:

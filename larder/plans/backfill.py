@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.coldchain.readings import clean_telemetry, correct_clock
@@ -12,7 +12,10 @@ from larder.coldchain.trips import MONTHLY_KEY, cold_chain_trips, excursion_rate
 from larder.functions.clock import month_of
 from larder.operators.combine import side_by_side
 from larder.session import materialize
+from larder.sources.inventory import partition_date, unreadable_files
 from larder.sources.journal import Journal, on_dates, read_maintained
+from larder.sources.landing import LandingZone
+from larder.sources.tables import TELEMETRY
 
 log = logging.getLogger(__name__)
 
@@ -49,9 +52,29 @@ def load_telemetry_partitions(delivery: DataFrame, output_dir: str) -> list[date
     recorded with it. Only those days, before and after the change, and their months are recomputed.
     """
     journal = Journal(delivery.sparkSession, output_dir)
-    known = journal.state.get("partitions", {})
+    return _load(journal, delivery, journal.state)
+
+
+def load_landed_telemetry(spark: SparkSession, landing_dir: str, output_dir: str) -> list[date]:
+    """Like :func:`load_telemetry_partitions`, but scanning only the landed partitions whose files have changed.
+
+    Unreadable files are left out until they are delivered again.
+    """
+    zone, journal = LandingZone(spark, landing_dir), Journal(spark, output_dir)
+    inventory = zone.inventory([TELEMETRY])
+    files = inventory.withColumn("dt", partition_date("dt").cast("string")).dropna(subset="dt")
+    stamps = dict(files.groupBy("dt").agg(F.bit_xor(F.xxhash64("relative_path", "bytes", "modified_ns"))).collect())
+    touched = _dates(day for day, _ in stamps.items() - journal.state.get("file_stamps", {}).items())
+    delivery = zone.read(TELEMETRY, unreadable_files(inventory, TELEMETRY.name)).where(on_dates("dt", touched))
+    return _load(journal, delivery, journal.state | {"file_stamps": stamps})
+
+
+def _load(journal: Journal, delivery: DataFrame, state: dict) -> list[date]:
+    known = state.get("partitions", {})
     changed = {day: found for day, found in _describe(delivery).items() if known.get(day) != found}
     if not changed and journal.has(READINGS):
+        if state != journal.state:
+            journal.commit(state)
         return []
 
     replaced = [known[day] for day in changed if day in known]
@@ -76,7 +99,7 @@ def load_telemetry_partitions(delivery: DataFrame, output_dir: str) -> list[date
     rest_of_months = month_of("trip_day").isin(list(months)) & ~on_dates("trip_day", trip_days)
     journal.stage(MONTHLY, excursion_rates(with_stored(trips, TRIPS, rest_of_months)), "month", months)
 
-    journal.commit({"partitions": known | changed})
+    journal.commit(state | {"partitions": known | changed})
     log.info("Replaced %d partitions, %d trip days and %d months", len(dates), len(trip_days), len(months))
     return sorted(dates)
 

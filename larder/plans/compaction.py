@@ -7,10 +7,9 @@ from math import ceil
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from larder.quality.files import is_hidden
 from larder.sales.lines import BUSINESS_KEY
 from larder.sources.filesystem import Folder
-from larder.sources.inventory import audit_files, unreadable_files
+from larder.sources.inventory import audit_files, is_hidden, partition_date, unreadable_files
 from larder.sources.journal import on_dates
 from larder.sources.landing import read_feed
 from larder.sources.publish import COMPRESSION
@@ -67,7 +66,7 @@ def compact_pos(
 
 def _compare(inventory: DataFrame) -> DataFrame:
     """Each landed partition that has rows, beside its compacted counterpart."""
-    files = inventory.where(~is_hidden()).withColumn(DAY, F.regexp_extract("folder", f"^{DAY}=([^/]+)", 1).try_cast("date"))
+    files = inventory.where(~is_hidden()).withColumn(DAY, partition_date(DAY))
     landed = F.col("feed") == "before"
     same_rows = F.sum(F.when(landed, F.col("row_count"))) == F.sum(F.when(~landed, F.col("row_count")))
     newer = F.max(F.when(landed, F.col("modified_ns"))) <= F.min(F.when(~landed, F.col("modified_ns")))

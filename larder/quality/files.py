@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 from larder.functions.measures import sum_or_zero
 from larder.quality.findings import FAIL, PASS, WARNING, quality_report
 from larder.quality.manifest import PARTITION_KEY, expectations, manifest_findings
+from larder.sources.inventory import is_hidden
 from larder.sources.tables import MissingInputError
 
 
-def is_hidden() -> Column:
-    """Whether Spark's scans pass a file over, because its name or a folder's starts with ``_`` or a dot."""
-    return F.col("relative_path").rlike(r"(^|/)[_.]")
-
-
 def folder_totals(inventory: DataFrame) -> DataFrame:
     """The files, readable files, rows and bytes directly in each folder."""
     return inventory.groupBy("feed", F.col("folder").alias("partition_name")).agg(

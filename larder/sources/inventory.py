@@ -12,7 +12,7 @@ from urllib.parse import urlsplit
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -119,6 +119,16 @@ def _fetch_footer(filesystem: pafs.FileSystem, path: str) -> bytes:
         return file.read()
 
 
+def is_hidden() -> Column:
+    """Whether Spark's scans pass a listed file over, because its name or a folder's starts with ``_`` or a dot."""
+    return F.col("relative_path").rlike(r"(^|/)[_.]")
+
+
+def partition_date(column: str) -> Column:
+    """The date in the name of a listed file's ``column=date`` folder; null if it lies elsewhere."""
+    return F.regexp_extract("folder", f"^{column}=([^/]+)", 1).try_cast("date")
+
+
 def unreadable_files(inventory: DataFrame, feed: str) -> list[str]:
     """The relative paths that a scan of the feed must skip: a part of the list that planning it needs anyway."""
     damaged = inventory.where((F.col("feed") == feed) & ~F.col("readable"))

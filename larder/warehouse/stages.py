@@ -5,6 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.clock import seconds_between
 from larder.functions.measures import percent
 from larder.operators.quantiles import exact_percentiles
 from larder.warehouse.cycles import VISIT_KEY, scanned_at
@@ -28,7 +29,7 @@ def stage_dwell_times(scans: DataFrame) -> DataFrame:
         F.struct(
             F.lit(stage).alias("from_stage"),
             F.lit(following).alias("to_stage"),
-            F.timestamp_diff("SECOND", stage, following).alias("seconds"),
+            seconds_between(stage, following).alias("seconds"),
         )
         for stage, following in pairwise(STAGES)
     ]

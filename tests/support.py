@@ -1,15 +1,22 @@
 """Helpers for building small tables and for comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from larder.sources.journal import Journal
 from larder.sources.tables import ALL_TABLES, CHANGE_LOGS, POS, SCANS, TELEMETRY, Table
 
 DAY_ONE = date(2026, 1, 5)
@@ -56,7 +63,7 @@ def table_of(spark: SparkSession, table: Table, *rows: Mapping) -> DataFrame:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame that lives in the JVM, so that scanning it starts no Python worker."""
-    arrow_schema = spark.createDataFrame([], schema).limit(0).toArrow().schema
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(arrow_schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
 
@@ -114,6 +121,74 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table, ordered: bool
         assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text; it is the final adaptive plan once the result has been collected."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_percentiles(values: Sequence[float], estimates: Mapping[float, float]) -> None:
+    """Assert that each estimate is one of the values, and within one percent of the rank that it stands for."""
+    for fraction, estimate in estimates.items():
+        assert estimate in values
+        assert sum(value < estimate for value in values) <= (fraction + 0.01) * len(values)
+        assert sum(value <= estimate for value in values) >= (fraction - 0.01) * len(values)
+
+
+def file_states(folder: str | Path) -> dict[Path, tuple[int, int]]:
+    """The size and modification time of every file below a folder."""
+    return {file: (file.stat().st_size, file.stat().st_mtime_ns) for file in Path(folder).rglob("*") if file.is_file()}
+
+
+def changed_folders(before: Mapping[Path, tuple], folder: str | Path) -> set[str]:
+    """The names of the partition folders whose files differ from an earlier :func:`file_states`."""
+    return {file.parent.name for file, _ in before.items() ^ file_states(folder).items() if "=" in file.parent.name}
+
+
+class SimulatedStop(Exception):
+    """Stands in for the loss of the application."""
+
+
+@contextmanager
+def stopping_at(moment: str) -> Iterator[None]:
+    """Make a journalled run stop ``before recording``, ``while overwriting`` or ``after overwriting``.
+
+    The stop while overwriting is the worst case: the old files are gone and the new ones not yet there.
+    """
+
+    def stop(*_):
+        raise SimulatedStop(moment)
+
+    def lose_partitions(journal: Journal, name: str, column: str, **_):
+        staged = pq.read_table(journal._staging_path(name), columns=[column])
+        for day in staged[column].unique().to_pylist():
+            for file in Path(journal.output_dir, name, f"{column}={day}").glob("*.parquet"):
+                file.unlink()
+        stop()
+
+    def finish_first(journal: Journal, finish=Journal._apply):
+        finish(journal)
+        stop()
+
+    method, replacement = {
+        "before recording": ("commit", stop),
+        "while overwriting": ("_overwrite", lose_partitions),
+        "after overwriting": ("_apply", finish_first),
+    }[moment]
+    with mock.patch.object(Journal, method, replacement), pytest.raises(Exception, match=moment):
+        yield
+
+
+STOPS = ("before recording", "while overwriting", "after overwriting")
