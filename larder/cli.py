@@ -120,6 +120,7 @@ def build_parser() -> argparse.ArgumentParser:
     on_zone = ("landing_dir", "output_dir")
     command("refresh", refresh.full_refresh, "data_dir", "output_dir")
     command("refresh-landing", refresh.landing_zone_refresh, *on_zone)
+    command("verify", refresh.verify_published, "output_dir")
     command("land", land, "data_dir", "landing_dir")
     command("audit", audit, *on_zone)
     command("quarantine", quarantine, *on_zone, feed=list(FEEDS))

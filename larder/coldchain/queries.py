@@ -67,6 +67,11 @@ def vehicle_trip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.vehicle_sessions(read_readings(spark, data_dir))
 
 
+def telemetry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each vehicle's running time in which its temperature is known, per month."""
+    return runs.telemetry_coverage(read_readings_with_repeats(spark, data_dir))
+
+
 def order_cold_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperatures on each dispatched order's route in the six hours after it left."""
     return runs.order_cold_exposure(_read_dispatches(spark, data_dir), read_readings(spark, data_dir))

@@ -1,6 +1,7 @@
 """From raw telemetry to clean readings: no repeats, true times, degrees Celsius."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ def dedup_readings(raw: DataFrame) -> DataFrame:
 
 def true_time(time: str = "reading_ts", by: str = "firmware_version", hours: Mapping[str, int] = FAST_CLOCKS) -> Column:
     """The wall clock in a device's time text, set back if its firmware is known to run fast."""
-    ahead = F.coalesce(*[F.when(F.col(by) == version, lead) for version, lead in hours.items()], F.lit(0))
-    return parse_wall_clock(time) - F.make_dt_interval(hours=ahead)
+    shown = parse_wall_clock(time)
+    set_back = [F.when(F.col(by) == version, shown - timedelta(hours=lead)) for version, lead in hours.items()]
+    return F.coalesce(*set_back, shown)
 
 
 def correct_clock(

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.coldchain.excursions import MAX_GAP
 from larder.coldchain.readings import LIMIT_C, measured
-from larder.functions.clock import HOUR, instant_of, seconds_between, time_block, wall_clock_at, wall_seconds
+from larder.functions.clock import HOUR, instant_of, month_of, seconds_between, time_block, wall_clock_at, wall_seconds
+from larder.functions.measures import percent, sum_or_zero
 from larder.operators.asof import as_of_join
 from larder.operators.combine import join_per_key
 from larder.operators.latest import latest_per_key
@@ -55,6 +57,26 @@ def vehicle_sessions(readings: DataFrame, gap: int = RUN_GAP, limit_c: float = L
     )
 
 
+def telemetry_coverage(readings: DataFrame, blind_after: int = MAX_GAP, gap: int = RUN_GAP) -> DataFrame:
+    """Per vehicle and month, how much of its running time had a temperature on record.
+
+    An excursion rate says nothing about the stretches in which nothing was measured. A pause between
+    two temperatures is running time up to ``gap`` seconds, and a blind spot beyond ``blind_after``.
+    """
+    moments = measured(readings).dropna(subset=VEHICLE).select(VEHICLE, "reading_ts").distinct()
+    pause = seconds_between("reading_ts", "next")
+    return (
+        with_close_neighbours(moments, [VEHICLE], "reading_ts", "reading_ts", gap)
+        .groupBy(VEHICLE, month_of("reading_ts").alias("month"))
+        .agg(
+            sum_or_zero(pause).alias("running_seconds"),
+            F.count_if(pause > blind_after).alias("blind_spots"),
+            sum_or_zero(F.when(pause > blind_after, pause)).alias("blind_seconds"),
+        )
+        .withColumn("coverage_pct", 100 - percent("blind_seconds", "running_seconds"))
+    )
+
+
 def route_runs(readings: DataFrame, gap: int = RUN_GAP) -> DataFrame:
     """Each run of a vehicle along a route, with its span and peak temperature. Repeats do not matter."""
     keys = [VEHICLE, "route_code"]
@@ -104,7 +126,7 @@ def assign_dispatches(
         F.timestamp_add("SECOND", F.lit(1), "previous"), F.timestamp_add("SECOND", F.lit(-max_wait), "run_start")
     )
     candidates = materialize(departures.withColumn("valid_from", loading_from).drop("previous", "next"), "departures")
-    matched = as_of_join(materialize(dispatches, "dispatches"), candidates, ["route_code"], "dispatch_utc")
+    matched = as_of_join(dispatches, candidates, ["route_code"], "dispatch_utc")
 
     left_at = F.col("dispatch_utc")
     carried = left_at <= F.col("run_end")

@@ -88,6 +88,16 @@ FROM ({_sessions_sql("vehicle_registration", "vehicle_registration IS NOT NULL")
 GROUP BY vehicle_registration, session_no
 """
 
+TELEMETRY_COVERAGE_SQL = f"""
+SELECT vehicle_registration, month, sum(if(pause <= 7200, pause, 0))::BIGINT AS running_seconds,
+       count(*) FILTER (pause BETWEEN 1801 AND 7200) AS blind_spots,
+       sum(if(pause BETWEEN 1801 AND 7200, pause, 0))::BIGINT AS blind_seconds,
+       100 * (running_seconds - blind_seconds) / nullif(running_seconds, 0) AS coverage_pct
+FROM (SELECT *, epoch(lead(reading_ts) OVER vehicle - reading_ts) AS pause
+      FROM ({TRIP_READINGS_SQL}) WINDOW vehicle AS (PARTITION BY vehicle_registration ORDER BY reading_ts))
+WHERE vehicle_registration IS NOT NULL GROUP BY 1, 2
+"""
+
 _DISPATCHED_ORDERS = f"""
 SELECT order_number, route_code, timezone('UTC', timezone('Asia/Kolkata', dispatch_ts)) AS dispatch_utc
 FROM ({CURRENT_ORDERS_SQL}) JOIN ({LAST_DISPATCHES_SQL}) USING (order_number) WHERE dispatch_ts IS NOT NULL

@@ -31,6 +31,11 @@ def current_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish_table(read_current(spark, data_dir, ORDER_LOG), "current_orders", output_dir)
 
 
+def current_orders_by_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current orders if changes count in the order recorded, so that a delete with a stale time holds."""
+    return current_state(ORDER_LOG.read(spark, data_dir), [ORDER_LOG.key], by_time=False)
+
+
 def outlet_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every version of every outlet with the period in which it was valid."""
     versions = history.version_history(OUTLET_LOG.read(spark, data_dir), OUTLET_LOG.key)

@@ -31,6 +31,11 @@ CURRENT_OUTLETS_SQL = f"SELECT * FROM ({last_changes_sql('outlet_master')}) WHER
 CURRENT_PRODUCTS_SQL = f"SELECT * FROM ({last_changes_sql('product_master')}) WHERE __op != 'D'"
 CURRENT_ORDERS_SQL = f"SELECT * FROM ({last_changes_sql('sales_order_header')}) WHERE __op != 'D'"
 
+CURRENT_ORDERS_BY_SEQUENCE_SQL = """
+SELECT DISTINCT * FROM sales_order_header
+WHERE __op != 'D' AND __seq IN (SELECT max(__seq) FROM sales_order_header GROUP BY order_number)
+"""
+
 OUTLET_HISTORY_SQL = f"""
 SELECT outlet_code, valid_from, valid_to, valid_to IS NULL AS is_current, outlet_name, channel, outlet_format,
        city, route_code, warehouse_code, credit_limit, credit_terms_days, gst_number, status

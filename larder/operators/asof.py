@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from larder.functions.clock import DAY, time_block
 from larder.operators.combine import union_all
 from larder.operators.sequences import seconds_of
+from larder.session import materialize
 
-SHORT_HISTORY = 64
+SHORT_HISTORY = 256
 
 
 def as_of_join(
@@ -37,7 +38,8 @@ def as_of_join(
     if packed.groupBy(*keys).count().where(F.col("count") > short_history).isEmpty():
         joined = _join_periods(facts, packed, keys, fact_time)
     else:
-        joined = _merge_in_time_order(facts, packed, keys, fact_time, block_seconds)
+        stored = materialize(facts, "facts"), materialize(packed, "versions")
+        joined = _merge_in_time_order(*stored, keys, fact_time, block_seconds)
     return joined.select(*facts.columns, "_version.*")
 
 

@@ -16,6 +16,7 @@ from larder.operators.changelog import current_state
 from larder.plans.intake import audit_landing_zone
 from larder.quality import findings
 from larder.quality.integrity import require_valid_times
+from larder.quality.invariants import check_published_tables
 from larder.quality.manifest import check_partition_rows
 from larder.reporting.catalogue import catalogue_table
 from larder.reporting.summaries import run_summary
@@ -28,7 +29,7 @@ from larder.sources.csv_files import export_csv
 from larder.sources.filesystem import Folder
 from larder.sources.inventory import unreadable_files
 from larder.sources.landing import LandingZone
-from larder.sources.publish import publish_table
+from larder.sources.publish import publish_table, read_published
 from larder.warehouse.cycles import cycle_summary, order_cycles
 
 log = logging.getLogger(__name__)
@@ -61,6 +62,18 @@ def landing_zone_refresh(spark: SparkSession, landing_dir: str, output_dir: str)
     return rebuild(spark, inputs, audit.findings, output_dir)
 
 
+def verify_published(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Check the keys and control totals of the tables that a refresh has published."""
+    return check_published_tables(partial(read_published, spark, output_dir))
+
+
+def verified_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run :func:`full_refresh` and return the findings of :func:`verify_published` on its tables."""
+    output_dir = output_dir or new_folder(spark, "published")
+    full_refresh(spark, data_dir, output_dir)
+    return verify_published(spark, output_dir)
+
+
 def rebuild(spark: SparkSession, inputs: tables.Inputs, arrival_findings: DataFrame, output_dir: str) -> DataFrame:
     """Publish all tables and reports. Each step builds on the published result of the one before."""
     require_valid_times(inputs)

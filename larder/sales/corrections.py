@@ -1,13 +1,15 @@
-"""What repeats, corrections and invalid rows do to the sales figures."""
+"""What repeats, corrections, returns and invalid rows do to the sales figures."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.measures import sum_or_zero
+from larder.functions.clock import date_at, month_of
+from larder.functions.measures import percent, sum_or_zero
 from larder.operators.combine import join_per_key, repeat_rows
 from larder.operators.latest import latest_per_key
-from larder.sales.lines import BUSINESS_KEY, DELIVERY_ORDER, conform_pos, priced_sales, raw_quantity
+from larder.sales.lines import BUSINESS_KEY, DELIVERY_ORDER, conform_pos, line_amounts, priced_sales, raw_quantity
 from larder.sales.marts import DAILY_KEY
+from larder.session import materialize
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
@@ -16,28 +18,28 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     ``DUPLICATE`` is a further copy of the winning delivery and ``SUPERSEDED`` any other loser. A winner
     is rejected for ``NO_TIME``, ``BAD_QUANTITY`` or ``BAD_PRICE``, whichever applies first.
 
-    Copies are counted and written out again instead of being numbered, because numbering would send
-    all rows of a much-repeated line through one task.
+    A narrow pass over key hashes first finds the few lines that have several rows; a collision only
+    lets a sound row through to the exact steps. Copies are then counted and written out again instead
+    of being numbered, because numbering would send all rows of a much-repeated line through one task.
     """
-    delivery = F.struct(*DELIVERY_ORDER)
-    contested = (
-        raw.groupBy(*BUSINESS_KEY)
-        .agg(F.max(delivery).alias("_winner"), F.count("*").alias("_rows"))
-        .where("_rows > 1")
-        .drop("_rows")
-    )
+    key_hash = F.xxhash64(*BUSINESS_KEY)
+    repeated = raw.groupBy(key_hash.alias("_repeated")).count().where(F.col("count") > 1).drop("count")
     quantity, price = raw_quantity(raw), F.col("unit_price")
     defect = (
         F.when(F.col("event_ts").isNull(), "NO_TIME")
         .when(quantity.isNull() | (quantity <= 0), "BAD_QUANTITY")
         .when(price.isNull() | (price < 0), "BAD_PRICE")
     )
-    deliveries = (
-        join_per_key(raw, contested, BUSINESS_KEY, "left")
-        .where(F.col("_winner").isNotNull() | defect.isNotNull())
-        .groupBy(*raw.columns, F.coalesce(delivery == F.col("_winner"), F.lit(True)).alias("_won"))
+    suspects = (
+        raw.join(materialize(repeated, "repeated-keys"), key_hash == F.col("_repeated"), "left")
+        .where(F.col("_repeated").isNotNull() | defect.isNotNull())
+        .groupBy(*raw.columns)
         .agg(F.count("*").alias("_copies"))
     )
+    suspects, delivery = materialize(suspects, "suspect-deliveries"), F.struct(*DELIVERY_ORDER)
+    latest = suspects.groupBy(*BUSINESS_KEY).agg(F.max(delivery).alias("_latest"))
+    deliveries = join_per_key(suspects, latest, BUSINESS_KEY).withColumn("_won", delivery == F.col("_latest"))
+
     winners = F.col("_won").cast("long")
     loser_reason = F.when(F.col("_won"), "DUPLICATE").otherwise("SUPERSEDED")
     outcomes = F.array(
@@ -47,6 +49,21 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return repeat_rows(deliveries.select(*raw.columns, F.inline(outcomes)).dropna(subset="reason"), "_times")
 
 
+def sales_returns(clean: DataFrame) -> DataFrame:
+    """Per month and channel, the returns that gross sales leave out, valued at their line's price."""
+    is_return = F.col("quantity") < 0
+    return (
+        line_amounts(clean.where((F.col("quantity") != 0) & (F.col("unit_price") >= 0)).dropna(subset="event_ts_utc"))
+        .groupBy(month_of(date_at("event_ts_utc")).alias("month"), "channel")
+        .agg(
+            sum_or_zero(F.when(~is_return, F.col("gross_sales"))).alias("gross_sales"),
+            F.count_if(is_return).alias("return_lines"),
+            sum_or_zero(F.when(is_return, -F.col("gross_sales"))).alias("returned_value"),
+        )
+        .withColumn("return_rate_pct", percent("returned_value", "gross_sales"))
+    )
+
+
 def sales_restatement(raw: DataFrame) -> DataFrame:
     """Each day's sales as they were known on that day, beside the figure after all later deliveries.
 

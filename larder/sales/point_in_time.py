@@ -8,7 +8,6 @@ from larder.functions.measures import percent
 from larder.operators.asof import as_of_join
 from larder.operators.changelog import effective_changes, is_live
 from larder.sales.lines import EACH
-from larder.session import materialize
 
 
 def sales_by_outlet_as_of(lines: DataFrame, outlet_log: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def sales_by_outlet_as_of(lines: DataFrame, outlet_log: DataFrame) -> DataFrame:
         *[F.when(is_live(), F.col(name)).alias(name) for name in ("city", "outlet_format")],
     )
     return (
-        as_of_join(materialize(checkouts, "checkouts"), versions, ["outlet_code"], "event_ts_utc", block_seconds=7 * DAY)
+        as_of_join(checkouts, versions, ["outlet_code"], "event_ts_utc", block_seconds=7 * DAY)
         .fillna({"matched": False})
         .groupBy(month_of(date_at("event_ts_utc")).alias("month"), "matched", "city", "outlet_format")
         .agg(F.sum("line_count").alias("line_count"), F.sum("gross_sales").alias("gross_sales"))

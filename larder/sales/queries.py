@@ -99,6 +99,11 @@ def pos_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     return quarantine.select(*lines.BUSINESS_KEY, *lines.DELIVERY_ORDER, "event_ts", quantity, "unit_price", "reason")
 
 
+def sales_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The returns that gross sales leave out, per month and channel."""
+    return corrections.sales_returns(lines.clean_pos(POS.read(spark, data_dir)))
+
+
 def sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sales as known on that day, beside the final figure."""
     return corrections.sales_restatement(POS.read(spark, data_dir))

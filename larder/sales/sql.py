@@ -120,6 +120,14 @@ FROM (SELECT *, min(place) OVER (PARTITION BY txn_id, txn_line_no, ingest_date,
 WHERE (place = 1 AND is_sale) IS NOT TRUE
 """
 
+SALES_RETURNS_SQL = f"""
+SELECT month, channel, sum(greatest(amount, 0)) AS gross_sales, count(*) FILTER (quantity < 0) AS return_lines,
+       sum(greatest(-amount, 0)) AS returned_value, 100 * returned_value / nullif(gross_sales, 0) AS return_rate_pct
+FROM (SELECT date_trunc('month', business_date)::DATE AS month, channel, quantity, gross_sales AS amount
+      FROM ({DELIVERIES_SQL}) WHERE place = 1 AND event_ts IS NOT NULL AND unit_price >= 0 AND quantity != 0)
+GROUP BY 1, 2
+"""
+
 SALES_RESTATEMENT_SQL = f"""
 WITH deliveries AS MATERIALIZED ({DELIVERIES_SQL}),
 views AS (

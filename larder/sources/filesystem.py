@@ -13,7 +13,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         self._root = self._new_path(self.path)
         self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -36,7 +37,10 @@ class Folder:
         """The names directly in the folder, sorted; none if the folder is absent."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
+        # Joined in the JVM, since fetching entries one by one costs three calls each.
+        hadoop = self._jvm.org.apache.hadoop
+        paths = self._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._root)))
+        return sorted(path.rpartition("/")[2] for path in hadoop.util.StringUtils.join("\0", paths).split("\0") if path)
 
     def create(self) -> None:
         """Make the folder and its parents."""

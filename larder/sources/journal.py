@@ -9,6 +9,7 @@ An output folder has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Iterable
 from datetime import date
 from functools import partial
@@ -21,6 +22,8 @@ from larder.session import run_concurrently
 from larder.sources.filesystem import Folder
 from larder.sources.publish import partitioned_writer
 
+log = logging.getLogger(__name__)
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Up to this size a partition is written as one file by one task.
@@ -120,10 +123,13 @@ class Journal:
 
 def read_maintained(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """Scan a table that an incremental or streaming job maintains, without writing anything."""
-    schemas = _last_record(Folder(spark, f"{output_dir}/_journal"))["schemas"]
-    if name not in schemas:
+    folder = Folder(spark, f"{output_dir}/_journal")
+    record = _last_record(folder)
+    if name not in record["schemas"]:
         raise FileNotFoundError(f"No run has written {name} to {output_dir} yet")
-    return _scan(spark, f"{output_dir}/{name}", schemas[name])
+    if not folder.exists(_run_file(record["run_no"], "done")):
+        log.warning("Run %d in %s has not finished, so %s may be incomplete", record["run_no"], output_dir, name)
+    return _scan(spark, f"{output_dir}/{name}", record["schemas"][name])
 
 
 def _run_file(run_no: int, kind: str) -> str:

@@ -6,12 +6,9 @@ from larder.session import new_folder
 
 COMPRESSION = "zstd"
 
-# Row-level tables are stored in daily folders, so that a date range reads only its own days.
-PARTITION_COLUMNS = {
-    "clean_pos": "ingest_date",
-    "sales_lines": "business_date",
-    "clean_telemetry": "dt",
-}
+# The row-level tables that are queried by date get daily folders, at the price of one more shuffle.
+# The clean till table is looked up by business key, and deduplication leaves its files sorted by that.
+PARTITION_COLUMNS = {"sales_lines": "business_date", "clean_telemetry": "dt"}
 
 
 def partitioned_writer(rows: DataFrame, column: str, tasks: int | None = None) -> DataFrameWriter:
@@ -36,12 +33,14 @@ def publish_table(rows: DataFrame, name: str, output_dir: str | None = None) ->
     """
     spark = rows.sparkSession
     path = f"{output_dir or new_folder(spark, 'published')}/{name}"
-    if name in PARTITION_COLUMNS:
-        writer = partitioned_writer(rows, PARTITION_COLUMNS[name])
-    else:
-        writer = rows.write.option("compression", COMPRESSION)
+    column = PARTITION_COLUMNS.get(name)
+    writer = partitioned_writer(rows, column) if column else rows.write.option("compression", COMPRESSION)
     writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    published = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    if column and published.isEmpty():
+        # A partitioned write of no rows leaves no file from which a reader could learn the columns.
+        published.write.mode("append").parquet(path)
+    return published
 
 
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:

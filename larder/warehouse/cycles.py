@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from larder.functions.clock import HOUR, minute_boundaries, month_of, parse_wall_clock
 from larder.functions.measures import approx_percentiles, percent
-from larder.operators.quantiles import exact_percentiles
 from larder.operators.ranges import open_at_ticks
 from larder.warehouse.names import with_warehouse_name
 
@@ -52,12 +51,15 @@ def last_dispatches(scans: DataFrame) -> DataFrame:
 
 
 def cycle_statistics(cycles: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The count, exact median and mean of cycle times per key."""
-    return exact_percentiles(cycles, keys, "cycle_minutes", {"median_cycle_minutes": 0.5}).select(
-        *keys,
-        F.col("value_count").alias("complete_orders"),
-        "median_cycle_minutes",
-        F.col("mean").alias("average_cycle_minutes"),
+    """The count, exact median and mean of cycle times per key.
+
+    The median is taken from a histogram of whole minutes, whose size does not grow with the orders.
+    """
+    histogram = cycles.groupBy(*keys, "cycle_minutes").agg(F.count("*").alias("orders"))
+    return histogram.groupBy(*keys).agg(
+        F.sum("orders").alias("complete_orders"),
+        F.percentile("cycle_minutes", 0.5, F.col("orders")).alias("median_cycle_minutes"),
+        (F.sum(F.col("cycle_minutes") * F.col("orders")) / F.sum("orders")).alias("average_cycle_minutes"),
     )
 
 
@@ -83,7 +85,8 @@ def open_orders(cycles: DataFrame) -> DataFrame:
 def cycle_exclusions(scans: DataFrame) -> DataFrame:
     """Per warehouse, how many visits are ``COMPLETE`` and why the others have no cycle time.
 
-    ``SPLIT`` means that the order has both scans only when all warehouses are taken together.
+    ``SPLIT`` means that the order has both scans only when all warehouses are taken together. The
+    window that finds this out sees an order's visits, one per warehouse, and not its scans.
     """
     order = Window.partitionBy("order_number")
     has_both_somewhere = (F.count("receive_ts").over(order) > 0) & (F.count("dispatch_ts").over(order) > 0)

@@ -6,9 +6,10 @@ import pytest
 from larder.cli import main
 from larder.coldchain import sql as coldchain
 from larder.masters import sql as masters
-from larder.plans.refresh import full_refresh
+from larder.plans.refresh import full_refresh, verify_published
 from larder.plans.sql import RUN_SUMMARY_SQL
 from larder.quality.integrity import MalformedTimeError
+from larder.quality.invariants import check_published_tables
 from larder.quality.sql import DATA_QUALITY_REPORT_SQL
 from larder.reporting.catalogue import CATALOGUE
 from larder.reporting.governed import Question, ask
@@ -82,6 +83,17 @@ def test_every_metric_can_be_asked_of_the_published_tables_without_changing_them
     assert file_states(output_dir) == before
 
 
+def test_verification_passes_until_tables_disagree(spark, output_dir):
+    assert set(rows_of(verify_published(spark, output_dir), "status")) == {("PASS",)}
+
+    def with_a_repeated_row(name: str):
+        rows = read_published(spark, output_dir, name)
+        return rows.union(rows.limit(1)) if name == "cold_chain_monthly" else rows
+
+    failures = check_published_tables(with_a_repeated_row).where("status = 'FAIL'")
+    assert rows_of(failures, "check_name") == [("total_trips",), ("unique_key",)]
+
+
 def test_bad_input_stops_the_run_before_anything_is_replaced(spark, output_dir, tmp_path):
     before = file_states(output_dir)
     # The malformed time is made up for this test, on a scan that no mart reads.
