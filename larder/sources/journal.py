@@ -26,9 +26,6 @@ log = logging.getLogger(__name__)
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Up to this size a partition is written as one file by one task.
-SMALL_PARTITION_ROWS = 1_000_000
-
 
 def on_dates(column: str, dates: Iterable[date | None]) -> Column:
     """Whether a date column has one of some values, null included. On a partition column this prunes folders."""
@@ -81,12 +78,11 @@ class Journal:
             raise FileExistsError(f"{self.output_dir}/{name} belongs to another job; use a folder of its own")
         rows.write.mode("overwrite").parquet(self._staging_path(name))
         staged = _scan(self.spark, self._staging_path(name), rows.schema.jsonValue())
-        sizes = dict(staged.groupBy(column).count().collect())
+        filled = {day for (day,) in staged.select(column).distinct().collect()}
         self._staged[name] = {
             "schema": rows.schema.jsonValue(),
             "column": column,
-            "all_small": max(sizes.values(), default=0) <= SMALL_PARTITION_ROWS,
-            "emptied": [day.isoformat() if day else NULL_PARTITION for day in dates if day not in sizes],
+            "emptied": [day.isoformat() if day else NULL_PARTITION for day in dates if day not in filled],
         }
         return staged
 
@@ -111,12 +107,11 @@ class Journal:
         run_concurrently(self.spark, *[partial(self._overwrite, name, **change) for name, change in changes.items()])
         self._folder.write_text(_run_file(self.last_run, "done"), "")
 
-    def _overwrite(self, name: str, column: str, all_small: bool, emptied: list[str]) -> None:
+    def _overwrite(self, name: str, column: str, emptied: list[str]) -> None:
         path = f"{self.output_dir}/{name}"
         rows = _scan(self.spark, self._staging_path(name), self._record["schemas"][name])
-        writer = partitioned_writer(rows, column, self.spark.sparkContext.defaultParallelism if all_small else None)
         Folder(self.spark, path).create()
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+        partitioned_writer(rows, column).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
         for value in emptied:
             rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 

@@ -5,19 +5,23 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from larder.session import new_folder
 
 COMPRESSION = "zstd"
+SMALL_TABLE_BYTES = 16 * 2**20
 
 # The row-level tables that are queried by date get daily folders, at the price of one more shuffle.
 # The clean till table is looked up by business key, and deduplication leaves its files sorted by that.
 PARTITION_COLUMNS = {"sales_lines": "business_date", "clean_telemetry": "dt"}
 
 
-def partitioned_writer(rows: DataFrame, column: str, tasks: int | None = None) -> DataFrameWriter:
+def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     """A writer of ``column=value`` folders that hold few, large files.
 
-    By default adaptive execution packs small partitions into one task and splits large ones over
-    several. A caller that knows every partition to be small can spread them over ``tasks`` instead.
+    Rebalancing splits a large partition over several tasks. It would also pack all of a small table
+    into one, which then opens hundreds of files in turn, so a small table is spread over the cores.
     """
-    spread = rows.repartition(tasks, column) if tasks else rows.hint("rebalance", column)
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_TABLE_BYTES:
+        spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    else:
+        spread = rows.hint("rebalance", column)
     return spread.write.partitionBy(column).option("compression", COMPRESSION)
 
 
