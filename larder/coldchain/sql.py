@@ -131,7 +131,8 @@ SELECT order_number, choices.route_code, dispatch_utc,
        vehicle_registration, run_start, run_end,
        if(run_start < dispatch_utc, 0, epoch(run_start - dispatch_utc))::BIGINT AS dock_wait_seconds,
        max_temperature_c, if(run_start IS NULL, NULL, (max_temperature_c > 8) IS TRUE) AS breached
-FROM choices LEFT JOIN runs ON choices.route_code = runs.route_code AND run_start = departure AND run_end >= dispatch_utc
+FROM choices LEFT JOIN runs
+  ON choices.route_code = runs.route_code AND run_start = departure AND run_end >= dispatch_utc
 QUALIFY row_number() OVER (PARTITION BY order_number ORDER BY run_end DESC, vehicle_registration DESC) = 1
 """
 
@@ -145,7 +146,8 @@ FROM (SELECT *, count(*) AS copies FROM reefer_telemetry GROUP BY ALL) GROUP BY
 
 FIRMWARE_CLOCK_AUDIT_SQL = f"""
 SELECT telemetry_vendor, firmware_version, count(*) AS readings, count(DISTINCT device_id) AS devices,
-       count(*) FILTER (sent_ts::DATE != dt) AS off_day_raw, count(*) FILTER (reading_ts::DATE != dt) AS off_day_corrected,
+       count(*) FILTER (sent_ts::DATE != dt) AS off_day_raw,
+       count(*) FILTER (reading_ts::DATE != dt) AS off_day_corrected,
        min(epoch(sent_ts) - epoch(dt))::BIGINT AS min_offset_seconds,
        max(epoch(sent_ts) - epoch(dt))::BIGINT AS max_offset_seconds
 FROM ({READINGS_SQL}) GROUP BY 1, 2

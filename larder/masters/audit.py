@@ -48,7 +48,7 @@ def _audit(table: Table, log: DataFrame) -> DataFrame:
 def extract_summary(logs: Inputs) -> DataFrame:
     """What each daily extract of each log holds, replays included."""
     changes = union_all(
-        log.select(F.lit(table.name).alias("entity"), "extract_date", F.col(table.key).alias("key"), OPERATION, SEQUENCE)
+        log.select("extract_date", OPERATION, SEQUENCE, log[table.key].alias("key"), F.lit(table.name).alias("entity"))
         for table, log in logs.items()
     )
     return changes.groupBy("entity", "extract_date").agg(

@@ -6,7 +6,8 @@ The tests compare the Spark job with this statement; no job runs it.
 from larder.sales.sql import TRUSTED_LINES_SQL
 
 PRICE_ELASTICITY_SQL = f"""
-SELECT sku_code, line_count, if(abs(slope) < 1e-9, 0, slope) AS elasticity, if(abs(height) < 1e-9, 0, height) AS intercept
+SELECT sku_code, line_count, if(abs(slope) < 1e-9, 0, slope) AS elasticity,
+       if(abs(height) < 1e-9, 0, height) AS intercept
 FROM (
     SELECT sku_code, count(*) AS line_count, covar_pop(ln(quantity), ln(unit_price)) / var_pop(ln(unit_price)) AS slope,
            avg(ln(quantity)) - slope * avg(ln(unit_price)) AS height

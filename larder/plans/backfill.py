@@ -12,7 +12,7 @@ from larder.coldchain.trips import MONTHLY_KEY, cold_chain_trips, excursion_rate
 from larder.functions.clock import month_of
 from larder.operators.combine import side_by_side
 from larder.session import materialize
-from larder.sources.inventory import partition_date, unreadable_files
+from larder.sources.inventory import audit_files, partition_date, unreadable_files
 from larder.sources.journal import Journal, on_dates, read_maintained
 from larder.sources.landing import LandingZone
 from larder.sources.tables import TELEMETRY
@@ -61,12 +61,12 @@ def load_landed_telemetry(spark: SparkSession, landing_dir: str, output_dir: str
     Unreadable files are left out until they are delivered again.
     """
     zone, journal = LandingZone(spark, landing_dir), Journal(spark, output_dir)
-    inventory = zone.inventory([TELEMETRY])
-    files = inventory.withColumn("dt", partition_date("dt").cast("string")).dropna(subset="dt")
-    stamps = dict(files.groupBy("dt").agg(F.bit_xor(F.xxhash64("relative_path", "bytes", "modified_ns"))).collect())
-    touched = _dates(day for day, _ in stamps.items() - journal.state.get("file_stamps", {}).items())
-    delivery = zone.read(TELEMETRY, unreadable_files(inventory, TELEMETRY.name)).where(on_dates("dt", touched))
-    return _load(journal, delivery, journal.state | {"file_stamps": stamps})
+    files = materialize(zone.files([TELEMETRY]), "landed-files").withColumn("dt", partition_date("dt")).dropna()
+    stamp = F.bit_xor(F.xxhash64("relative_path", "bytes", "modified_ns"))
+    stamps = dict(files.groupBy(F.col("dt").cast("string")).agg(stamp).collect())
+    touched = on_dates("dt", _dates(day for day, _ in stamps.items() - journal.state.get("file_stamps", {}).items()))
+    damaged = unreadable_files(audit_files(files.where(touched)), TELEMETRY.name)
+    return _load(journal, zone.read(TELEMETRY, damaged).where(touched), journal.state | {"file_stamps": stamps})
 
 
 def _load(journal: Journal, delivery: DataFrame, state: dict) -> list[date]:

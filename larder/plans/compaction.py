@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.sales.lines import BUSINESS_KEY
 from larder.sources.filesystem import Folder
-from larder.sources.inventory import audit_files, is_hidden, partition_date, unreadable_files
+from larder.sources.inventory import audit_files, is_hidden, list_files, partition_date, unreadable_files
 from larder.sources.journal import on_dates
 from larder.sources.landing import read_feed
 from larder.sources.publish import COMPRESSION
@@ -41,7 +41,7 @@ def compact_pos(
     if source.startswith(target) or target.startswith(source):
         raise ValueError("The compacted folder must lie apart from the landed one")
 
-    inventory = audit_files(spark, {"before": source_dir, "after": target_dir})
+    inventory = audit_files(list_files(spark, {"before": source_dir, "after": target_dir}))
     if damaged := unreadable_files(inventory, "before"):
         log.warning("Leaving out %d unreadable files, such as %s", len(damaged), damaged[0])
     rows = read_feed(spark, source_dir, POS.schema, damaged)
@@ -51,7 +51,8 @@ def compact_pos(
             writer = spread.sortWithinPartitions(DAY, *BUSINESS_KEY).write.partitionBy(DAY).mode("overwrite")
             writer.options(partitionOverwriteMode="dynamic", compression=COMPRESSION).parquet(target_dir)
 
-    partitions = _compare(inventory.where("feed = 'before'").unionByName(audit_files(spark, {"after": target_dir})))
+    written = audit_files(list_files(spark, {"after": target_dir}))
+    partitions = _compare(inventory.where("feed = 'before'").unionByName(written))
     if short := partitions.where("NOT complete").select(DAY).collect():
         raise CompactionError(f"Row counts differ after compacting {', '.join(sorted(str(day) for (day,) in short))}")
     contents = (

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from larder.quality.files import build_manifest, landing_findings, reconcile_manifest, require_feeds
 from larder.quality.profiles import load_report
-from larder.session import new_folder, run_concurrently
-from larder.sources.inventory import copy_files
+from larder.session import materialize, new_folder, run_concurrently
+from larder.sources.inventory import audit_files, copy_files
 from larder.sources.landing import LandingZone
 from larder.sources.publish import publish_table
 from larder.sources.tables import EVENT_FEEDS, LOOKUPS, MANIFEST, Inputs, Table, read_tables
@@ -28,9 +28,14 @@ class LandingAudit:
 
 
 def land_tables(zone: LandingZone, tables: Inputs) -> DataFrame:
-    """Add rows to the landing zone, then take its manifest afresh from the files and return it."""
+    """Add a load to the landing zone and its manifest, and return the load's manifest rows.
+
+    They are taken from the new event files alone. Earlier rows stay as they are, so damage to an
+    earlier load is still found by the next audit.
+    """
+    earlier = materialize(zone.files(), "landed-files")
     run_concurrently(zone.spark, *[partial(zone.land, table, rows) for table, rows in tables.items()])
-    manifest = build_manifest(zone.inventory())
+    manifest = build_manifest(audit_files(zone.files().join(earlier, ["feed", "relative_path"], "left_anti")))
     zone.land(MANIFEST, manifest)
     return manifest
 
@@ -49,7 +54,7 @@ def audit_landing_zone(spark: SparkSession, landing_dir: str, output_dir: str) -
     """
     zone = LandingZone(spark, landing_dir)
     manifest = zone.read(MANIFEST)
-    inventory = zone.inventory()
+    inventory = audit_files(zone.files())
     partitions = reconcile_manifest(manifest, inventory)
     published = run_concurrently(
         spark,
@@ -66,7 +71,8 @@ def quarantine_unreadable(spark: SparkSession, landing_dir: str, feed: Table, ou
 
     The landed files stay where they are, and a rerun copies nothing twice.
     """
-    inventory = publish_table(LandingZone(spark, landing_dir).inventory([feed]), f"{feed.name}_files", output_dir)
+    files = LandingZone(spark, landing_dir).files([feed])
+    inventory = publish_table(audit_files(files), f"{feed.name}_files", output_dir)
     copied = copy_files(inventory.where(~F.col("readable")), f"{output_dir}/quarantine")
     log.info("Newly quarantined %d files of %s", copied, feed.name)
     return inventory

@@ -69,10 +69,10 @@ def _file_findings(files: DataFrame, check_name: str, status: str, reason: Colum
 
 def landing_findings(reconciled: DataFrame, inventory: DataFrame) -> DataFrame:
     """A finding for every listed partition, every unreadable file and every file that scans cannot see."""
-    file_counts = F.format_string("%d files of %d found, %d readable", "files_found", "files_expected", "files_readable")
+    counts = F.format_string("%d files of %d found, %d readable", "files_found", "files_expected", "files_readable")
     hidden = inventory.where(F.col("readable") & is_hidden())
     return quality_report(
-        manifest_findings(reconciled, file_counts),
+        manifest_findings(reconciled, counts),
         _file_findings(inventory.where(~F.col("readable")), "parquet_readable", FAIL, F.col("error_text")),
         _file_findings(hidden, "parquet_visible", WARNING, F.lit("not loaded, because its path marks it as hidden")),
     )

@@ -50,7 +50,7 @@ def check_unresolved_uom(lines: DataFrame) -> DataFrame:
 def check_null_temperature(readings: DataFrame) -> DataFrame:
     """Clean readings in which the sensor gave no value."""
     dropouts = readings.where(F.col("temp_value").isNull()).agg(F.count("*").alias("actual"))
-    return _rule_finding(dropouts, "null_temperature_readings", TELEMETRY, "A dropout can neither make nor breach a trip")
+    return _rule_finding(dropouts, "null_temperature_readings", TELEMETRY, "Dropouts neither make nor breach trips")
 
 
 def check_incomplete_orders(scans: DataFrame) -> DataFrame:

@@ -10,22 +10,23 @@ from larder.operators.combine import union_all
 from larder.sources.tables import CHANGE_LOGS, POS, SCANS, Inputs, Table
 
 
-def _event_date(table: Table) -> Column:
-    """The date of a row's event on the calendar that the table's partitions follow."""
+def _lag_days(table: Table) -> Column:
+    """Days from a row's event to its arrival, on the calendar that the table's partitions follow."""
     if table is POS:
-        return date_at(parse_instant("event_ts"))
-    if table is SCANS:
-        return parse_wall_clock("event_ts").cast("date")
-    if table in CHANGE_LOGS:
-        return date_at(changed_at(), "UTC")
-    raise ValueError(f"{table.name} is not partitioned by day of arrival")
+        happened = date_at(parse_instant("event_ts"))
+    elif table is SCANS:
+        happened = parse_wall_clock("event_ts").cast("date")
+    elif table in CHANGE_LOGS:
+        happened = date_at(changed_at(), "UTC")
+    else:
+        raise ValueError(f"{table.name} is not partitioned by day of arrival")
+    return F.datediff(table.partition_column, happened).alias("lag_days")
 
 
 def late_arrival_profile(feeds: Inputs) -> DataFrame:
     """Rows per feed and days between event and arrival, with the share that had arrived by then."""
     lags = union_all(
-        rows.select(F.lit(table.name).alias("feed"), F.datediff(table.partition_column, _event_date(table)).alias("lag_days"))
-        for table, rows in feeds.items()
+        rows.select(F.lit(table.name).alias("feed"), _lag_days(table)) for table, rows in feeds.items()
     )
     # Rows without a time are dropped last: an earlier filter would parse every time twice.
     counted = F.when(F.col("lag_days").isNotNull(), F.col("row_count"))

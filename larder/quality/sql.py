@@ -52,7 +52,7 @@ UNRESOLVED_UOM_FINDING_SQL = _finding_sql(
 NULL_TEMPERATURE_FINDING_SQL = _finding_sql(
     "null_temperature_readings",
     "reefer_telemetry",
-    "A dropout can neither make nor breach a trip",
+    "Dropouts neither make nor breach trips",
     f"SELECT 1 FROM ({READINGS_SQL}) WHERE temperature_c IS NULL",
 )
 INCOMPLETE_ORDERS_FINDING_SQL = _finding_sql(

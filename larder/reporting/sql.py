@@ -36,7 +36,8 @@ SELECT ifnull(sum(gross_sales) / 1e7, 0) AS gross_sales_crore, ifnull(sum(units_
        ifnull(sum(basket_count), 0)::BIGINT AS basket_count,
        ifnull(avg(excursion_rate_pct), 0) AS mean_excursion_rate_pct,
        ifnull(median(median_cycle_minutes) / 60, 0) AS median_cycle_hours
-FROM (({SALES_DAILY_SQL}) UNION ALL BY NAME ({COLD_CHAIN_MONTHLY_SQL}) UNION ALL BY NAME ({WAREHOUSE_CYCLE_SUMMARY_SQL}))
+FROM (({SALES_DAILY_SQL}) UNION ALL BY NAME ({COLD_CHAIN_MONTHLY_SQL})
+      UNION ALL BY NAME ({WAREHOUSE_CYCLE_SUMMARY_SQL}))
 """
 
 WAREHOUSE_SCORECARD_SQL = f"""

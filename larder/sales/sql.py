@@ -100,7 +100,8 @@ GROUP BY 1, 2, 3
 
 MISSING_CALENDAR_DATES_SQL = f"""
 WITH years AS (
-    SELECT year(min(business_date) - INTERVAL 3 MONTH) AS earliest, year(max(business_date) - INTERVAL 3 MONTH) AS latest
+    SELECT year(min(business_date) - INTERVAL 3 MONTH) AS earliest,
+           year(max(business_date) - INTERVAL 3 MONTH) AS latest
     FROM ({DELIVERIES_SQL})),
 dates AS (
     SELECT unnest(range(make_date(earliest, 4, 1), make_date(latest + 1, 4, 1), INTERVAL 1 DAY))::DATE AS calendar_date
@@ -136,7 +137,8 @@ views AS (
         WHERE other.txn_id IS NOT DISTINCT FROM this.txn_id AND other.txn_line_no IS NOT DISTINCT FROM this.txn_line_no
           AND other.place < this.place AND other.ingest_date <= this.business_date) AS at_first
     FROM deliveries this WHERE is_sale)
-SELECT business_date, channel, count(*) FILTER (at_first) AS first_lines, sum(if(at_first, gross_sales, 0)) AS first_gross,
+SELECT business_date, channel, count(*) FILTER (at_first) AS first_lines,
+       sum(if(at_first, gross_sales, 0)) AS first_gross,
        count(*) FILTER (at_last) AS final_lines, sum(if(at_last, gross_sales, 0)) AS final_gross
 FROM views WHERE at_first OR at_last GROUP BY 1, 2
 """
@@ -171,7 +173,8 @@ GROUP BY 1, 2, 4, 5, a.baskets HAVING baskets_both >= greatest(5, a.baskets / 20
 SALES_VOLUME_ANOMALIES_SQL = f"""
 WITH sold AS (SELECT channel, business_date, count(*) AS lines FROM ({TRUSTED_LINES_SQL}) GROUP BY 1, 2),
 dates AS (
-    SELECT channel, unnest(generate_series(min(business_date), max(business_date), INTERVAL 1 DAY))::DATE AS business_date
+    SELECT channel,
+           unnest(generate_series(min(business_date), max(business_date), INTERVAL 1 DAY))::DATE AS business_date
     FROM sold WHERE channel IS NOT NULL GROUP BY 1)
 SELECT channel, business_date, ifnull(lines, 0) AS line_count, median(line_count) OVER alike AS typical_lines,
        (line_count - typical_lines) / greatest(mad(line_count::DOUBLE) OVER alike, 1) AS score

@@ -29,7 +29,13 @@ TRAILER_BYTES = 8
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 LISTED = pa.schema(
-    {"feed": pa.string(), "root": pa.string(), "relative_path": pa.string(), "bytes": pa.int64(), "modified_ns": pa.int64()}
+    {
+        "feed": pa.string(),
+        "root": pa.string(),
+        "relative_path": pa.string(),
+        "bytes": pa.int64(),
+        "modified_ns": pa.int64(),
+    }
 )
 PROBED = LISTED.append(pa.field("row_count", pa.int64())).append(pa.field("error_text", pa.string()))
 
@@ -44,28 +50,28 @@ def open_root(root: str) -> tuple[pafs.FileSystem, str]:
     return filesystem, top.rstrip("/") + rest.removeprefix(f"//{authority}")
 
 
-def audit_files(spark: SparkSession, feed_roots: Mapping[str, str]) -> DataFrame:
-    """One row per ``.parquet`` file at any depth below each feed's root folder.
+def list_files(spark: SparkSession, feed_roots: Mapping[str, str]) -> DataFrame:
+    """One row per ``.parquet`` file at any depth below each feed's root, the folders being listed in parallel."""
+    entries = []
+    for feed, root in feed_roots.items():
+        folder = Folder(spark, root)
+        location = {"feed": feed, "root": folder.qualified()}
+        entries += [location | {"relative_path": name} for name in folder.names()]
+    return spark.createDataFrame(pa.Table.from_pylist(entries, LISTED)).mapInArrow(_walk, from_arrow_schema(LISTED))
+
+
+def audit_files(listing: DataFrame) -> DataFrame:
+    """The inventory of listed files: a snapshot that later changes to them leave alone.
 
     A file is ``readable`` if its footer opens; it then has a ``row_count``, otherwise an ``error_text``.
     Data pages are not checked. ``folder`` is the file's folder relative to the root, and
-    ``partition_name`` is that folder's own name. The result is a snapshot that later changes leave alone.
+    ``partition_name`` is that folder's own name.
 
-    Folders are listed in parallel and the files then dealt out afresh, so one crowded partition does
-    not leave all its footers to one task.
+    The files are dealt out afresh, so one crowded partition does not leave all its footers to one task.
     """
-    folders = {feed: Folder(spark, root) for feed, root in feed_roots.items()}
-    roots = {feed: folder.qualified() for feed, folder in folders.items()}
-    entries = [
-        {"feed": feed, "root": roots[feed], "relative_path": name}
-        for feed, folder in folders.items()
-        for name in folder.names()
-    ]
-    tasks = spark.sparkContext.defaultParallelism
     files = (
-        spark.createDataFrame(pa.Table.from_pylist(entries, LISTED))
-        .mapInArrow(_list_files, from_arrow_schema(LISTED))
-        .repartition(tasks, "feed", "relative_path")
+        listing.select(*LISTED.names)
+        .repartition(listing.sparkSession.sparkContext.defaultParallelism, "feed", "relative_path")
         .mapInArrow(_probe_footers, from_arrow_schema(PROBED))
         .withColumn("folder", F.regexp_replace("relative_path", "/?[^/]*$", ""))
         .withColumns(
@@ -79,7 +85,7 @@ def audit_files(spark: SparkSession, feed_roots: Mapping[str, str]) -> DataFrame
     return materialize(files, "inventory")
 
 
-def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     opened = cache(open_root)
     for batch in batches:
         for entry in batch.to_pylist():
@@ -126,7 +132,7 @@ def is_hidden() -> Column:
 
 def partition_date(column: str) -> Column:
     """The date in the name of a listed file's ``column=date`` folder; null if it lies elsewhere."""
-    return F.regexp_extract("folder", f"^{column}=([^/]+)", 1).try_cast("date")
+    return F.regexp_extract("relative_path", f"^{column}=([^/]+)/", 1).try_cast("date")
 
 
 def unreadable_files(inventory: DataFrame, feed: str) -> list[str]:

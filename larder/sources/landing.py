@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.sources.csv_files import export_csv, read_lookup_csv
 from larder.sources.filesystem import Folder
-from larder.sources.inventory import audit_files
+from larder.sources.inventory import list_files
 from larder.sources.publish import write_partitioned
 from larder.sources.tables import CHANGE_LOGS, EVENT_FEEDS, MANIFEST, POS, MissingInputError, Table
 
@@ -59,9 +59,12 @@ class LandingZone:
         return f"{self.root}/_manifest" if table is MANIFEST else f"{self.root}/reference"
 
     def land(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a feed or change log as new files, or replace a CSV table."""
+        """Add rows to a feed, a change log or the manifest as new files, or replace a lookup.
+
+        Till files get the columns that the feed had on their ingest date.
+        """
         if table.partition_column is None:
-            export_csv(rows, self.folder(table), table.name)
+            export_csv(rows, self.folder(table), table.name, "append" if table is MANIFEST else "overwrite")
         elif table is POS:
             is_old = F.col(POS.partition_column) < POS_SCHEMA_CHANGE
             write_partitioned(rows.where(is_old).drop(*POS_NEW_COLUMNS), self.folder(POS), POS.partition_column)
@@ -78,6 +81,6 @@ class LandingZone:
             return read_feed(self.spark, path, table.schema, skip)
         return read_lookup_csv(self.spark, path, table)
 
-    def inventory(self, tables: Sequence[Table] = EVENT_FEEDS) -> DataFrame:
-        """List the files of some partitioned tables and open their footers."""
-        return audit_files(self.spark, {table.name: self.folder(table) for table in tables})
+    def files(self, tables: Sequence[Table] = EVENT_FEEDS) -> DataFrame:
+        """List the files of some partitioned tables, without opening any."""
+        return list_files(self.spark, {table.name: self.folder(table) for table in tables})

@@ -88,7 +88,7 @@ def cycle_exclusions(scans: DataFrame) -> DataFrame:
     ``SPLIT`` means that the order has both scans only when all warehouses are taken together. The
     window that finds this out sees an order's visits, one per warehouse, and not its scans.
     """
-    order = Window.partitionBy("order_number")
+    order, warehouse = Window.partitionBy("order_number"), Window.partitionBy("warehouse_code")
     has_both_somewhere = (F.count("receive_ts").over(order) > 0) & (F.count("dispatch_ts").over(order) > 0)
     outcome = (
         F.when(is_complete(), "COMPLETE")
@@ -104,5 +104,5 @@ def cycle_exclusions(scans: DataFrame) -> DataFrame:
         .withColumn("outcome", outcome)
         .groupBy("warehouse_code", "outcome")
         .agg(F.count("*").alias("order_count"))
-        .withColumn("share_pct", percent("order_count", F.sum("order_count").over(Window.partitionBy("warehouse_code"))))
+        .withColumn("share_pct", percent("order_count", F.sum("order_count").over(warehouse)))
     )

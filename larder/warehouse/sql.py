@@ -63,7 +63,8 @@ WHERE b.reached >= a.reached GROUP BY 1, 2, 3
 
 MISSING_SCAN_RATES_SQL = f"""
 SELECT warehouse_code, {_STAGES}[due] AS stage, count(*) AS due_orders,
-       count(*) FILTER (NOT list_contains(seen, due)) AS missing_orders, 100 * missing_orders / due_orders AS missing_pct
+       count(*) FILTER (NOT list_contains(seen, due)) AS missing_orders,
+       100 * missing_orders / due_orders AS missing_pct
 FROM (SELECT warehouse_code, list(step) AS seen, unnest(range(1, max(step))) AS due
       FROM ({_STAGE_TIMES}) GROUP BY order_number, warehouse_code)
 GROUP BY 1, 2

@@ -1,4 +1,4 @@
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def test_local_time_ignores_the_session_zone_and_its_clock_changes(spark, text,
     instant = clock.parse_instant(F.lit(text))
     assert evaluate(spark, clock.wall_clock_at(instant)) == local
     assert evaluate(spark, clock.date_at(instant)) == local.date()
-    assert evaluate(spark, clock.instant_of(clock.wall_clock_at(instant))) == datetime.fromisoformat(text).astimezone(UTC)
+    assert evaluate(spark, clock.instant_of(clock.wall_clock_at(instant))) == datetime.fromisoformat(text)
 
 
 @pytest.mark.parametrize(
@@ -56,4 +56,5 @@ def test_fiscal_year_starts_in_april_and_is_named_for_its_end(spark):
 
 def test_fiscal_year_can_be_the_calendar_year(spark):
     calendar = fiscal_calendar(spark, date(2008, 12, 31), date(2009, 1, 1), first_month=1)
-    assert rows_of(calendar, "fiscal_year", "fiscal_quarter", "fiscal_month_no") == [("FY08", "Q4", 12), ("FY09", "Q1", 1)]
+    periods = rows_of(calendar, "fiscal_year", "fiscal_quarter", "fiscal_month_no")
+    assert periods == [("FY08", "Q4", 12), ("FY09", "Q1", 1)]

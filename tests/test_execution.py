@@ -67,8 +67,9 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark):
 
 def test_a_date_range_reads_only_its_partitions_of_the_sales_fact(spark, tmp_path):
     days = [date(2026, 1, day) for day in (1, 2, 3)]
-    fact = publish_table(frame(spark, "business_date date, n int", [(day, 1) for day in days]), "sales_lines", str(tmp_path))
-    assert re.search(r"PartitionFilters: \[.*>= 2026-01-02", plan_of(analyst.in_period(fact, "business_date", days[1], None)))
+    lines = frame(spark, "business_date date, n int", [(day, 1) for day in days])
+    recent = analyst.in_period(publish_table(lines, "sales_lines", str(tmp_path)), "business_date", days[1], None)
+    assert re.search(r"PartitionFilters: \[.*>= 2026-01-02", plan_of(recent))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -80,4 +81,5 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
-    assert shared_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://nn/x/"})) == "hdfs://nn/x"
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch/"})
+    assert shared_root(configured) == "hdfs:///scratch"

@@ -84,7 +84,8 @@ def test_a_table_of_another_job_is_not_touched(spark, conversions, tmp_path):
 
 def test_a_merge_remembers_deletes(spark, tmp_path):
     def change(order: str, op: str | None, made: int, extracted: int) -> dict:
-        return {"order_number": order, "__op": op, "__op_ts": f"{january(made)}T00:00:00Z", "extract_date": january(extracted)}
+        made_at = f"{january(made)}T00:00:00Z"
+        return {"order_number": order, "__op": op, "__op_ts": made_at, "extract_date": january(extracted)}
 
     log = table_of(
         spark,

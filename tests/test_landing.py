@@ -47,12 +47,15 @@ def test_till_files_have_the_schema_of_their_day_and_read_back_as_one(spark, zon
     assert_same(read_feed(spark, zone.folder(POS)).select(*pos.columns), pos)
 
 
-def test_a_further_load_adds_files_and_updates_the_manifest(zone, pos):
-    intake.land_tables(zone, {POS: pos.where(pos.ingest_date == NEW_DAY)})
+def test_a_further_load_adds_files_and_manifest_rows_without_hiding_earlier_damage(zone, pos):
+    only_file(zone, POS, OLD_DAY).write_bytes(b"")
+    intake.land_tables(zone, {POS: pos.union(pos).where(pos.ingest_date == NEW_DAY)})
+    assert zone.read(POS).where(f"ingest_date = '{NEW_DAY}'").count() == 3
     listed = zone.read(MANIFEST).where(f"feed = '{POS.name}' AND bytes > 0")
     assert rows_of(listed, "partition_name", "file_count", "row_count") == [
         ("ingest_date=2025-09-30", 1, 1),
-        ("ingest_date=2025-10-01", 2, 2),
+        ("ingest_date=2025-10-01", 1, 1),
+        ("ingest_date=2025-10-01", 1, 2),
     ]
 
 
@@ -118,8 +121,8 @@ def test_quarantine_finds_nested_files_and_copies_each_once(spark, zone, tmp_pat
 
 
 def test_awkward_text_survives_csv(spark, tmp_path):
-    names = ["a,b", 'say "hi"', '"', "two\nlines", "dos\r\nline", "mac\rline", "  padded ", " ", "\\", '\\"', "₹ भंडार 😀"]
-    names += ["#first", "null", "\ttab", "ends\n", "a,b", None]
+    names = ["a,b", 'say "hi"', '"', "two\nlines", "dos\r\nline", "mac\rline", "  padded ", " ", "\\"]
+    names += ['\\"', "₹ भंडार 😀", "#first", "null", "\ttab", "ends\n", "a,b", None]
     rows = [{"carrier_id": name, "carrier_name": name, "rate_per_km": 0.1 + 0.2} for name in names] + [{}]
     carriers = table_of(spark, CARRIERS, *rows)
     path = export_csv(carriers.union(table_of(spark, CARRIERS, {"carrier_name": ""})), str(tmp_path), "carriers")

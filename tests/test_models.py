@@ -21,8 +21,8 @@ APRIL, MARCH = queries.NEW_FISCAL_YEAR, queries.OPERATIONS_HOLDOUT
 
 def test_units_are_recovered_for_both_labels(spark, small_data):
     result = queries.infer_missing_uom(spark, small_data).toArrow().to_pandas()
-    wanted = f"""FROM ({TRUSTED_LINES_SQL}) WHERE raw_uom IS NULL OR raw_uom IN ('EA', 'CS') AND business_date >= '{APRIL}'"""
-    assert len(result) == run_sql(wanted, small_data).num_rows
+    wanted = f"raw_uom IS NULL OR raw_uom IN ('EA', 'CS') AND business_date >= '{APRIL}'"
+    assert len(result) == run_sql(f"FROM ({TRUSTED_LINES_SQL}) WHERE {wanted}", small_data).num_rows
     assert result.case_probability.between(0, 1).all()
     assert (result.actual_uom.isna() == (result.line_set == "MISSING")).all()
     recall = (result.predicted_uom == result.actual_uom).groupby(result.actual_uom).mean()
@@ -31,7 +31,7 @@ def test_units_are_recovered_for_both_labels(spark, small_data):
 
 def test_unit_predictions_ignore_holdout_labels(spark, tiny_data):
     lines = read_lines(spark, tiny_data)
-    swapped = F.when(F.col("business_date") >= APRIL, F.translate("raw_uom", "EACS", "CSEA")).otherwise(F.col("raw_uom"))
+    swapped = F.when(lines.business_date >= APRIL, F.translate("raw_uom", "EACS", "CSEA")).otherwise(lines.raw_uom)
     results = [units.infer_missing_uom(rows, APRIL) for rows in (lines, lines.withColumn("raw_uom", swapped))]
     assert_same(*[result.drop("actual_uom") for result in results])
 
@@ -54,7 +54,8 @@ def test_the_forecast_beats_repeating_last_week(spark, request, data):
 def test_the_forecast_repeats_a_steady_week_whatever_happens_later(spark):
     steady = [("steady", APRIL + timedelta(day), 10.0 * (day % 7)) for day in range(-35, 0) if day % 7]
     young = [(channel, APRIL + timedelta(day), 5.0) for day in range(-27, 9) for channel in ("young", None)]
-    lines = frame(spark, "channel string, business_date date, gross_sales double", [*steady, *young, ("steady", APRIL, 1e9)])
+    windfall = ("steady", APRIL, 1e9)
+    lines = frame(spark, "channel string, business_date date, gross_sales double", [*steady, *young, windfall])
     result = rows_of(forecast.forecast_sales(lines, APRIL))
     assert [row[:2] for row in result] == [("steady", APRIL + timedelta(day)) for day in range(28)]
     usual = [10.0 * (day % 7) for day in range(28)]

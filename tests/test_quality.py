@@ -19,8 +19,8 @@ def test_a_row_with_a_null_key_part_is_surplus(spark):
 
 
 def test_a_check_on_no_rows_passes(spark):
-    no_lines = frame(spark, "unresolved_uom int", [])
-    assert rows_of(findings.check_unresolved_uom(no_lines), "partition_name", "status", "actual") == [("ALL", "PASS", 0)]
+    finding = findings.check_unresolved_uom(frame(spark, "unresolved_uom int", []))
+    assert rows_of(finding, "partition_name", "status", "actual") == [("ALL", "PASS", 0)]
 
 
 def test_partitions_are_compared_with_the_sum_of_their_loads(spark):
@@ -51,7 +51,8 @@ def test_drift_compares_with_the_previous_partition_that_has_rows(spark):
 def test_lateness_uses_the_local_sale_date_and_skips_rows_without_a_time(spark):
     times = ("2026-01-05T18:30:00Z", "2026-01-04T18:30:00Z", "2026-01-04T18:29:59Z", "2026-01-04T00:00:00Z", None)
     raw = table_of(spark, POS, *[{"event_ts": time} for time in times])
-    assert rows_of(profiles.late_arrival_profile({POS: raw}).drop("feed")) == [(-1, 1, 25.0), (0, 1, 50.0), (1, 2, 100.0)]
+    profile = profiles.late_arrival_profile({POS: raw})
+    assert rows_of(profile.drop("feed")) == [(-1, 1, 25.0), (0, 1, 50.0), (1, 2, 100.0)]
 
 
 def test_orphans_are_null_unknown_or_deleted(spark):

@@ -77,7 +77,7 @@ def test_both_reports_are_exported(tiny_data, output_dir):
 
 def test_every_metric_can_be_asked_of_the_published_tables_without_changing_them(spark, output_dir):
     before = file_states(output_dir)
-    assert rows_of(read_published(spark, output_dir, "kpi_catalogue"), "name") == [(name,) for name in sorted(CATALOGUE)]
+    assert {metric.name for metric in read_published(spark, output_dir, "kpi_catalogue").collect()} == set(CATALOGUE)
     for metric in CATALOGUE.values():
         assert not ask(spark, output_dir, Question(metric.name, by=metric.dimensions)).isEmpty()
     assert file_states(output_dir) == before
@@ -97,7 +97,8 @@ def test_verification_passes_until_tables_disagree(spark, output_dir):
 def test_bad_input_stops_the_run_before_anything_is_replaced(spark, output_dir, tmp_path):
     before = file_states(output_dir)
     # The malformed time is made up for this test, on a scan that no mart reads.
-    data_dir = write_data_folder(spark, tmp_path, {SCANS: table_of(spark, SCANS, {"event_type": "PICK", "event_ts": "soon"})})
+    scans = table_of(spark, SCANS, {"event_type": "PICK", "event_ts": "soon"})
+    data_dir = write_data_folder(spark, tmp_path, {SCANS: scans})
     with pytest.raises(MalformedTimeError):
         full_refresh(spark, data_dir, output_dir)
     for table in (MANIFEST, TELEMETRY):

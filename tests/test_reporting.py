@@ -64,5 +64,6 @@ def test_governed_answers_agree_with_the_marts(spark, small_data):
     assert medians == dict(rows_of(summary, "warehouse_code", "median_cycle_minutes"))
 
     (total,) = [row.value for row in sheet if row.question == "gross_sales from 2026-01-01 for channel GT or MT"]
-    exact = f"SELECT sum(gross_sales) FROM ({SALES_DAILY_SQL}) WHERE year(business_date) = 2026 AND channel IN ('GT', 'MT')"
+    selected = "year(business_date) = 2026 AND channel IN ('GT', 'MT')"
+    exact = f"SELECT sum(gross_sales) FROM ({SALES_DAILY_SQL}) WHERE {selected}"
     assert total == pytest.approx(rows_of(run_sql(exact, small_data))[0][0])

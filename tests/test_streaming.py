@@ -48,7 +48,8 @@ def test_sales_corrections_win_whenever_they_arrive(spark, tmp_path):
     feeder = Feeder(spark, tmp_path, "sales_daily").land(CONVERSIONS, {"sku_code": "S1", "eaches_per_case": 6})
     for rows in deliveries:
         mart = sales.read_sales_daily(*feeder.land(POS, *rows).run())
-        assert_same(mart, daily_totals(with_eaches(trusted_lines(feeder.zone.read(POS)), feeder.zone.read(CONVERSIONS))))
+        so_far = trusted_lines(feeder.zone.read(POS))
+        assert_same(mart, daily_totals(with_eaches(so_far, feeder.zone.read(CONVERSIONS))))
     assert rows_of(mart) == [(DAY_ONE, "GT", 10.0, 10.0, 6.0, 1, 0), (date(2026, 1, 9), None, 10.0, 10.0, 1.0, 1, 0)]
 
 
@@ -64,13 +65,15 @@ def test_readings_are_written_once_however_wrong_a_clock_is(spark, tmp_path):
 
 
 def test_an_alert_is_raised_at_once_and_then_updated(spark, tmp_path):
-    feeder = Feeder(spark, tmp_path, "excursion_alerts").land(WAREHOUSES, {"warehouse_code": "W1", "warehouse_name": "First"})
+    feeder = Feeder(spark, tmp_path, "excursion_alerts")
+    feeder.land(WAREHOUSES, {"warehouse_code": "W1", "warehouse_name": "First"})
     trip, six = ("V1", "R1", DAY_ONE, "W1", "First"), datetime(2026, 1, 5, 6)
     feeder.land(TELEMETRY, {"temp_value": 8.0}, {"temp_value": 9.0, "route_code": None})
     assert rows_of(telemetry.read_excursion_alerts(*feeder.run())) == []
     feeder.land(TELEMETRY, {"temp_value": 9.0})
     assert rows_of(telemetry.read_excursion_alerts(*feeder.run())) == [(*trip, six, six, 1, 9.0)]
-    feeder.land(TELEMETRY, {"temp_value": 9.0}, {"temp_value": 50.0, "temp_unit": "F", "reading_ts": "2026-01-05T05:00:00Z"})
+    earlier = {"temp_value": 50.0, "temp_unit": "F", "reading_ts": "2026-01-05T05:00:00Z"}
+    feeder.land(TELEMETRY, {"temp_value": 9.0}, earlier)
     assert rows_of(telemetry.read_excursion_alerts(*feeder.run())) == [(*trip, six.replace(hour=5), six, 2, 10.0)]
 
 
@@ -96,8 +99,8 @@ def test_late_scans_revise_a_cycle(spark, tmp_path):
         ("DISPATCH", "12:00:00", DAY_ONE, (4, "COMPLETE", 120)),
     ]
     for event_type, time, uploaded, expected in steps:
-        feeder.land(SCANS, {"event_type": event_type, "event_ts": f"{DAY_ONE} {time}", "dt": uploaded, "warehouse_code": None})
-        progress = orders.read_order_progress(*feeder.run())
+        scan = {"event_type": event_type, "event_ts": f"{DAY_ONE} {time}", "dt": uploaded, "warehouse_code": None}
+        progress = orders.read_order_progress(*feeder.land(SCANS, scan).run())
         assert rows_of(progress, "scan_count", "cycle_state", "cycle_minutes") == [expected]
 
 

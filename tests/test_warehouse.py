@@ -72,7 +72,8 @@ def test_the_four_disagreements_between_orders_and_scans(spark):
         {"order_number": "forgotten", "order_status": "DISPATCHED", "__op": None},
         {"order_number": "paper", "order_status": "DISPATCHED"},
     )
-    scans = table_of(spark, SCANS, *[scan(order, "DISPATCH") for order in ("agreed", "behind", "deleted", "stray", None)])
+    dispatched = ("agreed", "behind", "deleted", "stray", None)
+    scans = table_of(spark, SCANS, *[scan(order, "DISPATCH") for order in dispatched])
     assert rows_of(fulfilment.order_scan_reconciliation(log, scans).drop("last_scan_ts")) == [
         ("behind", "STATUS_BEHIND", None, 1),
         ("deleted", "DELETED_BUT_SCANNED", None, 1),
@@ -82,7 +83,8 @@ def test_the_four_disagreements_between_orders_and_scans(spark):
 
 
 def test_a_recall_spreads_over_shared_pallets_but_not_over_missing_ones(spark):
-    placed = [("L1", "P1", "bad"), ("L2", "P1", "S"), ("L2", "P2", "S"), ("L3", "P2", "S"), ("L3", None, "S"), ("L4", None, "S")]
+    placed = [("L1", "P1", "bad"), ("L2", "P1", "S"), ("L2", "P2", "S"), ("L3", "P2", "S")]
+    placed += [("L3", None, "S"), ("L4", None, "S")]
     scans = table_of(spark, SCANS, *[dict(zip(("batch_id", "pallet_id", "sku_code"), row)) for row in placed])
     products = table_of(spark, PRODUCT_LOG, {"sku_code": "bad", "status": "RECALLED"}, {"sku_code": "S"})
     assert rows_of(traceability.recall_trace(scans, products)) == [("L1", 0, 1), ("L2", 1, 1), ("L3", 2, 1)]
