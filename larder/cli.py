@@ -18,12 +18,14 @@ from larder.quality.integrity import MalformedTimeError
 from larder.reporting import governed
 from larder.reporting import queries as reporting
 from larder.reporting.catalogue import CATALOGUE
+from larder.reporting.views import register_views
 from larder.sales import queries as sales
 from larder.session import build_session
 from larder.sources import tables
 from larder.sources.csv_files import export_csv
 from larder.sources.landing import LandingZone
 from larder.streaming.jobs import STREAM_JOBS, start_on_landing_zone
+from larder.streaming.runner import await_stream
 from larder.warehouse import queries as warehouse
 
 FEEDS = {table.name: table for table in (*tables.EVENT_FEEDS, *tables.CHANGE_LOGS)}
@@ -78,7 +80,7 @@ def update_cold_chain(spark: SparkSession, landing_dir: str, output_dir: str) ->
 
 def stream(spark: SparkSession, job: str, landing_dir: str, output_dir: str, **options) -> None:
     """Run a streaming job on a landing zone."""
-    start_on_landing_zone(spark, job, landing_dir, output_dir, **options).awaitTermination()
+    await_stream(start_on_landing_zone(spark, job, landing_dir, output_dir, **options))
 
 
 def ask(spark: SparkSession, output_dir: str, where: Sequence[Sequence[str]], **question) -> DataFrame:
@@ -87,6 +89,12 @@ def ask(spark: SparkSession, output_dir: str, where: Sequence[Sequence[str]], **
     return governed.ask(spark, output_dir, governed.Question(**question, where=filters))
 
 
+def sql(spark: SparkSession, output_dir: str, statement: str, param: Sequence[Sequence[str]]) -> DataFrame:
+    """Run a Spark SQL statement on the published tables."""
+    register_views(spark, output_dir)
+    return spark.sql(statement, args=dict(param))
+
+
 def query(spark: SparkSession, name: str, data_dir: str, **options) -> DataFrame:
     """Run one analysis, mart or model on a data folder."""
     return QUERIES[name](spark, data_dir, **options)
@@ -106,13 +114,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="larder", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, *folders: str, **choices: Sequence[str]) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *positional: str, **choices: Sequence[str]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=_summary(run), description=_summary(run))
         for argument, values in choices.items():
             added.add_argument(argument, choices=values)
-        for folder in folders:
-            added.add_argument(folder)
-        if folders and inspect.signature(run).return_annotation is DataFrame:
+        for argument in positional:
+            added.add_argument(argument)
+        if positional and inspect.signature(run).return_annotation is DataFrame:
             _add_result_options(added)
         added.set_defaults(run=run)
         return added
@@ -140,6 +148,9 @@ def build_parser() -> argparse.ArgumentParser:
     asking.add_argument("--end", type=date.fromisoformat)
     asking.add_argument("--where", nargs="+", action="append", default=[], metavar=("DIMENSION", "VALUE"))
 
+    statement = command("sql", sql, "output_dir", "statement")
+    statement.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+
     names = command("query", query).add_subparsers(dest="name", required=True, metavar="name")
     for name, function in QUERIES.items():
         named = names.add_parser(name, help=_summary(function), description=_summary(function))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.clock import parse_wall_clock
 from larder.functions.measures import fahrenheit_to_celsius
+from larder.operators.latest import latest_per_key
 
 # A reading relayed by two gateways is two readings.
 READING_KEY = ("device_id", "reading_ts", "route_code", "gateway_id", "temp_value")
@@ -21,8 +22,11 @@ LIMIT_C = 8.0
 
 
 def dedup_readings(raw: DataFrame) -> DataFrame:
-    """One row per reading. A resend is a copy of the original, so any one of them will do."""
-    return raw.dropDuplicates(list(READING_KEY))
+    """One row per reading. A resend is a copy of the original, so any one of them will do.
+
+    Ranking is a third faster than ``dropDuplicates``, which carries text columns through an aggregate.
+    """
+    return latest_per_key(raw, READING_KEY, ["dt"])
 
 
 def true_time(time: str = "reading_ts", by: str = "firmware_version", hours: Mapping[str, int] = FAST_CLOCKS) -> Column:

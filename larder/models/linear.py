@@ -1,10 +1,10 @@
 """Linear models over engineered features: fitted by MLlib, applied as plain column expressions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ def with_group_history(rows: DataFrame, key: str, values: Mapping[str, Column],
     little about its outcome as a new row's do. An unseen or null key has zeros.
     """
 
-    def per_fold(aggregate, value: Column) -> Column:
+    def per_fold(aggregate: Callable[[Column], Column], value: Column) -> Column:
         return F.array(*[aggregate(F.when(F.col("fold") != fold, value)) for fold in range(FOLDS + 1)])
 
     totals = {
@@ -37,7 +37,7 @@ def with_group_history(rows: DataFrame, key: str, values: Mapping[str, Column],
         for kind, aggregate in (("sum", F.sum), ("count", F.count))
     }
     groups = history.groupBy(key).agg(*[total.alias(name) for name, total in totals.items()])
-    return rows.join(groups, key, "left").withColumns(
+    return rows.join(materialize(groups, "group-history"), key, "left").withColumns(
         {name: F.coalesce(F.col(name)[F.col("fold")], F.lit(0)) for name in totals}
     )
 
@@ -54,7 +54,7 @@ def _weighted_cells(training: DataFrame, features: Sequence[Column], label: Colu
     return materialize(cells, "training-cells").select(vector.alias("features"), "label", "weight")
 
 
-def _linear_score(model, features: Sequence[Column]) -> Column:
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), features))
     return sum(terms, F.lit(model.intercept))
 

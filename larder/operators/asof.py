@@ -46,7 +46,8 @@ def as_of_join(
 def _join_periods(facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     renamed = {key: f"_version_{key}" for key in keys}
     periods = versions.withColumn("_to", F.lead("_from").over(Window.partitionBy(*keys).orderBy("_from")))
-    same_key = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    # No version has a null key. The equality is null-safe for the reason given in join_per_key.
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     in_period = (F.col(time) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(time) < F.col("_to")))
     return facts.join(periods.withColumnsRenamed(renamed), [*same_key, in_period], "left")
 

@@ -81,7 +81,8 @@ def start_excursion_alerts(
     warm = (
         to_celsius(telemetry.dropna(subset=["vehicle_registration", "route_code"]))
         .where(F.col("temperature_c") > limit_c)
-        .select(*READING_KEY, "vehicle_registration", "warehouse_code", "temperature_c", true_time().alias("true_ts"))
+        .withColumn("true_ts", true_time())
+        .select(*READING_KEY, "dt", "vehicle_registration", "warehouse_code", "temperature_c", "true_ts")
         .withColumns({"trip_date": F.col("true_ts").cast("date"), "trip_week": week_of("true_ts")})
     )
     target = UpsertTable("warm_readings", "trip_week", dedup_readings, derived={ALERTS: alerts})

@@ -13,9 +13,20 @@ from larder.quality.invariants import check_published_tables
 from larder.quality.sql import DATA_QUALITY_REPORT_SQL
 from larder.reporting.catalogue import CATALOGUE
 from larder.reporting.governed import Question, ask
+from larder.reporting.views import register_staging_views, register_views
 from larder.sales import sql as sales
 from larder.sources.publish import read_published
-from larder.sources.tables import LOOKUPS, MANIFEST, ORDER_LOG, POS, SCANS, TELEMETRY, MissingInputError
+from larder.sources.tables import (
+    ALL_TABLES,
+    LOOKUPS,
+    MANIFEST,
+    ORDER_LOG,
+    POS,
+    SCANS,
+    TELEMETRY,
+    MissingInputError,
+    read_tables,
+)
 from larder.warehouse import sql as warehouse
 from tests.support import assert_same, file_states, rows_of, run_sql, table_of, write_data_folder
 
@@ -83,6 +94,20 @@ def test_every_metric_can_be_asked_of_the_published_tables_without_changing_them
     assert file_states(output_dir) == before
 
 
+def test_analysts_can_bring_their_own_sql(spark, tiny_data, output_dir, capsys):
+    assert set(PUBLISHED) <= set(register_views(spark, output_dir))
+    register_staging_views(read_tables(spark, tiny_data, *ALL_TABLES))
+    counts = ", ".join(
+        f"(SELECT count(*) FROM {view})"
+        for view in ("stg_pos", "clean_pos", "mart_sales_lines", "mart_cold_chain_trip", "mart_warehouse_order_cycle")
+    )
+    assert rows_of(spark.sql(f"SELECT {counts}").toDF(*"abcde")) == rows_of(spark.table("run_summary"))
+
+    statement = "SELECT count(*) AS checks FROM data_quality WHERE partition = :scope"
+    assert main(["sql", output_dir, statement, "--param", "scope", "ALL"]) == 0
+    assert "|4     |" in capsys.readouterr().out
+
+
 def test_verification_passes_until_tables_disagree(spark, output_dir):
     assert set(rows_of(verify_published(spark, output_dir), "status")) == {("PASS",)}
 

@@ -13,6 +13,7 @@ from larder.sources.landing import LandingZone
 from larder.sources.tables import CONVERSIONS, ORDER_LOG, OUTLET_LOG, POS, SCANS, TELEMETRY, WAREHOUSES
 from larder.streaming import masters, orders, sales, telemetry
 from larder.streaming.jobs import start_on_landing_zone
+from larder.streaming.runner import LateRowsError, await_stream
 from tests.support import DAY_ONE, STOPS, assert_same, rows_of, stopping_at, table_of
 
 LATER = date(2026, 2, 20)
@@ -31,7 +32,7 @@ class Feeder:
 
     def run(self, **options) -> tuple:
         """Process what has landed, and return the arguments of the job's reader."""
-        start_on_landing_zone(self.spark, self.job, self.zone.root, self.output, **options).awaitTermination()
+        await_stream(start_on_landing_zone(self.spark, self.job, self.zone.root, self.output, **options))
         return self.spark, self.output
 
 
@@ -63,6 +64,9 @@ def test_readings_are_written_once_however_wrong_a_clock_is(spark, tmp_path):
     assert written.count() == 6
     assert_same(written, clean_telemetry(feeder.zone.read(TELEMETRY)).select(*written.columns))
 
+    with pytest.raises(LateRowsError, match="1 rows"):
+        feeder.land(TELEMETRY, {"gateway_id": "weeks behind"}).run()
+
 
 def test_an_alert_is_raised_at_once_and_then_updated(spark, tmp_path):
     feeder = Feeder(spark, tmp_path, "excursion_alerts")
