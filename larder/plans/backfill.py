@@ -12,7 +12,7 @@ from larder.coldchain.trips import MONTHLY_KEY, cold_chain_trips, excursion_rate
 from larder.functions.clock import month_of
 from larder.operators.combine import side_by_side
 from larder.session import materialize
-from larder.sources.inventory import audit_files, partition_date, unreadable_files
+from larder.sources.inventory import audit_files, partition_date
 from larder.sources.journal import Journal, on_dates, read_maintained
 from larder.sources.landing import LandingZone
 from larder.sources.tables import TELEMETRY
@@ -65,8 +65,8 @@ def load_landed_telemetry(spark: SparkSession, landing_dir: str, output_dir: str
     stamp = F.bit_xor(F.xxhash64("relative_path", "bytes", "modified_ns"))
     stamps = dict(files.groupBy(F.col("dt").cast("string")).agg(stamp).collect())
     touched = on_dates("dt", _dates(day for day, _ in stamps.items() - journal.state.get("file_stamps", {}).items()))
-    damaged = unreadable_files(audit_files(files.where(touched)), TELEMETRY.name)
-    return _load(journal, zone.read(TELEMETRY, damaged).where(touched), journal.state | {"file_stamps": stamps})
+    delivery = zone.read(TELEMETRY, audit_files(files.where(touched))).where(touched)
+    return _load(journal, TELEMETRY.conform(delivery), journal.state | {"file_stamps": stamps})
 
 
 def _load(journal: Journal, delivery: DataFrame, state: dict) -> list[date]:

@@ -27,7 +27,7 @@ from larder.session import new_folder, run_concurrently
 from larder.sources import tables
 from larder.sources.csv_files import export_csv
 from larder.sources.filesystem import Folder
-from larder.sources.inventory import unreadable_files
+from larder.sources.inventory import audit_files, is_hidden
 from larder.sources.landing import LandingZone
 from larder.sources.publish import publish_table, read_published
 from larder.warehouse.cycles import cycle_summary, order_cycles
@@ -51,12 +51,17 @@ def landing_zone_refresh(spark: SparkSession, landing_dir: str, output_dir: str)
     Unreadable event files are reported and left out; the other files of their partitions still count.
     An unreadable change extract stops the run, because skipping it could bring deleted records back.
     """
-    audit = audit_landing_zone(spark, landing_dir, output_dir)
     zone = LandingZone(spark, landing_dir)
+    audit, extracts = run_concurrently(
+        spark,
+        partial(audit_landing_zone, spark, landing_dir, output_dir),
+        lambda: audit_files(zone.files(tables.CHANGE_LOGS)),
+    )
+    if damaged := extracts.where(~extracts.readable & ~is_hidden()).first():
+        raise tables.MissingInputError(f"Cannot read {damaged.relative_path} of {damaged.feed}: {damaged.error_text}")
 
     def read(table: tables.Table) -> tuple[tables.Table, DataFrame]:
-        skip = unreadable_files(audit.inventory, table.name) if table in tables.EVENT_FEEDS else ()
-        return table, zone.read(table, skip)
+        return table, zone.read(table, extracts if table in tables.CHANGE_LOGS else audit.inventory)
 
     inputs = dict(run_concurrently(spark, *[partial(read, table) for table in tables.ALL_TABLES]))
     return rebuild(spark, inputs, audit.findings, output_dir)

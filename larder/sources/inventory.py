@@ -6,15 +6,17 @@ and files without rows leave none.
 
 import shutil
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from functools import cache
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
+from pyspark.errors import PySparkTypeError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from larder.session import materialize, ship_with_tasks
 from larder.sources.filesystem import Folder
@@ -37,7 +39,8 @@ LISTED = pa.schema(
         "modified_ns": pa.int64(),
     }
 )
-PROBED = LISTED.append(pa.field("row_count", pa.int64())).append(pa.field("error_text", pa.string()))
+FROM_FOOTER = {"row_count": pa.int64(), "column_types": pa.map_(pa.string(), pa.string()), "error_text": pa.string()}
+PROBED = pa.schema([*LISTED, *FROM_FOOTER.items()])
 
 
 def open_root(root: str) -> tuple[pafs.FileSystem, str]:
@@ -63,9 +66,9 @@ def list_files(spark: SparkSession, feed_roots: Mapping[str, str]) -> DataFrame:
 def audit_files(listing: DataFrame) -> DataFrame:
     """The inventory of listed files: a snapshot that later changes to them leave alone.
 
-    A file is ``readable`` if its footer opens; it then has a ``row_count``, otherwise an ``error_text``.
-    Data pages are not checked. ``folder`` is the file's folder relative to the root, and
-    ``partition_name`` is that folder's own name.
+    A file is ``readable`` if its footer opens; it then has a ``row_count`` and ``column_types``, and
+    otherwise an ``error_text``. Data pages are not checked. ``folder`` is the file's folder relative to
+    the root, and ``partition_name`` is that folder's own name.
 
     The files are dealt out afresh, so one crowded partition does not leave all its footers to one task.
     """
@@ -109,12 +112,21 @@ def _probe_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             # Fetching stays outside the try: a storage outage must fail the task, not condemn the file.
             footer = _fetch_footer(filesystem, f"{root}/{file['relative_path']}")
             try:
-                file["row_count"] = pq.read_metadata(pa.BufferReader(footer)).num_rows
+                metadata = pq.read_metadata(pa.BufferReader(footer))
+                file["column_types"] = list(_spark_types(metadata.schema.to_arrow_schema()))
+                file["row_count"] = metadata.num_rows
             except (pa.ArrowException, OSError) as error:
                 file["error_text"] = f"{type(error).__name__}: {error}".strip()
         yield pa.RecordBatch.from_pylist(files, PROBED)
 
 
+def _spark_types(schema: pa.Schema) -> Iterator[tuple[str, str]]:
+    for column in schema:
+        # A type that has no counterpart in Spark is left for the scan to accept or refuse.
+        with suppress(PySparkTypeError):
+            yield column.name, from_arrow_type(column.type, prefer_timestamp_ntz=True).simpleString()
+
+
 def _fetch_footer(filesystem: pafs.FileSystem, path: str) -> bytes:
     with filesystem.open_input_file(path) as file:
         file.seek(max(file.size() - TRAILER_BYTES, 0))

@@ -8,15 +8,18 @@ Its layout is::
     _manifest/expected_partitions.csv
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.combine import union_all
 from larder.sources.csv_files import export_csv, read_lookup_csv
 from larder.sources.filesystem import Folder
-from larder.sources.inventory import list_files
+from larder.sources.inventory import is_hidden, list_files
 from larder.sources.publish import write_partitioned
 from larder.sources.tables import CHANGE_LOGS, EVENT_FEEDS, MANIFEST, POS, MissingInputError, Table
 
@@ -25,6 +28,8 @@ POS_SCHEMA_CHANGE = date(2025, 10, 1)
 POS_OLD_COLUMNS = ("qty",)
 POS_NEW_COLUMNS = ("quantity_units", "uom", "loyalty_id")
 
+GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+
 
 def read_feed(spark: SparkSession, root: str, schema: str | None = None, skip: Sequence[str] = ()) -> DataFrame:
     """Scan the Parquet files of a partitioned folder, except the relative paths in ``skip``.
@@ -43,6 +48,40 @@ def read_feed(spark: SparkSession, root: str, schema: str | None = None, skip: S
     return rows.where(~F.col("_metadata.file_path").isin([folder.uri_of(path) for path in skip]))
 
 
+def read_audited(spark: SparkSession, root: str, table: Table, inventory: DataFrame) -> DataFrame:
+    """Scan a feed as its inventory allows: without unreadable files, and despite columns of another type.
+
+    Writers that infer types give a column that happens to be all null no type at all, and turn whole
+    numbers with a null among them into doubles. One scan cannot read such files together with the
+    rest, so each variant gets a scan of its own.
+    """
+    in_files = [column for column in table.column_types.items() if column[0] != table.partition_column]
+    declared = F.create_map(*[F.lit(word) for column in in_files for word in column])
+    drift = F.map_filter("column_types", lambda name, found: declared[name] != found)
+    unusual = (
+        inventory.where((F.col("feed") == table.name) & ~is_hidden() & (~F.col("readable") | (F.size(drift) > 0)))
+        .select("relative_path", drift)
+        .collect()
+    )
+    variants = defaultdict(list)
+    for path, types in unusual:
+        if types:
+            variants[frozenset(types.items())].append(path)
+    usual = read_feed(spark, root, table.schema, skip=[path for path, _ in unusual])
+    others = [_read_variant(spark, root, table, dict(types), paths) for types, paths in variants.items()]
+    return union_all([usual, *others])
+
+
+def _read_variant(spark: SparkSession, root: str, table: Table, found: dict[str, str], paths: list[str]) -> DataFrame:
+    """Files with some columns in other types. Numbers are widened by the union; text that is none becomes null."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in (table.column_types | found).items() if kind != "void")
+    literal_paths = [f"{root}/" + GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
+    rows = spark.read.option("basePath", root).schema(schema).parquet(*literal_paths)
+    wanted = {name: "string" if table.column_types[name] == "string" else "double" for name in found}
+    recast = [name for name, kind in found.items() if kind != "void" and "string" in (kind, wanted[name])]
+    return rows.withColumns({name: F.col(name).try_cast(wanted[name]) for name in recast})
+
+
 class LandingZone:
     """The tables of one landing zone."""
 
@@ -72,14 +111,16 @@ class LandingZone:
         else:
             write_partitioned(rows, self.folder(table), table.partition_column)
 
-    def read(self, table: Table, skip: Sequence[str] = ()) -> DataFrame:
-        """Scan a table with its declared schema, leaving out the files in ``skip``."""
+    def read(self, table: Table, inventory: DataFrame | None = None) -> DataFrame:
+        """Scan a table. Without an ``inventory``, every file must be readable and have the declared types."""
         path = self.folder(table) if table.partition_column else f"{self.folder(table)}/{table.name}.csv"
         if not Folder(self.spark, path).exists():
             raise MissingInputError(f"The landing zone has no {table.name} at {path}")
-        if table.partition_column:
-            return read_feed(self.spark, path, table.schema, skip)
-        return read_lookup_csv(self.spark, path, table)
+        if table.partition_column is None:
+            return read_lookup_csv(self.spark, path, table)
+        if inventory is None:
+            return read_feed(self.spark, path, table.schema)
+        return read_audited(self.spark, path, table, inventory)
 
     def files(self, tables: Sequence[Table] = EVENT_FEEDS) -> DataFrame:
         """List the files of some partitioned tables, without opening any."""

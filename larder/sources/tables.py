@@ -34,6 +34,10 @@ class Table:
         """The name of the table's Parquet file or folder within a data folder."""
         return f"{self.name}.parquet"
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Cast rows to exactly the declared columns, as a table that is added to over time needs them."""
+        return rows.select(*[rows[name].cast(kind) for name, kind in self.column_types.items()])
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Scan the table in a data folder."""
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.file_name}")

@@ -3,13 +3,15 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from larder.plans import intake
+from larder.sales.lines import conform_pos
 from larder.sources.csv_files import export_csv, read_lookup_csv
-from larder.sources.inventory import unreadable_files
+from larder.sources.inventory import audit_files
 from larder.sources.landing import LandingZone, read_feed
 from larder.sources.publish import publish_table, read_published
 from larder.sources.tables import CARRIERS, MANIFEST, POS, SCANS, TELEMETRY, MissingInputError
@@ -47,6 +49,26 @@ def test_till_files_have_the_schema_of_their_day_and_read_back_as_one(spark, zon
     assert_same(read_feed(spark, zone.folder(POS)).select(*pos.columns), pos)
 
 
+def test_files_whose_column_types_drifted_are_read_too(zone):
+    folder = only_file(zone, POS, NEW_DAY).parent
+    variants = {
+        "inferred [1]*.parquet": {"txn_id": ["inferred"], "quantity_units": [1.5], "uom": pa.nulls(1)},
+        "as text.parquet": {"txn_id": [7, 8], "quantity_units": ["2", "n/a"], "unit_price": ["0.5", ""]},
+        "encoded.parquet": {"txn_id": pa.array(["encoded"]).dictionary_encode(), "extra": pa.array([1], pa.uint8())},
+    }
+    for name, columns in variants.items():
+        pq.write_table(pa.table(columns), folder / name)
+    staged = conform_pos(zone.read(POS, audit_files(zone.files())))
+    assert rows_of(staged, "txn_id", "quantity", "uom", "unit_price", "ingest_date") == [
+        ("7", 2.0, "EA", 0.5, NEW_DAY),
+        ("8", None, "EA", None, NEW_DAY),
+        ("T1", 3.0, "EA", 10.0, OLD_DAY),
+        ("T2", 1.0, "EA", 10.0, NEW_DAY),
+        ("encoded", None, "EA", None, NEW_DAY),
+        ("inferred", 1.5, "EA", None, NEW_DAY),
+    ]
+
+
 def test_a_further_load_adds_files_and_manifest_rows_without_hiding_earlier_damage(zone, pos):
     only_file(zone, POS, OLD_DAY).write_bytes(b"")
     intake.land_tables(zone, {POS: pos.union(pos).where(pos.ingest_date == NEW_DAY)})
@@ -88,7 +110,7 @@ def test_exactly_the_damaged_partitions_fail_and_the_rest_still_loads(spark, zon
         ("parquet_readable", "05", "odd name #1+%20.parquet"),
         ("parquet_visible", "06", "_hidden.parquet"),
     ]
-    loaded = zone.read(SCANS, unreadable_files(audit.inventory, SCANS.name))
+    loaded = zone.read(SCANS, audit.inventory)
     assert [day.day for (day,) in rows_of(loaded, "dt")] == [1, 4, 4, 5]
     assert file_states(zone.root) == before
 

@@ -139,7 +139,7 @@ def test_from_landing_to_an_answer_on_the_command_line(spark, other_data, tmp_pa
     assert "has no expected_partitions" in capsys.readouterr().err
 
     assert main(["land", other_data, zone]) == 0
-    # The empty file is made up for this test.
+    # The empty files are made up for this test.
     Path(zone, "raw", POS.name, "ingest_date=2026-01-05", "extra.parquet").touch()
     landed = file_states(zone)
     assert main(["refresh-landing", zone, output]) == 0
@@ -148,6 +148,10 @@ def test_from_landing_to_an_answer_on_the_command_line(spark, other_data, tmp_pa
     failures = read_published(spark, output, "data_quality_report").where("status = 'FAIL'")
     assert rows_of(failures, "check_name") == [("manifest_reconciliation",), ("parquet_readable",)]
 
+    Path(zone, "raw", "erp_cdc", ORDER_LOG.name, "extract_date=2026-01-05", "extra.parquet").touch()
+    assert main(["refresh-landing", zone, output]) == 1
+    assert f"extra.parquet of {ORDER_LOG.name}" in capsys.readouterr().err
+
     question = ["gross_sales", "--by", "month", "--where", "channel", "GT", "MT", "--start", "2026-01-01"]
     assert main(["ask", question[0], output, *question[1:], "--csv", str(tmp_path)]) == 0
     assert csv_rows(tmp_path / "result.csv") == [{"month": "2026-01-01", "gross_sales": "10.0"}]
