@@ -6,6 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.coldchain.readings import LIMIT_C, READING_KEY, dedup_readings, normalise, to_celsius, true_time
 from larder.functions.clock import HOUR, from_wall_seconds, time_block, wall_seconds, week_of
+from larder.operators.batches import thin_copies
+from larder.session import session_settings
 from larder.sources.journal import read_maintained
 from larder.sources.publish import COMPRESSION
 from larder.sources.upsert import UpsertTable
@@ -34,6 +36,7 @@ def start_clean_telemetry(
     interval: str | None = None,
     open_days: int = 3,
     files_per_day: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each reading to the clean table exactly once.
 
@@ -42,9 +45,11 @@ def start_clean_telemetry(
     covers only the open days, and no device clock, however wrong, can get a reading dropped.
 
     A batch that catches up on many days should set ``files_per_day``, or every task writes to every day.
+    ``state_partitions`` defaults to the session's shuffle partitions and is fixed by the first start.
     """
     first_copies = (
-        telemetry.withColumn("day_start", F.col("dt").cast("timestamp"))
+        thin_copies(telemetry)
+        .withColumn("day_start", F.col("dt").cast("timestamp"))
         .withWatermark("day_start", f"{open_days + 1} days")
         .dropDuplicates([*READING_KEY, "day_start"])
     )
@@ -52,7 +57,9 @@ def start_clean_telemetry(
     if files_per_day:
         readings = readings.repartition("dt", F.pmod(F.hash("device_id", "reading_ts"), files_per_day))
     writer = stream_writer(readings, output_dir, interval).partitionBy("dt").option("compression", COMPRESSION)
-    return writer.format("parquet").start(f"{output_dir}/{READINGS}")
+    sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with session_settings(telemetry.sparkSession, sizing):
+        return writer.format("parquet").start(f"{output_dir}/{READINGS}")
 
 
 def read_clean_telemetry(spark: SparkSession, output_dir: str) -> DataFrame:

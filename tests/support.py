@@ -121,19 +121,6 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table, ordered: bool
         assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text; it is the final adaptive plan once the result has been collected."""
     return result._jdf.queryExecution().executedPlan().toString()

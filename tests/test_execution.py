@@ -13,10 +13,10 @@ from larder.quality.queries import check_null_temperature
 from larder.reporting import analyst
 from larder.reporting.queries import sales_trend
 from larder.sales.queries import read_lines_in_eaches
-from larder.session import materialize, shared_root
+from larder.session import materialize, session_settings, shared_root
 from larder.sources.publish import publish_table
 from larder.warehouse.queries import read_cycles
-from tests.support import frame, plan_of, settings
+from tests.support import frame, plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -47,7 +47,7 @@ def test_filters_reach_the_scan(spark, tiny_data, query, pushed, shuffles):
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, tiny_data):
     assert "BroadcastHashJoin" in plan_of(read_lines_in_eaches(spark, tiny_data))
-    with settings(spark, NO_BROADCAST):
+    with session_settings(spark, NO_BROADCAST):
         assert "Broadcast" not in plan_of(read_lines_in_eaches(spark, tiny_data))
 
 
@@ -58,7 +58,7 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark):
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.shuffle.partitions": "64",
     }
-    with settings(spark, NO_BROADCAST | small_tasks):
+    with session_settings(spark, NO_BROADCAST | small_tasks):
         rows = spark.range(0, 90_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
         joined = join_per_key(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum(F.col("id") * F.col("count")))
         joined.collect()

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators.asof import as_of_join
-from larder.operators.batches import in_chunks
+from larder.operators.batches import in_chunks, thin_copies
 from larder.operators.combine import join_per_key, repeat_rows, side_by_side
 from larder.operators.cooccurrence import frequent_pairs, upper_triangle
 from larder.operators.graph import connected_groups, contract_to_stars, hops_from
@@ -53,6 +53,12 @@ def test_latest_per_key_matches_null_keys_and_ranks_null_order_last(spark):
     assert rows_of(latest_per_key(rows, ["key"], ["rank"])) == [("a", 0), ("b", None), (None, 2)]
 
 
+def test_thinning_leaves_one_copy_per_task(spark):
+    distinct = [("a", 1), ("a", None), (None, None)]
+    rows = frame(spark, "key string, value int", distinct * 500).coalesce(2)
+    assert Counter(rows_of(thin_copies(rows))) == Counter(distinct * 2)
+
+
 def test_side_by_side_and_join_per_key_match_null_keys(spark):
     left = frame(spark, "key string, a int", [(None, 1), ("", 2)])
     right = frame(spark, "key string, b int", [(None, 3), ("y", 4)])
