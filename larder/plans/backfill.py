@@ -20,6 +20,8 @@ from larder.sources.tables import TELEMETRY
 log = logging.getLogger(__name__)
 
 READINGS, TRIPS, MONTHLY = "clean_telemetry", "cold_chain_trips", "cold_chain_monthly"
+# The monthly mart as it stood before the last load that changed anything.
+MONTHLY_BEFORE = "cold_chain_monthly_before"
 
 
 def _trip_day(time: str) -> Column:
@@ -44,6 +46,14 @@ def _dates(texts: Iterable[str]) -> set[date]:
     return {date.fromisoformat(text) for text in texts}
 
 
+def _trip_days(partitions: Iterable[dict]) -> set[date]:
+    return _dates(day for partition in partitions for day in partition["trip_days"])
+
+
+def _months(days: Iterable[date]) -> set[date]:
+    return {day.replace(day=1) for day in days}
+
+
 def load_telemetry_partitions(delivery: DataFrame, output_dir: str) -> list[date]:
     """Take in the partitions of ``delivery`` that are new or have changed, and return their dates.
 
@@ -70,6 +80,7 @@ def load_landed_telemetry(spark: SparkSession, landing_dir: str, output_dir: str
 
 
 def _load(journal: Journal, delivery: DataFrame, state: dict) -> list[date]:
+    """Replace the changed partitions, then the trip days that they feed, then the months of those days."""
     known = state.get("partitions", {})
     changed = {day: found for day, found in _describe(delivery).items() if known.get(day) != found}
     if not changed and journal.has(READINGS):
@@ -77,10 +88,9 @@ def _load(journal: Journal, delivery: DataFrame, state: dict) -> list[date]:
             journal.commit(state)
         return []
 
-    replaced = [known[day] for day in changed if day in known]
-    trip_days = _dates(day for partition in (*replaced, *changed.values()) for day in partition["trip_days"])
-    months = {day.replace(day=1) for day in trip_days}
-    neighbours = _dates(day for day in known.keys() - changed.keys() if trip_days & _dates(known[day]["trip_days"]))
+    trip_days = _trip_days(changed.values()) | _trip_days(known[day] for day in changed if day in known)
+    months = _months(trip_days)
+    neighbours = _dates(day for day in known.keys() - changed.keys() if trip_days & _trip_days([known[day]]))
 
     def with_stored(rows: DataFrame, name: str, needed: Column) -> DataFrame:
         return rows.unionByName(journal.read(name).where(needed)) if journal.has(name) else rows
@@ -97,7 +107,9 @@ def _load(journal: Journal, delivery: DataFrame, state: dict) -> list[date]:
     trips = journal.stage(TRIPS, trips, "trip_day", trip_days)
 
     rest_of_months = month_of("trip_day").isin(list(months)) & ~on_dates("trip_day", trip_days)
-    journal.stage(MONTHLY, excursion_rates(with_stored(trips, TRIPS, rest_of_months)), "month", months)
+    monthly = journal.stage(MONTHLY, excursion_rates(with_stored(trips, TRIPS, rest_of_months)), "month", months)
+    before = journal.read(MONTHLY) if journal.has(MONTHLY) else monthly.limit(0)
+    journal.stage(MONTHLY_BEFORE, before, "month", _months(_trip_days(known.values())))
 
     journal.commit(state | {"partitions": known | changed})
     log.info("Replaced %d partitions, %d trip days and %d months", len(dates), len(trip_days), len(months))
@@ -105,11 +117,11 @@ def _load(journal: Journal, delivery: DataFrame, state: dict) -> list[date]:
 
 
 def repair_cold_chain(delivery: DataFrame, output_dir: str) -> DataFrame:
-    """Load redelivered partitions into existing tables, and return the monthly mart with its earlier counts."""
-    spark = delivery.sparkSession
-    before = materialize(Journal(spark, output_dir).read(MONTHLY), "monthly-before").select(
+    """Load redelivered partitions, and return the monthly mart beside its counts before the last change."""
+    load_telemetry_partitions(delivery, output_dir)
+    before, now = (read_maintained(delivery.sparkSession, output_dir, name) for name in (MONTHLY_BEFORE, MONTHLY))
+    before = before.select(
         *MONTHLY_KEY, F.col("observed_trips").alias("trips_before"), F.col("breached_trips").alias("breached_before")
     )
-    load_telemetry_partitions(delivery, output_dir)
-    compared = side_by_side([before, read_maintained(spark, output_dir, MONTHLY)], MONTHLY_KEY)
-    return compared.dropna(subset="observed_trips").fillna(0, ["trips_before", "breached_before"])
+    compared = side_by_side([before, now], MONTHLY_KEY).dropna(subset="observed_trips")
+    return compared.fillna(0, ["trips_before", "breached_before"])

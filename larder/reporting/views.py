@@ -4,8 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from larder.sales.lines import conform_pos
-from larder.sources.filesystem import Folder
-from larder.sources.publish import read_published
+from larder.sources.publish import published_names, read_published
 from larder.sources.tables import ORDER_LOG, OUTLET_LOG, POS, PRODUCT_LOG, SCANS, TELEMETRY, Inputs
 
 # The layered names under which existing SQL expects the tables.
@@ -35,12 +34,11 @@ STAGING_NAMES = {
 
 
 def register_views(spark: SparkSession, output_dir: str) -> list[str]:
-    """Make every completely written table of an output folder a temporary view, and return their names.
+    """Make every table of an output folder a temporary view, and return their names.
 
     A table that has a layered name gets a second view under it, where ``partition_name`` is ``partition``.
     """
-    folder = Folder(spark, output_dir)
-    names = [name for name in folder.names() if name.isidentifier() and folder.exists(f"{name}/_SUCCESS")]
+    names = published_names(spark, output_dir)
     for name in names:
         table = read_published(spark, output_dir, name)
         table.createOrReplaceTempView(name)

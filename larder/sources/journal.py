@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from larder.session import run_concurrently
 from larder.sources.filesystem import Folder
 from larder.sources.publish import partitioned_writer
+from larder.sources.tables import MissingInputError
 
 log = logging.getLogger(__name__)
 
@@ -121,7 +122,7 @@ def read_maintained(spark: SparkSession, output_dir: str, name: str) -> DataFram
     folder = Folder(spark, f"{output_dir}/_journal")
     record = _last_record(folder)
     if name not in record["schemas"]:
-        raise FileNotFoundError(f"No run has written {name} to {output_dir} yet")
+        raise MissingInputError(f"No run has written {name} to {output_dir} yet")
     if not folder.exists(_run_file(record["run_no"], "done")):
         log.warning("Run %d in %s has not finished, so %s may be incomplete", record["run_no"], output_dir, name)
     return _scan(spark, f"{output_dir}/{name}", record["schemas"][name])

@@ -73,7 +73,7 @@ def read_audited(spark: SparkSession, root: str, table: Table, inventory: DataFr
 
 
 def _read_variant(spark: SparkSession, root: str, table: Table, found: dict[str, str], paths: list[str]) -> DataFrame:
-    """Files with some columns in other types. Numbers are widened by the union; text that is none becomes null."""
+    """Files with some columns in other types. The union widens numbers; text is parsed, or else is null."""
     schema = ", ".join(f"{name} {kind}" for name, kind in (table.column_types | found).items() if kind != "void")
     literal_paths = [f"{root}/" + GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
     rows = spark.read.option("basePath", root).schema(schema).parquet(*literal_paths)
@@ -105,7 +105,8 @@ class LandingZone:
         if table.partition_column is None:
             export_csv(rows, self.folder(table), table.name, "append" if table is MANIFEST else "overwrite")
         elif table is POS:
-            is_old = F.col(POS.partition_column) < POS_SCHEMA_CHANGE
+            arrived = F.col(POS.partition_column)
+            is_old = arrived.isNotNull() & (arrived < POS_SCHEMA_CHANGE)
             write_partitioned(rows.where(is_old).drop(*POS_NEW_COLUMNS), self.folder(POS), POS.partition_column)
             write_partitioned(rows.where(~is_old).drop(*POS_OLD_COLUMNS), self.folder(POS), POS.partition_column)
         else:

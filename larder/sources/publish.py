@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from larder.session import new_folder
+from larder.sources.filesystem import Folder
+from larder.sources.tables import MissingInputError
 
 COMPRESSION = "zstd"
 SMALL_TABLE_BYTES = 16 * 2**20
@@ -47,6 +49,18 @@ def publish_table(rows: DataFrame, name: str, output_dir: str | None = None) ->
     return published
 
 
+def published_names(spark: SparkSession, output_dir: str) -> list[str]:
+    """The tables of an output folder, as opposed to its CSV exports, journals and quarantined files."""
+
+    def is_table(name: str) -> bool:
+        entries = Folder(spark, f"{output_dir}/{name}").names()
+        return any("=" in entry or entry.endswith(".parquet") for entry in entries)
+
+    return [name for name in Folder(spark, output_dir).names() if name.isidentifier() and is_table(name)]
+
+
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """Scan a table that a job has published."""
+    if not Folder(spark, output_dir).exists(name):
+        raise MissingInputError(f"{name} has not been published to {output_dir}")
     return spark.read.parquet(f"{output_dir}/{name}")

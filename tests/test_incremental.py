@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from larder.coldchain.readings import clean_telemetry
 from larder.coldchain.trips import cold_chain_trips, excursion_rates
 from larder.plans import backfill, incremental, sql
+from larder.reporting.views import register_views
 from larder.sales.lines import trusted_lines, with_eaches
 from larder.sales.marts import daily_totals
 from larder.sources.journal import read_maintained
@@ -96,7 +97,8 @@ def test_a_merge_remembers_deletes(spark, tmp_path):
     )
     incremental.merge_extracts(log.where(log.extract_date == january(20)), ORDER_LOG, str(tmp_path))
     incremental.merge_extracts(log, ORDER_LOG, str(tmp_path))
-    orders = read_maintained(spark, str(tmp_path), "current_orders")
+    assert register_views(spark, str(tmp_path)) == ["current_orders", "sales_order_header_last_changes"]
+    orders = spark.table("current_orders")
     assert rows_of(orders, "order_number", "applied_in_run") == [("revived", 2), ("stays", 1)]
 
 
@@ -140,20 +142,24 @@ def assert_cold_chain_is_current(spark, output_dir, raw):
 def test_a_backfill_repairs_just_what_the_changed_partitions_feed(spark, tmp_path):
     output = str(tmp_path)
     backfill.load_telemetry_partitions(table_of(spark, TELEMETRY, *STEADY_READINGS, *FIRST_DELIVERY), output)
-    before, raw = file_states(output), table_of(spark, TELEMETRY, *SECOND_DELIVERY, *STEADY_READINGS)
+    before = {name: file_states(tmp_path / name) for name in (backfill.READINGS, backfill.TRIPS, backfill.MONTHLY)}
+    raw = table_of(spark, TELEMETRY, *SECOND_DELIVERY, *STEADY_READINGS)
 
-    assert rows_of(backfill.repair_cold_chain(raw, output)) == [
+    repaired = rows_of(backfill.repair_cold_chain(raw, output))
+    assert repaired == [
         (date(2025, 12, 1), "W1", 1, 1, 1, 1, 100.0),
         (january(1), "W1", 2, 0, 2, 1, 50.0),
         (FEBRUARY, "W1", 1, 1, 1, 1, 100.0),
     ]
     assert_cold_chain_is_current(spark, output, raw)
-    assert changed_folders(before, output) == {
-        *("dt=2026-02-01", "dt=2026-03-03"),
-        *("trip_day=2026-01-31", "trip_day=2026-02-01", "trip_day=2026-03-03"),
-        *("month=2026-01-01", "month=2026-02-01", "month=2026-03-01"),
-    }
-    assert backfill.load_telemetry_partitions(raw.orderBy(F.desc("reading_ts")), output) == []
+    assert [changed_folders(files, tmp_path / name) for name, files in before.items()] == [
+        {"dt=2026-02-01", "dt=2026-03-03"},
+        {"trip_day=2026-01-31", "trip_day=2026-02-01", "trip_day=2026-03-03"},
+        {"month=2026-01-01", "month=2026-02-01", "month=2026-03-01"},
+    ]
+    everything = file_states(output)
+    assert rows_of(backfill.repair_cold_chain(raw.orderBy(F.desc("reading_ts")), output)) == repaired
+    assert file_states(output) == everything
 
 
 def test_an_interrupted_backfill_is_completed_without_its_delivery(spark, tmp_path):

@@ -138,6 +138,9 @@ def test_from_landing_to_an_answer_on_the_command_line(spark, other_data, tmp_pa
     assert main(["refresh-landing", zone, output]) == 1
     assert "has no expected_partitions" in capsys.readouterr().err
 
+    assert main(["ask", "gross_sales", output]) == 1
+    assert "sales_daily has not been published" in capsys.readouterr().err
+
     assert main(["land", other_data, zone]) == 0
     # The empty files are made up for this test.
     Path(zone, "raw", POS.name, "ingest_date=2026-01-05", "extra.parquet").touch()
