@@ -37,14 +37,37 @@ def connected_groups(memberships: DataFrame, member: str, hub: str) -> DataFrame
 def contract_to_stars(edges: DataFrame) -> DataFrame:
     """Rewire edges with ``node`` > ``parent`` until each node has one, to its component's smallest node.
 
-    Tasks first contract the edges that they happen to hold. The rest is the alternation of large and
-    small stars (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), whose number of
-    passes grows with the logarithm of a chain's length and not with the length itself.
+    A pass alternates large and small stars (Kiveris et al., "Connected Components in MapReduce and
+    Beyond", 2014), so the number of passes grows with the logarithm of a chain's length. Between passes
+    each task contracts the edges that it happens to hold, and leaves are set aside. The graph therefore
+    shrinks quickly, and the leaves take their parents' labels at the end.
     """
-    edges = materialize(edges.mapInArrow(_contract_locally, edges.schema), "stars")
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "stars")
-    return edges
+    set_aside = []
+    while True:
+        leaves, core = _split_off_leaves(materialize(edges.mapInArrow(_contract_locally, edges.schema), "edges"))
+        if core.isEmpty():
+            break
+        set_aside.append(leaves)
+        edges = _small_star(_large_star(core))
+
+    stars = leaves
+    for leaves in reversed(set_aside):
+        stars = materialize(stars.union(_jump(leaves, stars)), "stars")
+    return stars
+
+
+def _split_off_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges whose node is on no other edge, and the rest."""
+    degrees = edges.select(F.explode(F.array("node", "parent")).alias("node")).groupBy("node").count()
+    marked = materialize(join_per_key(edges, degrees.where(F.col("count") > 1), ["node"], "left"), "edges")
+    is_leaf = F.col("count").isNull()
+    return marked.where(is_leaf).drop("count"), marked.where(~is_leaf).drop("count")
+
+
+def _jump(edges: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Point every node past its parent, to where the parent's own pointer leads, if it has one."""
+    jumps = join_per_key(edges, pointers.toDF("parent", "beyond"), ["parent"], "left")
+    return jumps.select("node", F.coalesce("beyond", "parent").alias("parent"))
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
@@ -52,9 +75,8 @@ def _smallest_parents(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Point every node past its parent, to the parent's smallest parent."""
-    jumps = join_per_key(edges, _smallest_parents(edges).toDF("parent", "smallest"), ["parent"], "left")
-    return jumps.select("node", F.coalesce("smallest", "parent").alias("parent")).distinct()
+    """Point every node to its parent's smallest parent."""
+    return _jump(edges, _smallest_parents(edges)).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -64,13 +86,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return joined.select(mover.alias("node"), F.col("smallest").alias("parent")).distinct()
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that has a parent is on no other edge."""
-    ends = edges.select(F.posexplode(F.array("node", "parent")).alias("side", "end"))
-    degrees = ends.groupBy("end").agg(F.count("*").alias("degree"), (F.min("side") == 0).alias("has_parent"))
-    return degrees.where("has_parent AND degree > 1").isEmpty()
-
-
 def _contract_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
         nodes = pa.concat_arrays(chunk.columns).unique().sort()
