@@ -12,7 +12,10 @@ from larder.session import materialize, run_concurrently
 
 
 def category_mixes(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Each outlet's gross sales and ``mix``: the share of every current category, in alphabetical order."""
+    """Each outlet's gross sales and ``mix``: the share of every current category, in alphabetical order.
+
+    Only the names of the categories are collected. They are the model's dimensions, whatever the sales volume.
+    """
     catalogue = materialize(products.select("sku_code", "category").dropna(), "sku-categories")
     categories = sorted(category for (category,) in catalogue.select("category").distinct().collect())
     outlets = (

@@ -2,10 +2,11 @@
 
 Each table is a pure function of the raw inputs and is replaced as a whole, so a second run, or a rerun
 after a stop, leaves the same tables. Whatever can stop the run is checked before the first of them is
-touched, and the run summary is written last.
+touched, and the CSV of the run summary is written last.
 """
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,7 +116,12 @@ def rebuild(spark: SparkSession, inputs: tables.Inputs, arrival_findings: DataFr
         publish("kpi_catalogue", catalogue_table(spark))
 
     run_concurrently(spark, build_sales, build_cold_chain, build_warehouse, build_masters, copy_lookups)
+    return _publish_reports(inputs, published, arrival_findings, output_dir)
 
+
+def _publish_reports(
+    inputs: tables.Inputs, published: Mapping[str, DataFrame], arrival_findings: DataFrame, output_dir: str
+) -> DataFrame:
     report = findings.quality_report(
         arrival_findings,
         findings.check_duplicate_keys(inputs[tables.POS], published["clean_pos"]),
@@ -123,7 +129,6 @@ def rebuild(spark: SparkSession, inputs: tables.Inputs, arrival_findings: DataFr
         findings.check_null_temperature(published["clean_telemetry"]),
         findings.check_incomplete_orders(inputs[tables.SCANS]),
     )
-    findings.publish_quality_report(report, output_dir)
     counts = run_summary(
         raw_pos_rows=inputs[tables.POS],
         clean_pos_rows=published["clean_pos"],
@@ -131,6 +136,10 @@ def rebuild(spark: SparkSession, inputs: tables.Inputs, arrival_findings: DataFr
         observed_cold_chain_trips=published["cold_chain_trips"],
         complete_wms_orders=published["order_cycles"],
     )
-    summary = publish("run_summary", counts)
+    summary, _ = run_concurrently(
+        report.sparkSession,
+        partial(publish_table, counts, "run_summary", output_dir),
+        partial(findings.publish_quality_report, report, output_dir),
+    )
     export_csv(summary, output_dir, "run_summary")
     return summary

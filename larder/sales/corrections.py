@@ -69,6 +69,7 @@ def sales_restatement(raw: DataFrame) -> DataFrame:
 
     A line's last delivery of a day stands until the next day on which the line is delivered. It belongs
     to the first view if it was standing on its own business date, and to the final view if it still is.
+    The window holds a line's deliveries once per day, however often it was repeated.
     """
     end_of_day = latest_per_key(conform_pos(raw), [*BUSINESS_KEY, "ingest_date"], ["source_file"])
     replaced_on = F.lead("ingest_date").over(Window.partitionBy(*BUSINESS_KEY).orderBy("ingest_date"))

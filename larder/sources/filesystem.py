@@ -1,7 +1,5 @@
 """Folder listings and small marker files, on whatever file system Spark is configured for."""
 
-from __future__ import annotations
-
 import uuid
 
 from pyspark.sql import SparkSession

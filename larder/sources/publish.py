@@ -14,13 +14,19 @@ SMALL_TABLE_BYTES = 16 * 2**20
 PARTITION_COLUMNS = {"sales_lines": "business_date", "clean_telemetry": "dt"}
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of everything that the rows are computed from; a source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
+
+
 def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     """A writer of ``column=value`` folders that hold few, large files.
 
     Rebalancing splits a large partition over several tasks. It would also pack all of a small table
     into one, which then opens hundreds of files in turn, so a small table is spread over the cores.
     """
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_TABLE_BYTES:
+    if _input_bytes(rows) <= SMALL_TABLE_BYTES:
         spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
     else:
         spread = rows.hint("rebalance", column)

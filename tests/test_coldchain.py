@@ -1,6 +1,6 @@
 from datetime import date, datetime, timedelta
 
-from larder.coldchain import excursions, fleet, queries, readings, runs, sql, trips
+from larder.coldchain import excursions, fleet, percentiles, queries, readings, runs, sql, trips
 from larder.sources.tables import TELEMETRY, WAREHOUSES
 from tests.support import assert_percentiles, frame, rows_of, run_sql, table_of
 
@@ -129,6 +129,11 @@ def test_an_outage_lies_between_two_days_with_traffic(spark):
     assert rows_of(fleet.gateway_outages(raw)) == [("G1", date(2026, 1, 3), date(2026, 1, 4), 2, 3 / 7)]
 
 
+def test_percentiles_of_few_readings_skip_repeats_and_dropouts(spark):
+    rows = series({0: 1.0, 1: 8.0, 2: 9.0, 3: None}, route_code=None) * 2 + series({4: None})
+    assert rows_of(percentiles.route_temperature_percentiles(clean(spark, *rows))) == [(None, 3, 1, 1.0, 8.0, 9.0)]
+
+
 def test_temperature_percentiles_have_the_right_rank(spark, large_data):
     exact = run_sql(f"SELECT route_code, list(temperature_c) FROM ({sql.TRIP_READINGS_SQL}) GROUP BY 1", large_data)
     by_route = dict(rows_of(exact))

@@ -1,18 +1,19 @@
 """Held-out accuracy on the sample tables, and that no prediction depends on what it must not know."""
 
-from datetime import date, timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from larder.coldchain.queries import read_readings
+from larder.coldchain.readings import normalise
 from larder.masters.sql import CURRENT_PRODUCTS_SQL
 from larder.models import cycle_time, forecast, queries, segments, trip_risk, units
 from larder.sales.lines import trusted_lines
 from larder.sales.queries import read_lines
 from larder.sales.sql import TRUSTED_LINES_SQL
-from larder.sources.tables import ORDER_LOG, POS, PRODUCT_LOG, SCANS
+from larder.sources.tables import ORDER_LOG, POS, PRODUCT_LOG, SCANS, TELEMETRY
 from larder.warehouse.sql import ORDER_CYCLES_SQL
 from tests.support import DAY_ONE, assert_same, frame, rows_of, run_sql, table_of
 
@@ -29,6 +30,15 @@ def test_units_are_recovered_for_both_labels(spark, small_data):
     assert list(recall.index) == ["CS", "EA"] and recall.min() >= 0.95
 
 
+def test_the_same_price_is_a_case_of_one_product_and_an_each_of_another(spark):
+    prices = [("cheap", "EA", 5.0), ("cheap", "CS", 60.0), ("dear", "EA", 60.0), ("dear", "CS", 700.0)]
+    unknown = [("cheap", None, 60.0), ("dear", None, 60.0), (None, None, 60.0), ("new", None, 0.0)]
+    raw = table_of(spark, POS, *[dict(zip(("sku_code", "uom", "unit_price"), line)) for line in unknown + prices * 20])
+    result = rows_of(units.infer_missing_uom(trusted_lines(raw), APRIL), "txn_id", "predicted_uom", "case_probability")
+    assert [line[:2] for line in result[:2]] == [("T1", "CS"), ("T2", "EA")]
+    assert len(result) == 4 and all(0 <= line[2] <= 1 for line in result)
+
+
 def test_unit_predictions_ignore_holdout_labels(spark, tiny_data):
     lines = read_lines(spark, tiny_data)
     swapped = F.when(lines.business_date >= APRIL, F.translate("raw_uom", "EACS", "CSEA")).otherwise(lines.raw_uom)
@@ -79,6 +89,20 @@ def test_risk_ranks_breached_trips_higher(spark, large_data):
     assert area_under_curve >= 0.65
 
 
+def test_risk_follows_the_track_record_and_covers_unseen_vehicles(spark):
+    def trip(vehicle: str | None, day: int, first: float, later: float | None, **columns) -> list[dict]:
+        shared = {"device_id": vehicle or "spare", "vehicle_registration": vehicle, **columns}
+        times = [f"{MARCH + timedelta(day)}T0{hour}:00:00Z" for hour in (6, 7)]
+        return [shared | {"reading_ts": time, "temp_value": value} for time, value in zip(times, (first, later))]
+
+    rows = [*trip("new", 0, 4.0, None, warehouse_code=None), *trip("warm", 0, 9.0, 4.0), *trip(None, 0, 4.0, 9.0)]
+    for day in range(-40, 1):
+        rows += trip("leaky", day, 4.0, 9.0 if day % 5 else 4.0) + trip("sound", day, 4.0, 4.0 if day % 5 else 9.0)
+    result = trip_risk.excursion_risk(normalise(table_of(spark, TELEMETRY, *rows, *rows)), MARCH)
+    risks = {trip_id.split("|")[0]: risk for trip_id, risk in rows_of(result, "trip_id", "risk")}
+    assert sorted(risks, key=risks.get) == ["sound", "new", "leaky", "warm"] and risks["warm"] == 1
+
+
 def test_risk_ignores_a_trips_later_readings(spark, small_data):
     readings = read_readings(spark, small_data).dropna(subset="temp_value")
     trip = "PARTITION BY vehicle_registration, route_code, warehouse_code, date(reading_ts)"
@@ -99,6 +123,21 @@ def test_cycle_predictions_beat_the_median(spark, large_data):
     assert errors.predicted_minutes <= 0.6 * errors.baseline_minutes
 
 
+def test_cycle_predictions_learn_each_warehouse_even_without_an_order_log(spark):
+    def visit(warehouse: str | None, day: int, minutes: int) -> list[dict]:
+        received = datetime(2026, 3, 1, 8) + timedelta(day)
+        times = {"RECEIVE": received, "DISPATCH": received + timedelta(minutes=minutes)}
+        shared = {"order_number": f"{warehouse}{day}", "warehouse_code": warehouse}
+        return [shared | {"event_type": kind, "event_ts": str(time)} for kind, time in times.items()]
+
+    rows = visit(None, 0, 0)
+    for day in range(-60, 1):
+        rows += visit("fast", day, 60) + visit("slow", day, 600)
+    result = cycle_time.predict_cycle_times(table_of(spark, SCANS, *rows), table_of(spark, ORDER_LOG), MARCH)
+    fast, slow, unknown = (minutes for _, minutes in rows_of(result, "warehouse_code", "predicted_minutes"))
+    assert (fast, slow) == pytest.approx((60, 600), rel=0.1) and fast < unknown < slow
+
+
 def test_cycle_features_stop_at_the_receipt_and_no_history_gives_no_prediction(spark):
     scans = table_of(
         spark,
@@ -135,6 +174,19 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, large_data):
     assert (result.distance**2).sum() <= 0.65 * ((mix - mix.mean()) ** 2).to_numpy().sum()
 
 
+def test_outlets_with_one_speciality_share_a_segment_whatever_their_size(spark):
+    products = table_of(spark, PRODUCT_LOG, *[{"sku_code": str(kind), "category": kind} for kind in (*"abcdef", None)])
+    sales = [
+        {"outlet_code": f"{kind}{size}", "sku_code": sku, "quantity_units": size}
+        for kind in "abcdef"
+        for size in (1, 100)
+        for sku in (kind, "None", None)
+    ]
+    result = rows_of(segments.outlet_segments(trusted_lines(table_of(spark, POS, *sales)), products))
+    assert sorted(segment for _, segment in {(outlet[0], segment) for outlet, _, segment, _ in result}) == [*range(6)]
+    assert {(gross, distance) for _, gross, _, distance in result} == {(10.0, 0.0), (1000.0, 0.0)}
+
+
 @pytest.mark.parametrize("outlets", [[], ["O1", "O2", None]])
 def test_too_few_outlets_give_fewer_segments(spark, outlets):
     lines = trusted_lines(table_of(spark, POS, *[{"outlet_code": outlet} for outlet in outlets]))

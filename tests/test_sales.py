@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from larder.sales import corrections, finance, lines, marts, point_in_time, queries, sql
+from larder.sales import corrections, finance, lines, marts, point_in_time, queries, sketches, sql
 from larder.sources.tables import CALENDAR, CONVERSIONS, FINANCE_REPORT, OUTLET_LOG, POS
 from tests.support import DAY_ONE, frame, rows_of, run_sql, table_of
 
@@ -162,6 +162,31 @@ def test_a_sale_sees_the_outlet_as_it_was(spark):
     assert rows_of(result, "matched", "city", "line_count") == [(False, None, 2), (True, "New", 1), (True, "Old", 2)]
 
 
+def test_sketches_count_empty_text_but_not_null_and_reach_back_27_days(spark):
+    january, february = date(2026, 1, 1), date(2026, 2, 1)
+    sold = frame(
+        spark,
+        "business_date date, channel string, basket_id string, loyalty_id string",
+        [
+            *[(DAY_ONE, None, "B", "M")] * 2,
+            *[(february, None, "B", ""), (february, None, "", None), (date(2026, 2, 2), None, None, None)],
+            (DAY_ONE, "GT", None, None),
+        ],
+    )
+    baskets = sketches.approx_basket_counts(sketches.daily_basket_sketches(sold))
+    assert rows_of(baskets) == [
+        *[("MONTH", january, "GT", 1, 0), ("MONTH", january, None, 2, 1), ("MONTH", february, None, 3, 2)],
+        *[("QUARTER", january, "GT", 1, 0), ("QUARTER", january, None, 5, 2)],
+        *[("TOTAL", None, "GT", 1, 0), ("TOTAL", None, None, 5, 2)],
+    ]
+    assert rows_of(sketches.approx_loyalty_reach(sold)) == [
+        (DAY_ONE, "GT", 0, 0),
+        (DAY_ONE, None, 2, 1),
+        (february, None, 3, 2),
+        (date(2026, 2, 2), None, 1, 1),
+    ]
+
+
 @pytest.mark.parametrize(
     ("query", "exact_sql"),
     [

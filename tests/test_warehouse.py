@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import date, datetime
 
 from larder.quality.findings import check_incomplete_orders
 from larder.sources.tables import ORDER_LOG, PRODUCT_LOG, SCANS, WAREHOUSES
@@ -91,6 +91,11 @@ def test_a_recall_spreads_over_shared_pallets_but_not_over_missing_ones(spark):
     assert rows_of(traceability.batch_contact_groups(scans))[2:] == [("L3", "L1", 3), ("L4", "L4", 1)]
 
 
+def test_percentiles_of_few_cycles_are_cycles(spark):
+    result = cycles.approx_cycle_percentiles(cycles.order_cycles(table_of(spark, SCANS, *VISITS)))
+    assert rows_of(result) == [(date(2026, 1, 1), "W1", 3, 1, 120, 120)]
+
+
 def test_cycle_percentiles_have_the_right_rank(spark, large_data):
     exact = f"""
     SELECT date_trunc('month', dispatch_ts)::DATE, warehouse_code, count(*), list(cycle_minutes)
