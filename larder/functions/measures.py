@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An estimated percentile is off by at most one in this many ranks.
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 1000
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -72,6 +72,11 @@ def test_a_date_range_reads_only_its_partitions_of_the_sales_fact(spark, tmp_pat
     assert re.search(r"PartitionFilters: \[.*>= 2026-01-02", plan_of(recent))
 
 
+def test_recommended_settings_give_way_to_the_callers(spark):
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(0, 1, 1, 1), "example").inputFiles()
     assert shared_root(spark).removeprefix("file:") in file
