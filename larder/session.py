@@ -2,6 +2,7 @@
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # These take effect only before a session exists.
 STARTUP_SETTINGS = {
@@ -33,6 +35,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_listing_lock = threading.Lock()
+
 
 def build_session(app_name: str = "larder", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; master and sizing are left to ``spark-submit``.
@@ -62,6 +66,14 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """For opening a partitioned table. Spark's task per folder takes longer to start than the folder to list."""
+    tasks = spark.conf.get(LISTING_SETTING, None) or str(spark.sparkContext.defaultParallelism)
+    with _listing_lock, session_settings(spark, {LISTING_SETTING: tasks}):
+        yield
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any one of them."""
     context = spark.sparkContext

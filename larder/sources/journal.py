@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from larder.session import run_concurrently
 from larder.sources.filesystem import Folder
-from larder.sources.publish import partitioned_writer
+from larder.sources.publish import partitioned_writer, scan_table
 from larder.sources.tables import MissingInputError
 
 log = logging.getLogger(__name__)
@@ -138,5 +138,4 @@ def _last_record(folder: Folder) -> dict:
 
 
 def _scan(spark: SparkSession, path: str, schema: dict) -> DataFrame:
-    columns = StructType.fromJson(schema)
-    return spark.read.schema(columns).parquet(path).select(*columns.names)
+    return scan_table(spark, path, StructType.fromJson(schema))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.combine import union_all
+from larder.session import one_listing_task_per_core
 from larder.sources.csv_files import export_csv, read_lookup_csv
 from larder.sources.filesystem import Folder
 from larder.sources.inventory import is_hidden, list_files
@@ -41,7 +42,8 @@ def read_feed(spark: SparkSession, root: str, schema: str | None = None, skip: S
     Damage in any other file still fails the job, which ``ignoreCorruptFiles`` would hide.
     """
     reader = spark.read.options(basePath=root, pathGlobFilter="*.parquet")
-    rows = (reader.schema(schema) if schema else reader.option("mergeSchema", True)).parquet(root)
+    with one_listing_task_per_core(spark):
+        rows = (reader.schema(schema) if schema else reader.option("mergeSchema", True)).parquet(root)
     if not skip:
         return rows
     folder = Folder(spark, root)

@@ -1,8 +1,9 @@
 """Published tables: plain zstd Parquet, one folder per table under an output folder."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
-from larder.session import new_folder
+from larder.session import new_folder, one_listing_task_per_core
 from larder.sources.filesystem import Folder
 from larder.sources.tables import MissingInputError
 
@@ -38,6 +39,12 @@ def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
     partitioned_writer(rows, column).mode("append").parquet(path)
 
 
+def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Scan a table whose schema is known, with a partition column in its proper place."""
+    with one_listing_task_per_core(spark):
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def publish_table(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
     """Replace the table ``output_dir/name`` and return a scan of it for later steps to build on.
 
@@ -48,7 +55,7 @@ def publish_table(rows: DataFrame, name: str, output_dir: str | None = None) ->
     column = PARTITION_COLUMNS.get(name)
     writer = partitioned_writer(rows, column) if column else rows.write.option("compression", COMPRESSION)
     writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
-    published = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    published = scan_table(spark, path, rows.schema)
     if column and published.isEmpty():
         # A partitioned write of no rows leaves no file from which a reader could learn the columns.
         published.write.mode("append").parquet(path)
@@ -69,4 +76,5 @@ def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame
     """Scan a table that a job has published."""
     if not Folder(spark, output_dir).exists(name):
         raise MissingInputError(f"{name} has not been published to {output_dir}")
-    return spark.read.parquet(f"{output_dir}/{name}")
+    with one_listing_task_per_core(spark):
+        return spark.read.parquet(f"{output_dir}/{name}")

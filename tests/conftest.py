@@ -19,7 +19,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -94,6 +94,18 @@ def test_counts_are_neither_lost_nor_doubled_by_a_stop(spark, tmp_path, moment):
     ]
 
 
+def test_a_running_stream_follows_a_feed_that_was_empty_at_its_start(spark, tmp_path):
+    feeder = Feeder(spark, tmp_path, "order_progress").land(SCANS)
+    query = start_on_landing_zone(spark, feeder.job, feeder.zone.root, feeder.output, interval="200 milliseconds")
+    try:
+        for uploaded in (DAY_ONE, LATER):
+            feeder.land(SCANS, {"dt": uploaded})
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(orders.read_order_progress(spark, feeder.output), "order_number", "scan_count") == [("N1", 2)]
+
+
 def test_late_scans_revise_a_cycle(spark, tmp_path):
     feeder = Feeder(spark, tmp_path, "order_progress")
     steps = [
