@@ -171,7 +171,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("larder").setLevel(logging.INFO)
     try:
         result = run(SparkSession.getActiveSession() or build_session(), **arguments)
-    except (tables.MissingInputError, MalformedTimeError, governed.NotApprovedError) as refusal:
+    except (tables.MissingInputError, FileExistsError, MalformedTimeError, governed.NotApprovedError) as refusal:
         print(f"larder: {refusal}", file=sys.stderr)
         return 1
     if csv_folder:

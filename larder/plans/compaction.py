@@ -40,6 +40,7 @@ def compact_pos(
     source, target = (Folder(spark, path).qualified() + "/" for path in (source_dir, target_dir))
     if source.startswith(target) or target.startswith(source):
         raise ValueError("The compacted folder must lie apart from the landed one")
+    Folder(spark, target_dir).require_replaceable(DAY)
 
     inventory = audit_files(list_files(spark, {"before": source_dir, "after": target_dir}))
     if damaged := unreadable_files(inventory, "before"):

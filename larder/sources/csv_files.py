@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.sources.filesystem import Folder
 from larder.sources.tables import Table
 
 # RFC 4180: a quote inside a value is doubled, and white space belongs to the value.
@@ -18,6 +19,7 @@ DIALECT = {
 def export_csv(rows: DataFrame, folder: str, name: str, mode: str = "overwrite") -> str:
     """Write rows as ``folder/name.csv``, a folder of parts that each have a header, and return its path."""
     path = f"{folder}/{name}.csv"
+    Folder(rows.sparkSession, path).require_replaceable()
     rows.write.options(**DIALECT).mode(mode).csv(path)
     return path
 

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# How the names begin that Spark's writers and their committers leave in a table's folder.
+WRITER_PREFIXES = ("part-", "_", ".part-", "._", ".spark-staging")
+
 
 class Folder:
     """A folder reached through Hadoop's file system API. Table data never passes through it."""
@@ -36,6 +39,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
+    def require_replaceable(self, partition_column: str | None = None) -> None:
+        """Refuse a path that holds anything but an earlier Spark write, which an overwrite would destroy."""
+        own = (*WRITER_PREFIXES, f"{partition_column}=") if partition_column else WRITER_PREFIXES
+        if foreign := [name for name in self.names() if not name.startswith(own)]:
+            raise FileExistsError(f"Not replacing {self.path}: {foreign[0]} is no part of a published table")
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._fs.mkdirs(self._root)

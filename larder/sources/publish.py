@@ -53,6 +53,7 @@ def publish_table(rows: DataFrame, name: str, output_dir: str | None = None) ->
     spark = rows.sparkSession
     path = f"{output_dir or new_folder(spark, 'published')}/{name}"
     column = PARTITION_COLUMNS.get(name)
+    Folder(spark, path).require_replaceable(column)
     writer = partitioned_writer(rows, column) if column else rows.write.option("compression", COMPRESSION)
     writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
     published = scan_table(spark, path, rows.schema)

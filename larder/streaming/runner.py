@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from larder.sources.filesystem import Folder
 from larder.sources.journal import Journal
 from larder.sources.tables import Table
 from larder.sources.upsert import UpsertTable
 
+CHECKPOINT = "_checkpoint"
 CHECK_SECONDS = 10
 
 
@@ -34,8 +36,8 @@ def read_stream(spark: SparkSession, path: str, table: Table, max_files_per_batc
 
 
 def stream_writer(rows: DataFrame, output_dir: str, interval: str | None) -> DataStreamWriter:
-    """A writer whose progress is kept with its output, so that neither can be reset without the other."""
-    writer = rows.writeStream.option("checkpointLocation", f"{output_dir}/_checkpoint")
+    """A writer whose progress is kept with its output, so that the two move together."""
+    writer = rows.writeStream.option("checkpointLocation", f"{output_dir}/{CHECKPOINT}")
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
 
@@ -46,13 +48,16 @@ def start_upserts(updates: DataFrame, target: UpsertTable, output_dir: str, inte
     row is ever too late. A batch that Spark replays after a stop is recognised by its number.
     """
     journal = Journal(updates.sparkSession, output_dir)
+    mismatch = f"The tables in {output_dir} and the stream's checkpoint do not belong together"
+    if journal.last_run and not Folder(updates.sparkSession, output_dir).exists(CHECKPOINT):
+        raise RuntimeError(mismatch)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         run_no = batch_id + 1
         if run_no == journal.last_run:
             return
         if run_no != journal.last_run + 1:
-            raise RuntimeError(f"The tables in {output_dir} and the stream's checkpoint do not belong together")
+            raise RuntimeError(mismatch)
         batch.persist()
         try:
             target.stage(journal, batch)

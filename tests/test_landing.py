@@ -170,3 +170,15 @@ def test_publishing_replaces_partitions_that_are_gone(spark, tmp_path):
     for day in (OLD_DAY, NEW_DAY):
         published = publish_table(frame(spark, "business_date date, n int", [(day, 1)]), "sales_lines", str(tmp_path))
     assert rows_of(published) == [(NEW_DAY, 1)]
+
+
+def test_nothing_is_overwritten_that_spark_did_not_write(spark, tmp_path):
+    (tmp_path / "sales_daily").mkdir()
+    for name in ("sales_daily/budget.xlsx", "report.csv"):
+        (tmp_path / name).write_text("someone's work")
+    before = file_states(tmp_path)
+    with pytest.raises(FileExistsError, match="budget.xlsx"):
+        publish_table(spark.range(1), "sales_daily", str(tmp_path))
+    with pytest.raises(FileExistsError, match="report.csv"):
+        export_csv(spark.range(1), str(tmp_path), "report")
+    assert file_states(tmp_path) == before

@@ -94,6 +94,14 @@ def test_counts_are_neither_lost_nor_doubled_by_a_stop(spark, tmp_path, moment):
     ]
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, tmp_path):
+    feeder = Feeder(spark, tmp_path, "gateway_hourly")
+    feeder.land(TELEMETRY, {}).run()
+    (tmp_path / "out" / "_checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(RuntimeError, match="do not belong together"):
+        feeder.run()
+
+
 def test_a_running_stream_follows_a_feed_that_was_empty_at_its_start(spark, tmp_path):
     feeder = Feeder(spark, tmp_path, "order_progress").land(SCANS)
     query = start_on_landing_zone(spark, feeder.job, feeder.zone.root, feeder.output, interval="200 milliseconds")
