@@ -76,40 +76,58 @@ def consecutive_runs(
     ``run_start``, ``run_end``, ``run_length``, the highest value of each column in ``maxima``, and the
     ``next_start`` and ``next_label`` of the run that follows.
     """
+    labelled = rows.select(*keys, time, *tie_break, *maxima, label.alias("label"))
+    blocked = labelled.withColumn("_second", seconds_of(rows, time)).withColumn(
+        "_block", time_block("_second", block_seconds)
+    )
+    highest = [F.max(name).alias(name) for name in maxima]
+    pieces = _runs_within_blocks(blocked, keys, [time, *tie_break], max_gap, highest)
+    return _stitch_across_blocks(pieces, keys, max_gap, highest)
 
-    def continues(window: WindowSpec, first: str, last: str) -> Column:
-        pause = F.col(first) - F.lag(last).over(window)
-        close_enough = pause.isNotNull() if max_gap is None else pause <= max_gap
-        return close_enough & F.col("label").eqNullSafe(F.lag("label").over(window))
 
-    highest = [F.max(name).alias(name) for name in maxima]
+def _continues(window: WindowSpec, first: str, last: str, max_gap: int | None) -> Column:
+    """Whether a row that starts at second ``first`` carries on the run of the one before it."""
+    pause = F.col(first) - F.lag(last).over(window)
+    close_enough = pause.isNotNull() if max_gap is None else pause <= max_gap
+    return close_enough & F.col("label").eqNullSafe(F.lag("label").over(window))
 
-    in_block = Window.partitionBy(*keys, "_block").orderBy(time, *tie_break)
-    pieces = (
-        rows.select(*keys, time, *tie_break, *maxima, label.alias("label"), seconds_of(rows, time).alias("_second"))
-        .withColumn("_block", time_block("_second", block_seconds))
-        .withColumn("_opens", F.when(continues(in_block, "_second", "_second"), 0).otherwise(1))
-        .withColumn("_piece", F.sum("_opens").over(_running(in_block)))
+
+def _runs_within_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_gap: int | None, highest: Sequence[Column]
+) -> DataFrame:
+    """The pieces of runs that lie in each block, numbered from 1, each with the next piece in its block."""
+    in_block = Window.partitionBy(*keys, "_block")
+    in_order = in_block.orderBy(*order)
+    return (
+        rows.withColumn("_opens", F.when(_continues(in_order, "_second", "_second", max_gap), 0).otherwise(1))
+        .withColumn("_piece", F.sum("_opens").over(_running(in_order)))
         .groupBy(*keys, "_block", "_piece", "label")
         .agg(
-            F.min(time).alias("run_start"),
-            F.max(time).alias("run_end"),
+            F.min(order[0]).alias("run_start"),
+            F.max(order[0]).alias("run_end"),
             F.min("_second").alias("_first"),
             F.max("_second").alias("_last"),
             F.count("*").alias("run_length"),
             *highest,
         )
+        .withColumn("_next", F.lead(F.struct("run_start", "label")).over(in_block.orderBy("_piece")))
     )
 
-    # Only a block's first and last piece can belong to a longer run. They meet in the null lane.
-    follower = F.lead(F.struct("run_start", "label"))
+
+def _stitch_across_blocks(
+    pieces: DataFrame, keys: Sequence[str], max_gap: int | None, highest: Sequence[Column]
+) -> DataFrame:
+    """Join the pieces that a block's edge has cut apart.
+
+    Only a block's first and last piece can belong to a longer run. They meet in the null lane, which
+    thus has two rows per block at most; inner pieces stay with their block.
+    """
     is_first = F.col("_piece") == 1
     in_lane = Window.partitionBy(*keys, "_lane").orderBy("_block", "_piece")
-    runs = (
-        pieces.withColumn("_next", follower.over(Window.partitionBy(*keys, "_block").orderBy("_piece")))
-        .withColumn("_lane", F.when(~is_first & F.col("_next").isNotNull(), F.col("_block")))
-        .withColumn("_next", F.coalesce("_next", follower.over(in_lane)))
-        .withColumn("_opens", F.when(is_first & continues(in_lane, "_first", "_last"), 0).otherwise(1))
+    return (
+        pieces.withColumn("_lane", F.when(~is_first & F.col("_next").isNotNull(), F.col("_block")))
+        .withColumn("_next", F.coalesce("_next", F.lead(F.struct("run_start", "label")).over(in_lane)))
+        .withColumn("_opens", F.when(is_first & _continues(in_lane, "_first", "_last", max_gap), 0).otherwise(1))
         .withColumn("_run", F.sum("_opens").over(_running(in_lane)))
         .groupBy(*keys, "_lane", "_run", "label")
         .agg(
@@ -119,9 +137,9 @@ def consecutive_runs(
             F.max_by("_next", F.struct("_block", "_piece")).alias("_next"),
             *highest,
         )
+        .withColumns({"next_start": F.col("_next.run_start"), "next_label": F.col("_next.label")})
+        .drop("_lane", "_run", "_next")
     )
-    following = {"next_start": F.col("_next.run_start"), "next_label": F.col("_next.label")}
-    return runs.withColumns(following).drop("_lane", "_run", "_next")
 
 
 def with_session_start(slots: DataFrame, keys: Sequence[str], first: str, last: str, max_gap: int) -> DataFrame:

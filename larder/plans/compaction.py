@@ -22,6 +22,8 @@ FILE_BYTES = 128 * 2**20
 WAVE_BYTES = 2**40
 
 DAY = POS.partition_column
+# What the two folders are called in a file inventory.
+LANDED, COMPACTED = "landed", "compacted"
 
 
 class CompactionError(RuntimeError):
@@ -42,20 +44,27 @@ def compact_pos(
         raise ValueError("The compacted folder must lie apart from the landed one")
     Folder(spark, target_dir).require_replaceable(DAY)
 
-    inventory = audit_files(list_files(spark, {"before": source_dir, "after": target_dir}))
-    if damaged := unreadable_files(inventory, "before"):
+    inventory = audit_files(list_files(spark, {LANDED: source_dir, COMPACTED: target_dir}))
+    if damaged := unreadable_files(inventory, LANDED):
         log.warning("Leaving out %d unreadable files, such as %s", len(damaged), damaged[0])
     rows = read_feed(spark, source_dir, POS.schema, damaged)
+    pending = _compare(inventory).where("NOT (complete AND fresh)").orderBy(DAY).collect()
+
     Folder(spark, target_dir).create()
-    for wave in _waves(_compare(inventory).where("NOT (complete AND fresh)").orderBy(DAY).collect(), wave_bytes):
+    for wave in _waves(pending, wave_bytes):
         for spread in _clustered(rows, wave, file_bytes):
             writer = spread.sortWithinPartitions(DAY, *BUSINESS_KEY).write.partitionBy(DAY).mode("overwrite")
             writer.options(partitionOverwriteMode="dynamic", compression=COMPRESSION).parquet(target_dir)
+        log.info("Compacted %d partitions, up to %s", len(wave), wave[-1][DAY])
+    return _verified_report(inventory.where(F.col("feed") == LANDED), target_dir)
+
 
-    written = audit_files(list_files(spark, {"after": target_dir}))
-    partitions = _compare(inventory.where("feed = 'before'").unionByName(written))
-    if short := partitions.where("NOT complete").select(DAY).collect():
-        raise CompactionError(f"Row counts differ after compacting {', '.join(sorted(str(day) for (day,) in short))}")
+def _verified_report(landed_files: DataFrame, target_dir: str) -> DataFrame:
+    """Files, rows and distinct lines per partition, provided that the footers on both sides agree."""
+    spark = landed_files.sparkSession
+    partitions = _compare(landed_files.unionByName(audit_files(list_files(spark, {COMPACTED: target_dir}))))
+    if differing := sorted(str(day) for (day,) in partitions.where("NOT complete").select(DAY).collect()):
+        raise CompactionError(f"Row counts differ after compacting {', '.join(differing)}")
     contents = (
         read_feed(spark, target_dir, POS.schema)
         .groupBy(DAY, *BUSINESS_KEY)
@@ -69,7 +78,7 @@ def compact_pos(
 def _compare(inventory: DataFrame) -> DataFrame:
     """Each landed partition that has rows, beside its compacted counterpart."""
     files = inventory.where(~is_hidden()).withColumn(DAY, partition_date(DAY))
-    landed = F.col("feed") == "before"
+    landed = F.col("feed") == LANDED
     same_rows = F.sum(F.when(landed, F.col("row_count"))) == F.sum(F.when(~landed, F.col("row_count")))
     newer = F.max(F.when(landed, F.col("modified_ns"))) <= F.min(F.when(~landed, F.col("modified_ns")))
     return (

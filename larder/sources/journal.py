@@ -32,8 +32,8 @@ def on_dates(column: str, dates: Iterable[date | None]) -> Column:
     """Whether a date column has one of some values, null included. On a partition column this prunes folders."""
     dates = set(dates)
     literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates - {None}))
-    listed = F.col(column).isNotNull() & F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
-    return listed | F.col(column).isNull() if None in dates else listed
+    listed = F.expr(f"`{column}` IS NOT NULL AND `{column}` IN ({literals})") if literals else F.lit(False)
+    return (listed | F.col(column).isNull()) if None in dates else listed
 
 
 class Journal:

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from larder.plans import compaction
 from larder.plans.compaction import compact_pos
 from larder.sources.landing import read_feed
 from larder.sources.tables import POS
@@ -65,6 +66,12 @@ def test_a_rerun_redoes_only_unfinished_and_grown_partitions(spark, raw, source,
     assert_same(read_feed(spark, str(target), POS.schema), raw.union(late))
 
 
+def test_lost_rows_fail_the_verification(spark, source, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "_clustered", lambda rows, *_: [rows.where("txn_id != 'T0007'")])
+    with pytest.raises(compaction.CompactionError, match=f"{QUIET}, {BUSY}"):
+        compact_pos(spark, source, str(tmp_path / "compact"))
+
+
 def test_the_landed_folder_cannot_be_the_target(spark, tmp_path):
     with pytest.raises(ValueError, match="apart"):
         compact_pos(spark, str(tmp_path), f"file://{tmp_path}/inside")
