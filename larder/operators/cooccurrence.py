@@ -1,6 +1,8 @@
 """Exact counts of how often two items share a group."""
 
 from collections.abc import Iterator
+from fractions import Fraction
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -12,36 +14,80 @@ from larder.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+PAIR = ("item_a", "item_b")
+
+LARGE_GROUP = 256
 PRODUCTS_PER_STRIPE = 4_000_000
 
 
-def frequent_pairs(members: DataFrame, group: str, item: str, min_groups: int) -> DataFrame:
-    """The pairs of items that share at least ``min_groups`` groups.
+def frequent_pairs(
+    members: DataFrame, min_groups: int, min_share: Fraction = Fraction(0), large_group: int = LARGE_GROUP
+) -> DataFrame:
+    """The pairs of items that share at least ``min_groups`` groups and ``min_share`` of all groups.
 
-    ``members`` has distinct, non-null rows of a group and a text item. The result has ``item_a`` <
-    ``item_b``, ``groups_both``, and each item's own count as ``groups_a`` and ``groups_b``.
+    ``members`` has two columns, a group and a text item; nulls and repeats are ignored. The result has
+    ``item_a`` < ``item_b``, ``groups_both``, each item's own ``groups_a`` and ``groups_b``, and the
+    number of all ``groups``.
 
-    An item in fewer than ``min_groups`` groups is in no such pair and is set aside first, so no group
-    keeps more than ``rows / min_groups`` items. A group's pairs never become rows: each task multiplies
-    its slice of the sparse group-by-item matrix with its transpose, and Spark adds up those products.
+    An item in too few groups is in no such pair and is set aside first, so no group keeps more than
+    ``rows / support`` items. A group's pairs never become rows: each task multiplies its slice of the
+    sparse group-by-item matrix with its transpose, and Spark adds up those products. Groups with more
+    than ``large_group`` items would fill that product on their own, and are counted another way.
     """
-    frequent = materialize(members.groupBy(item).count().where(F.col("count") >= min_groups), "frequent-items")
-    pairs = (
-        members.join(frequent, item, "left_semi")
-        .groupBy(group)
-        .agg(F.sort_array(F.collect_list(item)).alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
-        .mapInArrow(_partial_products, "item_a string, item_b string, groups_both long")
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("groups_both").alias("groups_both"))
-        .where(F.col("groups_both") >= min_groups)
-    )
+    members = materialize(members.toDF("group", "item").dropna().distinct(), "members")
+    groups, largest = members.groupBy("group").count().agg(F.count("*"), F.max("count")).fillna(0).first()
+    support = max(min_groups, ceil(groups * min_share))
+    frequent = materialize(members.groupBy("item").count().where(F.col("count") >= support), "frequent-items")
+
+    lists = _item_lists(members.join(frequent, "item", "left_semi"))
+    pairs = _multiply(lists) if largest <= large_group else _count_with_large_groups(lists, support, large_group)
     return (
-        pairs.join(frequent.toDF("item_a", "groups_a"), "item_a")
+        pairs.where(F.col("groups_both") >= support)
+        .join(frequent.toDF("item_a", "groups_a"), "item_a")
         .join(frequent.toDF("item_b", "groups_b"), "item_b")
-        .select("item_a", "item_b", "groups_both", "groups_a", "groups_b")
+        .select(*PAIR, "groups_both", "groups_a", "groups_b", F.lit(groups).cast("long").alias("groups"))
+    )
+
+
+def _item_lists(members: DataFrame) -> DataFrame:
+    return members.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items")).where(F.size("items") > 1)
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*PAIR).agg(F.sum("groups_both").alias("groups_both"))
+
+
+def _multiply(lists: DataFrame) -> DataFrame:
+    schema = "item_a string, item_b string, groups_both long"
+    return _add_up(lists.select("items").mapInArrow(_partial_products, schema))
+
+
+def _count_with_large_groups(lists: DataFrame, support: int, large_group: int) -> DataFrame:
+    """Pair counts that are exact wherever they can reach ``support``.
+
+    Large groups can make a pair frequent by themselves only if both items are in ``support`` of them,
+    so only such items enter the product. Any other frequent pair shows up in an ordinary group too,
+    and is then looked up in the few large groups that hold its rarer item.
+    """
+    lists, is_large = materialize(lists, "item-lists"), F.size("items") > large_group
+    in_large = materialize(lists.where(is_large).select("group", F.explode("items").alias("item")), "large-groups")
+    reach = materialize(in_large.groupBy("item").count(), "large-group-items")
+    widespread = in_large.join(reach.where(F.col("count") >= support), "item", "left_semi")
+    counted = materialize(_multiply(lists.where(~is_large).union(_item_lists(widespread))), "pair-counts")
+
+    most_to_gain = F.least("reach_a", "reach_b")
+    a_is_rarer = F.col("reach_a") <= F.col("reach_b")
+    gains = (
+        counted.join(reach.toDF("item_a", "reach_a"), "item_a")
+        .join(reach.toDF("item_b", "reach_b"), "item_b")
+        .where((most_to_gain < support) & (F.col("groups_both") + most_to_gain >= support))
+        .withColumn("rarer", F.when(a_is_rarer, F.col("item_a")).otherwise(F.col("item_b")))
+        .withColumn("other", F.when(a_is_rarer, F.col("item_b")).otherwise(F.col("item_a")))
+        .join(in_large.toDF("group", "rarer"), "rarer")
+        .join(in_large.toDF("group", "other"), ["group", "other"], "left_semi")
+        .select(*PAIR, F.lit(1).alias("groups_both"))
     )
+    return _add_up(counted.union(gains))
 
 
 def _partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,11 @@
 """Products that are bought together."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.cooccurrence import frequent_pairs
-from larder.session import materialize
 
 
 def basket_affinity(lines: DataFrame, min_baskets: int = 5, one_in: int = 2000) -> DataFrame:
@@ -13,11 +14,9 @@ def basket_affinity(lines: DataFrame, min_baskets: int = 5, one_in: int = 2000)
     A lift of 2 means that the pair is twice as common as chance would make it. Every basket counts in
     full, however large it is and however many days it spans.
     """
-    contents = materialize(lines.select("basket_id", "sku_code").dropna().distinct(), "basket-contents")
-    baskets = contents.select("basket_id").distinct().count()
-    support = max(min_baskets, (baskets + one_in - 1) // one_in)
-    pairs = frequent_pairs(contents, "basket_id", "sku_code", support)
-    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return pairs.toDF("sku_a", "sku_b", "baskets_both", "baskets_a", "baskets_b").withColumn(
-        "lift", F.col("baskets_both") * float(baskets) / by_chance
+    return frequent_pairs(lines.select("basket_id", "sku_code"), min_baskets, Fraction(1, one_in)).select(
+        F.col("item_a").alias("sku_a"),
+        F.col("item_b").alias("sku_b"),
+        *[F.col(f"groups_{part}").alias(f"baskets_{part}") for part in ("both", "a", "b")],
+        (F.col("groups_both") / F.col("groups_a") * F.col("groups") / F.col("groups_b")).alias("lift"),
     )

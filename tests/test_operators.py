@@ -187,13 +187,16 @@ def random_groups(seed: int) -> list[list[str]]:
     return [sorted(pick.sample(items, pick.choice([1, 2, 3, 8]))) for _ in range(200)] + [sorted(items)] * 2
 
 
-def test_frequent_pairs(spark):
+@pytest.mark.parametrize(("support", "large_group"), [(6, 100), (6, 10), (6, 3), (10, 3), (2, 10)])
+def test_frequent_pairs(spark, support, large_group):
     groups = random_groups(1)
     singles = Counter(item for items in groups for item in items)
     pairs = Counter(pair for items in groups for pair in combinations(items, 2))
-    expected = sorted((a, b, both, singles[a], singles[b]) for (a, b), both in pairs.items() if both >= 6)
+    expected = [(a, b, both, singles[a], singles[b], len(groups)) for (a, b), both in pairs.items() if both >= support]
     members = frame(spark, "basket int, item string", [(no, item) for no, items in enumerate(groups) for item in items])
-    assert rows_of(frequent_pairs(members, "basket", "item", 6)) == expected
+    unknowns = frame(spark, "basket int, item string", [(None, "item1"), (None, "item2"), (999, None)])
+    result = frequent_pairs(members.union(members).union(unknowns), support, large_group=large_group)
+    assert expected and rows_of(result) == sorted(expected)
 
 
 def test_pair_counts_do_not_depend_on_chunks_or_stripes():
