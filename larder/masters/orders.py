@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.clock import month_of
+from larder.functions.clock import HOUR, month_of
 from larder.operators.changelog import DELETE, OPERATION, SEQUENCE, changed_at, is_live
 from larder.operators.quantiles import exact_percentiles
 from larder.operators.sequences import consecutive_runs
@@ -32,7 +32,9 @@ def status_durations(order_log: DataFrame) -> DataFrame:
         .select("order_number", changed_at().alias("changed_at"), SEQUENCE, "order_status")
         .distinct()
     )
-    stays = consecutive_runs(changes, ["order_number"], "changed_at", F.col("order_status"), tie_break=[SEQUENCE])
+    stays = consecutive_runs(
+        changes, ["order_number"], "changed_at", F.col("order_status"), tie_break=[SEQUENCE], block_seconds=HOUR
+    )
     transitions = stays.select(
         F.col("label").alias("from_status"),
         F.col("next_label").alias("to_status"),

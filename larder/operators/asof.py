@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.clock import DAY, time_block
-from larder.operators.combine import union_all
-from larder.operators.sequences import seconds_of
+from larder.operators.combine import join_per_key, union_all
+from larder.operators.sequences import running, seconds_of
 from larder.session import materialize
 
 SHORT_HISTORY = 256
@@ -19,7 +19,7 @@ def as_of_join(
     keys: Sequence[str],
     fact_time: str,
     version_time: str = "valid_from",
-    block_seconds: int = DAY,
+    block_seconds: int = 7 * DAY,
     short_history: int = SHORT_HISTORY,
 ) -> DataFrame:
     """Add to each fact the columns of its key's latest version at or before its time, or nulls.
@@ -29,7 +29,8 @@ def as_of_join(
 
     While no key has more than ``short_history`` versions, facts are joined to validity periods, which
     needs no sort and, for a small dimension, no shuffle. A longer history would make that join
-    quadratic, so facts and versions are then merged in time order, one time block at a time.
+    quadratic. The facts' distinct times are then merged with the versions in time order, block by
+    block, so that a task's share is bounded by the length of a block however busy a key is.
     """
     payload = [name for name in versions.columns if name not in keys]
     packed = versions.dropna(subset=[*keys, version_time]).select(
@@ -38,8 +39,10 @@ def as_of_join(
     if packed.groupBy(*keys).count().where(F.col("count") > short_history).isEmpty():
         joined = _join_periods(facts, packed, keys, fact_time)
     else:
-        stored = materialize(facts, "facts"), materialize(packed, "versions")
-        joined = _merge_in_time_order(*stored, keys, fact_time, block_seconds)
+        facts = materialize(facts, "facts")
+        moments = facts.select(*keys, F.col(fact_time).alias("_from"))
+        in_force = _versions_at(moments, materialize(packed, "versions"), keys, block_seconds)
+        joined = join_per_key(facts, in_force.withColumnRenamed("_from", fact_time), [*keys, fact_time], "left")
     return joined.select(*facts.columns, "_version.*")
 
 
@@ -52,30 +55,30 @@ def _join_periods(facts: DataFrame, versions: DataFrame, keys: Sequence[str], ti
     return facts.join(periods.withColumnsRenamed(renamed), [*same_key, in_period], "left")
 
 
-def _merge_in_time_order(
-    facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, block_seconds: int
-) -> DataFrame:
-    facts = facts.withColumns(
-        {"_from": F.col(time), "_block": time_block(seconds_of(facts, time), block_seconds), "_is_fact": F.lit(True)}
-    )
-    versions = versions.withColumn("_block", time_block(seconds_of(versions, "_from"), block_seconds))
+def _versions_at(moments: DataFrame, versions: DataFrame, keys: Sequence[str], block_seconds: int) -> DataFrame:
+    """The version in force at each distinct key and time ``_from``, where there is one."""
+    block = time_block(seconds_of(versions, "_from"), block_seconds)
+    moments = moments.withColumns({"_block": block, "_is_moment": F.lit(True)})
+    versions = versions.withColumn("_block", block)
+    carried = F.last("_version", ignorenulls=True)
+    answered = F.col("_is_moment") & F.col("_version").isNotNull()
 
-    # A block with facts opens with the last version of any earlier block. This window holds at most
-    # two rows per block, with the facts' row first.
+    # A block with moments opens with the last version of any earlier block. This window holds at most
+    # two rows per block, with the moments' row first.
     closing = versions.groupBy(*keys, "_block").agg(F.max_by("_version", "_from").alias("_version"))
-    by_block = Window.partitionBy(*keys).orderBy("_block", F.asc_nulls_last("_is_fact"))
-    carried = F.last("_version", ignorenulls=True)
+    by_block = Window.partitionBy(*keys).orderBy("_block", F.asc_nulls_last("_is_moment"))
     opening = (
-        union_all([closing, facts.select(*keys, "_block", "_is_fact").distinct()])
-        .withColumn("_version", carried.over(by_block.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(F.col("_is_fact") & F.col("_version").isNotNull())
-        .drop("_is_fact")
+        union_all([closing, moments.drop("_from").distinct()])
+        .withColumn("_version", carried.over(running(by_block)))
+        .where(answered)
+        .drop("_is_moment")
     )
 
-    # Nulls sort first: the opening version leads its block, and a version precedes facts of its time.
-    in_block = Window.partitionBy(*keys, "_block").orderBy("_from", "_is_fact")
+    # Nulls sort first: the opening version leads its block, and a version precedes a moment of its time.
+    in_block = Window.partitionBy(*keys, "_block").orderBy("_from", "_is_moment")
     return (
-        union_all([facts, versions, opening])
-        .withColumn("_version", carried.over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
-        .where("_is_fact")
+        union_all([moments.distinct(), versions, opening])
+        .withColumn("_version", carried.over(running(in_block)))
+        .where(answered)
+        .select(*keys, "_from", "_version")
     )

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REPEATS_PER_SLICE = 10_000
+REPEATS_PER_SLICE = 100_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -19,7 +19,8 @@ def seconds_of(rows: DataFrame, time: str) -> Column:
     return wall_seconds(time) if is_wall_clock else F.unix_seconds(time)
 
 
-def _running(window: WindowSpec) -> WindowSpec:
+def running(window: WindowSpec) -> WindowSpec:
+    """The frame from a window's first row to the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -100,7 +101,7 @@ def _runs_within_blocks(
     in_order = in_block.orderBy(*order)
     return (
         rows.withColumn("_opens", F.when(_continues(in_order, "_second", "_second", max_gap), 0).otherwise(1))
-        .withColumn("_piece", F.sum("_opens").over(_running(in_order)))
+        .withColumn("_piece", F.sum("_opens").over(running(in_order)))
         .groupBy(*keys, "_block", "_piece", "label")
         .agg(
             F.min(order[0]).alias("run_start"),
@@ -128,7 +129,7 @@ def _stitch_across_blocks(
         pieces.withColumn("_lane", F.when(~is_first & F.col("_next").isNotNull(), F.col("_block")))
         .withColumn("_next", F.coalesce("_next", F.lead(F.struct("run_start", "label")).over(in_lane)))
         .withColumn("_opens", F.when(is_first & _continues(in_lane, "_first", "_last", max_gap), 0).otherwise(1))
-        .withColumn("_run", F.sum("_opens").over(_running(in_lane)))
+        .withColumn("_run", F.sum("_opens").over(running(in_lane)))
         .groupBy(*keys, "_lane", "_run", "label")
         .agg(
             F.min("run_start").alias("run_start"),
@@ -153,5 +154,5 @@ def with_session_start(slots: DataFrame, keys: Sequence[str], first: str, last:
     pause = seconds_of(slots, first) - F.lag(seconds_of(slots, last)).over(in_order)
     opening = F.when(pause.isNull() | (pause > max_gap), F.col(first))
     return slots.withColumn("session_start", opening).withColumn(
-        "session_start", F.max("session_start").over(_running(in_order))
+        "session_start", F.max("session_start").over(running(in_order))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.clock import DAY, HOUR, date_at, month_of
+from larder.functions.clock import date_at, month_of
 from larder.functions.measures import percent
 from larder.operators.asof import as_of_join
 from larder.operators.changelog import effective_changes, is_live
@@ -13,8 +13,8 @@ from larder.sales.lines import EACH
 def sales_by_outlet_as_of(lines: DataFrame, outlet_log: DataFrame) -> DataFrame:
     """Monthly sales by the city and format that the outlet had at the time.
 
-    Sales before an outlet's insert or after its delete stay, with ``matched`` false. Lines are first
-    added up per outlet and instant, which leaves even the online shop one row per second at most.
+    Sales before an outlet's insert or after its delete stay, with ``matched`` false. The lines of
+    a checkout share their version, so they are added up before the join.
     """
     checkouts = lines.groupBy("outlet_code", "event_ts_utc").agg(
         F.count("*").alias("line_count"), F.sum("gross_sales").alias("gross_sales")
@@ -26,7 +26,7 @@ def sales_by_outlet_as_of(lines: DataFrame, outlet_log: DataFrame) -> DataFrame:
         *[F.when(is_live(), F.col(name)).alias(name) for name in ("city", "outlet_format")],
     )
     return (
-        as_of_join(checkouts, versions, ["outlet_code"], "event_ts_utc", block_seconds=7 * DAY)
+        as_of_join(checkouts, versions, ["outlet_code"], "event_ts_utc")
         .fillna({"matched": False})
         .groupBy(month_of(date_at("event_ts_utc")).alias("month"), "matched", "city", "outlet_format")
         .agg(F.sum("line_count").alias("line_count"), F.sum("gross_sales").alias("gross_sales"))
@@ -43,7 +43,7 @@ def price_realisation(lines: DataFrame, product_log: DataFrame) -> DataFrame:
     )
     singles = lines.where(F.col("raw_uom") == EACH)
     return (
-        as_of_join(singles, versions, ["sku_code"], "event_ts_utc", block_seconds=HOUR)
+        as_of_join(singles, versions, ["sku_code"], "event_ts_utc")
         .where(F.col("mrp") > 0)
         .groupBy(month_of("business_date").alias("month"), "category")
         .agg(
