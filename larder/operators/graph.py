@@ -4,7 +4,7 @@ The input is always the membership list, so a hub with ``n`` members costs ``n``
 squared. Every pass is written to shared storage: plans stay short and lost executors lose nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.batches import in_chunks
 from larder.operators.combine import join_per_key
-from larder.session import materialize, scratch_folder, ship_with_tasks
+from larder.session import materialize, scratch_folder, ship_with_tasks, working_tables
 
 ship_with_tasks(__name__)
 
@@ -43,23 +43,25 @@ def contract_to_stars(edges: DataFrame) -> DataFrame:
     shrinks quickly, and the leaves take their parents' labels at the end.
     """
     set_aside = []
-    while True:
-        leaves, core = _split_off_leaves(materialize(edges.mapInArrow(_contract_locally, edges.schema), "edges"))
-        if core.isEmpty():
-            break
-        set_aside.append(leaves)
-        edges = _small_star(_large_star(core))
-
-    stars = leaves
-    for leaves in reversed(set_aside):
-        stars = materialize(stars.union(_jump(leaves, stars)), "stars")
-    return stars
-
-
-def _split_off_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    with working_tables(edges.sparkSession, "edges") as store:
+        while True:
+            leaves, core = _split_off_leaves(store(edges.mapInArrow(_contract_locally, edges.schema)), store)
+            if core.isEmpty():
+                break
+            set_aside.append(leaves)
+            edges = _small_star(_large_star(core))
+
+        stars = leaves
+        for leaves in reversed(set_aside):
+            known = store(stars)
+            stars = known.union(_jump(leaves, known))
+        return materialize(stars, "stars")
+
+
+def _split_off_leaves(edges: DataFrame, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """The edges whose node is on no other edge, and the rest."""
     degrees = edges.select(F.explode(F.array("node", "parent")).alias("node")).groupBy("node").count()
-    marked = materialize(join_per_key(edges, degrees.where(F.col("count") > 1), ["node"], "left"), "edges")
+    marked = store(join_per_key(edges, degrees.where(F.col("count") > 1), ["node"], "left"))
     is_leaf = F.col("count").isNull()
     return marked.where(is_leaf).drop("count"), marked.where(~is_leaf).drop("count")
 
@@ -86,15 +88,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return joined.select(mover.alias("node"), F.col("smallest").alias("parent")).distinct()
 
 
+def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each node below ``size``, the smallest one that the edges ``left[i]``-``right[i]`` connect it to."""
+    root = np.arange(size)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _contract_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
         nodes = pa.concat_arrays(chunk.columns).unique().sort()
-        left, right = (pc.index_in(ends, nodes).to_numpy() for ends in chunk.columns)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = smallest_connected(len(nodes), *(pc.index_in(ends, nodes).to_numpy() for ends in chunk.columns))
         children = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch({"node": nodes.take(children), "parent": nodes.take(root[children])})
 

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -16,6 +17,7 @@ from larder.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # These take effect only before a session exists.
 STARTUP_SETTINGS = {
@@ -98,16 +100,36 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage in a way that survives the loss of executors, and it tells the planner the
     true size of the rows, so a later join broadcasts them only if they really are small.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_in(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like ``materialize`` whose tables last only as long as the block.
+
+    Inside the block, shuffle files are released as soon as their table is written, so a job of many
+    steps needs the disk of its largest step. What must outlive the block goes through ``materialize``.
+    """
+    folder = Folder(spark, new_folder(spark, purpose))
+    with folder.existing_briefly(), session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        yield partial(_stored_in, folder.path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

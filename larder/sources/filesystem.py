@@ -1,6 +1,8 @@
 """Folder listings and small marker files, on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +58,16 @@ class Folder:
         self.create()
         self._fs.deleteOnExit(self._root)
 
+    @contextmanager
+    def existing_briefly(self) -> Iterator[None]:
+        """Make a folder for the length of a block, then remove it. An existing folder is refused."""
+        self.create_temporary()
+        try:
+            yield
+        finally:
+            self._fs.delete(self._root, True)
+            self._fs.cancelDeleteOnExit(self._root)
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry another name, which must be free."""
         if self.exists(new_name):
