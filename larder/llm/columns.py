@@ -15,6 +15,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The words of a text joined by one space."""
+    return F.trim(F.regexp_replace(or_empty(text), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with the empty one in place of null."""
     return F.coalesce(text, F.lit(""))
@@ -39,14 +44,21 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct as columns, replacing those of the same name."""
+    name = spare_name(rows, "fields")
+    widened = rows.withColumn(name, struct)
+    return widened.withColumns({field: F.col(name)[field] for field in widened.schema[name].dataType.names}).drop(name)
+
+
 def look_up(rows: DataFrame, keys: dict[str, Column], table: DataFrame, how: str = "left") -> DataFrame:
     """Add the other columns of ``table``, which has one row per key, to the rows whose ``keys`` match.
 
     Null keys match each other, and the added columns replace those of the same name. Both sides come
     straight out of a shuffle, so adaptive execution can split a hot key over tasks.
     """
-    added = [name for name in table.columns if name not in keys]
     found = spare_name(rows, "found")
     same_key = [value.eqNullSafe(F.col(found)[name]) for name, value in keys.items()]
     joined = rows.join(table.select(F.struct("*").alias(found)), same_key, how)
-    return joined.withColumns({name: F.col(found)[name] for name in added}).drop(found)
+    added = [F.col(found)[name].alias(name) for name in table.columns if name not in keys]
+    return with_fields(joined, F.struct(*added)).drop(found)

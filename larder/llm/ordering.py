@@ -17,13 +17,16 @@ from larder.session import materialize, shuffle_partitions
 INDEX_BITS = 33
 
 
-def _range_sorted(rows: DataFrame, order: Sequence[Column | str], place: str) -> DataFrame:
-    """The stored rows with ``place``, which grows along ``order``.
+def range_sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort into ranges. Ties are divided by the partition that they come from, so a hot key spans several."""
+    origin = spare_name(rows, "origin")
+    ranged = rows.withColumn(origin, F.spark_partition_id()).repartitionByRange(*order, origin)
+    return ranged.sortWithinPartitions(*order).drop(origin)
 
-    Ties are divided by the partition that they come from, so a much-repeated key spans several ranges.
-    """
-    ranged = rows.withColumn(place, F.spark_partition_id()).repartitionByRange(*order, place)
-    return materialize(ranged.sortWithinPartitions(*order).withColumn(place, F.monotonically_increasing_id()), "sorted")
+
+def _stored_in_order(rows: DataFrame, order: Sequence[Column | str], place: str) -> DataFrame:
+    """The stored rows with ``place``, which grows along ``order``."""
+    return materialize(range_sorted(rows, order).withColumn(place, F.monotonically_increasing_id()), "sorted")
 
 
 def _range_of(place: str) -> Column:
@@ -33,7 +36,7 @@ def _range_of(place: str) -> Column:
 def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """The rows numbered from 0 along ``order`` in the column ``name``, and how many there are."""
     place = spare_name(rows, "place")
-    ranged = _range_sorted(rows, order, place)
+    ranged = _stored_in_order(rows, order, place)
     sizes = dict(ranged.groupBy(_range_of(place)).count().collect())
     firsts = list(accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0))
     number = F.get(long_array(firsts), _range_of(place)) + F.col(place) % 2**INDEX_BITS
@@ -45,7 +48,7 @@ def with_running_totals(
 ) -> DataFrame:
     """Add each of ``amounts`` summed along ``order``, own row included, within every group of ``by``."""
     place, part, carry = (spare_name(rows, stem) for stem in ("place", "range", "carry"))
-    ranged = _range_sorted(rows, [*by, *order], place).withColumn(part, _range_of(place))
+    ranged = _stored_in_order(rows, [*by, *order], place).withColumn(part, _range_of(place))
 
     sums = ranged.groupBy(part, *by).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     earlier = Window.partitionBy(*by).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)

@@ -8,11 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import mixing
-from larder.llm.columns import or_empty
+from larder.llm.bpe import encode_documents
+from larder.llm.columns import or_empty, single_spaced
+from larder.llm.jaccard import near_duplicate_classes
+from larder.llm.quality import judge_signals
+from larder.llm.segments import tokenizer_file
 from larder.llm.sharding import assign_shards
+from larder.llm.signals import with_signals
+from larder.llm.substrings import remove_repeats
+from larder.llm.token_shards import write_token_shards
 from larder.llm.urls import RULE_SCHEMA, judge_urls
 from larder.operators.combine import join_per_key
+from larder.session import scratch_folder
 
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
 SHARDS = 40
 SOURCE_WEIGHTS = (1, 2, 3)
 URL_RULES = (
@@ -57,3 +68,39 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule. Pages that no rule fits are allowed."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, spark.createDataFrame(URL_RULES, RULE_SCHEMA)).drop("url")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base counts, whether it is kept, and its probability of being good."""
+    judged = judge_signals(with_signals(read_table(spark, data_dir).select("doc_id", "text")).drop("text"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and the smallest id that similarities of 0.75 lead to."""
+    return near_duplicate_classes(read_table(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 20 words or more, and a digest of the words left."""
+    cut = remove_repeats(read_table(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced("text"), 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the text that they decode to."""
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    return encode_documents(read_table(spark, data_dir), tokenizer, with_decoded=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as token shards, and read each document's place, length and checksum back from them."""
+    path, tokenizer = f"{scratch_folder(spark, 'tokens')}/shards", tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    stored = write_token_shards(read_table(spark, data_dir), path, tokenizer, END_ID).documents()
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
