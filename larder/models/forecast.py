@@ -12,7 +12,8 @@ from larder.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 WEEK = 7
-HISTORY_WEEKS = 26
+# Every earlier week counts, half as much for each so many weeks of age.
+HALF_LIFE_WEEKS = 13
 MIN_SELLING_DAYS = 28
 # Huber's constant, and the factor that turns a median absolute deviation into a standard deviation.
 HUBER_LIMIT = 1.345
@@ -24,29 +25,47 @@ SHIFT_SIGMAS = 3
 SCHEMA = "channel string, day int, forecast_gross double, actual_gross double, baseline_gross double"
 
 
-def project_weeks(totals: np.ndarray, weeks: int) -> np.ndarray:
-    """Continue a series of weekly totals.
+def _recency(weeks: int) -> np.ndarray:
+    return 0.5 ** (np.arange(weeks)[::-1] / HALF_LIFE_WEEKS)
+
+
+def project_weeks(totals: np.ndarray, weeks: int, coverage: np.ndarray | float = 1.0) -> np.ndarray:
+    """Continue a series of weekly totals. ``coverage`` is the share of each that was observed and not scaled up.
 
     Festival weeks are weighted down, a slope counts only as far as it stands out from the noise, and
     after a shift in level the latest weeks replace the trend.
     """
     age = np.arange(-len(totals), 0)
-    weights = np.ones(len(totals))
+    weights = relevance = _recency(len(totals)) * coverage
     for _ in range(10):
         slope, intercept = np.polyfit(age, totals, 1, w=np.sqrt(weights))
         residuals = totals - (intercept + slope * age)
-        sigma = max(MAD_TO_SIGMA * np.median(np.abs(residuals)), 1e-6 * totals.mean(), 1e-9)
-        weights = HUBER_LIMIT / np.maximum(np.abs(residuals) / sigma, HUBER_LIMIT)
+        typical = np.quantile(np.abs(residuals), 0.5, weights=relevance, method="inverted_cdf")
+        sigma = max(MAD_TO_SIGMA * typical, 1e-6 * totals.mean(), 1e-9)
+        weights = relevance * HUBER_LIMIT / np.maximum(np.abs(residuals) / sigma, HUBER_LIMIT)
 
     latest = residuals[-SHIFT_WEEKS:] / sigma
     if latest.min() > SHIFT_SIGMAS or latest.max() < -SHIFT_SIGMAS:
         return np.full(weeks, totals[-SHIFT_WEEKS:].mean())
-    trusted_slope = slope**3 / (slope**2 + sigma**2 / (len(age) * age.var()))
-    return np.maximum(intercept + slope * age.mean() + trusted_slope * (np.arange(weeks) - age.mean()), 0)
+    centre = np.average(age, weights=relevance)
+    trusted_slope = slope**3 / (slope**2 + sigma**2 / (relevance @ (age - centre) ** 2))
+    return np.maximum(intercept + slope * centre + trusted_slope * (np.arange(weeks) - centre), 0)
+
+
+def project_days(gross: pd.Series, weeks: int) -> np.ndarray:
+    """Forecast the days from 0 on, from all sales on negative days. The oldest week may be a part of one."""
+    first = gross.index.min()
+    days = np.arange(first // WEEK * WEEK, 0).reshape(-1, WEEK)
+    history, observed = gross.reindex(days.ravel(), fill_value=0.0).to_numpy().reshape(days.shape), days >= first
+    weekday_means = (_recency(len(days)) @ history) / (_recency(len(days)) @ observed)
+    shares = weekday_means / weekday_means.sum() if weekday_means.any() else np.full(WEEK, 1 / WEEK)
+    coverage = observed @ shares
+    totals = history.sum(axis=1) / np.where(coverage > 0, coverage, 1)
+    return np.outer(project_weeks(totals, weeks, coverage), shares).ravel()
 
 
 def forecast_sales(lines: DataFrame, origin: date, weeks: int = 4) -> DataFrame:
-    """Forecast each established channel for ``weeks`` weeks from ``origin``, using earlier dates only.
+    """Forecast each established channel for ``weeks`` weeks from ``origin``, using all earlier dates and no others.
 
     Each date also gets its actual gross and, as a baseline, that of its weekday in the last known week.
     Spark reduces the lines to one row per channel and date; only those series reach Python.
@@ -57,16 +76,13 @@ def forecast_sales(lines: DataFrame, origin: date, weeks: int = 4) -> DataFrame:
         ahead = np.arange(weeks * WEEK)
         if (gross.index < 0).sum() < MIN_SELLING_DAYS:
             return pd.DataFrame()
-        known_weeks = min(-gross.index.min() // WEEK, HISTORY_WEEKS)
-        history = gross.reindex(range(-known_weeks * WEEK, 0), fill_value=0.0).to_numpy().reshape(-1, WEEK)
-        weekday_shares = history.sum(axis=0) / (history.sum() or 1.0)
         return pd.DataFrame(
             {
                 "channel": daily["channel"].iloc[0],
                 "day": ahead,
-                "forecast_gross": np.outer(project_weeks(history.sum(axis=1), weeks), weekday_shares).ravel(),
+                "forecast_gross": project_days(gross, weeks),
                 "actual_gross": gross.reindex(ahead, fill_value=0.0).to_numpy(),
-                "baseline_gross": np.tile(history[-1], weeks),
+                "baseline_gross": np.tile(gross.reindex(range(-WEEK, 0), fill_value=0.0), weeks),
             }
         )
 

@@ -12,8 +12,6 @@ from larder.session import materialize
 
 FOLDS = 5
 PENALTY = 1e-3
-# Training rows whose features agree to this step are merged into one weighted row.
-FEATURE_STEP = 1 / 32
 
 
 def fold_of(is_training: Column, *identity: str) -> Column:
@@ -42,16 +40,11 @@ def with_group_history(rows: DataFrame, key: str, values: Mapping[str, Column],
     )
 
 
-def _weighted_cells(training: DataFrame, features: Sequence[Column], label: Column, by_label: bool) -> DataFrame:
-    """Reduce training rows to a grid, so that the solver's iterations do not each scan all of them."""
-    steps = [F.floor(feature / FEATURE_STEP + 0.5).alias(f"step_{place}") for place, feature in enumerate(features)]
-    points = training.select(*steps, label.cast("double").alias("outcome"))
-    grid = points.drop("outcome").columns
-    cells = points.groupBy(*(points.columns if by_label else grid)).agg(
-        F.avg("outcome").alias("label"), F.count("*").cast("double").alias("weight")
-    )
-    vector = array_to_vector(F.array(*[F.col(name) * FEATURE_STEP for name in grid]))
-    return materialize(cells, "training-cells").select(vector.alias("features"), "label", "weight")
+def _examples(training: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
+    """Store the feature values once, so that the solver's passes do not each derive them again."""
+    values = F.array(*[feature.cast("double") for feature in features]).alias("features")
+    examples = materialize(training.select(values, label.cast("double").alias("label")), "training-examples")
+    return examples.withColumn("features", array_to_vector("features"))
 
 
 def _linear_score(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:
@@ -65,20 +58,19 @@ def fit_probability(training: DataFrame, features: Sequence[Column], label: Colu
     ``balanced`` gives both outcomes the same total weight. If only one outcome has been seen it is
     predicted, and without training rows the probability is zero.
     """
-    cells = _weighted_cells(training, features, label, by_label=True)
-    sizes = dict(cells.groupBy("label").sum("weight").collect())
+    examples = _examples(training, features, label)
+    sizes = dict(examples.groupBy("label").count().collect())
     if len(sizes) < 2:
         return F.lit(max(sizes, default=0.0))
-    if balanced:
-        cells = cells.withColumn("weight", F.col("weight") * F.pow(F.lit(sizes[0.0] / sizes[1.0]), "label"))
-    model = LogisticRegression(weightCol="weight", regParam=PENALTY, maxIter=50, tol=1e-5).fit(cells)
+    weighted = examples.withColumn("weight", F.pow(F.lit(sizes[0.0] / sizes[1.0] if balanced else 1.0), "label"))
+    model = LogisticRegression(weightCol="weight", regParam=PENALTY, maxIter=50, tol=1e-5).fit(weighted)
     return 1 / (1 + F.exp(-_linear_score(model, features)))
 
 
 def fit_value(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """Fit a ridge regression and return its estimate of ``label`` as an expression; null without training rows."""
-    cells = _weighted_cells(training, features, label, by_label=False)
-    lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
+    examples = _examples(training, features, label)
+    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return F.lit(lowest).cast("double")
-    return _linear_score(LinearRegression(weightCol="weight", regParam=PENALTY, solver="normal").fit(cells), features)
+    return _linear_score(LinearRegression(regParam=PENALTY, solver="normal").fit(examples), features)

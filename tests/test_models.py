@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,13 @@ def test_the_forecast_repeats_a_steady_week_whatever_happens_later(spark):
     assert [row[3] for row in result] == [1e9] + [0.0] * 27
 
 
+def test_the_oldest_sales_count_in_the_forecast_even_in_a_part_of_a_week():
+    gross = pd.Series(100.0, range(-243, 0))
+    assert forecast.project_days(gross, 1) == pytest.approx([100] * 7)
+    gross[-243] *= 10
+    assert forecast.project_days(gross, 1) != pytest.approx([100] * 7, rel=0.01)
+
+
 def test_weekly_projections_follow_trends_and_shifts_but_not_festivals():
     growing = 100.0 + 2 * np.arange(20)
     festival = np.where(np.arange(20) == 5, 400.0, growing)
