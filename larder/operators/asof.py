@@ -10,8 +10,6 @@ from larder.operators.combine import join_per_key, union_all
 from larder.operators.sequences import running, seconds_of
 from larder.session import materialize
 
-SHORT_HISTORY = 256
-
 
 def as_of_join(
     facts: DataFrame,
@@ -20,41 +18,26 @@ def as_of_join(
     fact_time: str,
     version_time: str = "valid_from",
     block_seconds: int = 7 * DAY,
-    short_history: int = SHORT_HISTORY,
 ) -> DataFrame:
     """Add to each fact the columns of its key's latest version at or before its time, or nulls.
 
     ``versions`` has at most one row per key and time, and shares only the keys with ``facts``. Every
     fact comes out exactly once.
 
-    While no key has more than ``short_history`` versions, facts are joined to validity periods, which
-    needs no sort and, for a small dimension, no shuffle. A longer history would make that join
-    quadratic. The facts' distinct times are then merged with the versions in time order, block by
-    block, so that a task's share is bounded by the length of a block however busy a key is.
+    The facts' distinct times are merged with the versions in time order, block by block. A task's share
+    is thus bounded by the length of a block, however busy a key is and however long its history.
     """
     payload = [name for name in versions.columns if name not in keys]
     packed = versions.dropna(subset=[*keys, version_time]).select(
         *keys, F.col(version_time).alias("_from"), F.struct(*payload).alias("_version")
     )
-    if packed.groupBy(*keys).count().where(F.col("count") > short_history).isEmpty():
-        joined = _join_periods(facts, packed, keys, fact_time)
-    else:
-        facts = materialize(facts, "facts")
-        moments = facts.select(*keys, F.col(fact_time).alias("_from"))
-        in_force = _versions_at(moments, materialize(packed, "versions"), keys, block_seconds)
-        joined = join_per_key(facts, in_force.withColumnRenamed("_from", fact_time), [*keys, fact_time], "left")
+    facts = materialize(facts, "facts")
+    moments = facts.select(*keys, F.col(fact_time).alias("_from"))
+    in_force = _versions_at(moments, materialize(packed, "versions"), keys, block_seconds)
+    joined = join_per_key(facts, in_force.withColumnRenamed("_from", fact_time), [*keys, fact_time], "left")
     return joined.select(*facts.columns, "_version.*")
 
 
-def _join_periods(facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    renamed = {key: f"_version_{key}" for key in keys}
-    periods = versions.withColumn("_to", F.lead("_from").over(Window.partitionBy(*keys).orderBy("_from")))
-    # No version has a null key. The equality is null-safe for the reason given in join_per_key.
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    in_period = (F.col(time) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(time) < F.col("_to")))
-    return facts.join(periods.withColumnsRenamed(renamed), [*same_key, in_period], "left")
-
-
 def _versions_at(moments: DataFrame, versions: DataFrame, keys: Sequence[str], block_seconds: int) -> DataFrame:
     """The version in force at each distinct key and time ``_from``, where there is one."""
     block = time_block(seconds_of(versions, "_from"), block_seconds)

@@ -32,17 +32,17 @@ def frequent_pairs(
     An item in too few groups is in no such pair and is set aside first, so no group keeps more than
     ``rows / support`` items. A group's pairs never become rows: each task multiplies its slice of the
     sparse group-by-item matrix with its transpose, and Spark adds up those products. Groups with more
-    than ``large_group`` items would fill that product on their own, and are counted another way.
+    than ``large_group`` items would fill that product on their own, so they mostly just confirm its pairs.
     """
     members = materialize(members.toDF("group", "item").dropna().distinct(), "members")
-    groups, largest = members.groupBy("group").count().agg(F.count("*"), F.max("count")).fillna(0).first()
+    groups = members.select("group").distinct().count()
     support = max(min_groups, ceil(groups * min_share))
     frequent = materialize(members.groupBy("item").count().where(F.col("count") >= support), "frequent-items")
 
     lists = _item_lists(members.join(frequent, "item", "left_semi"))
-    pairs = _multiply(lists) if largest <= large_group else _count_with_large_groups(lists, support, large_group)
     return (
-        pairs.where(F.col("groups_both") >= support)
+        _pair_counts(lists, support, large_group)
+        .where(F.col("groups_both") >= support)
         .join(frequent.toDF("item_a", "groups_a"), "item_a")
         .join(frequent.toDF("item_b", "groups_b"), "item_b")
         .select(*PAIR, "groups_both", "groups_a", "groups_b", F.lit(groups).cast("long").alias("groups"))
@@ -62,7 +62,7 @@ def _multiply(lists: DataFrame) -> DataFrame:
     return _add_up(lists.select("items").mapInArrow(_partial_products, schema))
 
 
-def _count_with_large_groups(lists: DataFrame, support: int, large_group: int) -> DataFrame:
+def _pair_counts(lists: DataFrame, support: int, large_group: int) -> DataFrame:
     """Pair counts that are exact wherever they can reach ``support``.
 
     Large groups can make a pair frequent by themselves only if both items are in ``support`` of them,

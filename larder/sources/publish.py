@@ -8,30 +8,15 @@ from larder.sources.filesystem import Folder
 from larder.sources.tables import MissingInputError
 
 COMPRESSION = "zstd"
-SMALL_TABLE_BYTES = 16 * 2**20
 
 # The row-level tables that are queried by date get daily folders, at the price of one more shuffle.
 # The clean till table is looked up by business key, and deduplication leaves its files sorted by that.
 PARTITION_COLUMNS = {"sales_lines": "business_date", "clean_telemetry": "dt"}
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of everything that the rows are computed from; a source of unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
-
-
 def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
-    """A writer of ``column=value`` folders that hold few, large files.
-
-    Rebalancing splits a large partition over several tasks. It would also pack all of a small table
-    into one, which then opens hundreds of files in turn, so a small table is spread over the cores.
-    """
-    if _input_bytes(rows) <= SMALL_TABLE_BYTES:
-        spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
-    else:
-        spread = rows.hint("rebalance", column)
-    return spread.write.partitionBy(column).option("compression", COMPRESSION)
+    """A writer of ``column=value`` folders with few, large files. A large partition is split over several tasks."""
+    return rows.hint("rebalance", column).write.partitionBy(column).option("compression", COMPRESSION)
 
 
 def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
