@@ -4,6 +4,8 @@ An *instant* is a ``timestamp``; a *wall clock* is a ``timestamp_ntz``. No conve
 the session time zone, so results are the same whatever zone a cluster is set to.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,19 @@ def parse_wall_clock(text: Column | str) -> Column:
     return _column(text).cast("timestamp_ntz")
 
 
+def written_near(text: Column | str, start: date | None, end: date | None) -> Column:
+    """Whether ISO 8601 text bears a date within a day of a range, which covers any offset or clock correction.
+
+    The comparison is on the text itself, so it reaches the file scan.
+    """
+    near = _column(text).isNotNull()
+    if start is not None and start > date.min:
+        near &= _column(text) >= date.fromordinal(start.toordinal() - 1).isoformat()
+    if end is not None and (date.max - end).days > 1:
+        near &= _column(text) < date.fromordinal(end.toordinal() + 2).isoformat()
+    return near
+
+
 def wall_clock_at(instant: Column | str, zone: str = BUSINESS_ZONE) -> Column:
     """What a clock in ``zone`` shows at an instant."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(F.from_utc_timestamp(instant, zone)), _epoch())
@@ -79,11 +94,6 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(_column(day).cast("date"), "month")
 
 
-def week_of(day: Column | str) -> Column:
-    """The Monday of the week of a date or wall clock."""
-    return F.trunc(_column(day).cast("date"), "week")
-
-
 def dates_between(first: Column, last: Column) -> Column:
     """An array of the dates from ``first`` to ``last``, both included; null if there are none."""
     days = F.when(first <= last, F.sequence(F.unix_date(first), F.unix_date(last)))

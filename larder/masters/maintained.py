@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from larder.functions.clock import date_at, week_of
+from larder.functions.clock import date_at
 from larder.operators.changelog import changed_at, is_live, latest_changes
 from larder.sources.tables import CURRENT_TABLES, Table
 from larder.sources.upsert import UpsertTable
 
 
 def as_updates(changes: DataFrame) -> DataFrame:
-    """Changes with the week in which they were made, so records that are still active stay together."""
-    return changes.withColumn("change_week", week_of(date_at(changed_at(), "UTC")))
+    """Changes with the date on which they were made, so records that are still active stay together."""
+    return changes.withColumn("change_date", date_at(changed_at(), "UTC"))
 
 
 def current_tables(log: Table) -> UpsertTable:
@@ -20,7 +20,7 @@ def current_tables(log: Table) -> UpsertTable:
     """
     return UpsertTable(
         f"{log.name}_last_changes",
-        "change_week",
+        "change_date",
         lambda changes: latest_changes(changes, [log.key]),
         moving_key=[log.key],
         derived={CURRENT_TABLES[log]: lambda last_changes: last_changes.where(is_live())},

@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from larder.session import ship_with_tasks
 
@@ -23,17 +22,3 @@ def in_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES)
             held, size = [], 0
     if held:
         yield pa.concat_batches(held)
-
-
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop the exact copies that happen to share a chunk, without a shuffle.
-
-    A stream's ``dropDuplicates`` has no map-side step. Thinning first keeps all copies of one
-    much-repeated row from going through a single task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            yield from pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)

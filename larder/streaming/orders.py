@@ -4,15 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.functions.clock import (
-    HOUR,
-    date_at,
-    dates_between,
-    instant_of,
-    minute_boundaries,
-    parse_wall_clock,
-    week_of,
-)
+from larder.functions.clock import HOUR, date_at, dates_between, instant_of, minute_boundaries, parse_wall_clock
 from larder.operators.changelog import changed_at, is_live
 from larder.operators.combine import join_per_key, union_all
 from larder.operators.ranges import look_ahead
@@ -36,7 +28,7 @@ def _add_up_visits(visits: DataFrame) -> DataFrame:
             F.sum("scan_count").alias("scan_count"),
             F.min("receive_ts").alias("receive_ts"),
             F.max("dispatch_ts").alias("dispatch_ts"),
-            F.max("upload_week").alias("upload_week"),
+            F.max("upload_date").alias("upload_date"),
         )
         .withColumns({"cycle_state": state, "cycle_minutes": minutes})
     )
@@ -49,15 +41,15 @@ def start_order_progress(scans: DataFrame, output_dir: str, interval: str | None
         F.lit(1).cast("long").alias("scan_count"),
         scanned_at(RECEIVE).alias("receive_ts"),
         scanned_at(DISPATCH).alias("dispatch_ts"),
-        week_of("dt").alias("upload_week"),
+        F.col("dt").alias("upload_date"),
     )
-    target = UpsertTable(PROGRESS, "upload_week", _add_up_visits, moving_key=VISIT_KEY)
+    target = UpsertTable(PROGRESS, "upload_date", _add_up_visits, moving_key=VISIT_KEY)
     return start_upserts(visits, target, output_dir, interval)
 
 
 def read_order_progress(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every visit seen so far, with its state and, once complete, its cycle time."""
-    return read_maintained(spark, output_dir, PROGRESS).drop("upload_week")
+    return read_maintained(spark, output_dir, PROGRESS).drop("upload_date")
 
 
 def _shifted(seconds: int) -> Column:
@@ -65,7 +57,7 @@ def _shifted(seconds: int) -> Column:
 
 
 def _match_confirmations(evidence: DataFrame, tolerance: int) -> DataFrame:
-    keys = ["order_number", "week"]
+    keys = ["order_number", "day"]
     scans = evidence.where(F.col("scan_id").isNotNull()).withColumn("moment", _shifted(-tolerance))
     confirmations = evidence.where(F.col("scan_id").isNull()).withColumn("moment", F.col("happened_at"))
     earliest = look_ahead(scans, confirmations, keys, "moment", "happened_at", 2 * tolerance + 1, F.min)
@@ -75,7 +67,7 @@ def _match_confirmations(evidence: DataFrame, tolerance: int) -> DataFrame:
         F.col("happened_at").alias("scan_ts"),
         F.col("extreme").alias("confirmed_ts"),
         (F.col("event_count") > 0).alias("confirmed"),
-        "week",
+        "day",
     )
 
 
@@ -88,26 +80,26 @@ def start_dispatch_confirmation(
 ) -> StreamingQuery:
     """Match each dispatch scan with the earliest change that confirms it within ``tolerance`` seconds.
 
-    Either side may arrive weeks after the other. A watermarked join would have to hold unconfirmed
+    Either side may arrive days after the other. A watermarked join would have to hold unconfirmed
     scans back for as long; here they are written at once and revised when a confirmation comes. Both
-    kinds of evidence are filed by week, a confirmation under every week whose scans it could confirm.
+    kinds of evidence are filed by day, a confirmation under every day whose scans it could confirm.
     """
     dispatches = (
         scans.where((F.col("event_type") == DISPATCH) & F.col("order_number").isNotNull())
         .select("scan_id", "order_number", instant_of(parse_wall_clock("event_ts")).alias("happened_at"))
-        .withColumn("week", week_of(date_at("happened_at")))
+        .withColumn("day", date_at("happened_at"))
     )
     days_in_reach = dates_between(date_at(_shifted(-tolerance)), date_at(_shifted(tolerance)))
     confirmations = (
         order_changes.where(is_live() & (F.col("order_status") == DISPATCHED_STATUS))
         .select("order_number", changed_at().alias("happened_at"))
-        .withColumn("week", F.explode(F.array_distinct(F.transform(days_in_reach, week_of))))
+        .withColumn("day", F.explode(days_in_reach))
     )
     derived = {CONFIRMATIONS: lambda evidence: _match_confirmations(evidence, tolerance)}
-    target = UpsertTable("dispatch_evidence", "week", lambda evidence: evidence.distinct(), derived=derived)
+    target = UpsertTable("dispatch_evidence", "day", lambda evidence: evidence.distinct(), derived=derived)
     return start_upserts(union_all([dispatches, confirmations]), target, output_dir, interval)
 
 
 def read_dispatch_confirmations(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every dispatch scan so far, confirmed or not."""
-    return read_maintained(spark, output_dir, CONFIRMATIONS).drop("week")
+    return read_maintained(spark, output_dir, CONFIRMATIONS).drop("day")

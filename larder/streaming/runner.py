@@ -9,22 +9,6 @@ from larder.sources.tables import Table
 from larder.sources.upsert import UpsertTable
 
 CHECKPOINT = "_checkpoint"
-CHECK_SECONDS = 10
-
-
-class LateRowsError(RuntimeError):
-    """Rows arrived behind a watermark and are missing from the stream's output."""
-
-
-def await_stream(query: StreamingQuery) -> None:
-    """Wait until a stream ends. Spark drops rows behind a watermark silently; here that stops the stream."""
-    ended = False
-    while not ended:
-        ended = query.awaitTermination(CHECK_SECONDS)
-        operators = [operator for batch in query.recentProgress for operator in batch.stateOperators]
-        if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-            query.stop()
-            raise LateRowsError(f"{dropped} rows came after their day had closed; load their partitions by backfill")
 
 
 def read_stream(spark: SparkSession, path: str, table: Table, max_files_per_batch: int | None = None) -> DataFrame:

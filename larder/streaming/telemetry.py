@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from larder.coldchain.readings import LIMIT_C, READING_KEY, dedup_readings, normalise, to_celsius, true_time
-from larder.functions.clock import HOUR, from_wall_seconds, time_block, wall_seconds, week_of
-from larder.operators.batches import thin_copies
-from larder.session import session_settings
-from larder.sources.journal import read_maintained
-from larder.sources.publish import COMPRESSION
+from larder.functions.clock import HOUR, from_wall_seconds, time_block, wall_seconds
+from larder.operators.combine import join_per_key
+from larder.session import working_tables
+from larder.sources.filesystem import Folder
+from larder.sources.journal import on_dates, read_maintained
+from larder.sources.publish import scan_table, write_partitioned
 from larder.sources.upsert import UpsertTable
 from larder.streaming.runner import start_upserts, stream_writer
 from larder.warehouse.names import with_warehouse_name
@@ -27,45 +29,41 @@ READING_COLUMNS = {
     "temperature_c": "double",
     "dt": "date",
 }
+# The time text as the device sent it is stored too, because it is what identifies a reading.
+STORED_COLUMNS = READING_COLUMNS | {"device_ts": "string"}
+STORED_KEY = tuple("device_ts" if name == "reading_ts" else name for name in READING_KEY)
 ALERT_KEY = ("vehicle_registration", "route_code", "trip_date", "warehouse_code")
 
 
-def start_clean_telemetry(
-    telemetry: DataFrame,
-    output_dir: str,
-    interval: str | None = None,
-    open_days: int = 3,
-    files_per_day: int | None = None,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Append each reading to the clean table exactly once.
-
-    Partitions arrive in date order, give or take ``open_days``; older ones are a job for the backfill.
-    The watermark is on the partition date, which a resend shares with its original. State therefore
-    covers only the open days, and no device clock, however wrong, can get a reading dropped.
+def start_clean_telemetry(telemetry: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+    """Append each reading to the clean table exactly once, however late it or its resends arrive.
 
-    A batch that catches up on many days should set ``files_per_day``, or every task writes to every day.
-    ``state_partitions`` defaults to the session's shuffle partitions and is fixed by the first start.
+    The table is the job's only state. A resend shares its partition date and time text with the original, so a
+    batch is compared with the stored readings of its own dates and span of times. The same comparison makes it
+    harmless to replay a batch that was appended, wholly or in part, just before a stop.
     """
-    first_copies = (
-        thin_copies(telemetry)
-        .withColumn("day_start", F.col("dt").cast("timestamp"))
-        .withWatermark("day_start", f"{open_days + 1} days")
-        .dropDuplicates([*READING_KEY, "day_start"])
-    )
-    readings = normalise(first_copies).select(*READING_COLUMNS)
-    if files_per_day:
-        readings = readings.repartition("dt", F.pmod(F.hash("device_id", "reading_ts"), files_per_day))
-    writer = stream_writer(readings, output_dir, interval).partitionBy("dt").option("compression", COMPRESSION)
-    sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-    with session_settings(telemetry.sparkSession, sizing):
-        return writer.format("parquet").start(f"{output_dir}/{READINGS}")
+    Folder(telemetry.sparkSession, f"{output_dir}/{READINGS}").create()
+
+    def append_new(batch: DataFrame, _: int) -> None:
+        with working_tables(batch.sparkSession, "readings") as store:
+            readings = normalise(dedup_readings(batch).withColumn("device_ts", F.col("reading_ts")))
+            readings = store(readings.select(*STORED_COLUMNS))
+            days, first, last = readings.agg(F.collect_set("dt"), F.min("device_ts"), F.max("device_ts")).first()
+            nearby = on_dates("dt", [*days, None]) & (F.col("device_ts").between(first, last) | F.isnull("device_ts"))
+            stored = _stored_readings(batch.sparkSession, output_dir).where(nearby).select(*STORED_KEY)
+            write_partitioned(join_per_key(readings, stored, STORED_KEY, "left_anti"), f"{output_dir}/{READINGS}", "dt")
+
+    return stream_writer(telemetry, output_dir, interval).foreachBatch(append_new).start()
+
+
+def _stored_readings(spark: SparkSession, output_dir: str) -> DataFrame:
+    schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in STORED_COLUMNS.items()))
+    return scan_table(spark, f"{output_dir}/{READINGS}", schema)
 
 
 def read_clean_telemetry(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The readings of all committed batches."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in READING_COLUMNS.items())
-    return spark.read.schema(schema).parquet(f"{output_dir}/{READINGS}")
+    """The readings appended so far."""
+    return _stored_readings(spark, output_dir).select(*READING_COLUMNS)
 
 
 def start_excursion_alerts(
@@ -83,26 +81,26 @@ def start_excursion_alerts(
             F.count("*").alias("warm_readings"),
             F.max("temperature_c").alias("peak_temperature_c"),
         )
-        return with_warehouse_name(trips, warehouses).withColumn("trip_week", week_of("trip_date"))
+        return with_warehouse_name(trips, warehouses)
 
     warm = (
         to_celsius(telemetry.dropna(subset=["vehicle_registration", "route_code"]))
         .where(F.col("temperature_c") > limit_c)
         .withColumn("true_ts", true_time())
         .select(*READING_KEY, "dt", "vehicle_registration", "warehouse_code", "temperature_c", "true_ts")
-        .withColumns({"trip_date": F.col("true_ts").cast("date"), "trip_week": week_of("true_ts")})
+        .withColumn("trip_date", F.col("true_ts").cast("date"))
     )
-    target = UpsertTable("warm_readings", "trip_week", dedup_readings, derived={ALERTS: alerts})
+    target = UpsertTable("warm_readings", "trip_date", dedup_readings, derived={ALERTS: alerts})
     return start_upserts(warm, target, output_dir, interval)
 
 
 def read_excursion_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The alerts so far."""
-    return read_maintained(spark, output_dir, ALERTS).drop("trip_week")
+    return read_maintained(spark, output_dir, ALERTS)
 
 
 def _add_up_traffic(traffic: DataFrame) -> DataFrame:
-    return traffic.groupBy("gateway_id", "hour_start", "week").agg(
+    return traffic.groupBy("gateway_id", "hour_start", "day").agg(
         F.sum("row_count").alias("row_count"),
         F.sum("null_temperatures").alias("null_temperatures"),
         F.max("last_reading_ts").alias("last_reading_ts"),
@@ -114,14 +112,14 @@ def start_gateway_hourly(telemetry: DataFrame, output_dir: str, interval: str |
     traffic = telemetry.withColumn("last_reading_ts", true_time()).select(
         "gateway_id",
         from_wall_seconds(time_block(wall_seconds("last_reading_ts"), HOUR) * HOUR).alias("hour_start"),
-        week_of("last_reading_ts").alias("week"),
+        F.col("last_reading_ts").cast("date").alias("day"),
         F.lit(1).cast("long").alias("row_count"),
         F.col("temp_value").isNull().cast("long").alias("null_temperatures"),
         "last_reading_ts",
     )
-    return start_upserts(traffic, UpsertTable(GATEWAY_HOURS, "week", _add_up_traffic), output_dir, interval)
+    return start_upserts(traffic, UpsertTable(GATEWAY_HOURS, "day", _add_up_traffic), output_dir, interval)
 
 
 def read_gateway_hourly(spark: SparkSession, output_dir: str) -> DataFrame:
     """The hourly figures so far, the hours still in progress included."""
-    return read_maintained(spark, output_dir, GATEWAY_HOURS).drop("week")
+    return read_maintained(spark, output_dir, GATEWAY_HOURS).drop("day")

@@ -1,6 +1,7 @@
 """Each stream is fed through a landing zone and started anew for every delivery."""
 
 from datetime import UTC, date, datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +14,7 @@ from larder.sources.landing import LandingZone
 from larder.sources.tables import CONVERSIONS, ORDER_LOG, OUTLET_LOG, POS, SCANS, TELEMETRY, WAREHOUSES
 from larder.streaming import masters, orders, sales, telemetry
 from larder.streaming.jobs import start_on_landing_zone
-from larder.streaming.runner import LateRowsError, await_stream
-from tests.support import DAY_ONE, STOPS, assert_same, rows_of, stopping_at, table_of
+from tests.support import DAY_ONE, STOPS, SimulatedStop, assert_same, rows_of, stopping_at, table_of
 
 LATER = date(2026, 2, 20)
 
@@ -32,7 +32,7 @@ class Feeder:
 
     def run(self, **options) -> tuple:
         """Process what has landed, and return the arguments of the job's reader."""
-        await_stream(start_on_landing_zone(self.spark, self.job, self.zone.root, self.output, **options))
+        start_on_landing_zone(self.spark, self.job, self.zone.root, self.output, **options).awaitTermination()
         return self.spark, self.output
 
 
@@ -64,8 +64,19 @@ def test_readings_are_written_once_however_wrong_a_clock_is(spark, tmp_path):
     assert written.count() == 6
     assert_same(written, clean_telemetry(feeder.zone.read(TELEMETRY)).select(*written.columns))
 
-    with pytest.raises(LateRowsError, match="1 rows"):
-        feeder.land(TELEMETRY, {"gateway_id": "weeks behind"}).run()
+
+def test_a_reading_weeks_late_is_stored_once_across_a_stop(spark, tmp_path):
+    def append_and_stop(*arguments, append=telemetry.write_partitioned) -> None:
+        append(*arguments)
+        raise SimulatedStop("after appending")
+
+    feeder, late = Feeder(spark, tmp_path, "clean_telemetry"), {"gateway_id": "weeks behind"}
+    feeder.land(TELEMETRY, {}, {"dt": LATER, "reading_ts": "2026-02-20T07:00:00Z"}).run()
+    with mock.patch.object(telemetry, "write_partitioned", append_and_stop):
+        with pytest.raises(Exception, match="after appending"):
+            feeder.land(TELEMETRY, {}, late).run()
+    written = telemetry.read_clean_telemetry(*feeder.land(TELEMETRY, late).run())
+    assert rows_of(written, "dt", "gateway_id") == [(DAY_ONE, "G1"), (DAY_ONE, "weeks behind"), (LATER, "G1")]
 
 
 def test_an_alert_is_raised_at_once_and_then_updated(spark, tmp_path):
