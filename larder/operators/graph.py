@@ -5,6 +5,7 @@ squared. Every pass is written to shared storage: plans stay short and lost exec
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from itertools import count
 
 import numpy as np
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 
 from larder.operators.batches import in_chunks
 from larder.operators.combine import join_per_key
-from larder.session import materialize, scratch_folder, ship_with_tasks, working_tables
+from larder.session import materialize, scratch_folder, ship_with_tasks, shuffle_partitions, working_tables
 
 ship_with_tasks(__name__)
 
+LINKS_PER_SLICE = 100_000
+
 
 def connected_groups(memberships: DataFrame, member: str, hub: str) -> DataFrame:
     """Each distinct non-null member with ``group_id``, the smallest member that it is connected to.
@@ -106,25 +109,54 @@ def _contract_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"node": nodes.take(children), "parent": nodes.take(root[children])})
 
 
-def hops_from(sources: DataFrame, memberships: DataFrame, member: str, hub: str) -> DataFrame:
+def hops_from(
+    sources: DataFrame, memberships: DataFrame, member: str, hub: str, links_per_slice: int = LINKS_PER_SLICE
+) -> DataFrame:
     """Every member that can be reached from ``sources``, with the least number of shared hubs as ``hops``.
 
-    A breadth-first search without a depth limit. Links go both ways, so a level can only lead back to
-    itself or the one before it, and no pass has to read everything visited so far.
+    A breadth-first search without a depth limit. Hubs of one member are dropped, and the other links are
+    partitioned and sorted once for each direction, so a hop shuffles only its frontier. Links go both ways,
+    so a level can only lead back to itself or the one before it, and no hop reads everything visited so far.
     """
     spark = sources.sparkSession
-    links = materialize(memberships.select(member, hub).dropna().distinct(), "memberships")
     folder = scratch_folder(spark, "levels")
-    reached = sources.select(member).dropna().distinct()
-    schema = reached.schema.toDDL()
-    previous = reached.limit(0)
-    for hops in count():
-        reached.write.parquet(f"{folder}/hops={hops}")
-        frontier = spark.read.schema(schema).parquet(f"{folder}/hops={hops}")
-        if frontier.isEmpty():
-            break
-        hubs = links.join(frontier, member, "left_semi").select(hub).distinct()
-        neighbours = join_per_key(links, hubs, [hub], "left_semi").select(member).distinct()
-        reached = neighbours.join(frontier.union(previous), member, "left_anti")
-        previous = frontier
-    return spark.read.schema(f"{schema}, hops int").parquet(folder)
+    with working_tables(spark, "links") as store, ExitStack() as cached:
+        links = store(memberships.select(F.col(member).alias("member"), F.col(hub).alias("hub")).dropna().distinct())
+        slices = F.ceil(F.count("*") / links_per_slice)
+        members = store(links.groupBy("member").agg(slices.alias("member_slices")))
+        hubs = links.groupBy("hub").agg(slices.alias("hub_slices"), F.count("*").alias("size")).where("size > 1")
+        links = store(join_per_key(join_per_key(links, hubs, ["hub"]), members, ["member"]))
+        to_hubs = cached.enter_context(_steps(links, "member", "hub"))
+        to_members = cached.enter_context(_steps(links, "hub", "member"))
+
+        reached = sources.select(F.col(member).alias("member")).dropna().distinct().join(members, "member", "left")
+        schema = reached.schema.toDDL()
+        previous = reached.limit(0)
+        for hops in count():
+            reached.write.parquet(f"{folder}/hops={hops}")
+            frontier = spark.read.schema(schema).parquet(f"{folder}/hops={hops}")
+            if frontier.isEmpty():
+                break
+            reached = to_members(to_hubs(frontier)).join(frontier.union(previous), "member", "left_anti")
+            previous = frontier
+    return spark.read.schema(f"{schema}, hops int").parquet(folder).select(F.col("member").alias(member), "hops")
+
+
+@contextmanager
+def _steps(links: DataFrame, start: str, end: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function from some ``start`` nodes to their ``end`` nodes. A busy node's links lie in several slices.
+
+    The cache is derived from a written table, so a lost executor's part of it is simply computed again.
+    """
+    key, slices = [start, "slice"], F.col(f"{start}_slices")
+    sliced = links.select(start, F.pmod(F.xxhash64(end), slices).alias("slice"), end, f"{end}_slices")
+    laid_out = sliced.repartition(shuffle_partitions(links.sparkSession), *key).sortWithinPartitions(*key).persist()
+
+    def step(nodes: DataFrame) -> DataFrame:
+        wanted = nodes.select(start, F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
+        return laid_out.join(wanted, key, "left_semi").drop(*key).distinct()
+
+    try:
+        yield step
+    finally:
+        laid_out.unpersist()

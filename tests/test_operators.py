@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators.asof import as_of_join
-from larder.operators.batches import in_chunks, thin_copies
+from larder.operators.batches import in_chunks
 from larder.operators.combine import join_per_key, repeat_rows, side_by_side
 from larder.operators.cooccurrence import frequent_pairs, upper_triangle
 from larder.operators.graph import connected_groups, contract_to_stars, hops_from
@@ -53,12 +53,6 @@ def test_latest_per_key_matches_null_keys_and_ranks_null_order_last(spark):
     assert rows_of(latest_per_key(rows, ["key"], ["rank"])) == [("a", 0), ("b", None), (None, 2)]
 
 
-def test_thinning_leaves_one_copy_per_task(spark):
-    distinct = [("a", 1), ("a", None), (None, None)]
-    rows = frame(spark, "key string, value int", distinct * 500).coalesce(2)
-    assert Counter(rows_of(thin_copies(rows))) == Counter(distinct * 2)
-
-
 def test_side_by_side_and_join_per_key_match_null_keys(spark):
     left = frame(spark, "key string, a int", [(None, 1), ("", 2)])
     right = frame(spark, "key string, b int", [(None, 3), ("y", 4)])
@@ -118,8 +112,8 @@ def test_consecutive_runs(spark, max_gap, block_seconds):
 
 
 @seeds
-@pytest.mark.parametrize("short_history", [0, 1000], ids=["merged", "joined"])
-def test_as_of_join(spark, seed, short_history):
+@pytest.mark.parametrize("block_seconds", [25, 100_000])
+def test_as_of_join(spark, seed, block_seconds):
     versions = random_points(seed, 60, values=[*range(20), None])
     facts = [point[:2] for point in random_points(seed + 10) + versions[:9] * 2] + [("busy", None), ("new", at(5))]
     expected = []
@@ -133,8 +127,7 @@ def test_as_of_join(spark, seed, short_history):
         ["key"],
         "sold",
         "time",
-        block_seconds=25,
-        short_history=short_history,
+        block_seconds=block_seconds,
     )
     assert Counter(rows_of(result)) == Counter(expected)
 
@@ -248,3 +241,14 @@ def test_hops_from(spark, sources):
     starts = frame(spark, "lot string", [(source,) for source in (*sources, None)])
     result = hops_from(starts, frame(spark, "lot string, hub string", memberships), "lot", "hub")
     assert rows_of(result) == sorted(distances(memberships, sources).items())
+
+
+def test_hops_along_a_deep_chain_with_a_busy_hub_and_a_busy_member(spark):
+    chain = [(f"m{step + side:02d}", f"h{step}") for step in range(12) for side in (0, 1)]
+    crowd = [(f"crowd{number}", "h3") for number in range(9)]
+    spokes = [(member, f"spoke{number}") for number in range(9) for member in ("m06", f"rim{number}")]
+    links = frame(spark, "member string, hub string", [*chain, *crowd, *spokes, ("alone", "own"), ("far", "off")])
+    sources = frame(spark, "member string", [["m00"], ["alone"], ["unlinked"]])
+    expected = {f"m{step:02d}": step for step in range(13)} | {"alone": 0, "unlinked": 0}
+    expected |= {f"{name}{number}": hops for name, hops in (("crowd", 4), ("rim", 7)) for number in range(9)}
+    assert dict(rows_of(hops_from(sources, links, "member", "hub", links_per_slice=2))) == expected
