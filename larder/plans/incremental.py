@@ -1,17 +1,17 @@
-"""Scheduled loads that read only the raw partitions that are new since their last run."""
+"""Scheduled loads that read only the raw partitions and files that are new since their last run."""
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.masters import maintained as masters
 from larder.operators.changelog import CHANGE_TIME, SEQUENCE
 from larder.sales import maintained as sales
 from larder.session import new_folder
-from larder.sources.filesystem import Folder
 from larder.sources.journal import Journal, on_dates, read_maintained
 from larder.sources.publish import publish_table, read_published
 from larder.sources.tables import CONVERSIONS, CURRENT_TABLES, ORDER_LOG, POS, Table
@@ -26,28 +26,64 @@ ORDER_CUTOFFS = (date(2026, 1, 1), date(2026, 4, 1))
 ORDER_COLUMNS = ("outlet_code", "warehouse_code", "route_code", "order_status", "order_value_gross", "source_system")
 
 
-def load_new_partitions(
+def _listing(raw: DataFrame, column: str) -> DataFrame:
+    """The files that a scan has listed, each with the partition date of its folder if that gives one."""
+    files = raw.sparkSession.createDataFrame(pa.table({"path": pa.array(raw.inputFiles(), pa.string())}))
+    return files.withColumn("day", F.regexp_extract("path", f"/{column}=([^/]+)/", 1).try_cast("date"))
+
+
+def _not_yet_read(journal: Journal, raw: DataFrame, listing: DataFrame, column: str, loaded: set[date]) -> DataFrame:
+    """The rows of new partitions, and of files added to old ones or rewritten since the last run.
+
+    Spark applies these filters while it plans the scans, so the other files are never opened.
+    """
+    added = listing.join(journal.spark.read.parquet(_listing_path(journal, journal.last_run)), "path", "left_anti")
+    late = [file.path.replace(":///", ":/", 1) for file in added.where(on_dates("day", loaded | {None})).collect()]
+    rewritten = _modified() > journal.state["modified"]
+    stamped = raw.withColumn("_modified", _modified())
+    in_old = stamped.where(F.col("_metadata.file_path").isin(late) | rewritten).where(on_dates(column, loaded))
+    return stamped.where(~on_dates(column, loaded)).union(in_old)
+
+
+def _modified() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")
+
+
+def load_new_rows(
     journal: Journal, raw: DataFrame, column: str, prepare: Callable[[DataFrame], DataFrame], target: UpsertTable
 ) -> list[date]:
-    """Upsert the raw partitions that the journal has not seen, and return their dates.
+    """Upsert the raw rows that the journal has not seen, in partitions of any age, and return their dates.
 
-    The newest loaded partition may have been filling at the time, so it is loaded again if its row
-    count has changed. Older ones are never opened.
+    Each run records the partitions and files that it knew. ``raw`` may leave out later dates, but none that is
+    already loaded. Rows that come from no file are all upserted, which changes nothing where they are known.
     """
-    loaded = {date.fromisoformat(day): rows for day, rows in journal.state.get("loaded", {}).items()}
-    counts = raw.where(~on_dates(column, sorted(loaded)[:-1])).groupBy(column).count().collect()
-    pending = {day: rows for day, rows in counts if loaded.get(day) != rows}
+    loaded, listing = set(map(date.fromisoformat, journal.state.get("loaded", ()))), _listing(raw, column)
+    if listing.isEmpty():
+        new = raw.withColumn("_modified", F.lit(0))
+    elif "modified" in journal.state:
+        new = _not_yet_read(journal, raw, listing, column, loaded)
+    else:
+        new = raw.withColumn("_modified", _modified())
+
+    pending = dict(new.groupBy(column).agg(F.max("_modified")).collect())
     if pending or not journal.has(target.name):
-        touched = target.stage(journal, prepare(raw.where(on_dates(column, pending))))
-        journal.commit({"loaded": {day.isoformat(): rows for day, rows in (loaded | pending).items()}})
-        log.info("Loaded %d raw partitions into %d of %s", len(pending), len(touched), target.name)
+        touched = target.stage(journal, prepare(new.drop("_modified")))
+        listing.write.mode("overwrite").parquet(_listing_path(journal, journal.last_run + 1))
+        modified = max([journal.state.get("modified", 0), *pending.values()])
+        journal.commit({"loaded": sorted(map(date.isoformat, loaded | pending.keys())), "modified": modified})
+        log.info("Loaded rows of %d raw partitions into %d of %s", len(pending), len(touched), target.name)
     return sorted(pending)
 
 
+def _listing_path(journal: Journal, run_no: int) -> str:
+    """Runs take turns with two folders, so one that stops early leaves its predecessor's listing intact."""
+    return f"{journal.output_dir}/_journal/listing-{run_no % 2}"
+
+
 def refresh_sales(raw: DataFrame, conversions: DataFrame, output_dir: str) -> list[date]:
     """Bring ``clean_pos`` and ``sales_daily`` up to date with the till feed; return the ingest dates loaded."""
-    journal = Journal(raw.sparkSession, output_dir)
-    return load_new_partitions(journal, raw, POS.partition_column, sales.as_updates, sales.sales_tables(conversions))
+    journal, target = Journal(raw.sparkSession, output_dir), sales.sales_tables(conversions)
+    return load_new_rows(journal, raw, POS.partition_column, sales.as_updates, target)
 
 
 def merge_extracts(changes: DataFrame, table: Table, output_dir: str, run_label: int | None = None) -> list[date]:
@@ -62,12 +98,18 @@ def merge_extracts(changes: DataFrame, table: Table, output_dir: str, run_label:
     def prepare(extracts: DataFrame) -> DataFrame:
         return masters.as_updates(extracts).withColumn("applied_in_run", F.lit(label))
 
-    return load_new_partitions(journal, changes, table.partition_column, prepare, masters.current_tables(table))
+    return load_new_rows(journal, changes, table.partition_column, prepare, masters.current_tables(table))
 
 
-def _as_known_at(raw: DataFrame, table: Table, cutoffs: Sequence[date]) -> Iterator[tuple[int, DataFrame]]:
-    """The numbered steps of a catch-up: the table before each cutoff, and then the whole of it."""
-    return enumerate([*(raw.where(F.col(table.partition_column) < cutoff) for cutoff in cutoffs), raw], start=1)
+def _steps_to_go(
+    raw: DataFrame, table: Table, cutoffs: Sequence[date], output_dir: str
+) -> Iterator[tuple[int, DataFrame]]:
+    """The numbered steps of a catch-up: the table before each cutoff that is not yet passed, then all of it."""
+    newest = max(Journal(raw.sparkSession, output_dir).state.get("loaded", ()), default="")
+    for run_no, cutoff in enumerate(cutoffs, start=1):
+        if newest < cutoff.isoformat():
+            yield run_no, raw.where(F.col(table.partition_column) < cutoff)
+    yield len(cutoffs) + 1, raw
 
 
 def incremental_sales_refresh(
@@ -76,11 +118,9 @@ def incremental_sales_refresh(
     """Catch up with the till feed in several incremental runs, and return the mart as it stood after each."""
     output_dir = output_dir or new_folder(spark, "incremental-sales")
     history = f"{sales.DAILY_MART}_history"
-    for run_no, raw in _as_known_at(POS.read(spark, data_dir), POS, cutoffs):
+    for run_no, raw in _steps_to_go(POS.read(spark, data_dir), POS, cutoffs, output_dir):
         refresh_sales(raw, CONVERSIONS.read(spark, data_dir), output_dir)
-        snapshot = f"{history}/run_no={run_no}"
-        if not Folder(spark, output_dir).exists(f"{snapshot}/_SUCCESS"):
-            publish_table(read_maintained(spark, output_dir, sales.DAILY_MART), snapshot, output_dir)
+        publish_table(read_maintained(spark, output_dir, sales.DAILY_MART), f"{history}/run_no={run_no}", output_dir)
     snapshots = read_published(spark, output_dir, history)
     return snapshots.select("run_no", *snapshots.drop("run_no").columns)
 
@@ -90,7 +130,7 @@ def incremental_order_merge(
 ) -> DataFrame:
     """Catch up with the order log in several merges, and return the live orders with the run that set each."""
     output_dir = output_dir or new_folder(spark, "incremental-orders")
-    for run_no, changes in _as_known_at(ORDER_LOG.read(spark, data_dir), ORDER_LOG, cutoffs):
+    for run_no, changes in _steps_to_go(ORDER_LOG.read(spark, data_dir), ORDER_LOG, cutoffs, output_dir):
         merge_extracts(changes, ORDER_LOG, output_dir, run_no)
     orders = read_maintained(spark, output_dir, CURRENT_TABLES[ORDER_LOG])
     return orders.select(ORDER_LOG.key, CHANGE_TIME, SEQUENCE, *ORDER_COLUMNS, "applied_in_run")

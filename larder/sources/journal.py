@@ -10,9 +10,11 @@ An output folder has one writer at a time.
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Iterable
 from datetime import date
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,8 +135,14 @@ def _run_file(run_no: int, kind: str) -> str:
 
 
 def _last_record(folder: Folder) -> dict:
-    records = [name for name in folder.names() if name.startswith("run-") and name.endswith(".json")]
-    return json.loads(folder.read_text(records[-1])) if records else {"run_no": 0, "state": {}, "schemas": {}}
+    """Runs are numbered without gaps, so the last is found by doubling and halving, without listing them all."""
+
+    def is_missing(run_no: int) -> bool:
+        return not folder.exists(_run_file(run_no, "json"))
+
+    beyond = next(2**power for power in count() if is_missing(2**power))
+    last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+    return json.loads(folder.read_text(_run_file(last, "json"))) if last else {"run_no": 0, "state": {}, "schemas": {}}
 
 
 def _scan(spark: SparkSession, path: str, schema: dict) -> DataFrame:

@@ -1,3 +1,4 @@
+import os
 from datetime import date
 from pathlib import Path
 
@@ -7,13 +8,24 @@ from pyspark.sql import functions as F
 from larder.coldchain.readings import clean_telemetry
 from larder.coldchain.trips import cold_chain_trips, excursion_rates
 from larder.plans import backfill, incremental, sql
+from larder.reporting.governed import Question, ask
 from larder.reporting.views import register_views
 from larder.sales.lines import trusted_lines, with_eaches
 from larder.sales.marts import daily_totals
-from larder.sources.journal import read_maintained
+from larder.sources.journal import Journal, read_maintained
 from larder.sources.landing import LandingZone
 from larder.sources.tables import CONVERSIONS, ORDER_LOG, POS, TELEMETRY
-from tests.support import STOPS, assert_same, changed_folders, file_states, rows_of, run_sql, stopping_at, table_of
+from tests.support import (
+    STOPS,
+    assert_same,
+    changed_folders,
+    file_states,
+    rows_of,
+    run_sql,
+    stopping_at,
+    table_of,
+    write_data_folder,
+)
 
 
 def january(day: int) -> date:
@@ -45,18 +57,20 @@ def assert_mart_is_current(spark, output_dir, raw, conversions):
     assert_same(read_maintained(spark, str(output_dir), "sales_daily"), rebuilt)
 
 
-def test_a_run_reads_only_new_partitions_and_rewrites_only_affected_dates(spark, conversions, tmp_path):
+def test_a_run_reads_only_new_files_and_rewrites_only_affected_dates(spark, conversions, tmp_path):
     zone, output = LandingZone(spark, str(tmp_path / "zone")), str(tmp_path / "out")
     zone.land(POS, table_of(spark, POS, *FIRST_SALES))
     assert incremental.refresh_sales(zone.read(POS), conversions, output) == [january(day) for day in range(1, 6)]
     mart = file_states(f"{output}/sales_daily")
 
-    # This damage is made up for the test: opening a partition that is already loaded would fail.
-    for file in Path(zone.folder(POS)).glob("ingest_date=2026-01-0[1-4]/*.parquet"):
+    # This damage is made up for the test: opening a file that is already loaded would fail.
+    for file in Path(zone.folder(POS)).glob("ingest_date=*/*.parquet"):
+        written = file.stat().st_mtime_ns
         file.write_bytes(b"no longer readable")
-    straggler = sale("straggler", 5, 5)
+        os.utime(file, ns=(written, written))
+    straggler = sale("straggler", 2, 2)
     zone.land(POS, table_of(spark, POS, *CORRECTIONS, straggler))
-    assert incremental.refresh_sales(zone.read(POS), conversions, output) == [january(5), january(9)]
+    assert incremental.refresh_sales(zone.read(POS), conversions, output) == [january(2), january(9)]
     assert_mart_is_current(spark, output, table_of(spark, POS, *FIRST_SALES, *CORRECTIONS, straggler), conversions)
     rewritten = changed_folders(mart, f"{output}/sales_daily")
     assert "business_date=2026-01-02" in rewritten and "business_date=2026-01-01" not in rewritten
@@ -77,6 +91,24 @@ def test_a_sales_run_resumes_after_a_stop(spark, conversions, tmp_path, moment):
     assert read_maintained(spark, str(tmp_path), "clean_pos").count() == 7
 
 
+def test_a_catch_up_returns_the_mart_as_it_stands_after_later_arrivals(spark, tmp_path):
+    data, output = write_data_folder(spark, tmp_path / "a b%", {POS: table_of(spark, POS, {})}), str(tmp_path / "out")
+    cutoffs = [january(8)]
+    incremental.incremental_sales_refresh(spark, data, output, cutoffs)
+    for total, arrivals in ((20.0, [sale("new", 5, 9)]), (40.0, [sale("old", 5, 5), sale("newer", 5, 9)])):
+        table_of(spark, POS, *arrivals).coalesce(1).write.mode("append").parquet(f"{data}/{POS.file_name}")
+        history = incremental.incremental_sales_refresh(spark, data, output, cutoffs)
+        assert rows_of(history, "run_no", "gross_sales") == [(1, 10.0), (2, total)]
+    assert rows_of(ask(spark, output, Question("gross_sales", by=("fiscal_quarter",)))) == [("Q4", 40.0)]
+
+
+def test_the_journal_finds_its_last_run(spark, tmp_path):
+    for run_no in range(10):
+        journal = Journal(spark, str(tmp_path))
+        assert journal.last_run == run_no
+        journal.commit()
+
+
 def test_a_table_of_another_job_is_not_touched(spark, conversions, tmp_path):
     (tmp_path / "clean_pos").mkdir()
     with pytest.raises(FileExistsError, match="another job"):
