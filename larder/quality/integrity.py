@@ -26,7 +26,14 @@ MASTERS_OF = {
 }
 MASTERS = (*CHANGE_LOGS, WAREHOUSES)
 
-TIME_COLUMNS = {POS: "event_ts", TELEMETRY: "reading_ts", SCANS: "event_ts"} | dict.fromkeys(CHANGE_LOGS, CHANGE_TIME)
+# Spark's cast alone would complete a truncated time with the first of the month or with midnight.
+DATE_AND_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
+INSTANT_TEXT = rf"{DATE_AND_TIME}(Z|[+-]\d\d:\d\d)"
+TIME_COLUMNS = {
+    POS: ("event_ts", INSTANT_TEXT),
+    TELEMETRY: ("reading_ts", f"{DATE_AND_TIME}Z?"),
+    SCANS: ("event_ts", DATE_AND_TIME),
+} | dict.fromkeys(CHANGE_LOGS, (CHANGE_TIME, INSTANT_TEXT))
 
 
 class MalformedTimeError(ValueError):
@@ -63,9 +70,10 @@ def require_valid_times(inputs: Inputs) -> None:
     """Stop if any time text is malformed, even on a row that no mart would look at. Null is allowed."""
     malformed = union_all(
         inputs[table]
-        .where(F.col(column).isNotNull() & F.col(column).try_cast("timestamp_ntz").isNull())
+        .where(F.col(column).isNotNull())
+        .where(~F.col(column).rlike(rf"\A{form}\z") | F.col(column).try_cast("timestamp_ntz").isNull())
         .select(F.lit(f"{table.name}.{column}").alias("place"), F.col(column).alias("text"))
-        for table, column in TIME_COLUMNS.items()
+        for table, (column, form) in TIME_COLUMNS.items()
     )
     if offences := malformed.groupBy("place").agg(F.count("*"), F.min("text")).collect():
         summary = "; ".join(f"{rows} in {place}, such as {text!r}" for place, rows, text in sorted(offences))

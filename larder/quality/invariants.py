@@ -16,15 +16,26 @@ from larder.quality.findings import FAIL, PASS
 from larder.sales.lines import is_valid_sale
 
 TABLE_KEYS = {
+    "clean_pos": ("txn_id", "txn_line_no"),
     "sales_lines": ("txn_id", "txn_line_no"),
     "sales_daily": ("business_date", "channel"),
     "finance_reconciliation": ("week_ending", "channel"),
+    "cold_chain_trips": ("trip_id", "warehouse_code", "month"),
     "cold_chain_monthly": ("month", "warehouse_code"),
+    "order_cycles": ("order_number", "warehouse_code"),
     "warehouse_cycle_summary": ("warehouse_code",),
+    "current_outlets": ("outlet_code",),
+    "current_products": ("sku_code",),
+    "current_orders": ("order_number",),
+    "data_quality_report": ("check_name", "feed", "partition_name", "file"),
     "fiscal_calendar": ("calendar_date",),
     "uom_conversion": ("sku_code",),
     "warehouse_master": ("warehouse_code",),
+    "carrier_master": ("carrier_id",),
+    "legacy_finance_weekly_report": ("week_ending", "channel"),
 }
+# Key parts that are no columns. A finding on a single file names the file at the start of its details.
+DERIVED_KEY_PARTS = {"file": "if(check_name = 'parquet_readable', substring_index(details, ': ', 1), NULL)"}
 
 # Sums of doubles depend on the order of adding, to about this relative extent.
 TOLERANCE = 1e-9
@@ -56,7 +67,8 @@ def _finding(figures: DataFrame, check_name: str, table: str, details: str) -> D
 
 
 def _check_key(rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
-    figures = rows.groupBy(*key).count().agg(F.count("*").alias("expected"), sum_or_zero("count").alias("actual"))
+    per_key = rows.groupBy(*[F.expr(DERIVED_KEY_PARTS.get(part, part)) for part in key]).count()
+    figures = per_key.agg(F.count("*").alias("expected"), sum_or_zero("count").alias("actual"))
     return _finding(figures, "unique_key", table, f"One row per {', '.join(key)}")
 
 

@@ -8,7 +8,7 @@ from larder.coldchain import sql as coldchain
 from larder.masters import sql as masters
 from larder.plans.refresh import full_refresh, verify_published
 from larder.plans.sql import RUN_SUMMARY_SQL
-from larder.quality.integrity import MalformedTimeError
+from larder.quality.integrity import MalformedTimeError, require_valid_times
 from larder.quality.invariants import check_published_tables
 from larder.quality.sql import DATA_QUALITY_REPORT_SQL
 from larder.reporting.catalogue import CATALOGUE
@@ -133,6 +133,23 @@ def test_bad_input_stops_the_run_before_anything_is_replaced(spark, output_dir,
     assert file_states(output_dir) == before
 
 
+def test_truncated_times_are_malformed(spark):
+    # These times are cut short for the test.
+    cut = [{"event_ts": text} for text in ("2026", "2026-03", "2026-03-1", "2026-03-10T06:00:00", None)]
+    inputs = {table: table_of(spark, table) for table in ALL_TABLES} | {POS: table_of(spark, POS, {}, *cut)}
+    with pytest.raises(MalformedTimeError, match="4 in pos_transactions.event_ts"):
+        require_valid_times(inputs)
+
+
+def test_a_repeated_key_is_found_in_every_keyed_table(spark, output_dir):
+    def with_a_repeat(name: str):
+        rows = read_published(spark, output_dir, name)
+        return rows.union(rows.limit(1))
+
+    failed = check_published_tables(with_a_repeat).where("check_name = 'unique_key' AND status = 'FAIL'")
+    assert {name for (name,) in rows_of(failed, "table_name")} == PUBLISHED.keys() - {"clean_telemetry", "run_summary"}
+
+
 def test_from_landing_to_an_answer_on_the_command_line(spark, other_data, tmp_path, capsys):
     zone, output = str(tmp_path / "zone"), str(tmp_path / "out")
     assert main(["refresh-landing", zone, output]) == 1
