@@ -7,13 +7,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.combine import union_all
 from larder.quality.files import build_manifest, landing_findings, reconcile_manifest, require_feeds
 from larder.quality.profiles import load_report
 from larder.session import materialize, new_folder, run_concurrently
-from larder.sources.inventory import audit_files, copy_files
-from larder.sources.landing import LandingZone
+from larder.sources.inventory import audit_files, copy_files, is_unfinished
+from larder.sources.landing import LandingZone, read_audited
 from larder.sources.publish import publish_table
-from larder.sources.tables import EVENT_FEEDS, LOOKUPS, MANIFEST, Inputs, Table, read_tables
+from larder.sources.tables import (
+    CHANGE_LOGS,
+    EVENT_FEEDS,
+    LOOKUPS,
+    MANIFEST,
+    Inputs,
+    MissingInputError,
+    Table,
+    read_tables,
+)
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +76,38 @@ def audit_landing_zone(spark: SparkSession, landing_dir: str, output_dir: str) -
     return LandingAudit(*published)
 
 
+def audit_extracts(zone: LandingZone) -> DataFrame:
+    """The inventory of the change logs. An unreadable extract is an error: skipping it could undo deletes."""
+    extracts = audit_files(zone.files(CHANGE_LOGS))
+    if damaged := extracts.where(~extracts.readable & ~is_unfinished()).first():
+        raise MissingInputError(f"Cannot read {damaged.relative_path} of {damaged.feed}: {damaged.error_text}")
+    return extracts
+
+
+def load_event_feeds(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
+    """Load every readable event file, whatever its name or depth, and account for the rows file by file.
+
+    Each feed is published with the ``relative_path`` that every row came from. ``loaded_rows`` is counted in
+    those tables, so it equals ``footer_rows`` only if nothing was left out.
+    """
+    zone = LandingZone(spark, landing_dir)
+    inventory = audit_files(zone.files())
+
+    def load(feed: Table) -> DataFrame:
+        rows = publish_table(read_audited(spark, zone.folder(feed), feed, inventory), feed.name, output_dir)
+        return rows.groupBy(F.lit(feed.name).alias("feed"), "relative_path").count()
+
+    loaded = union_all(run_concurrently(spark, *[partial(load, feed) for feed in EVENT_FEEDS]))
+    return inventory.join(loaded, ["feed", "relative_path"], "left").select(
+        "feed",
+        F.substring_index("folder", "/", 1).alias("partition_name"),
+        F.regexp_replace("relative_path", "^[^/]*/", "").alias("file_name"),
+        "readable",
+        F.col("row_count").alias("footer_rows"),
+        F.coalesce("count", F.lit(0)).alias("loaded_rows"),
+    )
+
+
 def quarantine_unreadable(spark: SparkSession, landing_dir: str, feed: Table, output_dir: str) -> DataFrame:
     """Copy a feed's unreadable files to ``output_dir/quarantine``, and publish and return its inventory.
 

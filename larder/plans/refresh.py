@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.coldchain.readings import clean_telemetry
 from larder.coldchain.trips import cold_chain_trips, excursion_monthly
 from larder.operators.changelog import current_state
-from larder.plans.intake import audit_landing_zone
+from larder.plans.intake import audit_extracts, audit_landing_zone
 from larder.quality import findings
 from larder.quality.integrity import require_valid_times
 from larder.quality.invariants import check_published_tables
@@ -28,7 +28,6 @@ from larder.session import new_folder, run_concurrently
 from larder.sources import tables
 from larder.sources.csv_files import export_csv
 from larder.sources.filesystem import Folder
-from larder.sources.inventory import audit_files, is_hidden
 from larder.sources.landing import LandingZone
 from larder.sources.publish import publish_table, read_published
 from larder.warehouse.cycles import cycle_summary, order_cycles
@@ -39,9 +38,9 @@ log = logging.getLogger(__name__)
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild everything from a folder with one Parquet table per input, and return the run summary."""
     folder = Folder(spark, data_dir)
-    if missing := [table.name for table in tables.ALL_TABLES if not folder.exists(table.file_name)]:
+    if missing := [table.name for table in tables.REFRESH_INPUTS if not folder.exists(table.file_name)]:
         raise tables.MissingInputError(f"{data_dir} lacks {', '.join(missing)}")
-    inputs = tables.read_tables(spark, data_dir, *tables.ALL_TABLES)
+    inputs = tables.read_tables(spark, data_dir, *tables.REFRESH_INPUTS)
     arrivals = check_partition_rows(inputs[tables.MANIFEST], {feed: inputs[feed] for feed in tables.EVENT_FEEDS})
     return rebuild(spark, inputs, arrivals, output_dir or new_folder(spark, "published"))
 
@@ -54,17 +53,13 @@ def landing_zone_refresh(spark: SparkSession, landing_dir: str, output_dir: str)
     """
     zone = LandingZone(spark, landing_dir)
     audit, extracts = run_concurrently(
-        spark,
-        partial(audit_landing_zone, spark, landing_dir, output_dir),
-        lambda: audit_files(zone.files(tables.CHANGE_LOGS)),
+        spark, partial(audit_landing_zone, spark, landing_dir, output_dir), partial(audit_extracts, zone)
     )
-    if damaged := extracts.where(~extracts.readable & ~is_hidden()).first():
-        raise tables.MissingInputError(f"Cannot read {damaged.relative_path} of {damaged.feed}: {damaged.error_text}")
 
     def read(table: tables.Table) -> tuple[tables.Table, DataFrame]:
         return table, zone.read(table, extracts if table in tables.CHANGE_LOGS else audit.inventory)
 
-    inputs = dict(run_concurrently(spark, *[partial(read, table) for table in tables.ALL_TABLES]))
+    inputs = dict(run_concurrently(spark, *[partial(read, table) for table in tables.REFRESH_INPUTS]))
     return rebuild(spark, inputs, audit.findings, output_dir)
 
 

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.measures import sum_or_zero
-from larder.quality.findings import FAIL, PASS, WARNING, quality_report
+from larder.quality.findings import FAIL, PASS, quality_report
 from larder.quality.manifest import PARTITION_KEY, expectations, manifest_findings
-from larder.sources.inventory import is_hidden
+from larder.sources.inventory import is_unfinished
 from larder.sources.tables import MissingInputError
 
 
@@ -24,7 +24,7 @@ def folder_totals(inventory: DataFrame) -> DataFrame:
 
 def build_manifest(inventory: DataFrame) -> DataFrame:
     """The manifest that describes the files as they are."""
-    return folder_totals(inventory.where(~is_hidden())).select(
+    return folder_totals(inventory.where(~is_unfinished())).select(
         *PARTITION_KEY, F.col("files_found").alias("file_count"), F.col("actual_rows").alias("row_count"), "bytes"
     )
 
@@ -56,31 +56,23 @@ def reconcile_manifest(manifest: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def _file_findings(files: DataFrame, check_name: str, status: str, reason: Column) -> DataFrame:
-    return files.select(
-        F.lit(check_name).alias("check_name"),
+def landing_findings(reconciled: DataFrame, inventory: DataFrame) -> DataFrame:
+    """A finding for every listed partition and every unreadable file."""
+    counts = F.format_string("%d files of %d found, %d readable", "files_found", "files_expected", "files_readable")
+    unreadable = inventory.where(~F.col("readable")).select(
+        F.lit("parquet_readable").alias("check_name"),
         *PARTITION_KEY,
-        F.lit(status).alias("status"),
+        F.lit(FAIL).alias("status"),
         F.lit(None).cast("long").alias("expected"),
         F.col("row_count").alias("actual"),
-        F.concat_ws(": ", "file_name", reason).alias("details"),
-    )
-
-
-def landing_findings(reconciled: DataFrame, inventory: DataFrame) -> DataFrame:
-    """A finding for every listed partition, every unreadable file and every file that scans cannot see."""
-    counts = F.format_string("%d files of %d found, %d readable", "files_found", "files_expected", "files_readable")
-    hidden = inventory.where(F.col("readable") & is_hidden())
-    return quality_report(
-        manifest_findings(reconciled, counts),
-        _file_findings(inventory.where(~F.col("readable")), "parquet_readable", FAIL, F.col("error_text")),
-        _file_findings(hidden, "parquet_visible", WARNING, F.lit("not loaded, because its path marks it as hidden")),
+        F.concat_ws(": ", "file_name", "error_text").alias("details"),
     )
+    return quality_report(manifest_findings(reconciled, counts), unreadable)
 
 
 def require_feeds(inventory: DataFrame, feeds: Sequence[str]) -> dict[str, int]:
     """Stop unless every feed has a file to load, and return how many each one has."""
-    loadable = dict(inventory.where(F.col("readable") & ~is_hidden()).groupBy("feed").count().collect())
+    loadable = dict(inventory.where(F.col("readable") & ~is_unfinished()).groupBy("feed").count().collect())
     if missing := [feed for feed in feeds if feed not in loadable]:
         raise MissingInputError(f"No readable Parquet file for {', '.join(missing)}")
     return loadable

@@ -16,9 +16,10 @@ import pyarrow.parquet as pq
 from pyspark.errors import PySparkTypeError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructType
 
-from larder.session import materialize, ship_with_tasks
+from larder.session import materialize, ship_with_tasks, shuffle_partitions
 from larder.sources.filesystem import Folder
 
 ship_with_tasks(__name__)
@@ -142,6 +143,33 @@ def is_hidden() -> Column:
     return F.col("relative_path").rlike(r"(^|/)[_.]")
 
 
+def is_unfinished() -> Column:
+    """Whether a listed file lies in a folder where a writer keeps what it has not committed yet."""
+    return F.col("relative_path").rlike(r"(^|/)(_temporary|\.spark-staging[^/]*)/")
+
+
+def read_files(files: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of listed files, whatever their names, with their ``relative_path``. Absent columns are null.
+
+    Each task reads its own share of the list, which therefore never passes through the driver.
+    """
+    wanted = to_arrow_schema(schema).append(pa.field("relative_path", pa.string()))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = cache(open_root)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            filesystem, root = opened(file["root"])
+            with pq.ParquetFile(f"{root}/{file['relative_path']}", filesystem=filesystem) as content:
+                present = set(content.schema_arrow.names) & set(schema.names)
+                for rows in content.iter_batches(columns=list(present), use_threads=False):
+                    columns = [rows[name] if name in present else pa.nulls(len(rows)) for name in schema.names]
+                    path = pa.repeat(file["relative_path"], len(rows))
+                    yield pa.record_batch([*columns, path], wanted.names).cast(wanted)
+
+    dealt = files.select("root", "relative_path").repartition(shuffle_partitions(files.sparkSession), "relative_path")
+    return dealt.mapInArrow(read, from_arrow_schema(wanted, prefer_timestamp_ntz=True))
+
+
 def partition_date(column: str) -> Column:
     """The date in the name of a listed file's ``column=date`` folder; null if it lies elsewhere."""
     return F.regexp_extract("relative_path", f"^{column}=([^/]+)/", 1).try_cast("date")

@@ -8,19 +8,21 @@ Its layout is::
     _manifest/expected_partitions.csv
 """
 
+import json
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.operators.combine import union_all
 from larder.session import one_listing_task_per_core
 from larder.sources.csv_files import export_csv, read_lookup_csv
 from larder.sources.filesystem import Folder
-from larder.sources.inventory import is_hidden, list_files
+from larder.sources.inventory import is_hidden, is_unfinished, list_files, partition_date, read_files
 from larder.sources.publish import write_partitioned
 from larder.sources.tables import CHANGE_LOGS, EVENT_FEEDS, MANIFEST, POS, MissingInputError, Table
 
@@ -51,34 +53,52 @@ def read_feed(spark: SparkSession, root: str, schema: str | None = None, skip: S
 
 
 def read_audited(spark: SparkSession, root: str, table: Table, inventory: DataFrame) -> DataFrame:
-    """Scan a feed as its inventory allows: without unreadable files, and despite columns of another type.
+    """The rows of every readable file in a feed's inventory, each with its file's ``relative_path``.
 
     Writers that infer types give a column that happens to be all null no type at all, and turn whole
     numbers with a null among them into doubles. One scan cannot read such files together with the
     rest, so each variant gets a scan of its own.
+
+    The scans are planned from folders alone. Spark scans a partition whole if the files that it sees there
+    are all readable, of one variant and not nested. The files of other partitions, and those whose names
+    hide them from Spark, are read one by one on the executors.
     """
     in_files = [column for column in table.column_types.items() if column[0] != table.partition_column]
     declared = F.create_map(*[F.lit(word) for column in in_files for word in column])
-    drift = F.map_filter("column_types", lambda name, found: declared[name] != found)
-    unusual = (
-        inventory.where((F.col("feed") == table.name) & ~is_hidden() & (~F.col("readable") | (F.size(drift) > 0)))
-        .select("relative_path", drift)
-        .collect()
+    drift = F.map_entries(F.map_filter("column_types", lambda name, found: declared[name] != found))
+    files = inventory.where((F.col("feed") == table.name) & ~is_unfinished()).withColumns(
+        {"top": F.substring_index("relative_path", "/", 1), "drift": F.to_json(F.map_from_entries(F.sort_array(drift)))}
     )
-    variants = defaultdict(list)
-    for path, types in unusual:
-        if types:
-            variants[frozenset(types.items())].append(path)
-    usual = read_feed(spark, root, table.schema, skip=[path for path, _ in unusual])
-    others = [_read_variant(spark, root, table, dict(types), paths) for types, paths in variants.items()]
-    return union_all([usual, *others])
-
-
-def _read_variant(spark: SparkSession, root: str, table: Table, found: dict[str, str], paths: list[str]) -> DataFrame:
-    """Files with some columns in other types. The union widens numbers; text is parsed, or else is null."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in (table.column_types | found).items() if kind != "void")
-    literal_paths = [f"{root}/" + GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
-    rows = spark.read.option("basePath", root).schema(schema).parquet(*literal_paths)
+    plain = F.col("readable") & F.col("folder").rlike(f"^{table.partition_column}=[^/]*$")
+    kinds = files.select("top", "drift", is_hidden().alias("hidden"), plain.alias("plain")).distinct().collect()
+    kinds_seen = Counter(kind.top for kind in kinds if not kind.hidden)
+    whole = {kind for kind in kinds if kind.plain and not kind.hidden and kinds_seen[kind.top] == 1}
+    singly = files.where(is_hidden() | ~F.col("top").isin([kind.top for kind in whole]))
+
+    parts = [spark.createDataFrame([], f"{table.schema}, relative_path string").limit(0)]
+    for variant in sorted({kind.drift for kind in kinds} - {None}):
+        found = json.loads(variant)
+        types = {name: kind for name, kind in (table.column_types | found).items() if kind != "void"}
+        schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
+        if folders := [kind.top for kind in whole if kind.drift == variant]:
+            parts.append(_widened(_scan_folders(spark, root, folders, schema), table, found))
+        if any(kind.drift == variant and kind not in whole for kind in kinds):
+            rows = read_files(singly.where(F.col("drift") == variant), schema)
+            day = F.coalesce(partition_date(table.partition_column), table.partition_column)
+            parts.append(_widened(rows.withColumn(table.partition_column, day), table, found))
+    return union_all(parts)
+
+
+def _scan_folders(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+    literal_paths = [f"{root}/" + GLOB_CHARACTER.sub(r"\\\g<0>", folder) for folder in sorted(folders)]
+    with one_listing_task_per_core(spark):
+        rows = spark.read.options(basePath=root, pathGlobFilter="*.parquet").schema(schema).parquet(*literal_paths)
+    escaped = F.replace(F.substring_index("_metadata.file_path", "/", -2), F.lit("+"), F.lit("%2B"))
+    return rows.withColumn("relative_path", F.url_decode(escaped))
+
+
+def _widened(rows: DataFrame, table: Table, found: dict[str, str]) -> DataFrame:
+    """Rows with some columns in other types. The union widens numbers; text is parsed, or else is null."""
     wanted = {name: "string" if table.column_types[name] == "string" else "double" for name in found}
     recast = [name for name, kind in found.items() if kind != "void" and "string" in (kind, wanted[name])]
     return rows.withColumns({name: F.col(name).try_cast(wanted[name]) for name in recast})
@@ -115,7 +135,10 @@ class LandingZone:
             write_partitioned(rows, self.folder(table), table.partition_column)
 
     def read(self, table: Table, inventory: DataFrame | None = None) -> DataFrame:
-        """Scan a table. Without an ``inventory``, every file must be readable and have the declared types."""
+        """Scan a table: with an ``inventory``, every readable file whatever its name and column types.
+
+        Without one, Spark's plain scan passes over hidden names and needs the rest to be as declared.
+        """
         path = self.folder(table) if table.partition_column else f"{self.folder(table)}/{table.name}.csv"
         if not Folder(self.spark, path).exists():
             raise MissingInputError(f"The landing zone has no {table.name} at {path}")
@@ -123,7 +146,7 @@ class LandingZone:
             return read_lookup_csv(self.spark, path, table)
         if inventory is None:
             return read_feed(self.spark, path, table.schema)
-        return read_audited(self.spark, path, table, inventory)
+        return read_audited(self.spark, path, table, inventory).drop("relative_path")
 
     def files(self, tables: Sequence[Table] = EVENT_FEEDS) -> DataFrame:
         """List the files of some partitioned tables, without opening any."""

@@ -1,4 +1,4 @@
-"""The twelve raw inputs and their schemas.
+"""The fourteen raw inputs and their schemas.
 
 Declaring schemas spares Spark from opening files to infer them, and lets one scan read files written
 before and after a schema change: a column that a file lacks is null.
@@ -124,11 +124,17 @@ CARRIERS = Table(
     key="carrier_id",
     former_names={"mode": "transport_mode"},
 )
+ORDER_LINES = Table("sales_order_line", "order_line_id bigint, order_number string, sku_code string, cases int")
+ASSIGNMENTS = Table(
+    "route_carrier_assignment",
+    "assignment_id bigint, route_code string, carrier_id string, valid_from date, valid_to date, sla_hours bigint",
+)
 
 EVENT_FEEDS = (POS, TELEMETRY, SCANS)
 CHANGE_LOGS = (OUTLET_LOG, PRODUCT_LOG, ORDER_LOG)
 LOOKUPS = (CALENDAR, CONVERSIONS, WAREHOUSES, CARRIERS, FINANCE_REPORT)
-ALL_TABLES = (*EVENT_FEEDS, *CHANGE_LOGS, *LOOKUPS, MANIFEST)
+REFRESH_INPUTS = (*EVENT_FEEDS, *CHANGE_LOGS, *LOOKUPS, MANIFEST)
+ALL_TABLES = (*REFRESH_INPUTS, ORDER_LINES, ASSIGNMENTS)
 
 # The published table that each change log is reduced to.
 CURRENT_TABLES = {OUTLET_LOG: "current_outlets", PRODUCT_LOG: "current_products", ORDER_LOG: "current_orders"}

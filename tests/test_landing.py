@@ -108,13 +108,32 @@ def test_exactly_the_damaged_partitions_fail_and_the_rest_still_loads(spark, zon
         ("parquet_readable", "02", files[2].name),
         ("parquet_readable", "05", "garbled.parquet"),
         ("parquet_readable", "05", "odd name #1+%20.parquet"),
-        ("parquet_visible", "06", "_hidden.parquet"),
     ]
     loaded = zone.read(SCANS, audit.inventory)
-    assert [day.day for (day,) in rows_of(loaded, "dt")] == [1, 4, 4, 5]
+    assert [day.day for (day,) in rows_of(loaded, "dt")] == [1, 4, 4, 5, 6]
     assert file_states(zone.root) == before
 
 
+def test_every_readable_file_is_loaded_whatever_its_name(spark, zone, tmp_path):
+    first, second = (only_file(zone, SCANS, date(2026, 1, day)) for day in (1, 2))
+    names = {first: ["_a.parquet", ".b.parquet", "c +%20.parquet"], second: ["retry/d.parquet", "_temporary/e.parquet"]}
+    for original, copies in names.items():
+        for copy in map(original.parent.joinpath, copies):
+            copy.parent.mkdir(exist_ok=True)
+            copy.write_bytes(original.read_bytes())
+    # This empty file is made up for the test.
+    first.with_name("_broken.parquet").write_bytes(b"")
+
+    report = intake.load_event_feeds(spark, zone.root, str(tmp_path / "out")).where(f"feed = '{SCANS.name}'")
+    assert rows_of(report.where("file_name NOT LIKE 'part-%'"), "file_name", "footer_rows", "loaded_rows") == [
+        *((".b.parquet", 1, 1), ("_a.parquet", 1, 1), ("_broken.parquet", None, 0)),
+        *(("_temporary/e.parquet", 1, 0), ("c +%20.parquet", 1, 1), ("retry/d.parquet", 1, 1)),
+    ]
+    loaded = read_published(spark, str(tmp_path / "out"), SCANS.name).drop("relative_path")
+    assert [day.day for (day,) in rows_of(loaded, "dt")] == [1, 1, 1, 1, 2, 2, 3, 4, 5, 6]
+    assert loaded.distinct().count() == 6
+
+
 def test_the_audit_stops_without_a_readable_feed_or_a_manifest(spark, zone, tmp_path):
     only_file(zone, TELEMETRY, date(2026, 1, 5)).write_bytes(b"PAR1")
     with pytest.raises(MissingInputError, match=TELEMETRY.name):
