@@ -5,10 +5,20 @@ A job with an ``output_dir`` argument replaces its table there and returns the p
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.coldchain import excursions, fleet, percentiles, readings, runs, trips
+from larder.coldchain import carriers, excursions, fleet, percentiles, readings, runs, trips
 from larder.masters.queries import read_current
 from larder.sources.publish import publish_table
-from larder.sources.tables import ORDER_LOG, SCANS, TELEMETRY, WAREHOUSES
+from larder.sources.tables import (
+    ASSIGNMENTS,
+    CARRIERS,
+    ORDER_LINES,
+    ORDER_LOG,
+    PRODUCT_LOG,
+    SCANS,
+    TELEMETRY,
+    WAREHOUSES,
+)
+from larder.warehouse import goods
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +36,9 @@ def read_trip_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.cold_chain_trips(read_readings_with_repeats(spark, data_dir)).drop("valid_readings")
 
 
-def _read_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_dispatches(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     orders = read_current(spark, data_dir, ORDER_LOG)
-    return runs.dispatched_orders(orders, SCANS.read(spark, data_dir))
+    return runs.dispatched_orders(orders, SCANS.read(spark, data_dir), *extra)
 
 
 def clean_telemetry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,3 +111,24 @@ def firmware_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def gateway_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a gateway was silent, which neither null checks nor the manifest reveal."""
     return fleet.gateway_outages(TELEMETRY.read(spark, data_dir))
+
+
+def chilled_goods_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cold-chain failures weighed by the cases and value of the chilled goods on board."""
+    dispatches = _read_dispatches(spark, data_dir, "warehouse_code")
+    exposure = runs.order_cold_exposure(dispatches, read_readings_with_repeats(spark, data_dir))
+    on_board = goods.ordered_goods(ORDER_LINES.read(spark, data_dir))
+    return goods.chilled_goods_at_risk(on_board, exposure, PRODUCT_LOG.read(spark, data_dir))
+
+
+def carrier_excursion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's monthly excursion rate and service-level compliance."""
+    orders = read_current(spark, data_dir, ORDER_LOG)
+    others = [table.read(spark, data_dir) for table in (SCANS, ASSIGNMENTS, CARRIERS)]
+    return carriers.carrier_service(read_readings_with_repeats(spark, data_dir), orders, *others)
+
+
+def carrier_freight_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kilometres driven for each carrier per month and their cost, to check freight bills against."""
+    legs = carriers.driven_legs(read_readings_with_repeats(spark, data_dir))
+    return carriers.freight_cost(legs, ASSIGNMENTS.read(spark, data_dir), CARRIERS.read(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.coldchain.excursions import MAX_GAP
@@ -13,11 +13,12 @@ from larder.operators.asof import as_of_join
 from larder.operators.combine import join_per_key
 from larder.operators.latest import latest_per_key
 from larder.operators.ranges import look_ahead
-from larder.operators.sequences import with_close_neighbours, with_session_start
+from larder.operators.sequences import running, with_close_neighbours, with_session_start
 from larder.session import materialize
 from larder.warehouse.cycles import last_dispatches
 
 VEHICLE = "vehicle_registration"
+RUN_COLUMNS = ("run_end", "run_start", VEHICLE, "max_temperature_c")
 
 # A vehicle that is silent for longer than this has finished its run.
 RUN_GAP = 2 * HOUR
@@ -60,18 +61,26 @@ def vehicle_sessions(readings: DataFrame, gap: int = RUN_GAP, limit_c: float = L
 def telemetry_coverage(readings: DataFrame, blind_after: int = MAX_GAP, gap: int = RUN_GAP) -> DataFrame:
     """Per vehicle and month, how much of its running time had a temperature on record.
 
-    An excursion rate says nothing about the stretches in which nothing was measured. A pause between
-    two temperatures is running time up to ``gap`` seconds, and a blind spot beyond ``blind_after``.
+    An excursion rate says nothing about the stretches in which nothing was measured. A pause of up to ``gap``
+    seconds between two readings, with or without a temperature, is running time. It is covered if it lies
+    between two temperatures at most ``blind_after`` seconds apart. Each stretch of the rest is a blind spot.
     """
-    moments = measured(readings).dropna(subset=VEHICLE).select(VEHICLE, "reading_ts").distinct()
+    per_moment = readings.dropna(subset=VEHICLE).groupBy(VEHICLE, "reading_ts")
+    moments = materialize(per_moment.agg(F.max("temp_value").alias("temp_value")), "moments")
+    temperatures = with_close_neighbours(measured(moments), [VEHICLE], "reading_ts", "reading_ts", blind_after)
+    cover = temperatures.select(VEHICLE, F.col("reading_ts").alias("valid_from"), F.col("next").alias("covered_until"))
+    steps = with_close_neighbours(moments, [VEHICLE], "reading_ts", "reading_ts", gap)
+
     pause = seconds_between("reading_ts", "next")
+    is_blind = F.col("next").isNotNull() & F.col("covered_until").isNull()
+    opens_stretch = F.col("temp_value").isNotNull() | F.col("previous").isNull()
     return (
-        with_close_neighbours(moments, [VEHICLE], "reading_ts", "reading_ts", gap)
+        as_of_join(steps, cover, [VEHICLE], "reading_ts")
         .groupBy(VEHICLE, month_of("reading_ts").alias("month"))
         .agg(
             sum_or_zero(pause).alias("running_seconds"),
-            F.count_if(pause > blind_after).alias("blind_spots"),
-            sum_or_zero(F.when(pause > blind_after, pause)).alias("blind_seconds"),
+            F.count_if(is_blind & opens_stretch).alias("blind_spots"),
+            sum_or_zero(F.when(is_blind, pause)).alias("blind_seconds"),
         )
         .withColumn("coverage_pct", 100 - percent("blind_seconds", "running_seconds"))
     )
@@ -86,11 +95,11 @@ def route_runs(readings: DataFrame, gap: int = RUN_GAP) -> DataFrame:
     )
 
 
-def dispatched_orders(orders: DataFrame, scans: DataFrame) -> DataFrame:
+def dispatched_orders(orders: DataFrame, scans: DataFrame, *extra: str) -> DataFrame:
     """The current orders that have left, with their route and last dispatch on the devices' UTC clock."""
     dispatch_utc = wall_clock_at(instant_of("dispatch_ts"), "UTC")
     return orders.join(last_dispatches(scans), "order_number").select(
-        "order_number", "route_code", dispatch_utc.alias("dispatch_utc")
+        "order_number", "route_code", dispatch_utc.alias("dispatch_utc"), *extra
     )
 
 
@@ -109,6 +118,16 @@ def order_cold_exposure(
     )
 
 
+def _with_last_to_end(departures: DataFrame) -> DataFrame:
+    """Add the run that ends last among a route's departures so far. A task sorts one route's day at most."""
+    dated = departures.withColumns({"day": F.col("run_start").cast("date"), "run": F.struct(*RUN_COLUMNS)})
+    earlier_days = Window.partitionBy("route_code").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = dated.groupBy("route_code", "day").agg(F.max(F.max("run")).over(earlier_days).alias("carried"))
+    same_day = F.max("run").over(running(Window.partitionBy("route_code", "day").orderBy("run_start")))
+    joined = dated.join(carried, ["route_code", "day"])
+    return joined.select(*departures.columns, F.greatest("carried", same_day).alias("last_to_end"))
+
+
 def assign_dispatches(
     dispatches: DataFrame, runs: DataFrame, max_wait: int = MAX_DOCK_WAIT, limit_c: float = LIMIT_C
 ) -> DataFrame:
@@ -116,7 +135,7 @@ def assign_dispatches(
 
     ``assignment`` says how the run was chosen. ``NEXT_DEPARTURE`` is the first run to start on the
     order's route within ``max_wait`` seconds of the dispatch scan. Failing that, ``UNDER_WAY`` is the
-    route's latest run if it had not ended yet, as when the scan was made late. Orders with ``NO_RUN``
+    one that ends last of the runs then on the road, as when the scan was made late. Orders with ``NO_RUN``
     or ``NO_ROUTE`` have no trip. Of two runs that start in the same second, the longer one is taken.
     """
     departures = latest_per_key(runs, ["route_code", "run_start"], ["run_end", VEHICLE])
@@ -126,9 +145,11 @@ def assign_dispatches(
         F.timestamp_add("SECOND", F.lit(1), "previous"), F.timestamp_add("SECOND", F.lit(-max_wait), "run_start")
     )
     candidates = materialize(departures.withColumn("valid_from", loading_from).drop("previous", "next"), "departures")
-    matched = as_of_join(dispatches, candidates, ["route_code"], "dispatch_utc")
+    matched = as_of_join(dispatches, _with_last_to_end(candidates), ["route_code"], "dispatch_utc")
 
     left_at = F.col("dispatch_utc")
+    chosen = F.when(left_at <= F.col("run_start"), F.struct(*RUN_COLUMNS)).otherwise(F.col("last_to_end"))
+    matched = matched.withColumns({name: chosen[name] for name in RUN_COLUMNS})
     carried = left_at <= F.col("run_end")
     assignment = (
         F.when(F.col("route_code").isNull(), "NO_ROUTE")

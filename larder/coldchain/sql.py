@@ -4,7 +4,7 @@ The tests compare the Spark jobs with these statements; no job runs them.
 """
 
 from larder.masters.sql import CURRENT_ORDERS_SQL
-from larder.warehouse.sql import LAST_DISPATCHES_SQL
+from larder.warehouse.sql import LAST_DISPATCHES_SQL, ORDERED_GOODS_SQL
 
 READINGS_SQL = """
 SELECT *, dt AS partition_date, sent_ts - to_hours(if(firmware_version = '2.1.4', 7, 0)) AS reading_ts,
@@ -89,13 +89,21 @@ GROUP BY vehicle_registration, session_no
 """
 
 TELEMETRY_COVERAGE_SQL = f"""
-SELECT vehicle_registration, month, sum(if(pause <= 7200, pause, 0))::BIGINT AS running_seconds,
-       count(*) FILTER (pause BETWEEN 1801 AND 7200) AS blind_spots,
-       sum(if(pause BETWEEN 1801 AND 7200, pause, 0))::BIGINT AS blind_seconds,
+WITH moments AS (
+    SELECT vehicle_registration, reading_ts, if(count(temp_value) > 0, reading_ts, NULL) AS measured_ts
+    FROM ({READINGS_SQL}) WHERE vehicle_registration IS NOT NULL GROUP BY 1, 2),
+steps AS (
+    SELECT *, epoch(lead(reading_ts) OVER forwards - reading_ts) AS pause,
+           epoch(reading_ts - lag(reading_ts) OVER forwards) AS pause_before,
+           (epoch(lead(measured_ts IGNORE NULLS) OVER forwards - max(measured_ts) OVER forwards) <= 1800)
+               IS NOT TRUE AND pause <= 7200 AS blind
+    FROM moments WINDOW forwards AS (PARTITION BY vehicle_registration ORDER BY reading_ts))
+SELECT vehicle_registration, date_trunc('month', reading_ts)::DATE AS month,
+       sum(if(pause <= 7200, pause, 0))::BIGINT AS running_seconds,
+       count(*) FILTER (blind AND (measured_ts IS NOT NULL OR (pause_before <= 7200) IS NOT TRUE)) AS blind_spots,
+       sum(if(blind, pause, 0))::BIGINT AS blind_seconds,
        100 * (running_seconds - blind_seconds) / nullif(running_seconds, 0) AS coverage_pct
-FROM (SELECT *, epoch(lead(reading_ts) OVER vehicle - reading_ts) AS pause
-      FROM ({TRIP_READINGS_SQL}) WINDOW vehicle AS (PARTITION BY vehicle_registration ORDER BY reading_ts))
-WHERE vehicle_registration IS NOT NULL GROUP BY 1, 2
+FROM steps GROUP BY 1, 2
 """
 
 _DISPATCHED_ORDERS = f"""
@@ -120,7 +128,7 @@ WITH runs AS (
     GROUP BY 1, 2, session_no),
 choices AS (
     SELECT order_number, shipment.route_code, dispatch_utc,
-           ifnull(min(run_start) FILTER (run_start >= dispatch_utc), max(run_start)) AS departure
+           ifnull(min(run_start) FILTER (run_start >= dispatch_utc), max([run_end, run_start])[2]) AS departure
     FROM ({_DISPATCHED_ORDERS}) shipment
     LEFT JOIN runs ON shipment.route_code = runs.route_code AND run_start <= dispatch_utc + INTERVAL 3 HOUR
     GROUP BY 1, 2, 3)
@@ -160,3 +168,60 @@ SELECT gateway_id, this.dt + 1 AS silent_from, min(other.dt) FILTER (other.dt >
        sum(other.sent) FILTER (this.dt - other.dt BETWEEN 0 AND 6) / 7 AS prior_daily_rows
 FROM days this JOIN days other USING (gateway_id) GROUP BY gateway_id, this.dt HAVING silent_days > 0
 """
+
+CHILLED_GOODS_AT_RISK_SQL = f"""
+SELECT date_trunc('month', dispatch_utc + INTERVAL 330 MINUTE)::DATE AS month, warehouse_code, category,
+       sum(cases)::BIGINT AS chilled_cases, sum(if(exposed, cases, 0))::BIGINT AS exposed_cases,
+       sum(if(exposed IS NULL, cases, 0))::BIGINT AS unobserved_cases,
+       count(DISTINCT order_number) FILTER (exposed) AS exposed_orders,
+       ifnull(sum(cases * case_pack * list_price) FILTER (exposed), 0) AS exposed_value_inr,
+       sum(if(exposed AND case_pack * list_price IS NULL, cases, 0))::BIGINT AS unvalued_cases
+FROM (
+    SELECT order_number, warehouse_code, dispatch_utc, exposed, cases, product.*
+    FROM ({ORDER_COLD_EXPOSURE_SQL}) JOIN ({CURRENT_ORDERS_SQL}) USING (order_number)
+    JOIN ({ORDERED_GOODS_SQL}) USING (order_number) JOIN product_master product USING (sku_code)
+    WHERE product.__op_ts::TIMESTAMPTZ <= timezone('UTC', dispatch_utc)
+    QUALIFY row_number() OVER (
+        PARTITION BY order_line_id ORDER BY product.__op_ts::TIMESTAMPTZ DESC, product.__seq DESC) = 1)
+WHERE is_chilled = 1 AND __op != 'D' GROUP BY 1, 2, 3
+"""
+
+_ASSIGNMENT_IN_FORCE = """
+LEFT JOIN LATERAL (
+    SELECT carrier_id, sla_hours AS agreed_hours FROM route_carrier_assignment
+    WHERE route_code = route AND driven_on BETWEEN valid_from AND ifnull(valid_to, driven_on)
+    ORDER BY valid_from DESC, assignment_id DESC LIMIT 1) ON true
+LEFT JOIN carrier_master USING (carrier_id)
+"""
+
+CARRIER_EXCURSION_RATE_SQL = f"""
+SELECT date_trunc('month', driven_on)::DATE AS month, carrier_id, carrier_name, count(breached) AS observed_trips,
+       count(*) FILTER (breached) AS breached_trips, 100 * avg(breached::INT) AS excursion_rate_pct,
+       count(transit) AS deliveries, count(transit + ifnull(agreed_hours, sla_hours)) AS rated_deliveries,
+       count(*) FILTER (transit <= 3600 * ifnull(agreed_hours, sla_hours)) AS on_time_deliveries,
+       100 * on_time_deliveries / nullif(rated_deliveries, 0) AS sla_compliance_pct
+FROM (
+    SELECT split(trip_id, '|')[2] AS route, trip_start::DATE AS driven_on, breached, NULL AS transit
+    FROM ({COLD_CHAIN_TRIPS_SQL})
+    UNION ALL SELECT route_code, dispatch_ts::DATE, NULL,
+                     epoch(__op_ts::TIMESTAMPTZ) - epoch(timezone('Asia/Kolkata', dispatch_ts)) AS seconds
+    FROM ({CURRENT_ORDERS_SQL}) JOIN ({LAST_DISPATCHES_SQL}) USING (order_number)
+    WHERE order_status = 'DELIVERED' AND seconds >= 0)
+{_ASSIGNMENT_IN_FORCE} GROUP BY 1, 2, 3
+"""
+
+CARRIER_FREIGHT_COST_SQL = f"""
+WITH moments AS (
+    SELECT DISTINCT ON (vehicle_registration, reading_ts) *, radians(gps_lat) AS lat, radians(gps_lon) AS lon
+    FROM ({_sessions_sql("vehicle_registration", "vehicle_registration IS NOT NULL")})
+    WHERE abs(gps_lat) <= 90 AND abs(gps_lon) <= 180 ORDER BY gps_lat, gps_lon, route_code),
+steps AS (
+    SELECT vehicle_registration, route_code AS route, reading_ts::DATE AS driven_on,
+           2 * 6371 * asin(sqrt(sin((lead(lat) OVER run - lat) / 2) ^ 2
+               + cos(lat) * cos(lead(lat) OVER run) * sin((lead(lon) OVER run - lon) / 2) ^ 2)) AS km
+    FROM moments WINDOW run AS (PARTITION BY vehicle_registration, session_no ORDER BY reading_ts))
+SELECT date_trunc('month', driven_on)::DATE AS month, carrier_id, carrier_name,
+       count(DISTINCT vehicle_registration) AS vehicles, count(*) AS legs, sum(km) AS distance_km,
+       sum(km * rate_per_km) AS freight_cost_inr
+FROM steps {_ASSIGNMENT_IN_FORCE} WHERE km IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.masters.queries import read_current
 from larder.reporting.analyst import warehouse_cycle_time
+from larder.sales.queries import read_lines_in_eaches
 from larder.sources.publish import publish_table
-from larder.sources.tables import ORDER_LOG, PRODUCT_LOG, SCANS, WAREHOUSES
-from larder.warehouse import cycles, fulfilment, stages, traceability
+from larder.sources.tables import CONVERSIONS, ORDER_LINES, ORDER_LOG, OUTLET_LOG, PRODUCT_LOG, SCANS, WAREHOUSES
+from larder.warehouse import cycles, fulfilment, goods, stages, traceability
 
 
 def read_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +74,17 @@ def recall_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lot that a recalled product may have reached through shared pallets."""
     products = read_current(spark, data_dir, PRODUCT_LOG)
     return traceability.recall_trace(SCANS.read(spark, data_dir), products)
+
+
+def recall_outlet_pull_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases that each outlet must pull in a recall, and those that can still be held back."""
+    current = [read_current(spark, data_dir, log) for log in (PRODUCT_LOG, ORDER_LOG, OUTLET_LOG)]
+    ordered = goods.ordered_goods(ORDER_LINES.read(spark, data_dir))
+    return traceability.recall_pull_list(ordered, SCANS.read(spark, data_dir), *current)
+
+
+def outlet_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each outlet was shipped against what it sold, per product and month."""
+    ordered, orders = goods.ordered_goods(ORDER_LINES.read(spark, data_dir)), read_current(spark, data_dir, ORDER_LOG)
+    shipped = goods.shipments(ordered, orders, SCANS.read(spark, data_dir), CONVERSIONS.read(spark, data_dir))
+    return goods.sell_through(shipped, read_lines_in_eaches(spark, data_dir))

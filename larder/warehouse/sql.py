@@ -3,7 +3,8 @@
 The tests compare the Spark jobs with these statements; no job runs them.
 """
 
-from larder.masters.sql import CURRENT_ORDERS_SQL, CURRENT_PRODUCTS_SQL, last_changes_sql
+from larder.masters.sql import CURRENT_ORDERS_SQL, CURRENT_OUTLETS_SQL, CURRENT_PRODUCTS_SQL, last_changes_sql
+from larder.sales.sql import SALES_LINES_SQL
 
 VISITS_SQL = """
 SELECT order_number, warehouse_code, count(*) AS scan_count,
@@ -118,3 +119,37 @@ reached(batch_id, hops) USING KEY (batch_id) AS (
 SELECT batch_id, hops, count(DISTINCT order_number) AS order_count
 FROM reached JOIN wms_scan_events USING (batch_id) GROUP BY 1, 2
 """
+
+ORDERED_GOODS_SQL = "SELECT DISTINCT * FROM sales_order_line WHERE cases > 0"
+
+RECALL_OUTLET_PULL_LIST_SQL = f"""
+WITH traced AS MATERIALIZED (FROM wms_scan_events JOIN ({RECALL_TRACE_SQL}) USING (batch_id)),
+affected AS (
+    SELECT *, if(sku_code IN (SELECT sku_code FROM ({CURRENT_PRODUCTS_SQL}) WHERE status = 'RECALLED'), 0, (
+        SELECT min(hops) FROM traced WHERE traced.order_number = goods.order_number AND traced.sku_code = goods.sku_code
+    )) AS hops
+    FROM ({ORDERED_GOODS_SQL}) goods WHERE order_number IS NOT NULL AND sku_code IS NOT NULL),
+placed AS (
+    SELECT *, (dispatch_ts IS NOT NULL OR order_status IN ('DISPATCHED', 'DELIVERED')) IS TRUE AS shipped
+    FROM affected LEFT JOIN ({CURRENT_ORDERS_SQL}) USING (order_number)
+    LEFT JOIN ({LAST_DISPATCHES_SQL}) USING (order_number) WHERE hops IS NOT NULL)
+SELECT outlet_code, sku_code, outlet_name, min(hops) AS hops, count(DISTINCT order_number) AS order_count,
+       sum(if(shipped, cases, 0))::BIGINT AS shipped_cases, sum(if(shipped, 0, cases))::BIGINT AS unshipped_cases
+FROM placed LEFT JOIN ({CURRENT_OUTLETS_SQL}) USING (outlet_code)
+WHERE shipped OR order_status IS DISTINCT FROM 'CANCELLED' GROUP BY 1, 2, 3
+"""
+
+OUTLET_SELL_THROUGH_SQL = f"""
+SELECT *, sum(shipped_eaches - sold_eaches) OVER (PARTITION BY outlet_code, sku_code ORDER BY month)
+          AS stock_change_eaches
+FROM (
+    SELECT outlet_code, sku_code, date_trunc('month', moved_on)::DATE AS month,
+           ifnull(sum(eaches) FILTER (inwards), 0) AS shipped_eaches,
+           ifnull(sum(eaches) FILTER (NOT inwards), 0) AS sold_eaches, count(*) - count(eaches) AS unconverted_lines
+    FROM (SELECT outlet_code, sku_code, business_date AS moved_on, eaches, false AS inwards FROM ({SALES_LINES_SQL})
+          UNION ALL SELECT outlet_code, sku_code, dispatch_ts::DATE, cases * eaches_per_case, true
+          FROM ({ORDERED_GOODS_SQL}) JOIN ({CURRENT_ORDERS_SQL}) USING (order_number)
+          JOIN ({LAST_DISPATCHES_SQL}) USING (order_number) LEFT JOIN uom_conversion USING (sku_code)
+          WHERE dispatch_ts IS NOT NULL)
+    WHERE outlet_code IS NOT NULL AND sku_code IS NOT NULL GROUP BY 1, 2, 3)
+"""

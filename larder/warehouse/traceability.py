@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.measures import sum_or_zero
 from larder.operators.combine import join_per_key
 from larder.operators.graph import connected_groups, hops_from
+from larder.warehouse.cycles import last_dispatches
 
 RECALLED = "RECALLED"
+CANCELLED = "CANCELLED"
+SHIPPED_STATUSES = ("DISPATCHED", "DELIVERED")
 
 
 def batch_contact_groups(scans: DataFrame) -> DataFrame:
@@ -16,9 +20,44 @@ def batch_contact_groups(scans: DataFrame) -> DataFrame:
     return join_per_key(lots, sizes, ["group_id"])
 
 
-def recall_trace(scans: DataFrame, products: DataFrame) -> DataFrame:
-    """The lots of currently recalled products and all lots linked to them, with distance and orders involved."""
+def traced_lots(scans: DataFrame, products: DataFrame) -> DataFrame:
+    """The lots of currently recalled products and all lots linked to them, with their distance in ``hops``."""
     sources = scans.join(products.where(F.col("status") == RECALLED), "sku_code", "left_semi")
-    reached = hops_from(sources, scans, "batch_id", "pallet_id")
+    return hops_from(sources, scans, "batch_id", "pallet_id")
+
+
+def recall_trace(scans: DataFrame, products: DataFrame) -> DataFrame:
+    """The :func:`traced_lots` with the number of orders that each was scanned for."""
     orders = scans.groupBy("batch_id").agg(F.count_distinct("order_number").alias("order_count"))
-    return reached.join(orders, "batch_id")
+    return traced_lots(scans, products).join(orders, "batch_id")
+
+
+def recall_pull_list(
+    goods: DataFrame, scans: DataFrame, products: DataFrame, orders: DataFrame, outlets: DataFrame
+) -> DataFrame:
+    """Per outlet and product, the affected cases to pull from shelves and those that can still be held back.
+
+    An order line is affected if its product is recalled or was scanned for the order in a traced lot.
+    Orders that were cancelled before they left are of no concern.
+    """
+    item = ["order_number", "sku_code"]
+    scanned = scans.join(traced_lots(scans, products), "batch_id").groupBy(*item).agg(F.min("hops").alias("lot_hops"))
+    recalled = products.where(F.col("status") == RECALLED).select("sku_code", F.lit(0).alias("own_hops"))
+    affected = join_per_key(goods.dropna(subset=item), scanned, item, "left").join(recalled, "sku_code", "left")
+    hops, status = F.coalesce("own_hops", "lot_hops"), F.coalesce("order_status", F.lit(""))
+    shipped = F.col("dispatch_ts").isNotNull() | status.isin(*SHIPPED_STATUSES)
+    totals = (
+        affected.where(hops.isNotNull())
+        .join(orders.select("order_number", "outlet_code", "order_status"), "order_number", "left")
+        .join(last_dispatches(scans), "order_number", "left")
+        .where(shipped | (status != CANCELLED))
+        .groupBy("outlet_code", "sku_code")
+        .agg(
+            F.min(hops).alias("hops"),
+            F.count_distinct("order_number").alias("order_count"),
+            sum_or_zero(F.when(shipped, F.col("cases"))).alias("shipped_cases"),
+            sum_or_zero(F.when(~shipped, F.col("cases"))).alias("unshipped_cases"),
+        )
+    )
+    named = totals.join(outlets.select("outlet_code", "outlet_name"), "outlet_code", "left")
+    return named.select("outlet_code", "sku_code", "outlet_name", *totals.drop("outlet_code", "sku_code").columns)
