@@ -15,17 +15,16 @@ from larder.models import queries as models
 from larder.plans import backfill, compaction, incremental, intake, refresh
 from larder.quality import queries as quality
 from larder.quality.integrity import MalformedTimeError
-from larder.reporting import governed
+from larder.reporting import governed, published
 from larder.reporting import queries as reporting
 from larder.reporting.catalogue import CATALOGUE
-from larder.reporting.views import register_views
+from larder.reporting.views import profile_staging_views, register_landing_views, register_views
 from larder.sales import queries as sales
 from larder.session import build_session
 from larder.sources import tables
 from larder.sources.csv_files import export_csv
 from larder.sources.landing import LandingZone
 from larder.streaming.jobs import STREAM_JOBS, start_on_landing_zone
-from larder.streaming.runner import await_stream
 from larder.warehouse import queries as warehouse
 
 FEEDS = {table.name: table for table in (*tables.EVENT_FEEDS, *tables.CHANGE_LOGS)}
@@ -63,7 +62,7 @@ def compact(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame
 
 
 def update_sales(spark: SparkSession, landing_dir: str, output_dir: str) -> None:
-    """Load a landing zone's new till partitions into the clean table and the daily mart."""
+    """Load a landing zone's new till files into the clean table and the daily mart."""
     zone = LandingZone(spark, landing_dir)
     incremental.refresh_sales(zone.read(tables.POS), zone.read(tables.CONVERSIONS), output_dir)
 
@@ -80,7 +79,7 @@ def update_cold_chain(spark: SparkSession, landing_dir: str, output_dir: str) ->
 
 def stream(spark: SparkSession, job: str, landing_dir: str, output_dir: str, **options) -> None:
     """Run a streaming job on a landing zone."""
-    await_stream(start_on_landing_zone(spark, job, landing_dir, output_dir, **options))
+    start_on_landing_zone(spark, job, landing_dir, output_dir, **options).awaitTermination()
 
 
 def ask(spark: SparkSession, output_dir: str, where: Sequence[Sequence[str]], **question) -> DataFrame:
@@ -89,12 +88,27 @@ def ask(spark: SparkSession, output_dir: str, where: Sequence[Sequence[str]], **
     return governed.ask(spark, output_dir, governed.Question(**question, where=filters))
 
 
-def sql(spark: SparkSession, output_dir: str, statement: str, param: Sequence[Sequence[str]]) -> DataFrame:
-    """Run a Spark SQL statement on the published tables."""
+def sql(
+    spark: SparkSession, output_dir: str, statement: str, param: Sequence[Sequence[str]], landing_dir: str | None = None
+) -> DataFrame:
+    """Run a Spark SQL statement on the published tables, and on a landing zone's staging views if one is named."""
     register_views(spark, output_dir)
+    if landing_dir:
+        register_landing_views(spark, landing_dir)
     return spark.sql(statement, args=dict(param))
 
 
+def sql_landing(spark: SparkSession, landing_dir: str, statement: str, param: Sequence[Sequence[str]]) -> DataFrame:
+    """Run a Spark SQL statement on the staging views of a landing zone."""
+    register_landing_views(spark, landing_dir)
+    return spark.sql(statement, args=dict(param))
+
+
+def report(spark: SparkSession, output_dir: str, only: str | None, start: date | None, end: date | None) -> DataFrame:
+    """Report the five business metrics from the published marts, or run one analyst query with all its columns."""
+    return (published.ANALYST_QUERIES[only] if only else published.metric_report)(spark, output_dir, start, end)
+
+
 def query(spark: SparkSession, name: str, data_dir: str, **options) -> DataFrame:
     """Run one analysis, mart or model on a data folder."""
     return QUERIES[name](spark, data_dir, **options)
@@ -132,6 +146,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("land", land, "data_dir", "landing_dir")
     command("audit", audit, *on_zone)
     command("quarantine", quarantine, *on_zone, feed=list(FEEDS))
+    command("load-feeds", intake.load_event_feeds, *on_zone)
+    command("profile-landing", profile_staging_views, "landing_dir")
     command("load-lookups", intake.load_lookups, *on_zone)
     command("compact", compact, *on_zone)
     command("update-sales", update_sales, *on_zone)
@@ -148,8 +164,15 @@ def build_parser() -> argparse.ArgumentParser:
     asking.add_argument("--end", type=date.fromisoformat)
     asking.add_argument("--where", nargs="+", action="append", default=[], metavar=("DIMENSION", "VALUE"))
 
-    statement = command("sql", sql, "output_dir", "statement")
-    statement.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    reporting_on = command("report", report, "output_dir")
+    reporting_on.add_argument("--only", choices=list(published.ANALYST_QUERIES))
+    reporting_on.add_argument("--start", type=date.fromisoformat)
+    reporting_on.add_argument("--end", type=date.fromisoformat)
+
+    on_marts = command("sql", sql, "output_dir", "statement")
+    on_marts.add_argument("--landing-dir")
+    for statement in (on_marts, command("sql-landing", sql_landing, "landing_dir", "statement")):
+        statement.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
     names = command("query", query).add_subparsers(dest="name", required=True, metavar="name")
     for name, function in QUERIES.items():

@@ -16,7 +16,7 @@ from larder.functions.clock import month_of
 from larder.operators.combine import union_all
 from larder.reporting.analyst import in_period, sorted_by
 from larder.reporting.catalogue import CATALOGUE
-from larder.sources.publish import read_published
+from larder.reporting.published import read_mart
 
 TableReader = Callable[[str], DataFrame]
 
@@ -76,8 +76,8 @@ def answer(question: Question, read_table: TableReader) -> DataFrame:
 
 
 def ask(spark: SparkSession, output_dir: str, question: Question) -> DataFrame:
-    """Answer a question from the tables that a refresh has published."""
-    return answer(question, partial(read_published, spark, output_dir))
+    """Answer a question from the tables that a refresh, an incremental load or a stream has published."""
+    return answer(question, partial(read_mart, spark, output_dir))
 
 
 def answer_sheet(questions: Sequence[Question], read_table: TableReader) -> DataFrame:

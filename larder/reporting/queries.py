@@ -1,35 +1,41 @@
 """The reports, computed straight from a data folder.
 
-Where a refresh has already published the marts, pass those to the functions of ``analyst``,
-``summaries`` and ``governed`` instead, which spares the pass over the raw feeds.
+A query with a date range cuts the raw feeds down to it before their main shuffle. Where a refresh has
+already published the marts, ``published`` gives the same answers without any raw data.
 """
 
+from calendar import monthrange
 from collections.abc import Sequence
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.coldchain.queries import read_trip_outcomes
-from larder.coldchain.trips import excursion_monthly, excursion_rates
+from larder.coldchain.queries import cold_chain_monthly, read_trip_outcomes
+from larder.coldchain.readings import normalise
+from larder.coldchain.trips import cold_chain_trips, excursion_monthly, excursion_rates
+from larder.functions.clock import written_near
 from larder.masters.queries import read_current
 from larder.quality.queries import check_partition_rows
-from larder.reporting import analyst, summaries
+from larder.reporting import analyst, published, summaries
 from larder.reporting.governed import Question, answer_sheet
-from larder.sales.finance import reconcile_finance
-from larder.sales.lines import with_fiscal_period
-from larder.sales.marts import daily_totals, sales_daily
+from larder.sales.finance import WEEK_DAYS, reconcile_finance
+from larder.sales.lines import deliveries_concerning, trusted_lines, with_eaches, with_fiscal_period
+from larder.sales.marts import DAILY_KEY, daily_totals, sales_daily
 from larder.sales.queries import read_lines, read_lines_in_eaches
-from larder.session import materialize
-from larder.sources.tables import CALENDAR, FINANCE_REPORT, OUTLET_LOG, WAREHOUSES
+from larder.session import materialize, new_folder, run_concurrently
+from larder.sources.publish import publish_table
+from larder.sources.tables import CALENDAR, CONVERSIONS, FINANCE_REPORT, OUTLET_LOG, POS, TELEMETRY, WAREHOUSES
 from larder.warehouse.cycles import cycle_statistics
-from larder.warehouse.queries import read_cycles
+from larder.warehouse.queries import read_cycles, warehouse_cycle_summary
 
 # The reporting periods that apply unless a caller names others.
 PERIOD_START = date(2025, 9, 15)
 SALES_PERIOD_END = date(2026, 4, 28)
 FINANCE_PERIOD_END = date(2026, 3, 31)
 COLD_CHAIN_PERIOD_END = date(2026, 3, 15)
+REPORT_START, REPORT_END = date(2025, 10, 10), date(2026, 4, 30)
 
 STANDING_QUESTIONS = (
     Question("gross_sales", by=("fiscal_year", "fiscal_quarter", "channel")),
@@ -42,27 +48,35 @@ STANDING_QUESTIONS = (
 )
 
 
+def _lines_between(spark: SparkSession, data_dir: str, start: date | None, end: date | None) -> DataFrame:
+    lines = trusted_lines(deliveries_concerning(POS.read(spark, data_dir), start, end))
+    return analyst.in_period(lines, "business_date", start, end)
+
+
 def gross_sales_by_quarter(
     spark: SparkSession, data_dir: str, start: date | None = PERIOD_START, end: date | None = SALES_PERIOD_END
 ) -> DataFrame:
     """Gross sales by fiscal year, quarter and channel for a range of business dates."""
-    lines = with_fiscal_period(read_lines(spark, data_dir), CALENDAR.read(spark, data_dir))
-    return analyst.gross_sales(lines, start, end)
+    lines = _lines_between(spark, data_dir, start, end)
+    daily = lines.groupBy(*DAILY_KEY).agg(F.sum("gross_sales").alias("gross_sales"))
+    return analyst.gross_sales(with_fiscal_period(daily, CALENDAR.read(spark, data_dir)))
 
 
 def units_sold(
     spark: SparkSession, data_dir: str, start: date | None = PERIOD_START, end: date | None = SALES_PERIOD_END
 ) -> DataFrame:
     """Units sold in eaches by business date and channel for a range of dates."""
-    lines = read_lines_in_eaches(spark, data_dir).withColumnRenamed("eaches", "units_sold_eaches")
-    return analyst.units_sold(lines, start, end)
+    lines = with_eaches(_lines_between(spark, data_dir, start, end), CONVERSIONS.read(spark, data_dir))
+    return analyst.units_sold(lines.withColumnRenamed("eaches", "units_sold_eaches"))
 
 
 def finance_variance(
     spark: SparkSession, data_dir: str, start: date | None = PERIOD_START, end: date | None = FINANCE_PERIOD_END
 ) -> DataFrame:
     """The finance reconciliation for the report weeks that end in a range of dates."""
-    weeks = reconcile_finance(daily_totals(read_lines_in_eaches(spark, data_dir)), FINANCE_REPORT.read(spark, data_dir))
+    first_day = start and date.fromordinal(max(start.toordinal() - WEEK_DAYS + 1, 1))
+    lines = with_eaches(_lines_between(spark, data_dir, first_day, end), CONVERSIONS.read(spark, data_dir))
+    weeks = reconcile_finance(daily_totals(lines), FINANCE_REPORT.read(spark, data_dir))
     return analyst.finance_variance(weeks, start, end)
 
 
@@ -70,10 +84,32 @@ def cold_chain_excursion(
     spark: SparkSession, data_dir: str, start: date | None = PERIOD_START, end: date | None = COLD_CHAIN_PERIOD_END
 ) -> DataFrame:
     """Monthly excursion rates per warehouse for the months that begin in a range of dates."""
-    monthly = excursion_monthly(read_trip_outcomes(spark, data_dir), WAREHOUSES.read(spark, data_dir))
+    last_day = end and end.replace(day=monthrange(end.year, end.month)[1])
+    readings = normalise(TELEMETRY.read(spark, data_dir).where(written_near("reading_ts", start, last_day)))
+    monthly = excursion_monthly(cold_chain_trips(readings), WAREHOUSES.read(spark, data_dir))
     return analyst.cold_chain_excursion(monthly, start, end)
 
 
+def published_mart_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date | None = REPORT_START,
+    end: date | None = REPORT_END,
+) -> DataFrame:
+    """Publish the four marts that analysts query, then report the five business metrics from them alone."""
+    output_dir = output_dir or new_folder(spark, "published")
+
+    def publish_sales() -> None:
+        daily = sales_daily(read_lines_in_eaches(spark, data_dir), CALENDAR.read(spark, data_dir))
+        weeks = reconcile_finance(publish_table(daily, "sales_daily", output_dir), FINANCE_REPORT.read(spark, data_dir))
+        publish_table(weeks, "finance_reconciliation", output_dir)
+
+    others = [partial(job, spark, data_dir, output_dir) for job in (cold_chain_monthly, warehouse_cycle_summary)]
+    run_concurrently(spark, publish_sales, *others)
+    return published.metric_report(spark, output_dir, start, end)
+
+
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trusted gross sales per business day over all channels."""
     return analyst.sales_trend(read_lines(spark, data_dir))

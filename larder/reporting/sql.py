@@ -52,3 +52,17 @@ FROM (
     SELECT date_trunc('month', dispatch_ts)::DATE AS month, warehouse_code, cycle_minutes FROM ({ORDER_CYCLES_SQL}))
 NATURAL LEFT JOIN warehouse_master GROUP BY 1, 2
 """
+
+PUBLISHED_MART_REPORT_SQL = f"""
+WITH daily AS (FROM ({SALES_DAILY_SQL}) WHERE business_date BETWEEN '2025-10-10' AND '2026-04-30')
+SELECT 'gross_sales' AS metric, fiscal_year, fiscal_quarter, NULL::DATE AS period_date, channel AS code,
+       sum(gross_sales) AS metric_value
+FROM daily GROUP BY 2, 3, 5
+UNION ALL SELECT 'units_sold', NULL, NULL, business_date, channel, units_sold_eaches FROM daily
+UNION ALL SELECT 'finance_variance', NULL, NULL, week_ending, channel, variance_inr
+FROM ({FINANCE_RECONCILIATION_SQL}) WHERE week_ending BETWEEN '2025-10-10' AND '2026-04-30'
+UNION ALL SELECT 'cold_chain_excursion_rate', NULL, NULL, month, warehouse_code, excursion_rate_pct
+FROM ({COLD_CHAIN_MONTHLY_SQL}) WHERE month BETWEEN '2025-10-10' AND '2026-04-30'
+UNION ALL SELECT 'warehouse_cycle_time', NULL, NULL, NULL, warehouse_code, median_cycle_minutes
+FROM ({WAREHOUSE_CYCLE_SUMMARY_SQL})
+"""

@@ -1,11 +1,16 @@
-"""The published tables as SQL views, for analysts and dashboards that bring their own queries."""
+"""The published tables and the landed files as SQL views, for analysts and dashboards that bring their own queries."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.combine import union_all
+from larder.plans.intake import audit_extracts
+from larder.reporting.published import read_mart
 from larder.sales.lines import conform_pos
-from larder.sources.publish import published_names, read_published
-from larder.sources.tables import ORDER_LOG, OUTLET_LOG, POS, PRODUCT_LOG, SCANS, TELEMETRY, Inputs
+from larder.sources.inventory import audit_files
+from larder.sources.landing import LandingZone
+from larder.sources.publish import published_names
+from larder.sources.tables import CHANGE_LOGS, ORDER_LOG, OUTLET_LOG, POS, PRODUCT_LOG, SCANS, TELEMETRY, Inputs
 
 # The layered names under which existing SQL expects the tables.
 LAYERED_NAMES = {
@@ -31,6 +36,9 @@ STAGING_NAMES = {
     PRODUCT_LOG: "stg_product_cdc",
     ORDER_LOG: "stg_order_cdc",
 }
+COLUMN_PROFILE = """named_struct(
+    'column_name', '{name}', 'row_count', count(*),
+    'null_count', count(*) - count(`{name}`), 'distinct_count', count(DISTINCT `{name}`))"""
 
 
 def register_views(spark: SparkSession, output_dir: str) -> list[str]:
@@ -40,7 +48,7 @@ def register_views(spark: SparkSession, output_dir: str) -> list[str]:
     """
     names = published_names(spark, output_dir)
     for name in names:
-        table = read_published(spark, output_dir, name)
+        table = read_mart(spark, output_dir, name)
         table.createOrReplaceTempView(name)
         if name in LAYERED_NAMES:
             table.withColumnRenamed("partition_name", "partition").createOrReplaceTempView(LAYERED_NAMES[name])
@@ -54,3 +62,23 @@ def register_staging_views(inputs: Inputs) -> None:
         if table.partition_column == "dt":
             rows = rows.withColumn("partition_date", F.col("dt"))
         rows.createOrReplaceTempView(name)
+
+
+def register_landing_views(spark: SparkSession, landing_dir: str) -> None:
+    """Offer the six staging views over a landing zone's own files, leaving out unreadable event files."""
+    zone = LandingZone(spark, landing_dir)
+    events, extracts = audit_files(zone.files()), audit_extracts(zone)
+    landed = {table: zone.read(table, extracts if table in CHANGE_LOGS else events) for table in STAGING_NAMES}
+    register_staging_views(landed)
+
+
+def profile_staging_views(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Count the rows, nulls and distinct values of every column of the staging views, through SQL."""
+    register_landing_views(spark, landing_dir)
+
+    def profile(view: str) -> DataFrame:
+        columns = ", ".join(COLUMN_PROFILE.format(name=name) for name in spark.table(view).columns)
+        one_row = f"SELECT array({columns}) AS profiles FROM {view}"
+        return spark.sql(f"SELECT '{view}' AS view_name, inline(profiles) FROM ({one_row})")
+
+    return union_all(map(profile, STAGING_NAMES.values()))

@@ -1,10 +1,14 @@
 """From raw till rows to the line-level sales fact."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.clock import BUSINESS_ZONE, date_at, parse_instant, wall_clock_at
+from larder.functions.clock import BUSINESS_ZONE, date_at, parse_instant, wall_clock_at, written_near
+from larder.operators.combine import join_per_key
 from larder.operators.latest import latest_per_key
+from larder.session import materialize
 
 BUSINESS_KEY = ("txn_id", "txn_line_no")
 DELIVERY_ORDER = ("ingest_date", "source_file")
@@ -58,6 +62,20 @@ def dedup_pos(pos: DataFrame) -> DataFrame:
     return latest_per_key(pos, BUSINESS_KEY, DELIVERY_ORDER)
 
 
+def deliveries_concerning(raw: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """All deliveries of the till lines that any delivery dates in or next to a range of business dates.
+
+    A correction may move a line into or out of the range, and may arrive at any time. The lines' keys are
+    stored first, so that their span reaches the scan and Spark can broadcast them if they are few.
+    """
+    if start is None and end is None:
+        return raw
+    keys = materialize(raw.where(written_near("event_ts", start, end)).select(*BUSINESS_KEY).distinct(), "line-keys")
+    lowest, highest = keys.agg(F.min("txn_id"), F.max("txn_id")).first()
+    in_span = F.col("txn_id").isNull() | F.col("txn_id").between(lowest, highest)
+    return join_per_key(raw.where(in_span), keys, BUSINESS_KEY, "left_semi")
+
+
 def clean_pos(raw: DataFrame) -> DataFrame:
     """One conformed row per till line. Returns and incomplete rows stay."""
     return dedup_pos(conform_pos(raw))
