@@ -91,7 +91,7 @@ def shingles(text: str | None, length: int = 5) -> set[tuple]:
 def all_links(texts: dict[int, str | None], threshold: float = 0.75, length: int = 5) -> set[tuple[int, int]]:
     sets = [(doc_id, own) for doc_id, text in sorted(texts.items()) if (own := shingles(text, length))]
     share = Fraction(str(threshold))
-    return {(a, b) for (a, x), (b, y) in combinations(sets, 2) if (both := len(x & y)) >= share * (len(x) + len(y) - both)}
+    return {(a, b) for (a, x), (b, y) in combinations(sets, 2) if x & y and len(x & y) >= share * len(x | y)}
 
 
 def components(doc_ids: Iterable[int], links: set[tuple[int, int]]) -> dict[int, int]:

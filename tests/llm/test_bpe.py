@@ -17,7 +17,7 @@ from tests.llm import support
 from tests.llm.support import ODD_TEXTS, corpus, documents, packed
 from tests.support import frame, rows_of
 
-FRAGMENTS = [*"aeinrst'1.", " ", " ", "  ", "\n", "\u00a0", "\u2003", "é", "\u0301", "İ", "Σ", "漢", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"aeinrst'1.  \n\u00a0\u2003é\u0301İΣ漢", "  ", "'s", "<|endoftext|>"]
 
 
 def scrambled_texts(count: int) -> list[str]:

@@ -36,7 +36,8 @@ def test_windows_keep_the_budget_and_hold_every_turn_once(spark, max_tokens, his
     draw, conversations = random.Random(4), {}
     for conv_id, length in enumerate([3000, *(draw.randint(1, 30) for _ in range(80))]):
         roles = draw.choices(["system", "user", "assistant"], k=length)
-        conversations[conv_id] = [(role, str(n), draw.choice([5, 6, 9, 14, 25, 45, 130])) for n, role in enumerate(roles)]
+        costs = draw.choices([5, 6, 9, 14, 25, 45, 130], k=length)
+        conversations[conv_id] = list(zip(roles, map(str, range(length)), costs))
     rows = [(conv_id, 10 * n, *turn) for conv_id, turns in conversations.items() for n, turn in enumerate(turns)]
     windows = windows_of(frame(spark, SCHEMA, rows), max_tokens=max_tokens, history_tokens=history_tokens)
 

@@ -31,7 +31,9 @@ def test_a_repeat_is_found_where_the_first_holder_of_its_anchors_diverges(spark)
     assert rows_of(remove_repeats(corpus(spark, texts)), "doc_id", "n_removed") == [(0, 0), (1, 0), (2, 0), (3, 20)]
 
 
-@pytest.mark.parametrize(("min_words", "anchor_words", "alphabet"), [(20, 8, "ab"), (6, 2, "abcd"), (3, 3, "abcdefghij")])
+@pytest.mark.parametrize(
+    ("min_words", "anchor_words", "alphabet"), [(20, 8, "ab"), (6, 2, "abcd"), (3, 3, "abcdefghij")]
+)
 def test_agrees_with_brute_force_on_dense_overlapping_repeats(spark, min_words, anchor_words, alphabet):
     draw, texts = random.Random(min_words), list(ODD_TEXTS)
     for _ in range(250):

@@ -49,7 +49,7 @@ def test_shards_can_be_read_sliced_counted_and_searched(spark, tmp_path):
     assert rows_of(shards.documents()) == [(n, starts[n], len(ids), packed(ids)) for n, ids in enumerate(per_document)]
     for start, stop in ((-5, 70), (len(flat) - 3000, len(flat) + 5)):
         assert rows_of(shards.between(start, stop)) == list(enumerate(tokens))[max(start, 0) : stop]
-    assert rows_of(shards.counts([13, END_ID, 10**6])) == [(END_ID, tokens.count(2)), (13, tokens.count(13)), (10**6, 0)]
+    assert rows_of(shards.counts([13, END_ID, 10**6])) == [(one, tokens.count(one)) for one in (END_ID, 13, 10**6)]
     assert rows_of(shards.occurrences(13)) == [(place, *at) for place, (token, *at) in enumerate(flat) if token == 13]
 
 
