@@ -40,7 +40,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     with working_tables(pages.sparkSession, "urls") as store:
         tokens = F.array_union(F.regexp_extract_all("address", F.lit(TOKEN), 0), F.array(F.lit(ANY_ADDRESS)))
         probes = store(located.select(address.alias("address")).distinct()).withColumn("token", F.explode(tokens))
-        index = store(index_rules(rules, probes))
+        index = store(index_rules(store(rules.select("verdict", "rule")), probes))
         fitting = probes.join(index, "token").where(F.rlike("address", "regex"))
         ranked = F.struct(F.length("rule"), F.col("verdict") == "block", "rule", "verdict")
         winners = fitting.groupBy("address").agg(F.max(ranked).alias("best"))
