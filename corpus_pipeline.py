@@ -4,6 +4,10 @@ Each stage takes the session, the documents that the stage before it kept, and t
 written to the shared folder as Parquet and read again, so a lost executor never costs more than one stage.
 """
 
+import argparse
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,7 @@ from larder.llm.quality import judge_quality
 from larder.llm.queries import SOURCE_WEIGHTS, WORD_TOKENIZER, read_table
 from larder.llm.segments import tokenizer_file
 from larder.llm.substrings import remove_repeats
-from larder.session import materialize, working_tables
+from larder.session import build_session, materialize, working_tables
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -70,11 +74,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder. Only the last stage's table outlasts the call."""
-    *earlier, (name, last) = STAGES
+@contextmanager
+def _last_stage(spark: SparkSession, sf_dir: str) -> Iterator[DataFrame]:
+    """Run the stages in turn. The tables between them last until the block has written the final result."""
+    *earlier, (_, last) = STAGES
     docs = read_table(spark, sf_dir)
     with working_tables(spark, "stages") as store:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir), name)
+        yield last(spark, docs, sf_dir)
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and return the last one's table."""
+    with _last_stage(spark, sf_dir) as encoded:
+        return materialize(encoded, "training-mix")
+
+
+def main() -> None:
+    """Turn the documents of a data folder into a new Parquet table of token ids."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output_dir")
+    arguments = parser.parse_args()
+    with _last_stage(build_session("corpus-pipeline"), arguments.data_dir) as encoded:
+        encoded.write.parquet(arguments.output_dir, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
