@@ -98,8 +98,8 @@ def _with_class(rows: DataFrame, node: str, stars: DataFrame) -> DataFrame:
 
 
 def _count_per_text(matches: pa.Table) -> pa.Table:
-    texts, counts = np.unique(matches["text_hash"].to_numpy(), return_counts=True)
-    return pa.table({"text_hash": texts, "n_shared": counts})
+    totals = matches.group_by("text_hash", use_threads=False).aggregate([("count_all", "sum")])
+    return totals.rename_columns({"count_all_sum": "n_shared"})
 
 
 class _Candidates:
@@ -115,15 +115,16 @@ class _Candidates:
 
     def _shared_counts(self, texts: DataFrame) -> DataFrame:
         """How many of each text's tokens another row has too. Collisions and copies only raise the count."""
-        fields = {"key": np.uint32, "text_hash": np.int64}
-        join = PostingJoin(self.similarity.post, fields, _count_per_text, "text_hash long, n_shared long")
-        return join.run(texts, bucket_count(texts)).groupBy("text_hash").agg(F.sum("n_shared").alias("n_shared"))
+        places, schema = {"text_hash": np.int64}, "text_hash long, n_shared long"
+        join = PostingJoin(self.similarity.post, np.uint32, places, _count_per_text, schema)
+        return join.run(texts, bucket_count(texts))
 
     def _measured(self, texts: DataFrame, shared_counts: DataFrame) -> DataFrame:
         measure = per_chunk(self.similarity.measure, "size long, tokens array<long>", "text", "n_shared")
         sized = with_fields(texts.join(shared_counts, "text_hash", "left"), measure).drop("text", "n_shared")
         digests = {name: F.xxhash64(F.lit(name), "tokens") for name in DIGEST}
-        return sized.withColumn("tokens", F.sort_array("tokens")).withColumns(digests | {"may_link": F.size("tokens") > 0})
+        ordered = sized.withColumn("tokens", F.sort_array("tokens"))
+        return ordered.withColumns(digests | {"may_link": F.size("tokens") > 0})
 
     def _distinct_sets(self) -> DataFrame:
         copies = self.documents.where("may_link").groupBy(*DIGEST, "size")

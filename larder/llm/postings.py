@@ -2,7 +2,7 @@
 
 A row per posting would cost several times the size of the corpus. Each task therefore packs its postings
 into one row of binary columns per hash bucket, and Spark shuffles those. The number of buckets follows the
-size of the corpus, so a bucket always fits in a task.
+size of the corpus, so a bucket always fits in a task. Matches travel back to their documents in the same way.
 
 The join never forms pairs: it only tells which postings have a partner. A posting that has one in its own
 chunk is settled there and sent to any bucket, so a hot fragment reaches its own bucket once per chunk.
@@ -10,6 +10,7 @@ chunk is settled there and sent to any bucket, so a hot fragment reaches its own
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import as_binaries, flat_bytes, offsets_of, repeats_among, row_slices
+from larder.llm.arrays import as_binaries, flat_bytes, offsets_of, repeats_among, row_slices, scramble
 from larder.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
@@ -47,47 +48,69 @@ def bucket_count(documents: DataFrame) -> int:
     return partitions * (1 + text_bytes // (TEXT_BYTES_PER_BUCKET * partitions))
 
 
+def _packed(fields: Fields, targets: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row for each bucket that ``targets`` name, with its part of every field as a binary."""
+    targets = (targets % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(targets, kind="stable")
+    present, sizes = np.unique(targets[order], return_counts=True)
+    parts = {name: as_binaries(values[order], offsets_of(sizes)) for name, values in fields.items()}
+    return pa.record_batch({"bucket": present.astype(np.int32)} | parts)
+
+
+def _packed_schema(kinds: dict[str, type]) -> str:
+    return ", ".join(["bucket int", *(f"{name} binary" for name in kinds)])
+
+
+def _per_bucket(
+    packed: DataFrame, kinds: dict[str, type], function: Callable[[Fields], pa.Table], schema: str
+) -> DataFrame:
+    """Shuffle packed rows and apply a function to the fields of each whole bucket."""
+
+    def unpacked(bucket: pa.Table) -> pa.Table:
+        return function({name: flat_bytes(bucket[name].combine_chunks())[0].view(kind) for name, kind in kinds.items()})
+
+    dealt = packed.repartitionById(shuffle_partitions(packed.sparkSession), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(unpacked, schema)
+
+
 @dataclass(frozen=True)
 class PostingJoin:
     """What to post and what to report.
 
     ``post`` maps a chunk of rows to a 64-bit hash of each fragment, whose high half picks the bucket, and to
-    the arrays named in ``fields``. The first of those, ``key``, tells fragments apart within a bucket; the
-    others say where the fragment stands. A posting matches if another has its key or, with ``later_only``,
-    if such a posting comes earlier in the order of those fields. ``report`` condenses a bucket's matches.
+    fields: a ``key`` that tells fragments apart within a bucket, then those of ``places``, which say where the
+    fragment stands. A posting matches if another has its key or, with ``later_only``, if such a posting has an
+    earlier place. ``report`` gets all matched places of some documents, each with its ``count_all`` of matches.
     """
 
     post: Callable[[pa.RecordBatch], tuple[np.ndarray, Fields]]
-    fields: dict[str, type]
+    key_type: type
+    places: dict[str, type]
     report: Callable[[pa.Table], pa.Table]
     report_schema: str
     later_only: bool = False
 
     def run(self, texts: DataFrame, buckets: int) -> DataFrame:
-        """The reports of all buckets, for rows of ``keyed_texts``."""
-        columns = ", ".join(f"{name} binary" for name in (*self.fields, "matched"))
+        """The reports on all documents with a match, for rows of ``keyed_texts``."""
+        outward = {"key": self.key_type, **self.places, "matched": bool}
+        homeward = {**self.places, "count_all": np.int64}
         # Sorting makes a retried task cut the same chunks, and so send every posting the same way again.
         ordered = texts.sortWithinPartitions("rank", "text_hash")
-        packed = ordered.mapInArrow(lambda batches: self._send(batches, buckets), f"bucket int, {columns}")
-        grouped = packed.repartitionById(shuffle_partitions(texts.sparkSession), "bucket").groupBy("bucket")
-        return grouped.applyInArrow(lambda bucket: self._resolve(bucket), self.report_schema)
+        postings = ordered.mapInArrow(lambda batches: self._send(batches, outward, buckets), _packed_schema(outward))
+        matches = _per_bucket(postings, outward, partial(self._resolve, buckets), _packed_schema(homeward))
+        return _per_bucket(matches, homeward, lambda fields: self.report(pa.table(fields)), self.report_schema)
 
-    def _send(self, batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    def _send(self, batches: Iterator[pa.RecordBatch], kinds: dict, buckets: int) -> Iterator[pa.RecordBatch]:
         anywhere = np.random.default_rng(TaskContext.get().partitionId())
         for chunk in (batch[rows] for batch in batches for rows in row_slices(batch["text"])):
             hashes, fields = self.post(chunk)
-            matched, surplus = self._match(fields | {"key": hashes})
-            fields = {name: fields[name].astype(kind) for name, kind in self.fields.items()} | {"matched": matched}
-            fields["key"][surplus] = 0
+            fields["matched"], surplus = self._match(fields | {"key": hashes})
+            fields["key"] = np.where(surplus, 0, fields["key"])
             targets = hashes >> 32
             targets[surplus] = anywhere.integers(buckets) + np.arange(surplus.sum()) // SETTLED_PER_BUCKET
-            targets = (targets % buckets).astype(np.min_scalar_type(buckets))
-
-            order = np.argsort(targets, kind="stable")
-            order = order[(matched | ~surplus)[order]]
-            present, sizes = np.unique(targets[order], return_counts=True)
-            packed = {name: as_binaries(values[order], offsets_of(sizes)) for name, values in fields.items()}
-            yield pa.record_batch({"bucket": present.astype(np.int32)} | packed)
+            needed = fields["matched"] | ~surplus
+            sent = {name: fields[name][needed].astype(kind) for name, kind in kinds.items()}
+            yield _packed(sent, targets[needed], buckets)
 
     def _match(self, fields: Fields) -> tuple[np.ndarray, np.ndarray]:
         """Masks of the postings that match, and of those that no posting elsewhere needs to meet."""
@@ -95,18 +118,19 @@ class PostingJoin:
         if not self.later_only or not repeated.any():
             return repeated, surplus
         order = np.flatnonzero(repeated)
-        order = order[np.lexsort([values[order] for values in reversed(fields.values())])]
+        order = order[np.lexsort([fields[name][order] for name in reversed(["key", *self.places])])]
         keys = fields["key"][order]
         opens = np.concatenate([[True], keys[1:] != keys[:-1]])
         earliest = order[opens][opens.cumsum() - 1]
         surplus[order] = ~opens
-        repeated[order] = np.any([values[order] != values[earliest] for values in fields.values()], axis=0)
+        repeated[order] = np.any([fields[name][order] != fields[name][earliest] for name in self.places], axis=0)
         return repeated, surplus
 
-    def _resolve(self, bucket: pa.Table) -> pa.Table:
-        def unpacked(name: str, kind: type) -> np.ndarray:
-            return flat_bytes(bucket[name].combine_chunks())[0].view(kind)
-
-        fields = {name: unpacked(name, kind) for name, kind in self.fields.items()}
-        matched = unpacked("matched", bool) | self._match(fields)[0]
-        return self.report(pa.table({name: values[matched] for name, values in fields.items()}))
+    def _resolve(self, buckets: int, fields: Fields) -> pa.Table:
+        """Count a bucket's matches by place, and address the counts to their documents."""
+        matched = fields["matched"] | self._match(fields)[0]
+        places = pa.table({name: fields[name][matched] for name in self.places})
+        counted = places.group_by(list(self.places), use_threads=False).aggregate([([], "count_all")])
+        counts = {name: counted[name].to_numpy() for name in counted.column_names}
+        homes = scramble(counts["text_hash"] + counts.get("rank", 0))
+        return pa.table(_packed(counts, homes, buckets))

@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from larder.llm.arrays import Words, as_binaries, offsets_of, per_chunk, run_hashes, struct_of
 from larder.llm.columns import look_up, spare_name, with_fields
@@ -47,13 +46,13 @@ def remove_repeats(documents: DataFrame, min_words: int = 20, anchor_words: int
     if not 1 <= anchor_words <= min_words:
         raise ValueError("An anchor must have at least one word and fit in a window")
     search = _Search(min_words, anchor_words)
-    seeding = PostingJoin(search.anchors, {"key": np.uint32} | PLACE_FIELDS, _places, PLACES_SCHEMA)
-    extending = PostingJoin(search.extensions, {"key": np.uint64} | PLACE_FIELDS, _places, PLACES_SCHEMA, True)
+    seeding = PostingJoin(search.anchors, np.uint32, PLACE_FIELDS, _places, PLACES_SCHEMA)
+    extending = PostingJoin(search.extensions, np.uint64, PLACE_FIELDS, _places, PLACES_SCHEMA, later_only=True)
 
     texts, buckets = keyed_texts(documents), bucket_count(documents)
     with working_tables(documents.sparkSession, "seeds") as store:
-        seeds = store(_per_document(seeding.run(texts, buckets)))
-        repeats = materialize(_per_document(extending.run(texts.join(seeds, ["rank", "text_hash"]), buckets)), "repeats")
+        seeds = store(seeding.run(texts, buckets))
+        repeats = materialize(extending.run(texts.join(seeds, ["rank", "text_hash"]), buckets), "repeats")
 
     starts = spare_name(documents, "starts")
     marked = look_up(documents, document_key(), repeats.withColumnRenamed("starts", starts))
@@ -65,12 +64,6 @@ def _places(matches: pa.Table) -> pa.Table:
     return places.rename_columns({"start_list": "starts"})
 
 
-def _per_document(places: DataFrame) -> DataFrame:
-    """Gather each document's word positions, of which it has at most as many as words."""
-    starts = F.array_distinct(F.flatten(F.collect_set("starts")))
-    return places.groupBy("rank", "text_hash").agg(starts.alias("starts"))
-
-
 def _word_numbers(words: Words, starts: pa.ListArray) -> np.ndarray:
     """Each text's own word positions as word numbers of the chunk."""
     return starts.flatten().to_numpy() + np.repeat(words.firsts[:-1], starts.value_lengths().fill_null(0).to_numpy())

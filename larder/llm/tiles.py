@@ -24,8 +24,9 @@ TOKENS_PER_PRODUCT = 4096
 
 
 def links_within_stars(members: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
-    """Linked pairs of classes, as ``node`` > ``parent``, among rows of ``pivot``, ``set_id``, ``size`` and ``class_id``.
+    """Linked pairs of classes, as ``node`` > ``parent``.
 
+    ``members`` has a ``pivot``, ``set_id``, ``size`` and ``class_id``; ``sets`` has each set's ``tokens``.
     With ``spanning``, a tile reports only as many pairs as it takes to connect the same classes.
     """
 
