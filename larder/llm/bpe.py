@@ -12,7 +12,7 @@ Normalizing and splitting into pieces are left to the tokenizer file's own compo
 import json
 import re
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from math import inf
 
 import ahocorasick
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from larder.llm.arrays import as_binaries, flat_bytes, offsets_of, per_chunk, struct_of
 from larder.llm.columns import with_fields
-from larder.llm.segments import ID_TYPE, SegmentCache, once_per_worker, plain_tokenizer, read_tokenizer
+from larder.llm.segments import ID_TYPE, SegmentCache, once_per_worker, plain_tokenizer, read_tokenizer, usable_closers
 from larder.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -35,7 +35,9 @@ BYTE_OF_SYMBOL = {chr(byte): byte for byte in VISIBLE_BYTES} | {
 }
 # Stands for the end-of-word suffix in the automaton; it is no byte-level symbol.
 WORD_END = " "
+# With the automaton, these keep a worker to about 350 MB.
 CACHED_PAIRS = 2**18
+CACHED_SEGMENTS = 500_000
 
 
 def encode_documents(documents: DataFrame, tokenizer_path: str, with_decoded: bool = False) -> DataFrame:
@@ -157,7 +159,7 @@ class Codec:
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._around_added = re.compile(f"({longest_first or '(?!)'})").split
-        self._cache = SegmentCache(lambda segments: map(self._encode_segment, segments))
+        self._cache = SegmentCache(partial(map, self._encode_segment), usable_closers(tokenizer), CACHED_SEGMENTS)
 
         # Without a decoder the library joins the tokens' names by spaces.
         names = {token: name for name, token in (model["vocab"] | self._added).items()}

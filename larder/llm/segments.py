@@ -4,6 +4,7 @@ Token ids travel as binary columns of little-endian unsigned 32-bit integers, as
 """
 
 import os
+import struct
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 from typing import TypeVar
@@ -19,13 +20,17 @@ from larder.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
-CACHED_SEGMENTS = 600_000
+CACHED_SEGMENTS = 1_000_000
+# Segments of more characters and ids than this hardly ever come again, so they are encoded but not remembered.
+LONGEST_CACHED = 32
 MAX_TOKENIZER_BYTES = 128 * 2**20
 # The bytes with which a white-space character can begin in UTF-8.
 SPACE_LEADS = [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]
-PROBE_SEGMENTS = ("It's", " 12,5°C ", " in\n\n", " New", " York's", " 'café'", " ...", " of\t", " the", " 漢字   ")
+WORD_CLOSERS = b".,\n"
+PROBE_TEXT = "It's 12,5°C  in\n\n New York's 'café', e.g. one.\nOr two ... of\t the 漢字   "
 
 Built = TypeVar("Built")
+SegmentEncoder = Callable[[Sequence[str]], Iterable[Sequence[int]]]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,16 +43,22 @@ def read_tokenizer(path: str) -> str:
     if Path(path).stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{path} is too large to send to every worker")
     definition = Path(path).read_text(encoding="utf-8")
-    tokenizer = plain_tokenizer(definition)
+    usable_closers(plain_tokenizer(definition))
+    return definition
+
+
+def usable_closers(tokenizer: Tokenizer) -> bytes:
+    """The characters besides the space before which a word can be cut off without changing this tokenizer's ids."""
 
     def ids_of(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    added = tokenizer.get_added_tokens_decoder().values()
-    spans_words = any(" " in token.content or token.lstrip or token.rstrip for token in added)
-    if spans_words or ids_of("".join(PROBE_SEGMENTS)) != [token for part in PROBE_SEGMENTS for token in ids_of(part)]:
-        raise ValueError(f"{path} does not encode words independently of their neighbours")
-    return definition
+    probe = PROBE_TEXT + "".join(f"a  {token.content}  b" for token in tokenizer.get_added_tokens_decoder().values())
+    for closers in (WORD_CLOSERS, b""):
+        by_segment, _ = SegmentCache(lambda segments: map(ids_of, segments), closers).encode(pa.array([probe]))
+        if by_segment.tolist() == ids_of(probe):
+            return closers
+    raise ValueError("The tokenizer does not encode words independently of their neighbours")
 
 
 def plain_tokenizer(definition: str) -> Tokenizer:
@@ -71,38 +82,48 @@ def once_per_worker(spark: SparkSession, build: Callable[[str], Built], definiti
     return built
 
 
+def _cuts(data: np.ndarray, offsets: np.ndarray, closers: bytes) -> np.ndarray:
+    """Where texts part into segments: before a word's space, and between a word and what closes it."""
+    spaces = np.flatnonzero(data[:-1] == 0x20)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces] = np.isin(data[spaces + 1], SPACE_LEADS, invert=True)
+    is_cut[offsets - 1] = False
+    for closer in closers:
+        places = np.flatnonzero(data == closer)
+        is_cut[places] = (data[places - 1] >= ord("a")) & (data[places - 1] <= ord("z"))
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)
+
+
 class SegmentCache:
-    """Encodes texts by cutting them before the space of each word and remembering the segments' ids.
+    """Encodes texts by cutting them where no token can span, and remembering the ids of the segments.
 
-    When the cache is full it forgets its newer half: the segments met first are mostly the frequent ones.
+    When the cache is full it forgets its newest entries: the segments met first are mostly the frequent ones.
     """
 
-    def __init__(self, encode: Callable[[Sequence[str]], Iterable[Sequence[int]]], capacity: int = CACHED_SEGMENTS):
-        self._encode, self._capacity = encode, capacity
-        self._segments = pa.array([], pa.string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+    def __init__(self, encode: SegmentEncoder, closers: bytes = b"", capacity: int = CACHED_SEGMENTS):
+        self._encode, self._closers, self._capacity = encode, closers, capacity
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets that divide them. Null is empty."""
         data, offsets = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = np.isin(data[spaces + 1], SPACE_LEADS, invert=True)
-        is_cut[offsets - 1] = False
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
-        if len(self._segments) > self._capacity or self._segments.nbytes > 32 * self._capacity:
-            keep = len(self._segments) // 2
-            self._segments, self._ids = self._segments[:keep], self._ids[:keep]
-        known = len(self._segments)
-        coded = pa.concat_arrays([self._segments, as_binaries(data, cuts).view(pa.string())]).dictionary_encode()
-        new = coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
-        new_ids = pa.array(self._encode(new), self._ids.type, size=len(new))
-        self._segments, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
-
-        encoded = self._ids.take(coded.indices[known:])
-        return encoded.values.to_numpy().astype(ID_TYPE, copy=False), encoded.offsets.to_numpy()[cuts.searchsorted(offsets)]
+        cuts = _cuts(data, offsets, self._closers)
+        coded = as_binaries(data, cuts).view(pa.string()).dictionary_encode()
+        distinct = self._packed_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        packed, ends = flat_bytes(pa.array(distinct, pa.large_binary()).take(coded.indices))
+        return packed.view(ID_TYPE), ends[cuts.searchsorted(offsets)] // ID_TYPE.itemsize
+
+    def _packed_ids(self, segments: list[str]) -> list[bytes]:
+        found = list(map(self._known.get, segments))
+        missing = [index for index, packed in enumerate(found) if packed is None]
+        while self._known and len(self._known) + len(missing) > self._capacity:
+            self._known.popitem()
+        for index, ids in zip(missing, self._encode([segments[index] for index in missing])):
+            found[index] = struct.pack(f"<{len(ids)}I", *ids)
+            if len(segments[index]) + len(ids) <= LONGEST_CACHED:
+                self._known[segments[index]] = found[index]
+        return found
 
 
 def id_array(token_ids: Column | str) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.arrays import as_binaries, offsets_of, row_slices
 from larder.llm.ordering import range_sorted
-from larder.llm.segments import ID_TYPE, SegmentCache, once_per_worker, plain_tokenizer, read_tokenizer
+from larder.llm.segments import ID_TYPE, SegmentCache, once_per_worker, plain_tokenizer, read_tokenizer, usable_closers
 from larder.llm.wavelet import WaveletMatrix
 from larder.session import ship_with_tasks
 
@@ -68,7 +68,7 @@ def _library_encoder(definition: str) -> SegmentCache:
             some = segments[first : first + SEGMENTS_PER_CALL]
             yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False))
 
-    return SegmentCache(encode)
+    return SegmentCache(encode, usable_closers(tokenizer))
 
 
 def _shard_rows(documents: Iterator[tuple[int | None, np.ndarray]], shard_tokens: int) -> Iterator[pa.RecordBatch]:
