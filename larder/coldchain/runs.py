@@ -135,8 +135,9 @@ def assign_dispatches(
 
     ``assignment`` says how the run was chosen. ``NEXT_DEPARTURE`` is the first run to start on the
     order's route within ``max_wait`` seconds of the dispatch scan. Failing that, ``UNDER_WAY`` is the
-    one that ends last of the runs then on the road, as when the scan was made late. Orders with ``NO_RUN``
-    or ``NO_ROUTE`` have no trip. Of two runs that start in the same second, the longer one is taken.
+    route's latest run if it had not ended yet, as when the scan was made late, or else the one that ends last
+    of the earlier runs still on the road. Orders with ``NO_RUN`` or ``NO_ROUTE`` have no trip. Of two runs
+    that start in the same second, the longer one is taken.
     """
     departures = latest_per_key(runs, ["route_code", "run_start"], ["run_end", VEHICLE])
     departures = with_close_neighbours(departures, ["route_code"], "run_start", "run_start", max_wait)
@@ -148,7 +149,7 @@ def assign_dispatches(
     matched = as_of_join(dispatches, _with_last_to_end(candidates), ["route_code"], "dispatch_utc")
 
     left_at = F.col("dispatch_utc")
-    chosen = F.when(left_at <= F.col("run_start"), F.struct(*RUN_COLUMNS)).otherwise(F.col("last_to_end"))
+    chosen = F.when(left_at <= F.col("run_end"), F.struct(*RUN_COLUMNS)).otherwise(F.col("last_to_end"))
     matched = matched.withColumns({name: chosen[name] for name in RUN_COLUMNS})
     carried = left_at <= F.col("run_end")
     assignment = (

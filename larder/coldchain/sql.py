@@ -128,7 +128,9 @@ WITH runs AS (
     GROUP BY 1, 2, session_no),
 choices AS (
     SELECT order_number, shipment.route_code, dispatch_utc,
-           ifnull(min(run_start) FILTER (run_start >= dispatch_utc), max([run_end, run_start])[2]) AS departure
+           coalesce(min(run_start) FILTER (run_start >= dispatch_utc),
+                    if(max([run_start, run_end])[2] >= dispatch_utc, max(run_start), NULL),
+                    max([run_end, run_start])[2]) AS departure
     FROM ({_DISPATCHED_ORDERS}) shipment
     LEFT JOIN runs ON shipment.route_code = runs.route_code AND run_start <= dispatch_utc + INTERVAL 3 HOUR
     GROUP BY 1, 2, 3)
