@@ -136,21 +136,33 @@ class _Candidates:
         postings = self.sets.select("set_id", "size", F.explode("tokens").alias("token"))
         frequencies = postings.groupBy("token").count().where("count > 1")
         counted = join_per_key(postings, frequencies, ["token"]).groupBy("set_id", "size")
-        sets = counted.agg(F.collect_list(F.struct("token", "count")).alias("known"), F.sum("count").alias("company"))
+        sets = counted.agg(
+            F.collect_list(F.struct("token", "count")).alias("known"),
+            F.count("*").alias("n_shared"),
+            F.sum("count").alias("company"),
+        )
         signatures = per_chunk(self.similarity.signatures, "array<long>", "known.token", "known.count", "size")
-        return sets.where(self.similarity.reaches(F.size("known").cast("long"), F.col("size"))).select(
+        return sets.where(self.similarity.reaches(F.col("n_shared"), F.col("size"))).select(
             "set_id",
             "size",
+            "n_shared",
             F.col("known.token").alias("tokens"),
             signatures.alias("signatures"),
             ((F.col("company") + F.hash("set_id") / 2**32) / F.col("size")).alias("typicality"),
         )
 
     def _stars(self) -> DataFrame:
-        """Each set beside the pivots of its signatures. Any two sets that link meet in some pivot's star."""
-        postings = self.indexed.select("set_id", "size", "typicality", F.explode("signatures").alias("signature"))
-        pivots = postings.groupBy("signature").agg(F.max(F.struct("typicality", "set_id"))["set_id"].alias("pivot"))
-        stars = join_per_key(postings, pivots, ["signature"]).where("set_id != pivot")
+        """Each set beside the pivots of its signatures. Any two sets that link meet in some pivot's star.
+
+        A set stays out if its shared tokens would not do even for the signature's smallest set. That keeps
+        pages of one template with too much text of their own from being compared at all.
+        """
+        postings = self.indexed.withColumn("signature", F.explode("signatures"))
+        pivots = postings.groupBy("signature").agg(
+            F.max(F.struct("typicality", "set_id"))["set_id"].alias("pivot"), F.min("size").alias("least_size")
+        )
+        within_reach = self.similarity.links(F.col("n_shared"), F.col("size"), F.col("least_size"))
+        stars = join_per_key(postings, pivots, ["signature"]).where(within_reach).where("set_id != pivot")
         return stars.select("pivot", "set_id", "size").distinct()
 
     def links_to_pivots(self) -> DataFrame:

@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 
 from larder.llm import tiles
-from larder.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similarity_join
+from larder.llm.jaccard import _Candidates, drop_near_duplicates, near_duplicate_classes, similarity_join
 from larder.llm.prefixes import Similarity
 from larder.llm.queries import near_duplicate_components
+from larder.session import working_tables
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, all_links, components, corpus, documents, numbered_words, shingles
 from tests.support import rows_of
@@ -111,6 +112,13 @@ def test_one_of_a_large_group_stays_with_its_columns(spark):
     support.assert_columns_untouched(kept)
 
 
+def test_pages_that_share_only_a_template_are_never_compared(spark):
+    pages = [f"{numbered_words('template', 84)} {numbered_words(f'own{page}x', 20)}" for page in range(50)]
+    with working_tables(spark, "candidates") as store:
+        candidates = _Candidates(corpus(spark, pages), Similarity(), store)
+        assert (candidates.indexed.count(), candidates.stars.count()) == (50, 0)
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(corpus(spark, [])).isEmpty()
 
