@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from larder.sales.lines import BUSINESS_KEY
 from larder.sources.filesystem import Folder
-from larder.sources.inventory import audit_files, is_hidden, list_files, partition_date, unreadable_files
+from larder.sources.inventory import audit_files, is_unfinished, list_files, partition_date
 from larder.sources.journal import on_dates
-from larder.sources.landing import read_feed
+from larder.sources.landing import read_audited, read_feed
 from larder.sources.publish import COMPRESSION
 from larder.sources.tables import POS
 
@@ -23,7 +23,7 @@ WAVE_BYTES = 2**40
 
 DAY = POS.partition_column
 # What the two folders are called in a file inventory.
-LANDED, COMPACTED = "landed", "compacted"
+LANDED, COMPACTED = POS.name, "compacted"
 
 
 class CompactionError(RuntimeError):
@@ -45,16 +45,16 @@ def compact_pos(
     Folder(spark, target_dir).require_replaceable(DAY)
 
     inventory = audit_files(list_files(spark, {LANDED: source_dir, COMPACTED: target_dir}))
-    if damaged := unreadable_files(inventory, LANDED):
-        log.warning("Leaving out %d unreadable files, such as %s", len(damaged), damaged[0])
-    rows = read_feed(spark, source_dir, POS.schema, damaged)
+    if damaged := inventory.where((F.col("feed") == LANDED) & ~F.col("readable")).count():
+        log.warning("Leaving out %d unreadable files", damaged)
     pending = _compare(inventory).where("NOT (complete AND fresh)").orderBy(DAY).collect()
 
     Folder(spark, target_dir).create()
     for wave in _waves(pending, wave_bytes):
-        for spread in _clustered(rows, wave, file_bytes):
-            writer = spread.sortWithinPartitions(DAY, *BUSINESS_KEY).write.partitionBy(DAY).mode("overwrite")
-            writer.options(partitionOverwriteMode="dynamic", compression=COMPRESSION).parquet(target_dir)
+        files = inventory.withColumn(DAY, partition_date(DAY)).where(on_dates(DAY, [part[DAY] for part in wave]))
+        for spread in _clustered(read_audited(spark, source_dir, POS, files), wave, file_bytes):
+            writer = POS.conform(spread).sortWithinPartitions(DAY, *BUSINESS_KEY).write.partitionBy(DAY)
+            writer.options(partitionOverwriteMode="dynamic", compression=COMPRESSION).parquet(target_dir, "overwrite")
         log.info("Compacted %d partitions, up to %s", len(wave), wave[-1][DAY])
     return _verified_report(inventory.where(F.col("feed") == LANDED), target_dir)
 
@@ -77,7 +77,7 @@ def _verified_report(landed_files: DataFrame, target_dir: str) -> DataFrame:
 
 def _compare(inventory: DataFrame) -> DataFrame:
     """Each landed partition that has rows, beside its compacted counterpart."""
-    files = inventory.where(~is_hidden()).withColumn(DAY, partition_date(DAY))
+    files = inventory.where(~is_unfinished()).withColumn(DAY, partition_date(DAY))
     landed = F.col("feed") == LANDED
     same_rows = F.sum(F.when(landed, F.col("row_count"))) == F.sum(F.when(~landed, F.col("row_count")))
     newer = F.max(F.when(landed, F.col("modified_ns"))) <= F.min(F.when(~landed, F.col("modified_ns")))
@@ -113,6 +113,5 @@ def _clustered(rows: DataFrame, partitions: Sequence[Row], file_bytes: int) -> I
         yield rows.where(on_dates(DAY, small)).repartition(rows.sparkSession.sparkContext.defaultParallelism, DAY)
     if large := {partition[DAY]: partition.bytes for partition in partitions if partition.bytes > file_bytes}:
         # Files get disjoint key ranges. The landed file breaks ties, so a much-repeated key can be split.
-        by_file = rows.where(on_dates(DAY, large)).withColumn("_file", F.xxhash64("_metadata.file_path"))
         tasks = ceil(sum(large.values()) / file_bytes)
-        yield by_file.repartitionByRange(tasks, DAY, *BUSINESS_KEY, "_file").drop("_file")
+        yield rows.where(on_dates(DAY, large)).repartitionByRange(tasks, DAY, *BUSINESS_KEY, "relative_path")

@@ -27,10 +27,6 @@ class Folder:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._root).toString()
 
-    def uri_of(self, name: str) -> str:
-        """An entry's escaped URI, as Spark reports it in ``_metadata.file_path``."""
-        return self._new_path(f"{self.qualified()}/{name}").toUri().toString()
-
     def exists(self, name: str = "") -> bool:
         """Whether the folder itself, or the entry ``name`` in it, exists."""
         return self._fs.exists(self._entry(name))

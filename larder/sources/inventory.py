@@ -151,7 +151,7 @@ def is_unfinished() -> Column:
 def read_files(files: DataFrame, schema: StructType) -> DataFrame:
     """The rows of listed files, whatever their names, with their ``relative_path``. Absent columns are null.
 
-    Each task reads its own share of the list, which therefore never passes through the driver.
+    Each task reads its own share of the list, which is therefore never gathered in one place.
     """
     wanted = to_arrow_schema(schema).append(pa.field("relative_path", pa.string()))
 
@@ -175,12 +175,6 @@ def partition_date(column: str) -> Column:
     return F.regexp_extract("relative_path", f"^{column}=([^/]+)/", 1).try_cast("date")
 
 
-def unreadable_files(inventory: DataFrame, feed: str) -> list[str]:
-    """The relative paths that a scan of the feed must skip: a part of the list that planning it needs anyway."""
-    damaged = inventory.where((F.col("feed") == feed) & ~F.col("readable"))
-    return [file.relative_path for file in damaged.select("relative_path").collect()]
-
-
 def copy_files(inventory: DataFrame, target_dir: str) -> int:
     """Copy the listed files to ``target_dir/feed/relative_path`` and return how many were not there yet.
 

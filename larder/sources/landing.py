@@ -34,22 +34,15 @@ POS_NEW_COLUMNS = ("quantity_units", "uom", "loyalty_id")
 GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 
-def read_feed(spark: SparkSession, root: str, schema: str | None = None, skip: Sequence[str] = ()) -> DataFrame:
-    """Scan the Parquet files of a partitioned folder, except the relative paths in ``skip``.
+def read_feed(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """Scan the Parquet files of a partitioned folder.
 
-    Columns are matched by name, and the partition column comes from the folder names. Without a
-    ``schema``, those of the files are merged, which requires all of them to be readable.
-
-    Spark applies a filter on the file path while it plans the scan, so skipped files are never opened.
-    Damage in any other file still fails the job, which ``ignoreCorruptFiles`` would hide.
+    Columns are matched by name, and the partition column comes from the folder names. Without a ``schema``,
+    those of the files are merged. A damaged file fails the job, where ``ignoreCorruptFiles`` would hide it.
     """
     reader = spark.read.options(basePath=root, pathGlobFilter="*.parquet")
     with one_listing_task_per_core(spark):
-        rows = (reader.schema(schema) if schema else reader.option("mergeSchema", True)).parquet(root)
-    if not skip:
-        return rows
-    folder = Folder(spark, root)
-    return rows.where(~F.col("_metadata.file_path").isin([folder.uri_of(path) for path in skip]))
+        return (reader.schema(schema) if schema else reader.option("mergeSchema", True)).parquet(root)
 
 
 def read_audited(spark: SparkSession, root: str, table: Table, inventory: DataFrame) -> DataFrame:
