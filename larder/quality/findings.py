@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.measures import sum_or_zero
 from larder.operators.combine import side_by_side, union_all
-from larder.sales.lines import BUSINESS_KEY
+from larder.sales.lines import BUSINESS_KEY, clean_pos, is_valid_sale, with_eaches
+from larder.session import materialize
 from larder.sources.csv_files import export_csv
 from larder.sources.publish import publish_table
 from larder.sources.tables import POS, SCANS, TELEMETRY, Table
@@ -36,11 +37,26 @@ def check_duplicate_keys(raw: DataFrame, clean: DataFrame | None = None) -> Data
     Passing the ``clean`` table, which already has one row per key, saves a shuffle.
     """
     keys = raw.select(*BUSINESS_KEY).distinct() if clean is None else clean.select(*BUSINESS_KEY)
-    counts = side_by_side([raw.agg(F.count("*").alias("rows")), keys.dropna().agg(F.count("*").alias("keys"))])
+    return _surplus_finding(raw, keys.dropna().agg(F.count("*").alias("keys")))
+
+
+def _surplus_finding(raw: DataFrame, key_count: DataFrame) -> DataFrame:
+    counts = side_by_side([raw.agg(F.count("*").alias("rows")), key_count])
     surplus = counts.select((F.col("rows") - F.col("keys")).alias("actual"))
     return _rule_finding(surplus, "duplicate_pos_business_keys", POS, "Only the latest delivery of a till line counts")
 
 
+def check_till_lines(raw: DataFrame, conversions: DataFrame) -> DataFrame:
+    """The findings on duplicate keys and on unresolved cases together, from a single deduplication."""
+    has_key = F.col("txn_id").isNotNull() & F.col("txn_line_no").isNotNull()
+    counts = with_eaches(clean_pos(raw), conversions).agg(
+        F.count_if(has_key).alias("keys"),
+        F.sum(F.when(is_valid_sale(), F.col("unresolved_uom"))).alias("unresolved_uom"),
+    )
+    counts = materialize(counts, "till-counts")
+    return _surplus_finding(raw, counts.select("keys")).union(check_unresolved_uom(counts))
+
+
 def check_unresolved_uom(lines: DataFrame) -> DataFrame:
     """Sales lines in cases whose pack size is unknown."""
     unresolved = lines.agg(sum_or_zero("unresolved_uom").alias("actual"))

@@ -6,7 +6,7 @@ from larder.coldchain.queries import read_readings
 from larder.quality import findings, integrity, manifest, profiles
 from larder.sales.queries import read_lines_in_eaches
 from larder.session import new_folder
-from larder.sources.tables import CHANGE_LOGS, EVENT_FEEDS, MANIFEST, POS, SCANS, read_tables
+from larder.sources.tables import CONVERSIONS, CHANGE_LOGS, EVENT_FEEDS, MANIFEST, POS, SCANS, read_tables
 
 
 def check_partition_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +38,7 @@ def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | No
     """Publish the manifest findings and the four business-rule checks, as a table and as CSV."""
     report = findings.quality_report(
         check_partition_rows(spark, data_dir),
-        check_duplicate_keys(spark, data_dir),
-        check_unresolved_uom(spark, data_dir),
+        findings.check_till_lines(POS.read(spark, data_dir), CONVERSIONS.read(spark, data_dir)),
         check_null_temperature(spark, data_dir),
         check_incomplete_orders(spark, data_dir),
     )
