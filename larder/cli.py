@@ -61,9 +61,11 @@ def compact(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame
     return compaction.compact_pos(spark, source_dir, f"{output_dir}/{tables.POS.name}")
 
 
-def update_sales(spark: SparkSession, landing_dir: str, output_dir: str) -> None:
+def update_sales(spark: SparkSession, landing_dir: str, output_dir: str, start_from: str | None = None) -> None:
     """Load a landing zone's new till files into the clean table and the daily mart."""
     zone = LandingZone(spark, landing_dir)
+    if start_from:
+        incremental.start_from_refresh(start_from, zone.read(tables.CONVERSIONS), output_dir)
     incremental.refresh_sales(zone.read(tables.POS), zone.read(tables.CONVERSIONS), output_dir)
 
 
@@ -150,7 +152,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("profile-landing", profile_staging_views, "landing_dir")
     command("load-lookups", intake.load_lookups, *on_zone)
     command("compact", compact, *on_zone)
-    command("update-sales", update_sales, *on_zone)
+    updating = command("update-sales", update_sales, *on_zone)
+    updating.add_argument("--start-from", metavar="FOLDER", help="begin with the lines that a refresh published there")
     command("update-current", update_current, *on_zone, log=list(CHANGE_LOGS))
     command("update-cold-chain", update_cold_chain, *on_zone)
 

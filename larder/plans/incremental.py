@@ -1,13 +1,14 @@
 """Scheduled loads that read only the raw partitions and files that are new since their last run."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.clock import date_at
 from larder.masters import maintained as masters
 from larder.operators.changelog import CHANGE_TIME, SEQUENCE
 from larder.sales import maintained as sales
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 SALES_CUTOFFS = (date(2026, 3, 1), date(2026, 4, 28))
 ORDER_CUTOFFS = (date(2026, 1, 1), date(2026, 4, 1))
 
+FILES_READ = "_till_files_read"
 ORDER_COLUMNS = ("outlet_code", "warehouse_code", "route_code", "order_status", "order_value_gross", "source_system")
 
 
@@ -68,18 +70,42 @@ def load_new_rows(
     pending = dict(new.groupBy(column).agg(F.max("_modified")).collect())
     if pending or not journal.has(target.name):
         touched = target.stage(journal, prepare(new.drop("_modified")))
-        listing.write.mode("overwrite").parquet(_listing_path(journal, journal.last_run + 1))
-        modified = max([journal.state.get("modified", 0), *pending.values()])
-        journal.commit({"loaded": sorted(map(date.isoformat, loaded | pending.keys())), "modified": modified})
+        _commit(journal, listing, loaded | pending.keys(), max([journal.state.get("modified", 0), *pending.values()]))
         log.info("Loaded rows of %d raw partitions into %d of %s", len(pending), len(touched), target.name)
     return sorted(pending)
 
 
+def _commit(journal: Journal, listing: DataFrame, loaded: Iterable[date], modified: int) -> None:
+    listing.write.mode("overwrite").parquet(_listing_path(journal, journal.last_run + 1))
+    journal.commit({"loaded": sorted(map(date.isoformat, loaded)), "modified": modified})
+
+
 def _listing_path(journal: Journal, run_no: int) -> str:
     """Runs take turns with two folders, so one that stops early leaves its predecessor's listing intact."""
     return f"{journal.output_dir}/_journal/listing-{run_no % 2}"
 
 
+def note_files_read(raw: DataFrame, started: float, output_dir: str) -> None:
+    """Leave with a full refresh the till files that it read and when it started, for :func:`start_from_refresh`."""
+    files = _listing(raw, POS.partition_column).withColumn("started", F.lit(int(started * 10**6)))
+    publish_table(files, FILES_READ, output_dir)
+
+
+def start_from_refresh(published_dir: str, conversions: DataFrame, output_dir: str) -> None:
+    """Begin the incremental sales tables with the lines of a full refresh, so that its files are not read again.
+
+    Once ``output_dir`` has had a run, this does nothing.
+    """
+    spark = conversions.sparkSession
+    journal = Journal(spark, output_dir)
+    if journal.last_run:
+        return
+    clean, files = (read_published(spark, published_dir, name) for name in ("clean_pos", FILES_READ))
+    sales.sales_tables(conversions).stage(journal, clean.withColumn("business_date", date_at("event_ts_utc")))
+    days = clean.agg(F.collect_set(POS.partition_column)).first()[0]
+    _commit(journal, files.drop("started"), days, files.agg(F.max("started")).first()[0] or 0)
+
+
 def refresh_sales(raw: DataFrame, conversions: DataFrame, output_dir: str) -> list[date]:
     """Bring ``clean_pos`` and ``sales_daily`` up to date with the till feed; return the ingest dates loaded."""
     journal, target = Journal(raw.sparkSession, output_dir), sales.sales_tables(conversions)

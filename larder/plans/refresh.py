@@ -6,6 +6,7 @@ touched, and the CSV of the run summary is written last.
 """
 
 import logging
+import time
 from collections.abc import Mapping
 from functools import partial
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.coldchain.readings import clean_telemetry
 from larder.coldchain.trips import cold_chain_trips, excursion_monthly
 from larder.operators.changelog import current_state
+from larder.plans.incremental import note_files_read
 from larder.plans.intake import audit_extracts, audit_landing_zone
 from larder.quality import findings
 from larder.quality.integrity import require_valid_times
@@ -87,7 +89,9 @@ def rebuild(spark: SparkSession, inputs: tables.Inputs, arrival_findings: DataFr
         return published[name]
 
     def build_sales() -> None:
+        started = time.time()
         clean = publish("clean_pos", clean_pos(inputs[tables.POS]))
+        note_files_read(inputs[tables.POS], started, output_dir)
         lines = publish("sales_lines", sales_lines(clean, calendar, inputs[tables.CONVERSIONS]))
         daily = publish("sales_daily", sales_daily(lines, calendar))
         publish("finance_reconciliation", reconcile_finance(daily, inputs[tables.FINANCE_REPORT]))

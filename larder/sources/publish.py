@@ -55,7 +55,8 @@ def published_names(spark: SparkSession, output_dir: str) -> list[str]:
         entries = Folder(spark, f"{output_dir}/{name}").names()
         return any("=" in entry or entry.endswith(".parquet") for entry in entries)
 
-    return [name for name in Folder(spark, output_dir).names() if name.isidentifier() and is_table(name)]
+    names = Folder(spark, output_dir).names()
+    return [name for name in names if name.isidentifier() and not name.startswith("_") and is_table(name)]
 
 
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.coldchain.readings import clean_telemetry
 from larder.coldchain.trips import cold_chain_trips, excursion_rates
 from larder.plans import backfill, incremental, sql
+from larder.plans.refresh import full_refresh
 from larder.reporting.governed import Question, ask
 from larder.reporting.views import register_views
 from larder.sales.lines import trusted_lines, with_eaches
@@ -102,6 +103,18 @@ def test_a_catch_up_returns_the_mart_as_it_stands_after_later_arrivals(spark, tm
     assert rows_of(ask(spark, output, Question("gross_sales", by=("fiscal_quarter",)))) == [("Q4", 40.0)]
 
 
+def test_incremental_runs_continue_from_a_full_refresh(spark, conversions, tmp_path):
+    data = write_data_folder(spark, tmp_path / "data", {POS: table_of(spark, POS, *FIRST_SALES)})
+    published, output = str(tmp_path / "published"), str(tmp_path / "out")
+    full_refresh(spark, data, published)
+    arrivals = table_of(spark, POS, *CORRECTIONS, sale("straggler", 1, 1))
+    arrivals.coalesce(1).write.mode("append").parquet(f"{data}/{POS.file_name}")
+
+    incremental.start_from_refresh(published, conversions, output)
+    assert incremental.refresh_sales(POS.read(spark, data), conversions, output) == [january(1), january(9)]
+    assert_mart_is_current(spark, output, POS.read(spark, data), conversions)
+
+
 def test_the_journal_finds_its_last_run(spark, tmp_path):
     for run_no in range(10):
         journal = Journal(spark, str(tmp_path))
