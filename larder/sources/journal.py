@@ -11,7 +11,7 @@ An output folder has one writer at a time.
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 from itertools import count
@@ -72,10 +72,12 @@ class Journal:
         """Scan a table as the last run left it."""
         return _scan(self.spark, f"{self.output_dir}/{name}", self._record["schemas"][name])
 
-    def stage(self, name: str, rows: DataFrame, column: str, dates: Iterable[date | None]) -> DataFrame:
+    def stage(
+        self, name: str, rows: DataFrame, column: str, dates: Iterable[date | None], sort_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Set ``rows`` aside as the whole new content of some partitions, and return a scan of them.
 
-        A listed date for which there are no rows will be emptied.
+        A listed date for which there are no rows will be emptied. The new files are in ``sort_by`` order.
         """
         if not self.has(name) and Folder(self.spark, self.output_dir).exists(name):
             raise FileExistsError(f"{self.output_dir}/{name} belongs to another job; use a folder of its own")
@@ -85,6 +87,7 @@ class Journal:
         self._staged[name] = {
             "schema": rows.schema.jsonValue(),
             "column": column,
+            "sort_by": list(sort_by),
             "emptied": [day.isoformat() if day else NULL_PARTITION for day in dates if day not in filled],
         }
         return staged
@@ -110,11 +113,11 @@ class Journal:
         run_concurrently(self.spark, *[partial(self._overwrite, name, **change) for name, change in changes.items()])
         self._folder.write_text(_run_file(self.last_run, "done"), "")
 
-    def _overwrite(self, name: str, column: str, emptied: list[str]) -> None:
+    def _overwrite(self, name: str, column: str, emptied: list[str], sort_by: Sequence[str] = ()) -> None:
         path = f"{self.output_dir}/{name}"
         rows = _scan(self.spark, self._staging_path(name), self._record["schemas"][name])
         Folder(self.spark, path).create()
-        partitioned_writer(rows, column).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+        partitioned_writer(rows, column, sort_by).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
         for value in emptied:
             rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 

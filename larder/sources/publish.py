@@ -1,5 +1,7 @@
 """Published tables: plain zstd Parquet, one folder per table under an output folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,9 +16,10 @@ COMPRESSION = "zstd"
 PARTITION_COLUMNS = {"sales_lines": "business_date", "clean_telemetry": "dt"}
 
 
-def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+def partitioned_writer(rows: DataFrame, column: str, sort_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer of ``column=value`` folders with few, large files. A large partition is split over several tasks."""
-    return rows.hint("rebalance", column).write.partitionBy(column).option("compression", COMPRESSION)
+    spread = rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by)
+    return spread.write.partitionBy(column).option("compression", COMPRESSION)
 
 
 def write_partitioned(rows: DataFrame, path: str, column: str) -> None:

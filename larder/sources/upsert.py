@@ -1,10 +1,10 @@
 """Upserts into date-partitioned Parquet tables, shared by the incremental and the streaming jobs."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from larder.operators.combine import join_per_key
@@ -44,7 +44,7 @@ class UpsertTable:
                 touched |= self._dates_holding(stored.where(~on_dates(column, touched)), updates, arrivals)
             rows = stored.where(on_dates(column, touched)).unionByName(updates, allowMissingColumns=True)
 
-        merged = journal.stage(self.name, self.combine(rows), column, touched)
+        merged = journal.stage(self.name, self.combine(rows), column, touched, self.moving_key)
         for name, derive in self.derived.items():
             journal.stage(name, derive(merged), column, touched)
         return touched
@@ -52,12 +52,29 @@ class UpsertTable:
     def _dates_holding(self, stored: DataFrame, updates: DataFrame, arrivals: Sequence[Row]) -> set[date | None]:
         """The partitions in which updated keys are stored, however old.
 
-        Only key columns are read, and the updates' key range lets Parquet statistics skip most files.
+        Only key columns are read. Files are sorted by key, so Parquet statistics skip what lies outside the key
+        ranges of the updates' dates; one old correction does not drag in everything between it and today.
         """
         leading = F.col(self.moving_key[0])
-        in_range = leading.isNull()
-        if bounds := [bound for arrival in arrivals for bound in (arrival.low, arrival.high) if bound is not None]:
-            in_range |= leading.between(min(bounds), max(bounds))
+        spans = _merged((arrival.low, arrival.high) for arrival in arrivals if arrival.low is not None)
+        in_range = _any_of([leading.isNull(), *(leading.between(low, high) for low, high in spans)])
         keys = updates.select(*self.moving_key).distinct()
         replaced = join_per_key(stored.where(in_range), keys, self.moving_key, "left_semi")
         return {row[0] for row in replaced.select(self.partition_column).distinct().collect()}
+
+
+def _merged(spans: Iterable[tuple]) -> list[tuple]:
+    """Closed ranges, with those that overlap joined."""
+    merged = []
+    for low, high in sorted(spans):
+        if merged and low <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(high, merged[-1][1]))
+        else:
+            merged.append((low, high))
+    return merged
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A disjunction as a balanced tree, which stays shallow for any number of conditions."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]

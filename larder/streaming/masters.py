@@ -17,4 +17,4 @@ def start_current_table(changes: DataFrame, log: Table, output_dir: str, interva
 
 def read_current_table(spark: SparkSession, output_dir: str, log: Table) -> DataFrame:
     """The live records so far, each with the time and sequence number of its last change."""
-    return read_maintained(spark, output_dir, CURRENT_TABLES[log]).drop(OPERATION, log.partition_column, "change_week")
+    return read_maintained(spark, output_dir, CURRENT_TABLES[log]).drop(OPERATION, log.partition_column, "change_date")
