@@ -36,9 +36,15 @@ STAGING_NAMES = {
     PRODUCT_LOG: "stg_product_cdc",
     ORDER_LOG: "stg_order_cdc",
 }
-COLUMN_PROFILE = """named_struct(
-    'column_name', '{name}', 'row_count', count(*),
-    'null_count', count(*) - count(`{name}`), 'distinct_count', count(DISTINCT `{name}`))"""
+VIEW_PROFILE = """
+SELECT '{view}' AS view_name, key AS column_name, sum(times) AS row_count,
+       sum(if(value IS NULL, times, 0)) AS null_count, count(value) AS distinct_count
+FROM (SELECT key, value, count(*) AS times FROM (SELECT explode(map({cells})) FROM {view}) GROUP BY key, value
+      UNION ALL SELECT explode(array({names})), NULL, 0)
+GROUP BY key
+"""
+# Cells are compared as text. These keep an hour that a clock shows twice apart, and the two zeros together.
+COMPARABLE = {"timestamp": "unix_micros(`{}`)", "double": "`{}` + 0D"}
 
 
 def register_views(spark: SparkSession, output_dir: str) -> list[str]:
@@ -77,8 +83,9 @@ def profile_staging_views(spark: SparkSession, landing_dir: str) -> DataFrame:
     register_landing_views(spark, landing_dir)
 
     def profile(view: str) -> DataFrame:
-        columns = ", ".join(COLUMN_PROFILE.format(name=name) for name in spark.table(view).columns)
-        one_row = f"SELECT array({columns}) AS profiles FROM {view}"
-        return spark.sql(f"SELECT '{view}' AS view_name, inline(profiles) FROM ({one_row})")
+        columns = spark.table(view).dtypes
+        names = ", ".join(f"'{name}'" for name, _ in columns)
+        cells = ", ".join(f"'{name}', string({COMPARABLE.get(kind, '`{}`').format(name)})" for name, kind in columns)
+        return spark.sql(VIEW_PROFILE.format(view=view, cells=cells, names=names))
 
     return union_all(map(profile, STAGING_NAMES.values()))
