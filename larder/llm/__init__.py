@@ -1,6 +1,6 @@
 """Preparing text for language-model training: filtering, deduplication, mixing, tokenizing and sharding.
 
 Each operator is a function of DataFrames in a module of its own; ``queries`` runs them over a data folder.
-Documents are rows with a ``doc_id`` and a ``text``. Other columns are carried along, except that a column
-which an operator adds replaces an input column of the same name.
+Documents are rows with an integer ``doc_id`` and a ``text``. Other columns are carried along, except that a
+column which an operator adds replaces an input column of the same name.
 """

@@ -3,6 +3,7 @@
 A row per posting would cost several times the size of the corpus. Each task therefore packs its postings
 into one row of binary columns per hash bucket, and Spark shuffles those. The number of buckets follows the
 size of the corpus, so a bucket always fits in a task. Matches travel back to their documents in the same way.
+With more buckets a packed row holds fewer postings; from some terabytes of text on it holds about one.
 
 The join never forms pairs: it only tells which postings have a partner. A posting that has one in its own
 chunk is settled there and sent to any bucket, so a hot fragment reaches its own bucket once per chunk.
