@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.arrays import per_chunk
 from larder.llm.columns import spare_name, with_fields
-from larder.llm.postings import PostingJoin, bucket_count, document_key, keyed_texts
+from larder.llm.postings import PostingJoin, bucket_count, document_key, keyed_texts, run_join
 from larder.llm.prefixes import Similarity
 from larder.llm.tiles import links_within_stars
 from larder.operators.combine import join_per_key
@@ -117,7 +117,7 @@ class _Candidates:
         """How many of each text's tokens another row has too. Collisions and copies only raise the count."""
         places, schema = {"text_hash": np.int64}, "text_hash long, n_shared long"
         join = PostingJoin(self.similarity.post, np.uint32, places, _count_per_text, schema)
-        return join.run(texts, bucket_count(texts))
+        return run_join(join, texts, bucket_count(texts))
 
     def _measured(self, texts: DataFrame, shared_counts: DataFrame) -> DataFrame:
         measure = per_chunk(self.similarity.measure, "size long, tokens array<long>", "text", "n_shared")

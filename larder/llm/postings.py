@@ -76,7 +76,7 @@ def _per_bucket(
 
 @dataclass(frozen=True)
 class PostingJoin:
-    """What to post and what to report.
+    """What to post and what to report. It travels with the tasks, so it refers to nothing that needs a session.
 
     ``post`` maps a chunk of rows to a 64-bit hash of each fragment, whose high half picks the bucket, and to
     fields: a ``key`` that tells fragments apart within a bucket, then those of ``places``, which say where the
@@ -91,17 +91,8 @@ class PostingJoin:
     report_schema: str
     later_only: bool = False
 
-    def run(self, texts: DataFrame, buckets: int) -> DataFrame:
-        """The reports on all documents with a match, for rows of ``keyed_texts``."""
-        outward = {"key": self.key_type, **self.places, "matched": bool}
-        homeward = {**self.places, "count_all": np.int64}
-        # Sorting makes a retried task cut the same chunks, and so send every posting the same way again.
-        ordered = texts.sortWithinPartitions("rank", "text_hash")
-        postings = ordered.mapInArrow(lambda batches: self._send(batches, outward, buckets), _packed_schema(outward))
-        matches = _per_bucket(postings, outward, partial(self._resolve, buckets), _packed_schema(homeward))
-        return _per_bucket(matches, homeward, lambda fields: self.report(pa.table(fields)), self.report_schema)
-
-    def _send(self, batches: Iterator[pa.RecordBatch], kinds: dict, buckets: int) -> Iterator[pa.RecordBatch]:
+    def send(self, kinds: dict, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Post every chunk, settle what it can by itself, and pack the postings by bucket."""
         anywhere = np.random.default_rng(TaskContext.get().partitionId())
         for chunk in (batch[rows] for batch in batches for rows in row_slices(batch["text"])):
             hashes, fields = self.post(chunk)
@@ -127,7 +118,7 @@ class PostingJoin:
         repeated[order] = np.any([fields[name][order] != fields[name][earliest] for name in self.places], axis=0)
         return repeated, surplus
 
-    def _resolve(self, buckets: int, fields: Fields) -> pa.Table:
+    def resolve(self, buckets: int, fields: Fields) -> pa.Table:
         """Count a bucket's matches by place, and address the counts to their documents."""
         matched = fields["matched"] | self._match(fields)[0]
         places = pa.table({name: fields[name][matched] for name in self.places})
@@ -135,3 +126,14 @@ class PostingJoin:
         counts = {name: counted[name].to_numpy() for name in counted.column_names}
         homes = scramble(counts["text_hash"] + counts.get("rank", 0))
         return pa.table(_packed(counts, homes, buckets))
+
+
+def run_join(join: PostingJoin, texts: DataFrame, buckets: int) -> DataFrame:
+    """The reports on all documents with a match, for rows of ``keyed_texts``."""
+    outward = {"key": join.key_type, **join.places, "matched": bool}
+    homeward = {**join.places, "count_all": np.int64}
+    # Sorting makes a retried task cut the same chunks, and so send every posting the same way again.
+    ordered = texts.sortWithinPartitions("rank", "text_hash")
+    postings = ordered.mapInArrow(lambda batches: join.send(outward, buckets, batches), _packed_schema(outward))
+    matches = _per_bucket(postings, outward, partial(join.resolve, buckets), _packed_schema(homeward))
+    return _per_bucket(matches, homeward, lambda fields: join.report(pa.table(fields)), join.report_schema)

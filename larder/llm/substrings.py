@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from larder.llm.arrays import Words, as_binaries, offsets_of, per_chunk, run_hashes, struct_of
 from larder.llm.columns import look_up, spare_name, with_fields
-from larder.llm.postings import Fields, PostingJoin, bucket_count, document_key, keyed_texts
+from larder.llm.postings import Fields, PostingJoin, bucket_count, document_key, keyed_texts, run_join
 from larder.session import materialize, ship_with_tasks, working_tables
 
 ship_with_tasks(__name__)
@@ -51,8 +51,8 @@ def remove_repeats(documents: DataFrame, min_words: int = 20, anchor_words: int
 
     texts, buckets = keyed_texts(documents), bucket_count(documents)
     with working_tables(documents.sparkSession, "seeds") as store:
-        seeds = store(seeding.run(texts, buckets))
-        repeats = materialize(extending.run(texts.join(seeds, ["rank", "text_hash"]), buckets), "repeats")
+        seeds = store(run_join(seeding, texts, buckets))
+        repeats = materialize(run_join(extending, texts.join(seeds, ["rank", "text_hash"]), buckets), "repeats")
 
     starts = spare_name(documents, "starts")
     marked = look_up(documents, document_key(), repeats.withColumnRenamed("starts", starts))
