@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,18 +11,22 @@ from larder.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    """A local session in a zone with daylight saving, so that any reliance on the session zone shows."""
-    session = build_session(
-        "larder-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    """A local session in a zone with daylight saving, so that any reliance on the session zone shows.
+
+    It starts in an empty folder, so that its workers, like a cluster's, cannot import the library from here.
+    """
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session(
+            "larder-tests",
+            {
+                "spark.master": "local[*]",
+                "spark.driver.memory": "4g",
+                "spark.sql.shuffle.partitions": "8",
+                "spark.sql.session.timeZone": "America/Los_Angeles",
+                "spark.ui.showConsoleProgress": "false",
+            },
+        )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
