@@ -23,16 +23,19 @@ from pyspark.sql import DataFrame
 
 from larder.llm.arrays import as_binaries, flat_bytes, offsets_of, per_chunk, struct_of
 from larder.llm.columns import with_fields
-from larder.llm.segments import ID_TYPE, SegmentCache, once_per_worker, plain_tokenizer, read_tokenizer, usable_closers
+from larder.llm.segments import (
+    BYTE_OF_SYMBOL,
+    ID_TYPE,
+    SegmentCache,
+    once_per_worker,
+    plain_tokenizer,
+    read_tokenizer,
+    usable_closers,
+)
 from larder.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Byte-level vocabularies write these bytes as themselves, and the others, in order, from U+0100 on.
-VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-BYTE_OF_SYMBOL = {chr(byte): byte for byte in VISIBLE_BYTES} | {
-    chr(0x100 + index): byte for index, byte in enumerate(sorted(set(range(256)) - set(VISIBLE_BYTES)))
-}
 # Stands for the end-of-word suffix in the automaton; it is no byte-level symbol.
 WORD_END = " "
 # With the automaton, these keep a worker to about 350 MB.

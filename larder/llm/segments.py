@@ -3,7 +3,9 @@
 Token ids travel as binary columns of little-endian unsigned 32-bit integers, as a data loader reads them.
 """
 
+import codecs
 import os
+import re
 import struct
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
@@ -12,7 +14,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from larder.llm.arrays import as_binaries, flat_bytes, per_chunk
 from larder.session import ship_with_tasks
@@ -26,6 +28,14 @@ LONGEST_CACHED = 32
 MAX_TOKENIZER_BYTES = 128 * 2**20
 # The bytes with which a white-space character can begin in UTF-8.
 SPACE_LEADS = [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]
+# Byte-level vocabularies write these bytes as themselves, and the others, in order, from U+0100 on.
+VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_OF_SYMBOL = {chr(byte): byte for byte in VISIBLE_BYTES} | {
+    chr(0x100 + index): byte for index, byte in enumerate(sorted(set(range(256)) - set(VISIBLE_BYTES)))
+}
+SYMBOL_OF_BYTE = "".join(sorted(BYTE_OF_SYMBOL, key=BYTE_OF_SYMBOL.get))
+# The byte-level pre-tokenizer never splits a space and the Latin-1 letters that follow it.
+ONE_PIECE = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
 WORD_CLOSERS = b".,\n"
 PROBE_TEXT = "It's 12,5°C  in\n\n New York's 'café', e.g. one.\nOr two ... of\t the 漢字   "
 
@@ -126,6 +136,28 @@ class SegmentCache:
         return found
 
 
+def library_encoder(definition: str) -> SegmentCache:
+    """A cache in front of the ``tokenizers`` library.
+
+    Splitting costs the library more than encoding, so a word that is sure to be one piece goes straight to its model.
+    """
+    tokenizer = plain_tokenizer(definition)
+    tokenize_piece = tokenizer.model.tokenize
+    keeps_words_whole = (
+        tokenizer.normalizer is None
+        and isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
+        and not any(token.content.strip().isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    )
+
+    def ids_of(segment: str) -> list[int]:
+        if keeps_words_whole and ONE_PIECE.fullmatch(segment):
+            piece, _ = codecs.charmap_decode(segment.encode(), "strict", SYMBOL_OF_BYTE)
+            return [token.id for token in tokenize_piece(piece)]
+        return tokenizer.encode(segment, add_special_tokens=False).ids
+
+    return SegmentCache(lambda segments: map(ids_of, segments), usable_closers(tokenizer))
+
+
 def id_array(token_ids: Column | str) -> Column:
     """A binary column of ids as ``array<int>``; null has no ids."""
 

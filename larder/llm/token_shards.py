@@ -8,7 +8,6 @@ A shard records its place within the id range that its task wrote. Adding up the
 gives its place in the corpus, so writing takes one pass.
 """
 
-import os
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.arrays import as_binaries, offsets_of, row_slices
 from larder.llm.ordering import range_sorted
-from larder.llm.segments import ID_TYPE, SegmentCache, once_per_worker, plain_tokenizer, read_tokenizer, usable_closers
+from larder.llm.segments import ID_TYPE, library_encoder, once_per_worker, read_tokenizer
 from larder.llm.wavelet import WaveletMatrix
 from larder.session import ship_with_tasks
 
@@ -30,7 +29,6 @@ ship_with_tasks(__name__)
 
 SHARD_SCHEMA = "part int, begin long, end long, doc_ids array<long>, doc_lengths array<long>, planes binary"
 SHARD_TOKENS = 2**22
-SEGMENTS_PER_CALL = 2048
 
 
 def write_token_shards(
@@ -44,7 +42,7 @@ def write_token_shards(
     """
     if not 0 <= end_id < 2**32 or shard_tokens < 1:
         raise ValueError("The end id must be an unsigned 32-bit integer, and a shard must hold a token")
-    encoder = once_per_worker(documents.sparkSession, _library_encoder, read_tokenizer(tokenizer_path))
+    encoder = once_per_worker(documents.sparkSession, library_encoder, read_tokenizer(tokenizer_path))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         for chunk in (batch[rows] for batch in batches for rows in row_slices(batch["text"])):
@@ -58,19 +56,6 @@ def write_token_shards(
     return TokenShards(documents.sparkSession, path)
 
 
-def _library_encoder(definition: str) -> SegmentCache:
-    # Spark already gives every core a task.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = plain_tokenizer(definition)
-
-    def encode(segments: Sequence[str]) -> Iterator[list[int]]:
-        for first in range(0, len(segments), SEGMENTS_PER_CALL):
-            some = segments[first : first + SEGMENTS_PER_CALL]
-            yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False))
-
-    return SegmentCache(encode, usable_closers(tokenizer))
-
-
 def _shard_rows(documents: Iterator[tuple[int | None, np.ndarray]], shard_tokens: int) -> Iterator[pa.RecordBatch]:
     end = 0
     while True:

@@ -10,9 +10,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models
 
-from larder.llm.bpe import BYTE_OF_SYMBOL, PrefixEncoder, decode_documents, encode_documents
+from larder.llm.bpe import PrefixEncoder, decode_documents, encode_documents
 from larder.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, encoded_documents
-from larder.llm.segments import SegmentCache, id_array, tokenizer_file
+from larder.llm.segments import BYTE_OF_SYMBOL, SegmentCache, id_array, library_encoder, tokenizer_file
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, corpus, documents, packed
 from tests.support import frame, rows_of
@@ -38,6 +38,16 @@ def test_ids_and_decoded_texts_are_the_librarys(spark, name):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_the_library_gives_the_same_ids_through_the_cache(name):
+    library, draw = Tokenizer.from_file(tokenizer_file(name)), random.Random(3)
+    latin = [" ".join("".join(map(chr, draw.choices(range(0x41, 0x100), k=2))) for _ in range(20_000))]
+    texts = [*ODD_TEXTS, *scrambled_texts(1500), *latin]
+    ids, offsets = library_encoder(library.to_str()).encode(pa.array(texts))
+    for text, begin, end in zip(texts, offsets, offsets[1:]):
+        assert ids[begin:end].tolist() == library.encode(text or "", add_special_tokens=False).ids
+
+
 def test_every_short_string_under_random_merge_lists():
     for seed in range(40):
         draw, tokens, merges = random.Random(seed), ["a", "b"], []
