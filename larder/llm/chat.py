@@ -4,7 +4,8 @@ A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``. Prefix sums of th
 conversation into spans of whole turns. Each span becomes a window that opens with the system turn and the
 last turns of the span before it. Those repeated turns are context only, so every target is learned once.
 
-Windows are planned on rows without text, and nothing ever holds a whole conversation.
+Windows are planned on rows without text, and no row ever holds a whole conversation. The texts are then
+shuffled once, by conversation; one that outweighs a task's fair share is spread over tasks window by window.
 """
 
 import re
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from larder.llm.columns import or_empty
 from larder.llm.ordering import with_running_totals
 from larder.operators.combine import join_per_key
-from larder.session import materialize
+from larder.operators.latest import latest_per_key
+from larder.session import materialize, shuffle_partitions, working_tables
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -23,6 +25,8 @@ TURN_END = "<|im_end|>\n"
 TEMPLATE_TOKENS = 5
 # Stands in for a tokenizer: up to four letters or digits, or any other visible character.
 ESTIMATED_TOKEN = r"[\p{L}\p{N}]{1,4}|\S"
+# ``row`` is a turn's number with a hash of its role and text, so every scan of the input finds the same keys.
+TURN_KEY = ("conv_id", "row")
 
 
 def escape(text: Column) -> Column:
@@ -45,9 +49,10 @@ def format_windows(
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per window.
 
     The result has ``conv_id``, ``first_turn`` (how many turns precede its new ones), ``n_repeated`` (how many
-    turns it repeats at its start), ``n_tokens``, ``text`` and ``loss_spans``: the ``start``, from 0, and
-    ``length`` in code points of each new text of ``target_role``. ``text_tokens`` is an expression for a
-    row's token count; without it, or where it is null, the count is estimated.
+    turns it repeats at its start), ``is_last`` (whether it ends its conversation), ``n_tokens``, ``text`` and
+    ``loss_spans``: the ``start``, from 0, and ``length`` in code points of each new text of ``target_role``.
+    ``text_tokens`` is an expression for a row's token count; without it, or where it is null, the count is
+    estimated.
 
     The retained system turn is a conversation's first turn, if it has that role. No text is ever cut: a turn
     that does not fit beside the system turn gets a window of its own with ``n_tokens`` above ``max_tokens``.
@@ -57,31 +62,50 @@ def format_windows(
     """
     if not 0 <= history_tokens < max_tokens:
         raise ValueError("The history must be shorter than the window")
-    text = or_empty("text")
+    spark, role, text = conversations.sparkSession, or_empty("role"), or_empty("text")
     tokens = F.coalesce(F.lit(text_tokens), F.regexp_count(text, F.lit(ESTIMATED_TOKEN)))
     turns = conversations.select(
         "conv_id",
-        "turn",
-        or_empty("role").alias("role"),
-        F.concat(F.rpad(text, 16, "\0"), F.md5(text)).alias("tie"),
+        F.struct("turn", F.xxhash64(role, text).alias("digest")).alias("row"),
+        role.alias("role"),
+        F.left(text, F.lit(16)).alias("opening"),
         (F.greatest(tokens.cast("long"), F.lit(0)) + TEMPLATE_TOKENS).alias("tokens"),
-        escape(text).alias("body"),
-        F.monotonically_increasing_id().alias("row"),
+        F.struct(role.alias("role"), escape(text).alias("body")).alias("content"),
     )
-    turns = materialize(turns, "turns")
-    spans = _spans(_with_prefix_sums(turns.drop("body")), max_tokens, history_tokens)
-    members = _window_members(spans, max_tokens, history_tokens)
-    return _rendered(members.join(turns.select("row", "role", "body", "tokens"), "row"), target_role)
+    with working_tables(spark, "chat") as store:
+        sizes = store(turns.drop("content"))
+        summaries = store(_summaries(sizes))
+        fair_share = (summaries.agg(F.sum("all_tokens")).first()[0] or 0) // shuffle_partitions(spark)
+        heavy = materialize(summaries.where(F.col("all_tokens") > fair_share).select("conv_id"), "heavy")
+        spans = _spans(join_per_key(_with_prefix_sums(sizes), summaries, ["conv_id"]), max_tokens, history_tokens)
+        members = materialize(_window_members(store(spans), max_tokens, history_tokens), "window-members")
+
+    def share(how: str) -> list[DataFrame]:
+        # Fewer conversations than there are shuffle partitions can exceed the fair share.
+        sides = members, turns.select(*TURN_KEY, "content")
+        return [join_per_key(side, F.broadcast(heavy), ["conv_id"], how) for side in sides]
+
+    together, spread = _filled_by_conversation(*share("left_anti")), _filled_by_turn(*share("left_semi"))
+    return _rendered(together, target_role).union(_rendered(spread, target_role))
+
+
+def _turn_order() -> list[Column]:
+    return [F.col("row.turn").isNull(), *map(F.col, ("row.turn", "role", "opening", "row.digest", "tokens"))]
+
+
+def _summaries(turns: DataFrame) -> DataFrame:
+    """Each conversation's ``all_tokens``, and the ``system_row`` and ``system_tokens`` of its system turn."""
+    first = F.min_by(F.struct("row", "role", "tokens"), F.struct(*_turn_order()))
+    summaries = turns.groupBy("conv_id").agg(F.sum("tokens").alias("all_tokens"), first.alias("first"))
+    system = F.when(F.col("first.role") == "system", F.col("first"))
+    system_tokens = F.coalesce(system["tokens"], F.lit(0))
+    return summaries.withColumns({"system_row": system["row"], "system_tokens": system_tokens}).drop("first")
 
 
 def _with_prefix_sums(turns: DataFrame) -> DataFrame:
-    """Each turn's ``position`` and its tokens' ``start`` and ``end``, and its conversation's system turn."""
-    order = [F.asc_nulls_last("turn"), "role", "tie", "tokens"]
-    summed = with_running_totals(turns, order, {"end": F.col("tokens"), "count": F.lit(1)}, by=["conv_id"])
-    placed = summed.selectExpr("conv_id", "row", "role", "count - 1 AS position", "end - tokens AS start", "end")
-    systems = placed.where("position = 0 AND role = 'system'")
-    systems = systems.selectExpr("conv_id", "row AS system_row", "end AS system_tokens")
-    return join_per_key(placed, systems, ["conv_id"], "left").fillna({"system_tokens": 0})
+    """Each turn's ``position`` in its conversation, and the ``start`` and ``end`` of its tokens."""
+    summed = with_running_totals(turns, _turn_order(), {"end": F.col("tokens"), "count": F.lit(1)}, by=["conv_id"])
+    return summed.selectExpr(*TURN_KEY, "tokens", "count - 1 AS position", "end - tokens AS start", "end")
 
 
 def _spans(placed: DataFrame, max_tokens: int, history_tokens: int) -> DataFrame:
@@ -98,34 +122,50 @@ def _spans(placed: DataFrame, max_tokens: int, history_tokens: int) -> DataFrame
         F.min("position").alias("first_turn"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
-        F.collect_list(F.struct("position", "row", "start")).alias("new"),
+        F.bool_or(F.col("end") == F.col("all_tokens")).alias("is_last"),
+        F.collect_list(F.struct("position", "row", "start", "tokens")).alias("new"),
     )
 
 
 def _window_members(spans: DataFrame, max_tokens: int, history_tokens: int) -> DataFrame:
     """One row per window and turn in it: the system turn, as much history as fits, and the span."""
     system_tokens = F.col("system_tokens")
-    before = spans.select("conv_id", F.col("end").alias("start"), F.col("new").alias("before"))
+    before = spans.where("NOT is_last").select("conv_id", F.col("end").alias("start"), F.col("new").alias("before"))
     earliest = F.greatest(system_tokens, F.col("start") - history_tokens, F.col("end") - max_tokens + system_tokens)
     history = F.filter("before", lambda turn: turn["start"] >= earliest)
-    system = F.array(F.expr("named_struct('position', 0L, 'row', system_row, 'start', 0L)"))
+    system = F.array(F.expr("named_struct('position', 0L, 'row', system_row, 'start', 0L, 'tokens', system_tokens)"))
     retained = F.when((system_tokens > 0) & (F.col("first_turn") > 0), system)
     members = F.flatten(F.array_compact(F.array(retained, history, F.col("new"))))
-    return join_per_key(spans, before, ["conv_id", "start"], "left").select("conv_id", "first_turn", F.inline(members))
+    windows = join_per_key(spans, before, ["conv_id", "start"], "left")
+    return windows.select("conv_id", "first_turn", "is_last", F.inline(members))
+
+
+def _filled_by_conversation(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members with their ``content``, partitioned so that rendering them takes no further shuffle."""
+    together = members.unionByName(texts, allowMissingColumns=True).repartition("conv_id")
+    text_first = Window.partitionBy(*TURN_KEY).orderBy(F.asc_nulls_first("position"))
+    return together.withColumn("content", F.first("content").over(text_first)).where("position IS NOT NULL")
+
+
+def _filled_by_turn(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members with their ``content``. Copies of a turn are thinned out before the shuffle."""
+    return join_per_key(members, latest_per_key(texts, TURN_KEY, ["content.role"]), TURN_KEY)
 
 
 def _rendered(members: DataFrame, target_role: str) -> DataFrame:
-    written = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "body", F.lit(TURN_END))
+    role, body = F.col("content.role"), F.col("content.body")
+    written = F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n"), body, F.lit(TURN_END))
     so_far = Window.partitionBy("conv_id", "first_turn").orderBy("position")
     laid_out = members.withColumn("written", written).withColumn("end", F.sum(F.length("written")).over(so_far))
-    length = F.length("body")
+    length = F.length(body)
     span = F.struct((F.col("end") - len(TURN_END) - length).cast("int").alias("start"), length.alias("length"))
     repeated = F.col("position") < F.col("first_turn")
     return laid_out.groupBy("conv_id", "first_turn").agg(
         F.count_if(repeated).cast("int").alias("n_repeated"),
+        F.bool_or("is_last").alias("is_last"),
         F.sum("tokens").alias("n_tokens"),
         F.array_join(F.sort_array(F.collect_list(F.struct("position", "written")))["written"], "").alias("text"),
-        F.sort_array(F.collect_list(F.when(~repeated & (F.col("role") == target_role), span))).alias("loss_spans"),
+        F.sort_array(F.collect_list(F.when(~repeated & (role == target_role), span))).alias("loss_spans"),
     )
 
 

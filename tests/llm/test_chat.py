@@ -55,6 +55,7 @@ def test_windows_keep_the_budget_and_hold_every_turn_once(spark, max_tokens, his
             assert window.n_tokens <= max_tokens or numbers == system + [seen]
             assert window.targets == [str(n) for n in new if turns[n][0] == "assistant"]
             seen += len(new)
+            assert window.is_last == (seen == len(turns))
         assert seen == len(turns)
 
 
@@ -76,5 +77,16 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     assert named.turns == [("user", "a"), ("user", "b"), ("", ""), ("user", "last")]
 
 
+def test_a_conversation_gets_the_same_windows_whatever_its_share_of_the_table(spark):
+    odd = [(0, "system", "s", 10), (None, "user", "last", 10), (1, "user", "b", 20), (1, "user", "a", 20)]
+    odd += [(2, None, None, 5), *[(3, "assistant", "again", 15)] * 4, (3, "assistant", "again", 25)]
+    rows = [(conv_id, *turn) for conv_id in (None, 1) for turn in odd]
+    outweighing = (2, 0, "user", "huge", 10**6)
+    alone = windows_of(frame(spark, SCHEMA, rows), max_tokens=50, history_tokens=20)
+    *beside, _ = windows_of(frame(spark, SCHEMA, [*rows, outweighing]), max_tokens=50, history_tokens=20)
+    assert beside == alone
+    assert [text for window in alone for text in window.targets] == ["again"] * 10
+
+
 def test_empty_table(spark):
     assert format_windows(frame(spark, SCHEMA, [])).isEmpty()
