@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.clock import BUSINESS_ZONE, date_at, parse_instant, wall_clock_at, written_near
-from larder.operators.combine import join_per_key
 from larder.operators.latest import latest_per_key
-from larder.session import materialize
 
 BUSINESS_KEY = ("txn_id", "txn_line_no")
 DELIVERY_ORDER = ("ingest_date", "source_file")
@@ -63,17 +61,20 @@ def dedup_pos(pos: DataFrame) -> DataFrame:
 
 
 def deliveries_concerning(raw: DataFrame, start: date | None, end: date | None) -> DataFrame:
-    """All deliveries of the till lines that any delivery dates in or next to a range of business dates.
+    """The deliveries that can decide which till lines lie in a range of business dates.
 
-    A correction may move a line into or out of the range, and may arrive at any time. The lines' keys are
-    stored first, so that their span reaches the scan and Spark can broadcast them if they are few.
+    A correction may move a line into or out of the range, and may arrive at any time. But only a delivery that
+    is dated in the range or replaces such a one matters, so it lies within the span of their checkout numbers
+    and did not arrive before all of them. One narrow pass finds these bounds, and they reach the file scan.
+    Other lines within the bounds come along: cut the result to the range after deduplicating it.
     """
     if start is None and end is None:
         return raw
-    keys = materialize(raw.where(written_near("event_ts", start, end)).select(*BUSINESS_KEY).distinct(), "line-keys")
-    lowest, highest = keys.agg(F.min("txn_id"), F.max("txn_id")).first()
-    in_span = F.col("txn_id").isNull() | F.col("txn_id").between(lowest, highest)
-    return join_per_key(raw.where(in_span), keys, BUSINESS_KEY, "left_semi")
+    txn_id, arrival = F.col("txn_id"), F.col("ingest_date")
+    bounds = F.min(txn_id), F.max(txn_id), F.when(F.every(arrival.isNotNull()), F.min(arrival))
+    lowest, highest, earliest = raw.where(written_near("event_ts", start, end)).agg(*bounds).first()
+    in_span = raw.where(txn_id.isNull() | txn_id.between(lowest, highest))
+    return in_span if earliest is None else in_span.where(arrival >= earliest)
 
 
 def clean_pos(raw: DataFrame) -> DataFrame:

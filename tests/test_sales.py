@@ -1,3 +1,4 @@
+import random
 from datetime import date
 
 import pytest
@@ -24,6 +25,24 @@ def test_both_schemas_conform_to_the_same_columns(spark):
     assert rows_of(old.union(new), "quantity", "uom") == [(2.0, "CS"), (3.0, "EA")]
 
 
+@pytest.mark.parametrize("undated_arrivals", [[], [None]])
+def test_the_deliveries_concerning_a_day_give_the_same_lines_as_the_whole_feed(spark, undated_arrivals):
+    draw, rows = random.Random(3), []
+    for number in range(600):
+        day = draw.randint(4, 24)
+        arrivals = [date(2026, 1, day + lag) for lag in (-1, 0, 0, 1, 7)] + undated_arrivals
+        sold = date(2026, 1, day + draw.choice([-3, 0, 0, 0, 3]))
+        line = {"txn_id": draw.choice([None, *(f"T{day:02}{till}" for till in range(9))]), "source_file": f"f{number}"}
+        rows.append(line | {"event_ts": f"{sold}T{draw.randrange(24):02}:00:00Z", "ingest_date": draw.choice(arrivals)})
+    raw = table_of(spark, POS, *rows)
+    everything = rows_of(lines.trusted_lines(raw), "business_date", "source_file")
+    for day in (date(2026, 1, 10), date(2026, 1, 20), date(2026, 6, 1)):
+        concerning = lines.deliveries_concerning(raw, day, day)
+        found = rows_of(lines.trusted_lines(concerning), "business_date", "source_file")
+        assert [line for line in found if line[0] == day] == [line for line in everything if line[0] == day]
+        assert concerning.count() < 0.6 * len(rows)
+
+
 def test_unreadable_amounts_become_null_but_unreadable_times_fail(spark):
     # The corrupt values are made up for this test.
     as_text = table_of(spark, POS, {}).withColumns({"qty": F.lit("n/a"), "unit_price": F.lit("n/a")})

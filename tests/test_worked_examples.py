@@ -151,7 +151,8 @@ def test_a_range_is_cut_before_the_shuffle_and_still_follows_corrections(spark,
     assert rows_of(units_on(date(2025, 12, 1))) == []
     assert rows_of(units_on(DAY_ONE)) == [(DAY_ONE, "GT", 2.0)]
     assert rows_of(units_on(DAY_TWO)) == [(DAY_TWO, "GT", 1.0)]
-    assert re.search(r"(?s)Exchange hashpartitioning\(txn_id.*LeftSemi.*FileScan", plan_of(units_on(DAY_TWO)))
+    bounds = rf"txn_id#\d+ >= E.*txn_id#\d+ <= E.*ingest_date#\d+ >= {LATE}"
+    assert re.search(rf"(?s)Exchange hashpartitioning\(txn_id.*{bounds}.*FileScan", plan_of(units_on(LATE)))
     monthly = QUERIES["cold_chain_excursion"](spark, worked, JANUARY, JANUARY)
     assert re.search(r"reading_ts#\d+ >= 2025-12-31.*reading_ts#\d+ < 2026-02-02", plan_of(monthly))
 
