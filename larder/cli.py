@@ -64,14 +64,16 @@ def compact(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame
 def update_sales(spark: SparkSession, landing_dir: str, output_dir: str, start_from: str | None = None) -> None:
     """Load a landing zone's new till files into the clean table and the daily mart."""
     zone = LandingZone(spark, landing_dir)
+    conversions = zone.read(tables.CONVERSIONS)
     if start_from:
-        incremental.start_from_refresh(start_from, zone.read(tables.CONVERSIONS), output_dir)
-    incremental.refresh_sales(zone.read(tables.POS), zone.read(tables.CONVERSIONS), output_dir)
+        incremental.start_from_refresh(start_from, conversions, output_dir)
+    incremental.refresh_sales(zone.read(tables.POS), conversions, output_dir, zone.hidden_files(tables.POS))
 
 
 def update_current(spark: SparkSession, log: str, landing_dir: str, output_dir: str) -> None:
     """Merge a change log's new extracts into its current table."""
-    incremental.merge_extracts(LandingZone(spark, landing_dir).read(CHANGE_LOGS[log]), CHANGE_LOGS[log], output_dir)
+    zone, table = LandingZone(spark, landing_dir), CHANGE_LOGS[log]
+    incremental.merge_extracts(zone.read(table), table, output_dir, hidden_files=zone.hidden_files(table))
 
 
 def update_cold_chain(spark: SparkSession, landing_dir: str, output_dir: str) -> None:

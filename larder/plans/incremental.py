@@ -7,12 +7,15 @@ from datetime import date
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.functions.clock import date_at
 from larder.masters import maintained as masters
 from larder.operators.changelog import CHANGE_TIME, SEQUENCE
+from larder.operators.combine import union_all
 from larder.sales import maintained as sales
-from larder.session import new_folder
+from larder.session import materialize, new_folder
+from larder.sources.inventory import audit_files, partition_date, read_files
 from larder.sources.journal import Journal, on_dates, read_maintained
 from larder.sources.publish import publish_table, read_published
 from larder.sources.tables import CONVERSIONS, CURRENT_TABLES, ORDER_LOG, POS, Table
@@ -51,13 +54,31 @@ def _modified() -> Column:
     return F.unix_micros("_metadata.file_modification_time")
 
 
+def _unread_hidden_rows(journal: Journal, files: DataFrame, schema: StructType, column: str) -> DataFrame:
+    """The rows of the hidden files whose ``path`` the last run did not record. Unreadable ones are reported."""
+    if "modified" in journal.state:
+        files = files.join(journal.spark.read.parquet(_listing_path(journal, journal.last_run)), "path", "left_anti")
+    inventory = audit_files(files)
+    unreadable, example = inventory.where("NOT readable").agg(F.count("*"), F.min("relative_path")).first()
+    if unreadable:
+        log.warning("Left out %d unreadable hidden files, such as %s, until they change", unreadable, example)
+    rows = read_files(inventory.where("readable"), schema)
+    return rows.withColumn(column, F.coalesce(partition_date(column), column)).drop("relative_path")
+
+
 def load_new_rows(
-    journal: Journal, raw: DataFrame, column: str, prepare: Callable[[DataFrame], DataFrame], target: UpsertTable
+    journal: Journal,
+    raw: DataFrame,
+    column: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    target: UpsertTable,
+    hidden_files: DataFrame | None = None,
 ) -> list[date]:
     """Upsert the raw rows that the journal has not seen, in partitions of any age, and return their dates.
 
     Each run records the partitions and files that it knew. ``raw`` may leave out later dates, but none that is
     already loaded. Rows that come from no file are all upserted, which changes nothing where they are known.
+    ``hidden_files`` lists the files that the scan of ``raw`` passes over; each version of those is read once too.
     """
     loaded, listing = set(map(date.fromisoformat, journal.state.get("loaded", ()))), _listing(raw, column)
     if listing.isEmpty():
@@ -66,13 +87,21 @@ def load_new_rows(
         new = _not_yet_read(journal, raw, listing, column, loaded)
     else:
         new = raw.withColumn("_modified", _modified())
+    if hidden_files is not None:
+        version = F.concat_ws("@", "relative_path", "bytes", "modified_ns")
+        files = materialize(hidden_files.withColumn("path", version), "hidden-files")
+        if not files.isEmpty():
+            unread = _unread_hidden_rows(journal, files, raw.schema, column)
+            new = new.unionByName(unread.withColumn("_modified", F.lit(0)))
+            listing = union_all([listing, files.select("path")])
 
     pending = dict(new.groupBy(column).agg(F.max("_modified")).collect())
+    days = pending.keys() - {None}
     if pending or not journal.has(target.name):
         touched = target.stage(journal, prepare(new.drop("_modified")))
-        _commit(journal, listing, loaded | pending.keys(), max([journal.state.get("modified", 0), *pending.values()]))
+        _commit(journal, listing, loaded | days, max([journal.state.get("modified", 0), *pending.values()]))
         log.info("Loaded rows of %d raw partitions into %d of %s", len(pending), len(touched), target.name)
-    return sorted(pending)
+    return sorted(days)
 
 
 def _commit(journal: Journal, listing: DataFrame, loaded: Iterable[date], modified: int) -> None:
@@ -106,13 +135,21 @@ def start_from_refresh(published_dir: str, conversions: DataFrame, output_dir: s
     _commit(journal, files.drop("started"), days, files.agg(F.max("started")).first()[0] or 0)
 
 
-def refresh_sales(raw: DataFrame, conversions: DataFrame, output_dir: str) -> list[date]:
+def refresh_sales(
+    raw: DataFrame, conversions: DataFrame, output_dir: str, hidden_files: DataFrame | None = None
+) -> list[date]:
     """Bring ``clean_pos`` and ``sales_daily`` up to date with the till feed; return the ingest dates loaded."""
     journal, target = Journal(raw.sparkSession, output_dir), sales.sales_tables(conversions)
-    return load_new_rows(journal, raw, POS.partition_column, sales.as_updates, target)
+    return load_new_rows(journal, raw, POS.partition_column, sales.as_updates, target, hidden_files)
 
 
-def merge_extracts(changes: DataFrame, table: Table, output_dir: str, run_label: int | None = None) -> list[date]:
+def merge_extracts(
+    changes: DataFrame,
+    table: Table,
+    output_dir: str,
+    run_label: int | None = None,
+    hidden_files: DataFrame | None = None,
+) -> list[date]:
     """Merge a change log's new extracts into its current table; return the extract dates applied.
 
     Each record notes in ``applied_in_run`` the label of the run that brought its change. Runs are
@@ -124,7 +161,7 @@ def merge_extracts(changes: DataFrame, table: Table, output_dir: str, run_label:
     def prepare(extracts: DataFrame) -> DataFrame:
         return masters.as_updates(extracts).withColumn("applied_in_run", F.lit(label))
 
-    return load_new_rows(journal, changes, table.partition_column, prepare, masters.current_tables(table))
+    return load_new_rows(journal, changes, table.partition_column, prepare, masters.current_tables(table), hidden_files)
 
 
 def _steps_to_go(

@@ -144,3 +144,7 @@ class LandingZone:
     def files(self, tables: Sequence[Table] = EVENT_FEEDS) -> DataFrame:
         """List the files of some partitioned tables, without opening any."""
         return list_files(self.spark, {table.name: self.folder(table) for table in tables})
+
+    def hidden_files(self, table: Table) -> DataFrame:
+        """List a table's finished files that a plain scan passes over because of their names."""
+        return self.files([table]).where(is_hidden() & ~is_unfinished())

@@ -2,9 +2,11 @@ import os
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from larder.cli import update_current, update_sales
 from larder.coldchain.readings import clean_telemetry
 from larder.coldchain.trips import cold_chain_trips, excursion_rates
 from larder.plans import backfill, incremental, sql
@@ -115,6 +117,42 @@ def test_incremental_runs_continue_from_a_full_refresh(spark, conversions, tmp_p
     assert_mart_is_current(spark, output, POS.read(spark, data), conversions)
 
 
+def test_files_with_hidden_names_are_loaded_once_and_when_whole(spark, conversions, tmp_path, caplog):
+    zone, output_dir = LandingZone(spark, str(tmp_path / "zone")), str(tmp_path / "out")
+    plain, hidden, completed = sale("moved", 2, 2), sale("moved", 3, 4), sale("late", 2, 4)
+    zone.land(CONVERSIONS, conversions)
+    zone.land(POS, table_of(spark, POS, plain))
+    folder = Path(zone.folder(POS), f"ingest_date={january(4)}")
+    (folder / "_temporary").mkdir(parents=True)
+
+    def deliver(name: str, row: dict) -> None:
+        pq.write_table(table_of(spark, POS, row).drop("ingest_date").toArrow(), folder / name)
+
+    deliver("_resent.parquet", hidden)
+    deliver("_temporary/part-0.parquet", sale("uncommitted", 2, 4))
+    # The half-written file is made up for this test.
+    (folder / ".slow.parquet").write_bytes(b"PAR1")
+    update_sales(spark, zone.root, output_dir)
+    assert_mart_is_current(spark, output_dir, table_of(spark, POS, plain, hidden), conversions)
+    assert ".slow.parquet" in caplog.text
+
+    deliver(".slow.parquet", completed)
+    for _ in range(2):
+        update_sales(spark, zone.root, output_dir)
+    assert_mart_is_current(spark, output_dir, table_of(spark, POS, plain, hidden, completed), conversions)
+    assert Journal(spark, output_dir).last_run == 2
+
+
+def test_a_merge_takes_an_extract_with_a_hidden_name(spark, tmp_path):
+    zone, output_dir = LandingZone(spark, str(tmp_path / "zone")), str(tmp_path / "out")
+    folder = Path(zone.folder(ORDER_LOG), f"extract_date={january(4)}")
+    folder.mkdir(parents=True)
+    extract = table_of(spark, ORDER_LOG, {"order_number": "N1"}).drop("extract_date")
+    pq.write_table(extract.toArrow(), folder / "_extract.parquet")
+    update_current(spark, ORDER_LOG.name, zone.root, output_dir)
+    assert rows_of(read_maintained(spark, output_dir, "current_orders"), "order_number") == [("N1",)]
+
+
 def test_the_journal_finds_its_last_run(spark, tmp_path):
     for run_no in range(10):
         journal = Journal(spark, str(tmp_path))
