@@ -4,18 +4,19 @@ Everything here works on *points*: a device and a time, with the highest tempera
 Repeated and relayed readings therefore change nothing, and the input need not be deduplicated.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.coldchain.readings import LIMIT_C, measured
-from larder.coldchain.trips import MONTHLY_KEY, TRIP_KEY, cold_chain_trips, excursion_rates, with_trip
-from larder.functions.clock import HOUR, MINUTE, seconds_between, time_block, wall_seconds
+from larder.coldchain.trips import MONTHLY_KEY, TRIP_KEY, with_trip
+from larder.functions.clock import DAY, MINUTE, seconds_between, time_block, wall_seconds
 from larder.functions.measures import percent
-from larder.operators.combine import side_by_side
 from larder.operators.sequences import consecutive_runs, with_close_neighbours
 
 # Points further apart than this say nothing about each other.
 MAX_GAP = 30 * MINUTE
+# The least that makes a run of warm points an episode.
+MIN_POINTS, MIN_SECONDS = 3, 15 * MINUTE
 
 
 def device_points(readings: DataFrame) -> DataFrame:
@@ -26,8 +27,8 @@ def device_points(readings: DataFrame) -> DataFrame:
 def sustained_excursions(
     readings: DataFrame,
     limit_c: float = LIMIT_C,
-    min_points: int = 3,
-    min_seconds: int = 15 * MINUTE,
+    min_points: int = MIN_POINTS,
+    min_seconds: int = MIN_SECONDS,
     max_gap: int = MAX_GAP,
 ) -> DataFrame:
     """Episodes: unbroken runs of warm points on one device that have enough points and last long enough."""
@@ -47,42 +48,48 @@ def sustained_excursions(
 
 
 def excursion_rule_comparison(readings: DataFrame, limit_c: float = LIMIT_C) -> DataFrame:
-    """The monthly excursion rate when any warm reading counts, and when only episodes do.
+    """The monthly excursion rate when any warm reading counts, and when only episodes do, from one scan."""
+    warm = F.col("temperature_c") > limit_c
+    timed = with_trip(measured(readings)).withColumn("second", wall_seconds("reading_ts"))
+    reports = _with_in_episode(timed.groupBy("device_id", "second", *TRIP_KEY).agg(F.bool_or(warm).alias("warm")))
+    trips = reports.groupBy(*TRIP_KEY).agg(
+        F.bool_or("warm").alias("breached"), F.bool_or("in_episode").alias("sustained")
+    )
+    months = trips.groupBy(*MONTHLY_KEY).agg(
+        F.count("*").alias("observed_trips"),
+        F.count_if("breached").alias("breached_trips"),
+        F.count_if("sustained").alias("sustained_trips"),
+    )
+    return months.select(
+        "*",
+        percent("breached_trips", "observed_trips").alias("excursion_rate_pct"),
+        percent("sustained_trips", "observed_trips").alias("sustained_rate_pct"),
+    )
+
 
-    Warm readings look for their episode by device and hour. Episodes last a quarter of an hour and
-    never overlap, so a reading is compared with five at most.
+def _with_in_episode(reports: DataFrame) -> DataFrame:
+    """Mark the warm reports that lie in an episode, working on one device and day at a time.
+
+    An episode shows within a fixed reach of each of its points, so reports that close to midnight are also lent
+    to the day next door. There a report may miss its episode, but it never finds a false one.
     """
+    second, reach = F.col("second"), max(MIN_SECONDS + MAX_GAP, (MIN_POINTS - 1) * MAX_GAP)
+    days = F.sequence(time_block(second - reach, DAY), time_block(second + reach, DAY))
+    in_order = Window.partitionBy("device_id", "day").orderBy(second)
+    pause = second - F.lag(second).over(in_order)
+    continues = (pause <= MAX_GAP) & (F.col("warm_point") == F.lag("warm_point").over(in_order))
+    run = Window.partitionBy("device_id", "day", "run")
 
-    def hour_of(time: str) -> Column:
-        return time_block(wall_seconds(time), HOUR)
+    def extent(name: str) -> Column:
+        return F.max(name).over(run) - F.min(name).over(run)
 
-    episode_hours = sustained_excursions(readings, limit_c).select(
-        F.col("device_id").alias("episode_device"),
-        "episode_start",
-        "episode_end",
-        F.explode(F.sequence(hour_of("episode_start"), hour_of("episode_end"))).alias("episode_hour"),
-    )
-    inside = [
-        F.col("device_id") == F.col("episode_device"),
-        hour_of("reading_ts") == F.col("episode_hour"),
-        F.col("reading_ts").between(F.col("episode_start"), F.col("episode_end")),
-    ]
-    in_episodes = readings.where(F.col("temperature_c") > limit_c).join(episode_hours, inside, "left_semi")
-    sustained = (
-        with_trip(in_episodes)
-        .select(*TRIP_KEY)
-        .distinct()
-        .groupBy(*MONTHLY_KEY)
-        .agg(F.count("*").alias("sustained_trips"))
-    )
-    rates = side_by_side([excursion_rates(cold_chain_trips(readings, limit_c)), sustained], MONTHLY_KEY)
-    return rates.fillna({"sustained_trips": 0}).select(
-        *MONTHLY_KEY,
-        "observed_trips",
-        "breached_trips",
-        "sustained_trips",
-        "excursion_rate_pct",
-        percent("sustained_trips", "observed_trips").alias("sustained_rate_pct"),
+    lasts = (extent("point") + 1 >= MIN_POINTS) & (extent("second") >= MIN_SECONDS)
+    return (
+        reports.withColumn("day", F.explode(days))
+        .withColumn("warm_point", F.bool_or("warm").over(in_order.rangeBetween(0, 0)))
+        .withColumns({"opens": F.when(continues, 0).otherwise(1), "point": F.dense_rank().over(in_order)})
+        .withColumn("run", F.sum("opens").over(in_order))
+        .withColumn("in_episode", F.col("warm") & lasts)
     )
 
 

@@ -1,8 +1,10 @@
+import random
 from datetime import date, datetime, timedelta
+from itertools import accumulate
 
 from larder.coldchain import excursions, fleet, percentiles, queries, readings, runs, sql, trips
 from larder.sources.tables import TELEMETRY, WAREHOUSES
-from tests.support import assert_percentiles, frame, rows_of, run_sql, table_of
+from tests.support import assert_percentiles, assert_same, frame, plan_of, rows_of, run_sql, table_of, write_data_folder
 
 EVENING = datetime(2026, 1, 5, 23, 30)
 
@@ -86,6 +88,19 @@ def test_episodes_cross_midnight_and_end_at_a_gap_or_a_cool_point(spark):
     assert rows_of(result) == [("D1", after(0), after(40), 2400, 3, 11.0)]
 
 
+def test_sustained_trips_around_midnight_are_found_in_one_scan(spark, tmp_path):
+    draw, rows = random.Random(8), []
+    for device in range(300):
+        gaps = draw.choices([0, 1, 5, 7, 10, 14, 30, 30, 31], k=draw.randint(2, 9))
+        for minutes in accumulate(gaps, initial=draw.randint(-70, 35)):
+            place = {"device_id": f"D{device}", "warehouse_code": draw.choice([None, f"A{device}", f"B{device}"])}
+            rows += series({minutes: draw.choice([None, 8.0, 9.0, 9.0, 9.0, 12.0])}, **place)
+    data_dir = write_data_folder(spark, tmp_path, {TELEMETRY: table_of(spark, TELEMETRY, *rows)})
+    compared = queries.excursion_rule_comparison(spark, data_dir)
+    assert plan_of(compared).count("FileScan") == 1
+    assert_same(compared, run_sql(sql.EXCURSION_RULE_COMPARISON_SQL, data_dir))
+
+
 def test_a_spike_needs_two_close_neighbours_and_a_jump_over_five_degrees(spark):
     temperatures = {10: 3.0, 25: 3.0, 31: 12.0, 40: 3.3, 50: 8.3, 60: 3.3, 70: -2.0, 80: 3.3, 120: 20.0, 130: 3.0}
     assert rows_of(excursions.sensor_spikes(clean(spark, *series(temperatures)))) == [
