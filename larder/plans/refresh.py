@@ -20,7 +20,7 @@ from larder.plans.intake import audit_extracts, audit_landing_zone
 from larder.quality import findings
 from larder.quality.integrity import require_valid_times
 from larder.quality.invariants import check_published_tables
-from larder.quality.manifest import check_partition_rows
+from larder.quality.manifest import check_row_counts
 from larder.reporting.catalogue import catalogue_table
 from larder.reporting.summaries import run_summary
 from larder.sales.finance import reconcile_finance
@@ -43,8 +43,7 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     if missing := [table.name for table in tables.REFRESH_INPUTS if not folder.exists(table.file_name)]:
         raise tables.MissingInputError(f"{data_dir} lacks {', '.join(missing)}")
     inputs = tables.read_tables(spark, data_dir, *tables.REFRESH_INPUTS)
-    arrivals = check_partition_rows(inputs[tables.MANIFEST], {feed: inputs[feed] for feed in tables.EVENT_FEEDS})
-    return rebuild(spark, inputs, arrivals, output_dir or new_folder(spark, "published"))
+    return rebuild(spark, inputs, output_dir or new_folder(spark, "published"))
 
 
 def landing_zone_refresh(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def landing_zone_refresh(spark: SparkSession, landing_dir: str, output_dir: str)
         return table, zone.read(table, extracts if table in tables.CHANGE_LOGS else audit.inventory)
 
     inputs = dict(run_concurrently(spark, *[partial(read, table) for table in tables.REFRESH_INPUTS]))
-    return rebuild(spark, inputs, audit.findings, output_dir)
+    return rebuild(spark, inputs, output_dir, audit.findings)
 
 
 def verify_published(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -77,9 +76,17 @@ def verified_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     return verify_published(spark, output_dir)
 
 
-def rebuild(spark: SparkSession, inputs: tables.Inputs, arrival_findings: DataFrame, output_dir: str) -> DataFrame:
-    """Publish all tables and reports. Each step builds on the published result of the one before."""
-    require_valid_times(inputs)
+def rebuild(
+    spark: SparkSession, inputs: tables.Inputs, output_dir: str, arrival_findings: DataFrame | None = None
+) -> DataFrame:
+    """Publish all tables and reports. Each step builds on the published result of the one before.
+
+    Without the ``arrival_findings`` of a file audit, the manifest is held against the feeds' row counts.
+    """
+    counted = require_valid_times(inputs)
+    row_counts = counted.where(counted["feed"].isin([feed.name for feed in tables.EVENT_FEEDS]))
+    if arrival_findings is None:
+        arrival_findings = check_row_counts(inputs[tables.MANIFEST], row_counts)
     calendar, warehouses = inputs[tables.CALENDAR], inputs[tables.WAREHOUSES]
     published = {}
 
@@ -115,21 +122,26 @@ def rebuild(spark: SparkSession, inputs: tables.Inputs, arrival_findings: DataFr
         publish("kpi_catalogue", catalogue_table(spark))
 
     run_concurrently(spark, build_sales, build_cold_chain, build_warehouse, build_masters, copy_lookups)
-    return _publish_reports(inputs, published, arrival_findings, output_dir)
+    return _publish_reports(inputs, published, arrival_findings, row_counts, output_dir)
 
 
 def _publish_reports(
-    inputs: tables.Inputs, published: Mapping[str, DataFrame], arrival_findings: DataFrame, output_dir: str
+    inputs: tables.Inputs,
+    published: Mapping[str, DataFrame],
+    arrival_findings: DataFrame,
+    row_counts: DataFrame,
+    output_dir: str,
 ) -> DataFrame:
+    raw_pos_rows = findings.count_raw_pos_rows(row_counts)
     report = findings.quality_report(
         arrival_findings,
-        findings.check_duplicate_keys(inputs[tables.POS], published["clean_pos"]),
+        findings.check_surplus_rows(raw_pos_rows, findings.count_keys(published["clean_pos"])),
         findings.check_unresolved_uom(published["sales_lines"]),
         findings.check_null_temperature(published["clean_telemetry"]),
         findings.check_incomplete_orders(inputs[tables.SCANS]),
     )
     counts = run_summary(
-        raw_pos_rows=inputs[tables.POS],
+        raw_pos_rows,
         clean_pos_rows=published["clean_pos"],
         valid_sales_lines=published["sales_lines"],
         observed_cold_chain_trips=published["cold_chain_trips"],

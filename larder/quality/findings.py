@@ -37,16 +37,26 @@ def check_duplicate_keys(raw: DataFrame, clean: DataFrame | None = None) -> Data
     Passing the ``clean`` table, which already has one row per key, saves a shuffle.
     """
     keys = raw.select(*BUSINESS_KEY).distinct() if clean is None else clean.select(*BUSINESS_KEY)
-    return _surplus_finding(raw, keys.dropna().agg(F.count("*").alias("keys")))
+    return check_surplus_rows(raw.agg(F.count("*").alias("raw_pos_rows")), count_keys(keys))
 
 
-def _surplus_finding(raw: DataFrame, key_count: DataFrame) -> DataFrame:
-    counts = side_by_side([raw.agg(F.count("*").alias("rows")), key_count])
-    surplus = counts.select((F.col("rows") - F.col("keys")).alias("actual"))
+def count_keys(clean: DataFrame) -> DataFrame:
+    """One row with the number of complete business ``keys`` in a table that has each at most once."""
+    return clean.dropna(subset=list(BUSINESS_KEY)).agg(F.count("*").alias("keys"))
+
+
+def count_raw_pos_rows(row_counts: DataFrame) -> DataFrame:
+    """One row with ``raw_pos_rows``, from the row counts of the feeds' partitions."""
+    return row_counts.where(F.col("feed") == POS.name).agg(sum_or_zero("actual_rows").alias("raw_pos_rows"))
+
+
+def check_surplus_rows(row_count: DataFrame, key_count: DataFrame) -> DataFrame:
+    """The finding of :func:`check_duplicate_keys`, from ``raw_pos_rows`` and ``keys`` that are already counted."""
+    surplus = side_by_side([row_count, key_count]).select((F.col("raw_pos_rows") - F.col("keys")).alias("actual"))
     return _rule_finding(surplus, "duplicate_pos_business_keys", POS, "Only the latest delivery of a till line counts")
 
 
-def check_till_lines(raw: DataFrame, conversions: DataFrame) -> DataFrame:
+def check_till_lines(raw: DataFrame, conversions: DataFrame, row_counts: DataFrame) -> DataFrame:
     """The findings on duplicate keys and on unresolved cases together, from a single deduplication."""
     has_key = F.col("txn_id").isNotNull() & F.col("txn_line_no").isNotNull()
     counts = with_eaches(clean_pos(raw), conversions).agg(
@@ -54,7 +64,7 @@ def check_till_lines(raw: DataFrame, conversions: DataFrame) -> DataFrame:
         F.sum(F.when(is_valid_sale(), F.col("unresolved_uom"))).alias("unresolved_uom"),
     )
     counts = materialize(counts, "till-counts")
-    return _surplus_finding(raw, counts.select("keys")).union(check_unresolved_uom(counts))
+    return check_surplus_rows(count_raw_pos_rows(row_counts), counts.select("keys")).union(check_unresolved_uom(counts))
 
 
 def check_unresolved_uom(lines: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Codes that lead nowhere, and times that cannot be read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.changelog import CHANGE_TIME, is_live, latest_changes
 from larder.operators.combine import union_all
+from larder.quality.manifest import count_by_partition
 from larder.sources.tables import (
     CHANGE_LOGS,
     ORDER_LOG,
@@ -66,15 +67,28 @@ def orphan_keys(inputs: Inputs) -> DataFrame:
     )
 
 
-def require_valid_times(inputs: Inputs) -> None:
-    """Stop if any time text is malformed, even on a row that no mart would look at. Null is allowed."""
-    malformed = union_all(
-        inputs[table]
-        .where(F.col(column).isNotNull())
-        .where(~F.col(column).rlike(rf"\A{form}\z") | F.col(column).try_cast("timestamp_ntz").isNull())
-        .select(F.lit(f"{table.name}.{column}").alias("place"), F.col(column).alias("text"))
-        for table, (column, form) in TIME_COLUMNS.items()
+def _has_malformed_time(table: Table) -> Column:
+    name, form = TIME_COLUMNS[table]
+    text = F.col(name)
+    return text.isNotNull() & (~text.rlike(rf"\A{form}\z") | text.try_cast("timestamp_ntz").isNull())
+
+
+def require_valid_times(inputs: Inputs) -> DataFrame:
+    """Stop if any time text is malformed, even on a row that no mart would look at. Null is allowed.
+
+    The same pass counts the rows of every partition, and returns them, so that no report opens a feed for that.
+    """
+    counts = union_all(
+        count_by_partition(table, inputs[table], malformed=F.count_if(_has_malformed_time(table)))
+        for table in TIME_COLUMNS
     )
-    if offences := malformed.groupBy("place").agg(F.count("*"), F.min("text")).collect():
+    partitions = counts.toArrow()  # One row per feed and day.
+    offences = []
+    for table, (column, _) in TIME_COLUMNS.items():
+        if malformed := sum(row["malformed"] for row in partitions.to_pylist() if row["feed"] == table.name):
+            (example,) = inputs[table].where(_has_malformed_time(table)).agg(F.min(column)).first()
+            offences.append((f"{table.name}.{column}", malformed, example))
+    if offences:
         summary = "; ".join(f"{rows} in {place}, such as {text!r}" for place, rows, text in sorted(offences))
         raise MalformedTimeError(f"Malformed times: {summary}")
+    return counts.sparkSession.createDataFrame(partitions.drop_columns("malformed"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from larder.functions.measures import percent
 from larder.operators.combine import union_all
 from larder.quality.findings import FAIL, PASS
-from larder.sources.tables import Inputs
+from larder.sources.tables import Inputs, Table
 
 PARTITION_KEY = ("feed", "partition_name")
 MANIFEST_CHECK = "manifest_reconciliation"
@@ -22,22 +22,21 @@ def expectations(manifest: DataFrame) -> DataFrame:
     )
 
 
+def count_by_partition(table: Table, rows: DataFrame, **counts: Column) -> DataFrame:
+    """The ``actual_rows`` and any further ``counts`` of each partition, under its feed and folder name."""
+    further = [count.alias(name) for name, count in counts.items()]
+    counted = rows.groupBy(table.partition_column).agg(F.count("*").alias("actual_rows"), *further)
+    folder = F.concat(F.lit(f"{table.partition_column}="), table.partition_column)
+    return counted.select(F.lit(table.name).alias("feed"), folder.alias("partition_name"), "actual_rows", *counts)
+
+
 def partition_row_counts(feeds: Inputs) -> DataFrame:
-    """The raw rows in each partition of each feed, under the partition's folder name."""
-    return union_all(
-        rows.groupBy(table.partition_column)
-        .agg(F.count("*").alias("actual_rows"))
-        .select(
-            F.lit(table.name).alias("feed"),
-            F.concat(F.lit(f"{table.partition_column}="), table.partition_column).alias("partition_name"),
-            "actual_rows",
-        )
-        for table, rows in feeds.items()
-    )
+    """The raw rows in each partition of each feed."""
+    return union_all(count_by_partition(table, rows) for table, rows in feeds.items())
 
 
-def _rows_against(manifest: DataFrame, feeds: Inputs, how: str) -> DataFrame:
-    return expectations(manifest).join(partition_row_counts(feeds), list(PARTITION_KEY), how).fillna({"actual_rows": 0})
+def _rows_against(manifest: DataFrame, row_counts: DataFrame, how: str) -> DataFrame:
+    return expectations(manifest).join(row_counts, list(PARTITION_KEY), how).fillna({"actual_rows": 0})
 
 
 def manifest_findings(partitions: DataFrame, details: Column) -> DataFrame:
@@ -54,9 +53,14 @@ def manifest_findings(partitions: DataFrame, details: Column) -> DataFrame:
 
 def check_partition_rows(manifest: DataFrame, feeds: Inputs) -> DataFrame:
     """A finding per listed partition from row counts alone, for feeds that are tables and not landed files."""
+    return check_row_counts(manifest, partition_row_counts(feeds))
+
+
+def check_row_counts(manifest: DataFrame, row_counts: DataFrame) -> DataFrame:
+    """The findings of :func:`check_partition_rows` from counts that have already been taken."""
     status = F.when(F.col("expected_rows") == F.col("actual_rows"), PASS).otherwise(FAIL)
     details = F.format_string("%d of %d expected rows arrived", "actual_rows", "expected_rows")
-    return manifest_findings(_rows_against(manifest, feeds, "left").withColumn("status", status), details)
+    return manifest_findings(_rows_against(manifest, row_counts, "left").withColumn("status", status), details)
 
 
 def partition_completeness(findings: DataFrame) -> DataFrame:
@@ -78,5 +82,5 @@ def partition_discrepancies(manifest: DataFrame, feeds: Inputs) -> DataFrame:
         .when(actual < expected, "SHORT")
         .otherwise("SURPLUS")
     )
-    differing = _rows_against(manifest, feeds, "full").where(~expected.eqNullSafe(actual))
+    differing = _rows_against(manifest, partition_row_counts(feeds), "full").where(~expected.eqNullSafe(actual))
     return differing.select(*PARTITION_KEY, problem.alias("problem"), expected, actual)

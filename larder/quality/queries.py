@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.coldchain.queries import read_readings
 from larder.quality import findings, integrity, manifest, profiles
 from larder.sales.queries import read_lines_in_eaches
-from larder.session import new_folder
+from larder.session import materialize, new_folder
 from larder.sources.tables import CONVERSIONS, CHANGE_LOGS, EVENT_FEEDS, MANIFEST, POS, SCANS, read_tables
 
 
@@ -36,11 +36,13 @@ def check_incomplete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the manifest findings and the four business-rule checks, as a table and as CSV."""
+    feeds = read_tables(spark, data_dir, *EVENT_FEEDS)
+    row_counts = materialize(manifest.partition_row_counts(feeds), "row-counts")
     report = findings.quality_report(
-        check_partition_rows(spark, data_dir),
-        findings.check_till_lines(POS.read(spark, data_dir), CONVERSIONS.read(spark, data_dir)),
+        manifest.check_row_counts(MANIFEST.read(spark, data_dir), row_counts),
+        findings.check_till_lines(feeds[POS], CONVERSIONS.read(spark, data_dir), row_counts),
         check_null_temperature(spark, data_dir),
-        check_incomplete_orders(spark, data_dir),
+        findings.check_incomplete_orders(feeds[SCANS]),
     )
     return findings.publish_quality_report(report, output_dir or new_folder(spark, "published"))
 

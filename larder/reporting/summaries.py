@@ -46,6 +46,6 @@ def warehouse_scorecard(
     return with_warehouse_name(scores.fillna(0, ["gross_sales", "observed_trips", "complete_orders"]), warehouses)
 
 
-def run_summary(**tables: DataFrame) -> DataFrame:
-    """One row with the row count of each table, under the name by which it is passed."""
-    return side_by_side(rows.agg(F.count("*").alias(name)) for name, rows in tables.items())
+def run_summary(*counted: DataFrame, **tables: DataFrame) -> DataFrame:
+    """One row with the figures already ``counted``, then the row count of each table under its argument's name."""
+    return side_by_side([*counted, *(rows.agg(F.count("*").alias(name)) for name, rows in tables.items())])
