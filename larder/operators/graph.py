@@ -6,7 +6,7 @@ squared. Every pass is written to shared storage: plans stay short and lost exec
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from itertools import count
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ from larder.session import materialize, scratch_folder, ship_with_tasks, shuffle
 ship_with_tasks(__name__)
 
 LINKS_PER_SLICE = 100_000
+# Links are sorted into so many hash bands, and a hop skips the bands in which its frontier has no node.
+BANDS = 256
 
 
 def connected_groups(memberships: DataFrame, member: str, hub: str) -> DataFrame:
@@ -115,8 +117,9 @@ def hops_from(
     """Every member that can be reached from ``sources``, with the least number of shared hubs as ``hops``.
 
     A breadth-first search without a depth limit. Hubs of one member are dropped, and the other links are
-    partitioned and sorted once for each direction, so a hop shuffles only its frontier. Links go both ways,
-    so a level can only lead back to itself or the one before it, and no hop reads everything visited so far.
+    partitioned and sorted once for each direction, so a hop shuffles only its frontier and reads only the
+    frontier's bands. Links go both ways, so a level can only lead back to itself or the one before it, and no
+    hop reads everything visited so far.
     """
     spark = sources.sparkSession
     folder = scratch_folder(spark, "levels")
@@ -129,7 +132,8 @@ def hops_from(
         to_hubs = cached.enter_context(_steps(links, "member", "hub"))
         to_members = cached.enter_context(_steps(links, "hub", "member"))
 
-        reached = sources.select(F.col(member).alias("member")).dropna().distinct().join(members, "member", "left")
+        starts = sources.select(F.col(member).cast(links.schema["member"].dataType).alias("member"))
+        reached = starts.dropna().distinct().join(members, "member", "left")
         schema = reached.schema.toDDL()
         previous = reached.limit(0)
         for hops in count():
@@ -137,24 +141,32 @@ def hops_from(
             frontier = spark.read.schema(schema).parquet(f"{folder}/hops={hops}")
             if frontier.isEmpty():
                 break
-            reached = to_members(to_hubs(frontier)).join(frontier.union(previous), "member", "left_anti")
+            reached = to_members(store(to_hubs(frontier))).join(frontier.union(previous), "member", "left_anti")
             previous = frontier
     return spark.read.schema(f"{schema}, hops int").parquet(folder).select(F.col("member").alias(member), "hops")
 
 
+def _in_bands(bands: list[int]) -> str:
+    """A condition in ranges, because the statistics of cached batches do not prune on a long list of values."""
+    runs = [[band for _, band in run] for _, run in groupby(enumerate(sorted(bands)), lambda pair: pair[1] - pair[0])]
+    return " OR ".join(f"band BETWEEN {run[0]} AND {run[-1]}" for run in runs) or "false"
+
+
 @contextmanager
 def _steps(links: DataFrame, start: str, end: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a function from some ``start`` nodes to their ``end`` nodes. A busy node's links lie in several slices.
+    """Give a function from stored ``start`` nodes to their ``end`` nodes. A busy node's links lie in several slices.
 
     The cache is derived from a written table, so a lost executor's part of it is simply computed again.
     """
-    key, slices = [start, "slice"], F.col(f"{start}_slices")
-    sliced = links.select(start, F.pmod(F.xxhash64(end), slices).alias("slice"), end, f"{end}_slices")
+    key, slices = ["band", start, "slice"], F.col(f"{start}_slices")
+    band = F.pmod(F.xxhash64(start), F.lit(BANDS)).alias("band")
+    sliced = links.select(band, start, F.pmod(F.xxhash64(end), slices).alias("slice"), end, f"{end}_slices")
     laid_out = sliced.repartition(shuffle_partitions(links.sparkSession), *key).sortWithinPartitions(*key).persist()
 
     def step(nodes: DataFrame) -> DataFrame:
-        wanted = nodes.select(start, F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
-        return laid_out.join(wanted, key, "left_semi").drop(*key).distinct()
+        bands = [row.band for row in nodes.select(band).distinct().collect()]
+        wanted = nodes.select(band, start, F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
+        return laid_out.where(_in_bands(bands)).join(wanted, key, "left_semi").drop(*key).distinct()
 
     try:
         yield step
