@@ -1,8 +1,10 @@
 """The streaming jobs by name, fed from a landing zone."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.session import materialize
@@ -11,6 +13,8 @@ from larder.sources.tables import CONVERSIONS, CURRENT_TABLES, ORDER_LOG, POS, S
 from larder.streaming import masters, orders, sales, telemetry
 from larder.streaming.runner import read_stream
 
+log = logging.getLogger(__name__)
+
 # Each job's start function and the tables that it takes.
 STREAM_JOBS = {
     "sales_daily": (sales.start_sales_daily, POS, CONVERSIONS),
@@ -19,7 +23,7 @@ STREAM_JOBS = {
     "gateway_hourly": (telemetry.start_gateway_hourly, TELEMETRY),
     "order_progress": (orders.start_order_progress, SCANS),
     "dispatch_confirmations": (orders.start_dispatch_confirmation, SCANS, ORDER_LOG),
-    **{name: (partial(masters.start_current_table, log=log), log) for log, name in CURRENT_TABLES.items()},
+    **{name: (partial(masters.start_current_table, log=table), table) for table, name in CURRENT_TABLES.items()},
 }
 
 
@@ -31,9 +35,16 @@ def start_on_landing_zone(
     interval: str | None = None,
     max_files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Start a job that follows the zone's feeds as files land. Lookups are read once, at the start."""
+    """Start a job that follows the zone's feeds as files land. Lookups are read once, at the start.
+
+    A stream cannot see files whose names start with ``_`` or a dot; those already there are reported.
+    """
     zone = LandingZone(spark, landing_dir)
     start, *tables = STREAM_JOBS[job]
+    for feed in (table for table in tables if table.partition_column):
+        hidden, example = zone.hidden_files(feed).agg(F.count("*"), F.min("relative_path")).first()
+        if hidden:
+            log.warning("%d files of %s, such as %s, are not streamed until renamed", hidden, feed.name, example)
     inputs = [
         read_stream(spark, zone.folder(table), table, max_files_per_batch)
         if table.partition_column

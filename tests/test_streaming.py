@@ -125,6 +125,14 @@ def test_a_running_stream_follows_a_feed_that_was_empty_at_its_start(spark, tmp_
     assert rows_of(orders.read_order_progress(spark, feeder.output), "order_number", "scan_count") == [("N1", 2)]
 
 
+def test_a_stream_reports_the_files_that_it_cannot_see(spark, tmp_path, caplog):
+    feeder = Feeder(spark, tmp_path, "order_progress").land(SCANS, {})
+    (landed,) = tmp_path.glob(f"**/{SCANS.name}/*/*.parquet")
+    landed.with_name("_resent.parquet").write_bytes(landed.read_bytes())
+    feeder.run()
+    assert "_resent.parquet" in caplog.text
+
+
 def test_late_scans_revise_a_cycle(spark, tmp_path):
     feeder = Feeder(spark, tmp_path, "order_progress")
     steps = [
