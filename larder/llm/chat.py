@@ -52,7 +52,7 @@ def format_windows(
     turns it repeats at its start), ``is_last`` (whether it ends its conversation), ``n_tokens``, ``text`` and
     ``loss_spans``: the ``start``, from 0, and ``length`` in code points of each new text of ``target_role``.
     ``text_tokens`` is an expression for a row's token count; without it, or where it is null, the count is
-    estimated.
+    estimated. The input is scanned more than once, so store it first if its rows could differ between scans.
 
     The retained system turn is a conversation's first turn, if it has that role. No text is ever cut: a turn
     that does not fit beside the system turn gets a window of its own with ``n_tokens`` above ``max_tokens``.
