@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from math import ceil
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -18,6 +19,10 @@ from larder.sources.filesystem import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+TASK_ROWS_SETTING = "spark.larder.rowsPerTask"
+
+# Sorting this many raw till rows takes about 200 MB, some thirty times their size in Parquet.
+TASK_ROWS = 500_000
 
 # These take effect only before a session exists.
 STARTUP_SETTINGS = {
@@ -133,6 +138,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks it takes to give none more than ``spark.larder.rowsPerTask`` rows, and every core one."""
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, None) or TASK_ROWS)
+    return max(spark.sparkContext.defaultParallelism, ceil(row_count / task_rows))
+
+
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions together, so that small ones fill the gaps that large ones leave."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
