@@ -4,10 +4,13 @@ import logging
 from collections.abc import Iterator, Sequence
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.combine import join_per_key
 from larder.sales.lines import BUSINESS_KEY
+from larder.session import materialize, tasks_for, tasks_sized_for
 from larder.sources.filesystem import Folder
 from larder.sources.inventory import audit_files, is_unfinished, list_files, partition_date
 from larder.sources.journal import on_dates
@@ -50,7 +53,7 @@ def compact_pos(
     pending = _compare(inventory).where("NOT (complete AND fresh)").orderBy(DAY).collect()
 
     Folder(spark, target_dir).create()
-    for wave in _waves(pending, wave_bytes):
+    for wave in _packed(pending, "bytes", wave_bytes):
         files = inventory.withColumn(DAY, partition_date(DAY)).where(on_dates(DAY, [part[DAY] for part in wave]))
         for spread in _clustered(read_audited(spark, source_dir, POS, files), wave, file_bytes):
             writer = POS.conform(spread).sortWithinPartitions(DAY, *BUSINESS_KEY).write.partitionBy(DAY)
@@ -63,7 +66,8 @@ def _verified_report(landed_files: DataFrame, target_dir: str) -> DataFrame:
     """Files, rows and distinct lines per partition, provided that the footers on both sides agree."""
     spark = landed_files.sparkSession
     partitions = _compare(landed_files.unionByName(audit_files(list_files(spark, {COMPACTED: target_dir}))))
-    if differing := sorted(str(day) for (day,) in partitions.where("NOT complete").select(DAY).collect()):
+    compared = partitions.select(DAY, "rows", "complete").collect()
+    if differing := sorted(str(partition[DAY]) for partition in compared if not partition.complete):
         raise CompactionError(f"Row counts differ after compacting {', '.join(differing)}")
     contents = (
         read_feed(spark, target_dir, POS.schema)
@@ -72,6 +76,8 @@ def _verified_report(landed_files: DataFrame, target_dir: str) -> DataFrame:
         .groupBy(DAY)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_lines"))
     )
+    with tasks_sized_for(spark, sum(partition.rows for partition in compared)):
+        contents = materialize(contents, "compacted-lines")
     return partitions.select(DAY, "files_before", "files_after").join(contents, DAY)
 
 
@@ -95,22 +101,33 @@ def _compare(inventory: DataFrame) -> DataFrame:
     )
 
 
-def _waves(partitions: Sequence[Row], wave_bytes: int) -> Iterator[list[Row]]:
-    wave, size = [], 0
+def _packed(partitions: Sequence[Row], measure: str, limit: int) -> Iterator[list[Row]]:
+    """Runs of partitions whose ``measure`` adds up to ``limit`` at most. One that exceeds it stands alone."""
+    run, size = [], 0
     for partition in partitions:
-        if wave and size + partition.bytes > wave_bytes:
-            yield wave
-            wave, size = [], 0
-        wave.append(partition)
-        size += partition.bytes
-    if wave:
-        yield wave
+        if run and size + partition[measure] > limit:
+            yield run
+            run, size = [], 0
+        run.append(partition)
+        size += partition[measure]
+    if run:
+        yield run
+
+
+def _dealt_whole(rows: DataFrame, partitions: Sequence[Row]) -> DataFrame:
+    """The rows of each partition in one task, which it shares with others only up to a task's worth of rows."""
+    spark, row_count = rows.sparkSession, sum(partition.rows for partition in partitions)
+    runs = list(_packed(partitions, "rows", ceil(row_count / tasks_for(spark, row_count))))
+    task_of = {partition[DAY]: task for task, run in enumerate(runs) for partition in run}
+    places = pa.table({DAY: pa.array(task_of.keys(), pa.date32()), "_task": pa.array(task_of.values(), pa.int32())})
+    placed = join_per_key(rows.where(on_dates(DAY, task_of)), F.broadcast(spark.createDataFrame(places)), [DAY])
+    return placed.repartitionById(len(runs), "_task").drop("_task")
 
 
 def _clustered(rows: DataFrame, partitions: Sequence[Row], file_bytes: int) -> Iterator[DataFrame]:
     """The rows of some partitions, spread so that each task has one file's worth of a partition at most."""
-    if small := [partition[DAY] for partition in partitions if partition.bytes <= file_bytes]:
-        yield rows.where(on_dates(DAY, small)).repartition(rows.sparkSession.sparkContext.defaultParallelism, DAY)
+    if small := [partition for partition in partitions if partition.bytes <= file_bytes]:
+        yield _dealt_whole(rows, small)
     if large := {partition[DAY]: partition.bytes for partition in partitions if partition.bytes > file_bytes}:
         # Files get disjoint key ranges. The landed file breaks ties, so a much-repeated key can be split.
         tasks = ceil(sum(large.values()) / file_bytes)

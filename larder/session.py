@@ -21,7 +21,7 @@ LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 TASK_ROWS_SETTING = "spark.larder.rowsPerTask"
 
-# Sorting this many raw till rows takes about 200 MB, some thirty times their size in Parquet.
+# Sorting this many raw till rows takes about 200 MB, over twenty times their size in Parquet.
 TASK_ROWS = 500_000
 
 # These take effect only before a session exists.
@@ -144,6 +144,24 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return max(spark.sparkContext.defaultParallelism, ceil(row_count / task_rows))
 
 
+@contextmanager
+def tasks_sized_for(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """Spread the scans and shuffles that run in the block over enough tasks for ``row_count`` rows.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that sorting or grouping the rows
+    takes. Settings that already ask for more tasks stay, and small tables still get few.
+    """
+    tasks, cores = tasks_for(spark, row_count), spark.sparkContext.defaultParallelism
+    defaults = {
+        "spark.sql.files.minPartitionNum": cores,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": shuffle_partitions(spark),
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": cores,
+    }
+    too_few = [name for name in defaults if tasks > max(cores, int(spark.conf.get(name, None) or defaults[name]))]
+    with session_settings(spark, dict.fromkeys(too_few, str(tasks))):
+        yield
+
+
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions together, so that small ones fill the gaps that large ones leave."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

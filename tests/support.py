@@ -1,6 +1,7 @@
 """Helpers for building small tables and for comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -139,6 +140,14 @@ def file_states(folder: str | Path) -> dict[Path, tuple[int, int]]:
     return {file: (file.stat().st_size, file.stat().st_mtime_ns) for file in Path(folder).rglob("*") if file.is_file()}
 
 
+def rows_per_writing_task(folder: str | Path) -> list[int]:
+    """How many rows each task wrote below a folder. Spark names a file after its task and job, up to the first dot."""
+    written = Counter()
+    for file in Path(folder).rglob("*.parquet"):
+        written[file.name.partition(".")[0]] += pq.read_metadata(file).num_rows
+    return list(written.values())
+
+
 def changed_folders(before: Mapping[Path, tuple], folder: str | Path) -> set[str]:
     """The names of the partition folders whose files differ from an earlier :func:`file_states`."""
     return {file.parent.name for file, _ in before.items() ^ file_states(folder).items() if "=" in file.parent.name}

@@ -1,5 +1,5 @@
 import random
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,9 +7,10 @@ import pytest
 
 from larder.plans import compaction
 from larder.plans.compaction import compact_pos
+from larder.session import session_settings
 from larder.sources.landing import read_feed
 from larder.sources.tables import POS
-from tests.support import assert_same, changed_folders, file_states, rows_of, table_of
+from tests.support import assert_same, changed_folders, file_states, rows_of, rows_per_writing_task, table_of
 
 QUIET, STEADY, BUSY = (date(2026, 1, day) for day in (1, 2, 3))
 
@@ -43,6 +44,17 @@ def test_small_partitions_become_one_sorted_file(spark, raw, source, tmp_path):
     assert file_states(source) == landed
 
 
+def test_more_small_partitions_make_more_tasks_instead_of_larger_sorts(spark, tmp_path):
+    days = [QUIET + timedelta(days=n) for n in range(4 * spark.sparkContext.defaultParallelism)]
+    raw = table_of(spark, POS, *[{"ingest_date": day} for day in (None, *days)] * 5)
+    raw.coalesce(1).write.partitionBy("ingest_date").parquet(str(tmp_path / "landed"))
+    with session_settings(spark, {"spark.larder.rowsPerTask": "12"}):
+        report = compact_pos(spark, str(tmp_path / "landed"), str(tmp_path / "compact"))
+    assert max(rows_per_writing_task(tmp_path / "compact")) <= 12
+    assert rows_of(report) == [(day, 1, 1, 5, 5) for day in days]
+    assert_same(read_feed(spark, str(tmp_path / "compact"), POS.schema), raw)
+
+
 def test_large_partitions_become_even_key_ranges_despite_a_hot_key(spark, raw, source, tmp_path):
     compact_pos(spark, source, str(tmp_path / "compact"), file_bytes=20_000, wave_bytes=20_000)
     files = keys_per_file(tmp_path / "compact" / f"ingest_date={BUSY}")
